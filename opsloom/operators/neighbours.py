@@ -156,7 +156,9 @@ def _search_cells(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     def search(asking: pa.Table, stored: pa.Table) -> pa.Table:
         return _block_hits(asking, stored.drop_columns(groups), k)
 
-    return _best(queries.groupBy(*groups).cogroup(items.groupBy(*groups)).applyInArrow(search, schema), k)
+    # Both sides may come from one table; toDF gives each its own columns, as cogroup requires.
+    query_groups, item_groups = (side.toDF(*side.columns).groupBy(*groups) for side in (queries, items))
+    return _best(query_groups.cogroup(item_groups).applyInArrow(search, schema), k)
 
 
 def _place_in_grid(rows: DataFrame, grids: DataFrame, own: str, other: str) -> DataFrame:

@@ -89,8 +89,9 @@ class Table(Output):
     def read_parts(self) -> list[DataFrame]:
         """The rows of the last full write and, if there are any, the rows appended since."""
         base, *appended = folders = self.folders()
-        reader = self.spark.read.schema(StructType.fromJson(self.details(folders[-1])["schema"]))
-        return [reader.parquet(*paths) for paths in ([base], appended) if paths]
+        schema = StructType.fromJson(self.details(folders[-1])["schema"])
+        reader = self.spark.read.schema(schema)
+        return [reader.parquet(*paths).select(schema.names) for paths in ([base], appended) if paths]
 
     def read(self) -> DataFrame:
         return reduce(DataFrame.unionByName, self.read_parts())

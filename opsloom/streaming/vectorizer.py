@@ -18,6 +18,7 @@ from opsloom.sources.warehouse import Warehouse
 from opsloom.streaming.sinks import process_batches
 from opsloom.streaming.upserts import KeyedTable
 
+DEFAULT_SCHEDULE = "1 minute"
 RUN_LOG = "task_runs"
 CURRENT_VECTORS = "current_comment_vectors"
 ANSWERS = "question_answers"
@@ -33,16 +34,17 @@ class Vectorizer:
     def __init__(self, changes: DataFrame, warehouse: Warehouse, embedder: Embedder = hashed_words, name: str = VECTORIZER_TASK):
         self._changes, self._warehouse, self._embedder, self._name = changes, warehouse, embedder, name
         self._query: StreamingQuery | None = None
+        self._every = DEFAULT_SCHEDULE
         self._runs = 0
 
     @property
     def is_running(self) -> bool:
         return self._query is not None and self._query.isActive
 
-    def resume(self, every: str = "1 minute") -> StreamingQuery:
+    def resume(self, every: str = DEFAULT_SCHEDULE) -> StreamingQuery:
         """Run on a schedule. A tick that finds no new changes does no work."""
         if not self.is_running:
-            self._query = self._start(every)
+            self._query, self._every = self._start(every), every
         return self._query
 
     def suspend(self) -> None:
@@ -51,14 +53,15 @@ class Vectorizer:
             self._query.stop()
 
     def run_now(self) -> None:
-        """Consume all waiting changes before returning, or log a skipped run if there are none."""
+        """Consume all waiting changes at once, or log a skipped run if there are none. A schedule goes on."""
+        was_running = self.is_running
+        self.suspend()
         due, runs_before = datetime.now(), self._runs
-        if self.is_running:
-            self._query.processAllAvailable()
-        else:
-            self._start(None).awaitTermination()
+        self._start(None).awaitTermination()
         if self._runs == runs_before:
             self._log(SKIPPED, due)
+        if was_running:
+            self.resume(self._every)
 
     def _start(self, every: str | None) -> StreamingQuery:
         return process_batches(self._changes, self._embed, self._warehouse, self._name, every)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from opsloom.session import build_session
+from opsloom.sources.schemas import SCHEMAS
 from opsloom.sources.warehouse import Warehouse
 from tests.odd_tables import TABLES, arrow_table, write_tables
 from tests.support import as_if_large, settings
@@ -64,4 +65,4 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def table_of(spark):
     """Build one of the input tables from rows."""
-    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows))
+    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
