@@ -18,6 +18,7 @@ from opsloom.functions.draws import DEFAULT_SEED, Draws
 from opsloom.functions.numeric import flag
 from opsloom.operators.quantiles import Distribution
 from opsloom.operators.sizing import spread
+from opsloom.sources.scratch import cached
 from opsloom.sources.warehouse import Output
 
 # The root is node 1 and node i has the children 2i (value <= split_value) and 2i + 1.
@@ -49,11 +50,8 @@ class IsolationForest:
     ) -> "IsolationForest":
         """Grow the trees and set the threshold. The result depends on the rows but not on their order."""
         forest = cls.grow(rows, key, features, settings)
-        scores = forest.with_isolation_score(rows).select("isolation_score").persist()
-        try:
+        with cached(forest.with_isolation_score(rows).select("isolation_score")) as scores:
             [threshold] = score_thresholds(scores, [settings.contamination])
-        finally:
-            scores.unpersist()
         return replace(forest, threshold=threshold)
 
     @classmethod

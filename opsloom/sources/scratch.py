@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +38,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. A lost part is computed again from its lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
