@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsloom.plans.calls import jobs as call_jobs
 from opsloom.plans.calls.splits import SplitDates
-from opsloom.plans.calls.views import monthly_overview
+from opsloom.plans.calls.views import BASE_VIEW, monthly_overview
 from opsloom.plans.comments.retrieval import search_text
 from opsloom.plans.comments.store import VECTOR_STORE, build_store
 from opsloom.plans.shipments.forecasting import run_forecast
@@ -30,8 +30,8 @@ def calls(options: Options, warehouse: Warehouse) -> DataFrame:
     """Score the calls for anomalies, explain the flagged ones and show the monthly overview."""
     dates = SplitDates(options.test_from, options.production_from)
     views = call_jobs.detect_call_anomalies(read_table(warehouse.spark, options.input, "calls"), warehouse, dates)
-    call_jobs.store_explanations(views.anomaly_base, warehouse)
-    return monthly_overview(views.anomaly_base).orderBy("is_total", "year_month")
+    call_jobs.store_explanations(views[BASE_VIEW], warehouse)
+    return monthly_overview(views[BASE_VIEW]).orderBy("is_total", "year_month")
 
 
 def warranty(options: Options, warehouse: Warehouse) -> DataFrame:

@@ -10,21 +10,17 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.functions.draws import DEFAULT_SEED, Draws
 from opsloom.functions.numeric import flag
+from opsloom.models.isolation_trees import NODE_COLUMNS, TreeScorer, grow_tree
 from opsloom.operators.quantiles import Distribution
 from opsloom.operators.sizing import spread
 from opsloom.sources.scratch import cached
 from opsloom.sources.warehouse import Output
 
-# The root is node 1 and node i has the children 2i (value <= split_value) and 2i + 1.
-NODE_COLUMNS = "tree_id int, node_id int, parent_id int, depth int, feature string, split_value double, n_rows int"
-ROWS_PER_STEP = 128
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -61,15 +57,15 @@ class IsolationForest:
         """Grow the trees only. ``key`` is a unique column from which the samples are drawn."""
         features = tuple(features)
 
-        def grow_tree(candidates: pa.Table) -> pa.Table:
+        def grow_from(candidates: pa.Table) -> pa.Table:
             tree_id = candidates["tree_id"][0].as_py()
             sample = candidates.sort_by("ticket").slice(0, settings.sample_size)
             matrix = np.column_stack([sample[name].to_numpy() for name in features]).astype(np.float64)
-            return _grow_tree(tree_id, matrix, features, np.random.default_rng([settings.seed, tree_id]))
+            return grow_tree(tree_id, matrix, features, np.random.default_rng([settings.seed, tree_id]))
 
         candidates = _tree_candidates(rows.dropna(subset=list(features)), key, features, settings)
         tasks = min(settings.trees, rows.sparkSession.sparkContext.defaultParallelism)
-        nodes = candidates.repartition(tasks, "tree_id").groupBy("tree_id").applyInArrow(grow_tree, NODE_COLUMNS)
+        nodes = candidates.repartition(tasks, "tree_id").groupBy("tree_id").applyInArrow(grow_from, NODE_COLUMNS)
         return cls(features, _in_node_order(nodes))
 
     def with_isolation_score(self, rows: DataFrame) -> DataFrame:
@@ -85,11 +81,11 @@ class IsolationForest:
 
     def isolation_score(self) -> Column:
         """The score of a row whose features are all present."""
-        walk = _Walk(self.nodes, self.features)
+        scorer = TreeScorer(self.nodes, self.features)
 
         @F.arrow_udf("double")
         def isolation_score(*columns: pa.Array) -> pa.Array:
-            return pa.array(walk.scores(np.column_stack([column.to_numpy() for column in columns])))
+            return pa.array(scorer.scores(np.column_stack([column.to_numpy() for column in columns])))
 
         return isolation_score(*(F.col(name).cast("double") for name in self.features))
 
@@ -136,69 +132,3 @@ def _tree_candidates(rows: DataFrame, key: str, features: Sequence[str], setting
     offers = pool.select(key, *features, F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))).alias("tree_id"))
     ticket = Draws(key, "tree_id", seed=settings.seed).uniform("tree")
     return offers.where(ticket < offered / pool_size).select("tree_id", ticket.alias("ticket"), *features)
-
-
-def _grow_tree(tree_id: int, sample: np.ndarray, features: Sequence[str], random: np.random.Generator) -> pa.Table:
-    height = math.ceil(math.log2(len(sample)))
-    nodes, pending = [], [(1, sample)]
-    while pending:
-        node_id, members = pending.pop()
-        depth, feature, split = node_id.bit_length() - 1, None, None
-        if depth < height and len(members) > 1:
-            lows, highs = members.min(axis=0), members.max(axis=0)
-            varying = np.flatnonzero(lows < highs)
-            if len(varying):
-                place = varying[random.integers(len(varying))]
-                feature = features[place]
-                split = min(random.uniform(lows[place], highs[place]), math.nextafter(highs[place], -math.inf))
-                above = members[:, place] > split
-                pending += [(2 * node_id, members[~above]), (2 * node_id + 1, members[above])]
-        nodes.append((tree_id, node_id, node_id // 2 or None, depth, feature, split, len(members)))
-    names = [column.split()[0] for column in NODE_COLUMNS.split(", ")]
-    types = [pa.int32()] * 4 + [pa.string(), pa.float64(), pa.int32()]
-    return pa.table([pa.array(values, kind) for values, kind in zip(zip(*nodes), types)], names=names)
-
-
-def expected_depth(sizes: np.ndarray) -> np.ndarray:
-    """The mean number of further splits that would isolate one of so many rows."""
-    many = np.maximum(sizes, 3)
-    return np.where(sizes > 2, 2 * (np.log(many - 1) + np.euler_gamma - (many - 1) / many), sizes - 1.0)
-
-
-class _Walk:
-    """The forest as arrays in which all rows descend all trees together, one level at a time.
-
-    Every tree is padded to full height. Below a real leaf the splits are infinite, so its rows keep to
-    the left and arrive where the leaf's path length is stored.
-    """
-
-    def __init__(self, nodes: pa.Table, features: Sequence[str]):
-        tree, node, depth, size = (nodes[name].to_numpy().astype(np.intp) for name in ("tree_id", "node_id", "depth", "n_rows"))
-        feature = pc.index_in(nodes["feature"], pa.array(features)).fill_null(-1).to_numpy()
-        split = nodes["split_value"].fill_null(math.inf).to_numpy()
-        slot = (tree << depth) + node - (1 << depth)
-        self.trees, height = tree.max() + 1, depth.max()
-        self.levels = []
-        for level in range(height):
-            here = (depth == level) & (feature >= 0)
-            columns, splits = np.zeros(self.trees << level, np.intp), np.full(self.trees << level, np.inf)
-            columns[slot[here]], splits[slot[here]] = feature[here], split[here]
-            self.levels.append((columns, splits))
-        # A forest grown on a single row has no splits and scores everything 0.5.
-        usual = expected_depth(size.max())
-        lengths = (depth + expected_depth(size)) / usual if usual else np.ones(len(size))
-        self.path_lengths = np.zeros(self.trees << height)
-        self.path_lengths[(slot << (height - depth))[feature < 0]] = lengths[feature < 0]
-
-    def scores(self, matrix: np.ndarray) -> np.ndarray:
-        mean_lengths = np.empty(len(matrix))
-        for start in range(0, len(matrix), ROWS_PER_STEP):
-            some = matrix[start : start + ROWS_PER_STEP]
-            row_starts = np.arange(0, some.size, some.shape[1])[:, None]
-            slots = np.tile(np.arange(self.trees), (len(some), 1))
-            for columns, splits in self.levels:
-                above = some.take(columns.take(slots) + row_starts) > splits.take(slots)
-                slots += slots
-                slots += above
-            mean_lengths[start : start + ROWS_PER_STEP] = self.path_lengths.take(slots).mean(axis=1)
-        return np.exp2(-mean_lengths)

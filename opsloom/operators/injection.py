@@ -1,18 +1,25 @@
-"""Planting known effects in real rows, to check that detectors and dashboards find them.
+"""Planting known effects in rows, to check that detectors and dashboards find them.
 
 All draws are hashes of the row's key, so these are plain projections that give the same result on
 every run.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.functions.calendar import add_days
 from opsloom.functions.draws import DEFAULT_SEED, Draws
 
 
+def seeded_rows(
+    spark: SparkSession, count: int, columns: Callable[[Draws], Mapping[str, Column]], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """``count`` rows with an ``id`` from 0 and the columns that ``columns`` makes from their draws."""
+    return spark.range(count).withColumns(dict(columns(Draws("id", seed=seed))))
+
+
 def draw_by_category(
     rows: DataFrame, key: str, category: str, bounds: Mapping[str, tuple[int, int]], seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from opsloom.functions.draws import Draws
+from opsloom.functions.vectors import l2_distance
 from opsloom.operators.joins import lookup_join
 from opsloom.operators.ranking import top_per_group
 from opsloom.operators.sizing import hot_key_rows
@@ -33,6 +34,15 @@ MIN_CELL_ITEMS = 16
 MAX_CELL_ITEMS = 1_024
 
 
+def nearest_to(vector: Column, items: DataFrame, k: int) -> DataFrame:
+    """The exact ``k`` items nearest to a single vector, given as a literal or a scalar subquery."""
+    distance = l2_distance(F.col("vector"), F.col("_query")).alias("distance")
+    measured = items.withColumn("_query", vector).select(distance, "item_id", *items.drop("item_id", "vector").columns)
+    best = measured.orderBy("distance", "item_id").limit(k)
+    in_order = best.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("hits"))
+    return in_order.select(F.posexplode("hits")).select("col.*", (F.col("pos") + 1).alias("hit_rank"))
+
+
 def nearest_neighbours(
     queries: DataFrame, items: DataFrame, k: int, broadcast_limit: int = MAX_BROADCAST_VECTORS
 ) -> DataFrame:

@@ -74,22 +74,24 @@ def surplus_over_cap(
     return F.coalesce(in_class, F.lit(False)) & ~kept
 
 
-def number_copies(rows: DataFrame, column: str) -> DataFrame:
-    """Number the copies of each row from 1, which gives a table without a key a unique one.
+def number_copies(rows: DataFrame, copy: str, row_hash: str) -> DataFrame:
+    """Give a table without a key one: a ``row_hash`` of all values, and a ``copy`` number counted from 1.
 
-    Copies are counted before the shuffle and written out again after it, in runs of bounded length
-    that are spread over the tasks, so even a row that makes up most of the table is no burden.
+    Copies are counted before the shuffle, and the distinct rows are stored. They are written out again in
+    runs of bounded length that are spread over the tasks, so even a row that makes up most of the table
+    is no burden, and reading the result twice does not compute ``rows`` twice.
     """
-    run_length = hot_key_rows(rows.sparkSession)
+    run_length, copies = hot_key_rows(rows.sparkSession), F.col("_copies")
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    few = counted.where(F.col("_copies") <= run_length).withColumn("_first", F.lit(1).cast("bigint"))
-    many = (
-        counted.where(F.col("_copies") > run_length)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(run_length))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
-    )
-    run = F.sequence("_first", F.least(F.col("_first") + (run_length - 1), "_copies"))
-    return few.unionByName(many).select(*rows.columns, F.explode(run).alias(column))
+    distinct = materialize(counted.withColumn(row_hash, Draws(*rows.columns).ticket("row")), "distinct-rows")
+    runs = distinct.where(copies <= run_length).withColumn("_first", F.lit(1).cast("bigint"))
+    frequent = distinct.where(copies > run_length)
+    if not frequent.isEmpty():
+        starts = frequent.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(run_length))))
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        runs = runs.unionByName(starts.repartition(tasks, "_first", row_hash))
+    run = F.sequence("_first", F.least(F.col("_first") + (run_length - 1), copies))
+    return runs.select(*rows.columns, row_hash, F.explode(run).alias(copy))
 
 
 def holdout_split(
@@ -97,12 +99,11 @@ def holdout_split(
 ) -> DataFrame:
     """Mark exactly ``ceil(test_share * n)`` random rows as ``test`` and the others as ``train``.
 
-    The rows need no key, and copies of a row fall independently. They are stored once, so reading
-    either subset again does not compute ``rows`` again.
+    The rows need no key, and copies of a row fall independently. ``rows`` is computed once, however
+    often the subsets are read.
     """
-    ticket = Draws(*rows.columns, "_copy", seed=seed).ticket("holdout")
-    numbered = number_copies(rows, "_copy").select(*rows.columns, ticket.alias("_ticket"))
-    stored = materialize(numbered, "holdout")
-    tickets = Distribution(stored, F.col("_ticket"), 0, MAX_TICKET)
-    held_out = among_lowest(tickets, F.col("_ticket"), math.ceil(exact_share(test_share, tickets.count)))
-    return stored.select(*rows.columns, F.when(held_out, "test").otherwise("train").alias(column))
+    numbered = number_copies(rows, "_copy", "_row")
+    ticket = Draws("_row", "_copy", seed=seed).ticket("holdout")
+    tickets = Distribution(numbered, ticket, 0, MAX_TICKET)
+    held_out = among_lowest(tickets, ticket, math.ceil(exact_share(test_share, tickets.count)))
+    return numbered.select(*rows.columns, F.when(held_out, "test").otherwise("train").alias(column))

@@ -15,7 +15,7 @@ from opsloom.plans.calls.detector import count_incomplete, evaluate_detector, fi
 from opsloom.plans.calls.explanations import OFFLINE_COACH, explain_calls
 from opsloom.plans.calls.facts import LONG_CALL, NORMAL, call_facts
 from opsloom.plans.calls.splits import SPLITS, SplitDates
-from opsloom.plans.calls.views import AnomalyViews, publish_anomaly_views
+from opsloom.plans.calls.views import publish_anomaly_views
 from opsloom.sources.tables import publish_view
 from opsloom.sources.warehouse import Table, Warehouse
 
@@ -91,7 +91,7 @@ def store_explanations(
 
 def detect_call_anomalies(
     calls: DataFrame, warehouse: Warehouse, dates: SplitDates = SplitDates(), settings: ForestSettings = ForestSettings()
-) -> AnomalyViews:
+) -> dict[str, DataFrame]:
     """Run every stage: fact table, saved detector, its test measures, scored table and the five views."""
     facts = build_facts(calls, warehouse, dates)
     detector = train_detector(facts, warehouse, dates, settings)

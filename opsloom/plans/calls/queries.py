@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from opsloom.models.isolation_forest import IsolationForest
 from opsloom.operators.sampling import random_sample
 from opsloom.operators.shares import class_shares, class_shares_within
-from opsloom.plans.calls import detector, facts, jobs, scenarios, views
+from opsloom.plans.calls import detector, explanations, facts, jobs, scenarios, views
 from opsloom.plans.calls.splits import SplitDates
 from opsloom.sources.tables import read_table
 from opsloom.sources.warehouse import Table, Warehouse
@@ -64,7 +64,15 @@ def call_detector_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def call_anomalies_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole call job, and return each agent-month's figures with its top calls."""
     published = jobs.detect_call_anomalies(_calls(spark, sf_dir), Warehouse.temporary(spark))
-    return views.agent_month_digest(published.agent_month_summary, published.top_calls_per_agent_month)
+    return views.agent_month_digest(published["agent_month_summary"], published["top_calls_per_agent_month"])
+
+
+def explained_call_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The production calls that the fitted detector flags, each with its score and a written explanation."""
+    calls, warehouse = _calls(spark, sf_dir), Warehouse.temporary(spark)
+    base = views.anomaly_base(facts.call_facts(calls), jobs.score_calls(calls, detector.fit_detector(calls), warehouse))
+    explained = explanations.publish_explained_calls(base, jobs.store_explanations(base, warehouse))
+    return explained.where(views.is_flagged()).select(*explanations.CALL_METRICS, "model_name", "anomaly_explanation")
 
 
 def isolation_forest_fit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The reporting views over the call fact table and a table of scores, and the dashboard measures on them."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,23 +18,6 @@ SCORE_COLUMNS = ("pred_is_anomaly", "anomaly_score")
 LABEL_NAMES = {"is_anomaly": "true_label_is_anomaly", "anomaly_reason": "true_anomaly_reason"}
 
 
-class AnomalyViews(NamedTuple):
-    """The five reporting views, under the names by which SQL can query them."""
-
-    anomaly_base: DataFrame
-    top_calls_per_agent_month: DataFrame
-    top_calls_per_type_month: DataFrame
-    agent_month_summary: DataFrame
-    calltype_month_summary: DataFrame
-
-
-def publish_anomaly_views(facts: DataFrame, scores: DataFrame, dates: SplitDates = SplitDates()) -> AnomalyViews:
-    """Publish the base view, both top-ten lists and both monthly summaries."""
-    base = anomaly_base(facts, scores, dates)
-    views = (base, top_calls(base, "agent_id"), top_calls(base, "call_type"), agent_months(base), call_type_months(base))
-    return AnomalyViews(*map(publish_view, views, AnomalyViews._fields))
-
-
 def anomaly_base(facts: DataFrame, scores: DataFrame, dates: SplitDates = SplitDates()) -> DataFrame:
     """The production calls that have a score, with it. The hand-made labels are renamed ``true_...``.
 
@@ -90,6 +73,25 @@ def call_type_months(base: DataFrame) -> DataFrame:
     return _month_summary(base, "call_type")
 
 
+BASE_VIEW = "anomaly_base"
+
+# The views on top of the base view, under the names by which SQL can query them.
+REPORTS = {
+    "top_calls_per_agent_month": partial(top_calls, per="agent_id"),
+    "top_calls_per_type_month": partial(top_calls, per="call_type"),
+    "agent_month_summary": agent_months,
+    "calltype_month_summary": call_type_months,
+}
+
+
+def publish_anomaly_views(
+    facts: DataFrame, scores: DataFrame, dates: SplitDates = SplitDates(), reports: Iterable[str] = REPORTS
+) -> dict[str, DataFrame]:
+    """Publish the base view and the named ``REPORTS``, by default all four; return them by name."""
+    base = publish_view(anomaly_base(facts, scores, dates), BASE_VIEW)
+    return {BASE_VIEW: base} | {name: publish_view(REPORTS[name](base), name) for name in reports}
+
+
 def agent_month_digest(summary: DataFrame, top: DataFrame) -> DataFrame:
     """Each agent-month's key figures with ``top_call_ids``, its top calls in order; possibly none."""
     group = F.struct("year_month", "agent_id").alias("_group")

@@ -60,8 +60,8 @@ def stale_entries(changes: DataFrame) -> DataFrame:
     """
     keys, is_delete = ["o_orderkey", "o_comment"], F.col("change_action") == DELETE
     relevant = changes.where(F.col("o_orderkey").isNotNull() & (is_new_row() | is_delete))
-    removal = F.when(is_delete, F.struct("change_id", "changed_at", "is_update"))
-    history = running_aggregates(relevant, keys, "change_id", {"removal": (F.min, removal)}, descending=True)
+    first_removal = {"removal": (F.min, F.when(is_delete, F.struct("change_id", "changed_at", "is_update")))}
+    history = running_aggregates(relevant, keys, "change_id", first_removal, descending=True, points=relevant)
     following = F.col("removal_before")
     return history.where(F.col("removal").isNull() & following.isNotNull()).select(
         "change_id",

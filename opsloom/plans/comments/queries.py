@@ -10,7 +10,7 @@ from opsloom.functions.vectors import is_usable
 from opsloom.models.language import acknowledging_model
 from opsloom.models.lexical import GlossaryTranslator, LexiconClassifier, LexiconSentiment
 from opsloom.models.summary import KeySentences
-from opsloom.operators.neighbours import nearest_neighbours, neighbour_graph
+from opsloom.operators.neighbours import nearest_to, neighbour_graph
 from opsloom.plans.comments import enrichment, feed, retrieval, store
 from opsloom.sources.scratch import scratch_folder
 from opsloom.sources.tables import read_table
@@ -85,6 +85,12 @@ def apology_drafts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return retrieval.draft_apologies(complaints, _built_store(spark, sf_dir)).drop("error_message")
 
 
+def single_apology_draft(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An apology e-mail for the one complaint about packaging, grounded in the nearest stored comment."""
+    complaint = retrieval.as_question(spark, SEARCH_TEXT)
+    return retrieval.draft_apologies(complaint, _built_store(spark, sf_dir)).drop("question_id", "error_message")
+
+
 def order_question_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answers to the questions that name an order, from that order's old and new comments."""
     arrived = store.inserted_entries(read_table(spark, sf_dir, "comment_changes"))
@@ -101,8 +107,7 @@ def similar_past_comments_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three stored embeddings nearest to the first one, itself included."""
     items = _usable_embeddings(spark, sf_dir)
-    query = items.orderBy("item_id").limit(1).withColumnRenamed("item_id", "query_id")
-    hits = nearest_neighbours(query, items, 3)
+    hits = nearest_to(items.agg(F.min_by("vector", "item_id")).scalar(), items, 3)
     return hits.select("hit_rank", F.col("item_id").alias("vec_id"), F.col("distance").alias("distance_score"))
 
 

@@ -5,7 +5,7 @@ Pass the embedder that built the store. Texts without words neither find anythin
 
 import textwrap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.functions.text import has_words
@@ -62,12 +62,14 @@ def search_questions(questions: DataFrame, store: DataFrame, k: int = 3, embedde
     )
 
 
+def as_question(spark: SparkSession, text: str) -> DataFrame:
+    """One text as a table of questions."""
+    return spark.range(1, numPartitions=1).select(F.col("id").alias("question_id"), F.lit(text).alias("question"))
+
+
 def search_text(text: str, store: DataFrame, k: int = 3, embedder: Embedder = hashed_words) -> DataFrame:
     """The exact ``k`` stored comments nearest to one text."""
-    question = store.sparkSession.range(1, numPartitions=1).select(
-        F.col("id").alias("question_id"), F.lit(text).alias("question")
-    )
-    return search_questions(question, store, k, embedder).drop("question_id")
+    return search_questions(as_question(store.sparkSession, text), store, k, embedder).drop("question_id")
 
 
 def draft_apologies(

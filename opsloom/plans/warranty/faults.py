@@ -52,7 +52,7 @@ def warning_before_claims(readings: DataFrame, claims: DataFrame, code: str = LO
     """
     claim_dates = claims.select("vin", F.col("claim_date").alias("time")).dropna()
     events = readings.select("vin", F.col("snapshot_timestamp").alias("time"), flag(reports(code)).alias("fault"))
-    relevant = lookup_join(events, claim_dates.select("vin").distinct(), ["vin"], "left_semi").dropna()
+    relevant = lookup_join(events, claim_dates.select("vin").distinct(), ["vin"], "left_semi")
     measures = {
         "readings": (F.sum, flag(F.col("fault").isNotNull())),
         "faults": (F.sum, F.col("fault")),

@@ -16,6 +16,7 @@ from opsloom.sources.tables import read_table, stream_table
 from opsloom.sources.warehouse import Warehouse
 from opsloom.streaming import fleet, telemetry
 from opsloom.streaming.calls import start_call_scoring
+from opsloom.streaming.crossings import RISK_ALERTS
 from opsloom.streaming.replay import Replay, replay_in_turns
 from opsloom.streaming.vectorizer import ANSWERS, CurrentVectors, Vectorizer, start_answering
 
@@ -69,6 +70,14 @@ def live_failure_scoring_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.table(fleet.LIVE_RISK).read().drop("snapshot_timestamp")
 
 
+def failure_alert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An alert whenever the trained classifier's risk for a vehicle in the live feed rises above 80%."""
+    warehouse, silver = Warehouse.temporary(spark), read_silver(spark, sf_dir)
+    fit_classifier(split_examples(silver)).save(warehouse.output(CLASSIFIER))
+    fleet.start_failure_alerts(_messages(spark, sf_dir), silver.vehicles, warehouse).awaitTermination()
+    return warehouse.table(RISK_ALERTS).read()
+
+
 def call_scoring_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scores of the production calls as they arrive, by a detector fitted beforehand."""
     warehouse = Warehouse.temporary(spark)

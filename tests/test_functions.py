@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from opsloom.functions import calendar, cells, json_members, numeric, text, vectors
 from opsloom.functions.draws import Draws
+from opsloom.functions.ids import patterned_id
+from opsloom.operators.injection import seeded_rows
 
 
 @pytest.fixture
@@ -139,3 +141,13 @@ def test_draws_depend_on_the_seed_and_on_where_the_nulls_are(spark):
 def test_impossible_weights_are_rejected(spark, weights):
     with pytest.raises(ValueError, match="Weights"):
         Draws("id").category("channel", weights)
+
+
+def test_more_seeded_rows_extend_fewer(spark):
+    few, many = (seeded_rows(spark, count, lambda draws: {"die": draws.integer("die", 1, 6)}) for count in (10, 1_000))
+    assert few.columns == ["id", "die"] and few.collect() == many.collect()[:10]
+
+
+def test_patterned_ids_count_through_their_placeholders(apply):
+    ids = apply(lambda number: patterned_id(number, "WO-?#"), [0, 9, 10, 259, 260, -1, None], "bigint")
+    assert ids == ["WO-A0", "WO-A9", "WO-B0", "WO-Z9", None, None, None]

@@ -174,7 +174,15 @@ def test_end_to_end_digest_agrees_with_the_stored_scores(spark, sf_dir, plain):
 
 def test_the_whole_job_can_be_rerun_and_publishes_its_views(spark, table_of, warehouse):
     first, second = (jobs.detect_call_anomalies(table_of("calls", CALLS), warehouse, settings=FEW_TREES) for _ in range(2))
-    for name, view in first._asdict().items():
+    for name, view in first.items():
         assert_same_rows(spark.sql(f"SELECT * FROM {name}"), view)
-    assert second.anomaly_base.count() == warehouse.table(jobs.SCORES).read().count() == 13
+    assert len(second) == 5
+    assert second["anomaly_base"].count() == warehouse.table(jobs.SCORES).read().count() == 13
     assert [row.support for row in warehouse.table(jobs.DETECTOR_MEASURES).read().collect()] == [1, 1]
+
+
+def test_exactly_the_flagged_calls_are_explained(spark, sf_dir):
+    rows = queries.explained_call_anomalies(spark, sf_dir).collect()
+    flagged = queries.call_scoring_job(spark, sf_dir).where("pred_is_anomaly = 1").select("call_id", "anomaly_score")
+    assert_same_rows([(row.call_id, row.anomaly_score) for row in rows], flagged)
+    assert all(row.anomaly_explanation.startswith(f"Call {row.call_id} ") for row in rows)

@@ -128,3 +128,9 @@ def test_incoming_comments_find_near_past_ones(spark, any_dir, comments):
             for key, order, _, distance in matches
         ]
     )
+
+
+def test_a_single_complaint_is_answered_from_the_best_hit(spark, sf_dir):
+    [draft], best = queries.single_apology_draft(spark, sf_dir).collect(), min(queries.comment_search(spark, sf_dir).collect())
+    assert (draft.question, draft.o_orderkey) == (queries.SEARCH_TEXT, best.o_orderkey)
+    assert best.order_text.strip() in draft.draft_email

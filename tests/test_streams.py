@@ -166,6 +166,19 @@ def test_low_pressure_raises_the_live_risk(spark, sf_dir):
     assert low - high >= 0.25
 
 
+def test_classifier_alerts_equal_a_walk_through_the_live_scores(spark, sf_dir):
+    risks = {row.message_id: row.failure_probability for row in queries.live_failure_scoring_stream(spark, sf_dir).collect()}
+    readings = sql_rows(sf_dir, f"SELECT message_id, vin, snapshot_timestamp FROM ({equivalent_sql.DISTINCT_READINGS}) ORDER BY 1")
+    last, expected = {}, []
+    for message_id, vin, time in readings:
+        if message_id in risks and vin and time and (vin not in last or time > last[vin][0]):
+            if risks[message_id] > 0.8 and (vin not in last or last[vin][1] <= 0.8):
+                expected.append((message_id, vin, time, risks[message_id]))
+            last[vin] = time, risks[message_id]
+    assert expected
+    assert_same_rows(queries.failure_alert_stream(spark, sf_dir).drop("message"), expected)
+
+
 def test_new_calls_are_appended_to_what_the_batch_job_scored(deliver, run_with_crashes, warehouse, table_of):
     detector = call_jobs.train_detector(table_of("calls", CALLS), warehouse, settings=ForestSettings(trees=5))
     call_jobs.score_calls(table_of("calls", CALLS[:8]), detector, warehouse)
