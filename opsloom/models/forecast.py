@@ -77,7 +77,12 @@ def predict(models: DataFrame, periods: int = 10, after: str = "last_date") -> D
     forecast = trend + F.get("weekday_effects", day_of_week(date))
     margin = INTERVAL_WIDTH * F.col("spread")
     return ahead.withColumns(
-        {"forecast_date": date, "forecast": forecast, "lower_bound": forecast - margin, "upper_bound": forecast + margin}
+        {
+            "forecast_date": date,
+            "forecast": forecast,
+            "lower_bound": forecast - margin,
+            "upper_bound": forecast + margin,
+        }
     )
 
 

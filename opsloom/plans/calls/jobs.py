@@ -66,7 +66,10 @@ def split_calls(calls: Table, dates: SplitDates = SplitDates()) -> dict[str, Dat
 
 
 def train_detector(
-    calls: DataFrame, warehouse: Warehouse, dates: SplitDates = SplitDates(), settings: ForestSettings = ForestSettings()
+    calls: DataFrame,
+    warehouse: Warehouse,
+    dates: SplitDates = SplitDates(),
+    settings: ForestSettings = ForestSettings(),
 ) -> IsolationForest:
     """Fit the detector on the training period and save it, with its threshold, over any earlier one."""
     log.info("Calls left out for a null feature: %d", count_incomplete(calls))
@@ -90,7 +93,10 @@ def store_explanations(
 
 
 def detect_call_anomalies(
-    calls: DataFrame, warehouse: Warehouse, dates: SplitDates = SplitDates(), settings: ForestSettings = ForestSettings()
+    calls: DataFrame,
+    warehouse: Warehouse,
+    dates: SplitDates = SplitDates(),
+    settings: ForestSettings = ForestSettings(),
 ) -> dict[str, DataFrame]:
     """Run every stage: fact table, saved detector, its test measures, scored table and the five views."""
     facts = build_facts(calls, warehouse, dates)

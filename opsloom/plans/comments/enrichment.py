@@ -40,7 +40,10 @@ def recognised_label(reply: Column, labels: Sequence[str]) -> Column:
 
 
 def classify_by_prompt(
-    comments: DataFrame, model: LanguageModel, instruction: str = SENTIMENT_INSTRUCTION, labels: Sequence[str] = SENTIMENTS
+    comments: DataFrame,
+    model: LanguageModel,
+    instruction: str = SENTIMENT_INSTRUCTION,
+    labels: Sequence[str] = SENTIMENTS,
 ) -> DataFrame:
     """Add the ``prompt``, the model's raw ``reply`` and, if that is one of the labels, ``sentiment_analysis``."""
     asked = model.complete(comments.withColumn("prompt", F.concat(F.lit(instruction), "o_comment")), "prompt")

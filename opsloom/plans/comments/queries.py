@@ -46,7 +46,8 @@ def comment_prompt_classification(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def comment_translation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every comment in French, with how many of its words the lexicon covered."""
-    translated = enrichment.translate(_comments(spark, sf_dir), GlossaryTranslator(read_table(spark, sf_dir, "lexicon")))
+    translator = GlossaryTranslator(read_table(spark, sf_dir, "lexicon"))
+    translated = enrichment.translate(_comments(spark, sf_dir), translator)
     return translated.select("o_orderkey", "french_text", "word_count", "translated_count")
 
 

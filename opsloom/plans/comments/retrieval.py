@@ -46,7 +46,9 @@ OFFLINE_WRITER = template_model(_apologise_offline)
 OFFLINE_READER = template_model(_answer_offline)
 
 
-def search_questions(questions: DataFrame, store: DataFrame, k: int = 3, embedder: Embedder = hashed_words) -> DataFrame:
+def search_questions(
+    questions: DataFrame, store: DataFrame, k: int = 3, embedder: Embedder = hashed_words
+) -> DataFrame:
     """The exact ``k`` nearest stored comments of each ``question``, ties by lower order key."""
     asked = questions.where(has_words(F.col("question")))
     queries = asked.select(F.col("question_id").alias("query_id"), embedder(F.col("question")).alias("vector"))
@@ -110,7 +112,8 @@ def answer_about_orders(questions: DataFrame, store: DataFrame, model: LanguageM
     """An ``ai_response`` for each question and each stored comment of the order that it names."""
     entries = store.select("change_id", "o_orderkey", "order_text")
     matched = many_to_many_join(entries, questions.select("question_id", "o_orderkey", "question"), ["o_orderkey"])
-    prompts = matched.select("question_id", "change_id", "o_orderkey", _prompt(ANSWER_PROMPT, "order_text").alias("prompt"))
+    prompt = _prompt(ANSWER_PROMPT, "order_text").alias("prompt")
+    prompts = matched.select("question_id", "change_id", "o_orderkey", prompt)
     return model.complete(prompts, "prompt").withColumnRenamed("response", "ai_response")
 
 

@@ -59,7 +59,8 @@ def warning_before_claims(readings: DataFrame, claims: DataFrame, code: str = LO
         "first_fault": (F.min, F.when(F.col("fault") == 1, F.col("time"))),
         "claimed": (F.max, F.col("fault").isNull()),
     }
-    timeline = running_aggregates(relevant.unionByName(claim_dates, allowMissingColumns=True), ["vin"], "time", measures)
+    merged = relevant.unionByName(claim_dates, allowMissingColumns=True)
+    timeline = running_aggregates(merged, ["vin"], "time", measures)
     at_claims = timeline.where("claimed").withColumnRenamed("time", "claim_date")
     listed = claims.select("claim_id", "vin", "claim_date")
     return lookup_join(listed, at_claims, ["vin", "claim_date"], made_from=[claim_dates]).select(

@@ -93,12 +93,19 @@ def build_silver(folder: str, warehouse: Warehouse, run_time: datetime | None =
         raw, observation = read(warehouse.spark, f"{folder}/{name}.csv", SCHEMAS[name]), Observation()
         typed = type_and_count_cells(raw, CELL_PARSERS[name], observation)
         stored = warehouse.table(f"silver_{name}").replace(finish(typed))
-        totals = {key: F.lit(value).cast("bigint").alias(key) for key, value in observation.get.items()}
-        rows_out = F.count("*").alias("rows_out")
-        reports.append(stored.agg(F.lit(name).alias("table_name"), totals["rows_in"], rows_out, totals["invalid_cells"]))
+        reports.append(_report(name, observation.get, stored))
     return reduce(DataFrame.unionByName, reports)
 
 
+def _report(name: str, totals: Mapping[str, int], stored: DataFrame) -> DataFrame:
+    return stored.agg(
+        F.lit(name).alias("table_name"),
+        F.lit(totals["rows_in"]).cast("bigint").alias("rows_in"),
+        F.count("*").alias("rows_out"),
+        F.lit(totals["invalid_cells"]).cast("bigint").alias("invalid_cells"),
+    )
+
+
 def invalid_values(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every distinct cell value that cannot be typed, with its table, column and number of rows."""
     cells = (

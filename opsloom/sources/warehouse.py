@@ -112,6 +112,10 @@ class Table(Output):
             rows = _conform(rows, self.read().schema)
         self.publish(rows.write.parquet, {"schema": rows.schema.jsonValue()}, batch or uuid.uuid4().hex)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, after which the many of a long-running stream are superseded."""
+        self.replace(self.read())
+
     def add_column(self, name: str, data_type: str) -> None:
         """Add a column of nulls unless it exists. No stored row is rewritten."""
         stored = self.read()

@@ -31,7 +31,9 @@ FROM ({PARSED_MESSAGES})
 WHERE vibration_x_g > 4.5 AND list_contains(active_dtcs, 'P0325')
 """
 
-DISTINCT_READINGS = f"SELECT DISTINCT * EXCLUDE (enqueued_at, body, is_malformed) FROM ({PARSED_MESSAGES}) WHERE NOT is_malformed"
+DISTINCT_READINGS = f"""
+SELECT DISTINCT * EXCLUDE (enqueued_at, body, is_malformed) FROM ({PARSED_MESSAGES}) WHERE NOT is_malformed
+"""
 
 CURRENT_VEHICLES = SILVER_VEHICLES
 

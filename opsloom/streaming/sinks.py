@@ -21,7 +21,11 @@ def append_to_folder(stream: DataFrame, warehouse: Warehouse, name: str, every:
 
 
 def process_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], warehouse: Warehouse, name: str, every: str | None = None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, str], None],
+    warehouse: Warehouse,
+    name: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Call ``handle(rows, batch)`` for each micro-batch.
 

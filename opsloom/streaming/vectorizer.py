@@ -31,7 +31,9 @@ class Vectorizer:
     its changes still waiting.
     """
 
-    def __init__(self, changes: DataFrame, warehouse: Warehouse, embedder: Embedder = hashed_words, name: str = VECTORIZER_TASK):
+    def __init__(
+        self, changes: DataFrame, warehouse: Warehouse, embedder: Embedder = hashed_words, name: str = VECTORIZER_TASK
+    ):
         self._changes, self._warehouse, self._embedder, self._name = changes, warehouse, embedder, name
         self._query: StreamingQuery | None = None
         self._every = DEFAULT_SCHEDULE

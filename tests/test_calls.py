@@ -40,16 +40,27 @@ def test_top_calls_break_ties_by_id_and_keep_null_groups(base):
     digest = views.agent_month_digest(views.agent_months(base), views.top_calls(base, "agent_id"))
     assert_same_rows(
         digest.select("year_month", "agent_id", "total_calls", "pred_anomaly_count", "top_call_ids"),
-        [("2024-11", 1, 13, 12, [31, 30, 29, 28, 27, 26, 25, 24, 20, 21]), (None, None, 1, 1, [8]), ("2025-01", 2, 1, 0, [])],
+        [
+            ("2024-11", 1, 13, 12, [31, 30, 29, 28, 27, 26, 25, 24, 20, 21]),
+            (None, None, 1, 1, [8]),
+            ("2025-01", 2, 1, 0, []),
+        ],
     )
 
 
 def test_dashboard_measures(base):
     assert_same_rows(
         views.monthly_overview(base),
-        [(False, "2024-11", 13, 12, 12 / 13), (False, None, 1, 1, 1.0), (False, "2025-01", 1, 0, 0.0), (True, None, 15, 13, 13 / 15)],
+        [
+            (False, "2024-11", 13, 12, 12 / 13),
+            (False, None, 1, 1, 1.0),
+            (False, "2025-01", 1, 0, 0.0),
+            (True, None, 15, 13, 13 / 15),
+        ],
+    )
+    assert_same_rows(
+        views.agent_heatmap(base, ["2024-11", "2025-01"]), [(1, 12 / 13, None), (2, None, 0.0), (None, None, None)]
     )
-    assert_same_rows(views.agent_heatmap(base, ["2024-11", "2025-01"]), [(1, 12 / 13, None), (2, None, 0.0), (None, None, None)])
     assert_same_rows(views.agent_months(base).select("agent_id", "match_count"), [(1, 13), (2, 1), (None, 0)])
     assert views.by_type_and_channel(base).count() == 3
 
@@ -77,7 +88,10 @@ def test_one_request_briefs_on_all_agents(spark, base):
 
 
 def test_the_label_cap_changes_only_surplus_labels(spark, any_dir):
-    before = {row[0]: row[1:] for row in sql_rows(any_dir, "SELECT call_id, handle_time_sec, is_anomaly, anomaly_reason FROM calls")}
+    before = {
+        row[0]: row[1:]
+        for row in sql_rows(any_dir, "SELECT call_id, handle_time_sec, is_anomaly, anomaly_reason FROM calls")
+    }
     rows = queries.call_label_cap_job(spark, any_dir).collect()
     assert sorted(row.call_id for row in rows) == sorted(before)
     for row in rows:
@@ -124,7 +138,7 @@ def test_approximate_cutoffs_lie_next_to_the_true_percentile(spark, any_dir):
 def test_monthly_auc_is_within_its_tolerance(spark, any_dir):
     pairs = sql_rows(
         any_dir,
-        """WITH scored AS (SELECT strftime(call_start_ts, '%Y-%m') AS month, handle_time_sec AS score, is_anomaly FROM calls)
+        """WITH scored AS (SELECT *, strftime(call_start_ts, '%Y-%m') AS month, handle_time_sec AS score FROM calls)
            SELECT month, avg((sign(p.score - n.score) + 1) / 2) FROM scored p JOIN scored n USING (month)
            WHERE p.is_anomaly = 1 AND n.is_anomaly = 0 GROUP BY month""",
     )
@@ -156,7 +170,9 @@ def test_baseline_times_cover_their_call_types_range(spark, sf_dir):
 
 def test_a_tenth_of_the_normal_calls_are_inflated(spark, sf_dir):
     rows = queries.inject_handle_time_outliers(spark, sf_dir).collect()
-    normal = sql_rows(sf_dir, "SELECT call_id, handle_time_sec FROM calls WHERE is_anomaly = 0 AND handle_time_sec NOTNULL")
+    normal = sql_rows(
+        sf_dir, "SELECT call_id, handle_time_sec FROM calls WHERE is_anomaly = 0 AND handle_time_sec NOTNULL"
+    )
     assert_same_rows([row[:2] for row in rows], normal)
     extras = [round(row.injected_handle_sec - 4 * row.handle_time_sec, 6) for row in rows if row[3:] == (1, LONG_CALL)]
     assert len(extras) + sum(row[2:] == (row.handle_time_sec, 0, "Normal") for row in rows) == len(rows)
@@ -166,6 +182,8 @@ def test_a_tenth_of_the_normal_calls_are_inflated(spark, sf_dir):
 def test_usage_estimates_spread_independently(spark, sf_dir, odd_dir):
     rows = queries.knowledge_usage_estimates(spark, sf_dir).where("km_time_sec > 0").collect()
     extras = Counter((searches - math.ceil(t / 60), articles - math.ceil(t / 120)) for _, t, searches, articles in rows)
-    assert extras == pytest.approx({(a, b): len(rows) / 6 for a in range(3) for b in range(2)}, abs=2 * math.sqrt(len(rows)))
+    assert extras == pytest.approx(
+        {(a, b): len(rows) / 6 for a in range(3) for b in range(2)}, abs=2 * math.sqrt(len(rows))
+    )
     edges = queries.knowledge_usage_estimates(spark, odd_dir).where("call_id IN (2, 9, 10)")
     assert_same_rows(edges, [(2, 0.0, 0, 0), (9, None, None, None), (10, -500.0, 1, 1)])

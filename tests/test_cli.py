@@ -32,7 +32,11 @@ def test_the_warranty_job_feeds_the_fleet_streams(spark, run, odd_dir, warehouse
     tables = {name: read_table(spark, odd_dir, name) for name in bronze.FLEET_TABLES}
     bronze.export_source_files(tables, str(tmp_path), bronze.ALL_CSV)
     assert "Kelmorra_Fluid" in run("warranty", "--input", str(tmp_path), "--run-time", "2025-12-01")
-    outputs = {"vehicle-360": "gold_live_vehicle_360", "failure-scores": "live_failure_risk", "failure-alerts": "last_vehicle_risk"}
+    outputs = {
+        "vehicle-360": "gold_live_vehicle_360",
+        "failure-scores": "live_failure_risk",
+        "failure-alerts": "last_vehicle_risk",
+    }
     for name, table in outputs.items():
         run("stream", name, "--input", odd_dir)
         assert warehouse.table(table).read().count() > 0
@@ -53,5 +57,7 @@ def test_the_forecast_covers_the_given_days(run, odd_dir):
 def test_worker_functions_run_where_the_package_is_not_installed(tmp_path):
     program = "import pickle, sys; print(pickle.load(sys.stdin.buffer)()(['Context: wet box\\nQuestion: what?']))"
     shipped = cloudpickle.dumps(OFFLINE_READER.connect)
-    result = subprocess.run([sys.executable, "-I", "-c", program], input=shipped, cwd=tmp_path, capture_output=True, check=True)
+    result = subprocess.run(
+        [sys.executable, "-I", "-c", program], input=shipped, cwd=tmp_path, capture_output=True, check=True
+    )
     assert b"wet box" in result.stdout

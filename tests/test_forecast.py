@@ -14,7 +14,9 @@ START = date(2025, 6, 1)
 @pytest.fixture
 def lines_of(table_of):
     """Shipment lines from a mapping of day numbers to quantities."""
-    return lambda totals: table_of("shipment_lines", [(1, 1, START + timedelta(day), value) for day, value in totals.items()])
+    return lambda totals: table_of(
+        "shipment_lines", [(1, 1, START + timedelta(day), value) for day, value in totals.items()]
+    )
 
 
 @pytest.mark.parametrize("days", [[5], [0, 1, 2, 5], range(90)])
@@ -31,11 +33,14 @@ def test_a_line_with_gaps_is_continued_exactly_and_replaces_the_saved_model(line
 
 
 def test_an_empty_series_gives_no_rows(spark, empty_dir):
-    assert queries.quantity_forecast_job(spark, empty_dir).isEmpty() and queries.forecast_backtest(spark, empty_dir).isEmpty()
+    assert queries.quantity_forecast_job(spark, empty_dir).isEmpty()
+    assert queries.forecast_backtest(spark, empty_dir).isEmpty()
 
 
 def test_the_forecast_follows_the_weekly_rhythm(spark, sf_dir):
-    series = dict(sql_rows(sf_dir, "SELECT l_shipdate, sum(l_quantity) FROM shipment_lines WHERE l_shipdate NOTNULL GROUP BY 1"))
+    series = dict(
+        sql_rows(sf_dir, "SELECT l_shipdate, sum(l_quantity) FROM shipment_lines WHERE l_shipdate NOTNULL GROUP BY 1")
+    )
     recent = {day: total for day, total in series.items() if (max(series) - day).days < 56}
     usual = [mean(total for day, total in recent.items() if day.weekday() == weekday) for weekday in range(7)]
     rows = queries.quantity_forecast_job(spark, sf_dir).collect()
@@ -55,7 +60,14 @@ def test_the_backtest_never_looks_ahead_and_counts_from_the_cutoff(lines_of):
     assert_same_rows(
         forecasting.backtest_quantities(series),
         [
-            (START + timedelta(cutoff), START + timedelta(day), actual.get(day), 4.0, 4.0, actual.get(day) and actual[day] - 4)
+            (
+                START + timedelta(cutoff),
+                START + timedelta(day),
+                actual.get(day),
+                4.0,
+                4.0,
+                actual.get(day) and actual[day] - 4,
+            )
             for cutoff in (5, 15)
             for day in range(cutoff + 1, cutoff + 11)
         ],

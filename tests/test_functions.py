@@ -45,7 +45,8 @@ def test_times_are_parsed_strictly(apply):
 
 def test_code_lists_are_parsed_strictly_and_written_back(apply):
     assert apply(cells.parse_code_list, ["[]", " [ ] ", "['a1' , \"B\",'a1']"]) == [[], [], ["a1", "B", "a1"]]
-    assert set(apply(cells.parse_code_list, ["['a',]", "[a]", "['a\"]", "['']", "['a' 'b']", "['a', 'b", "none"])) == {None}
+    invalid = ["['a',]", "[a]", "['a\"]", "['']", "['a' 'b']", "['a', 'b", "none"]
+    assert set(apply(cells.parse_code_list, invalid)) == {None}
     lists = [None, [], ["P0087"], [f"U{number}" for number in range(50_000)]]
     assert apply(lambda codes: cells.parse_code_list(cells.format_code_list(codes)), lists, "array<string>") == lists
 
@@ -105,7 +106,9 @@ def test_members_must_have_the_right_json_type(apply):
     sent = ['"7"', "7", "7.5e1", "true", "null", "[]", '["x"]', '["x", 1]', '["x", null]', '{"b": 1}', "1e999"]
 
     def read(accessor):
-        results = apply(lambda body: accessor(json_members.parse_object(body, ["a"])["a"]), [f'{{"a": {v}}}' for v in sent])
+        results = apply(
+            lambda body: accessor(json_members.parse_object(body, ["a"])["a"]), [f'{{"a": {v}}}' for v in sent]
+        )
         return {value: result for value, result in zip(sent, results) if result is not None}
 
     assert read(json_members.as_string) == {'"7"': "7"}
@@ -128,7 +131,8 @@ def test_draws_follow_their_distributions_and_are_independent(spark):
     assert all(abs(seen / count - {"a": 0.7, "b": 0.3}[name] / 6) < 0.007 for (_, name), seen in pairs.items())
     assert (statistics.mean(noise), statistics.stdev(noise)) == pytest.approx((10, 2), abs=0.05)
     assert 2 <= min(shares) < 2.01 and 3.99 < max(shares) < 4
-    assert len(set(ids)) == count and all(re.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", one) for one in ids)
+    assert len(set(ids)) == count
+    assert all(re.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", one) for one in ids)
 
 
 def test_draws_depend_on_the_seed_and_on_where_the_nulls_are(spark):

@@ -49,7 +49,8 @@ def test_sample_sizes_at_the_edges(spark, rows, size, expected):
 @pytest.mark.parametrize("members, surplus", [(12, 10), (2, 0), (1, 0), (0, 0)])
 def test_a_class_is_cut_to_its_cap_and_never_filled_up(spark, members, surplus):
     rows, in_class = spark.range(25), F.when(F.col("id") < 20, F.col("id") < members)
-    marked = rows.select(in_class.alias("member"), surplus_over_cap(rows, ["id"], in_class, 0.1).alias("surplus")).collect()
+    over_cap = surplus_over_cap(rows, ["id"], in_class, 0.1)
+    marked = rows.select(in_class.alias("member"), over_cap.alias("surplus")).collect()
     assert Counter(row.surplus for row in marked) == Counter({True: surplus, False: 25 - surplus})
     assert all(row.member for row in marked if row.surplus)
 

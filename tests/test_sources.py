@@ -20,9 +20,23 @@ def notes(spark, warehouse):
     return table
 
 
-@pytest.mark.parametrize("write, read", [(files.write_csv, files.read_csv), (files.write_json_lines, files.read_json_lines)])
+@pytest.mark.parametrize(
+    "write, read", [(files.write_csv, files.read_csv), (files.write_json_lines, files.read_json_lines)]
+)
 def test_awkward_text_survives_a_file(spark, tmp_path, write, read):
-    texts = [None, " ", " padded ", 'a,"b"', '"', "one\ntwo\r\nthree\r", "back\\slash\\", "#hash", "été 👍", "note", "x" * 200_000]
+    texts = [
+        None,
+        " ",
+        " padded ",
+        'a,"b"',
+        '"',
+        "one\ntwo\r\nthree\r",
+        "back\\slash\\",
+        "#hash",
+        "été 👍",
+        "note",
+        "x" * 200_000,
+    ]
     rows = [*enumerate(texts), (None, None), (None, None)]
     write(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "out"))
     assert_same_rows(read(spark, str(tmp_path / "out"), SCHEMA), rows)
@@ -84,6 +98,8 @@ def test_appends_match_columns_by_name_and_take_each_batch_once(spark, warehouse
     table.replace(files.no_rows(spark, SCHEMA))
     for batch in ("first", "first", "second"):
         table.append(spark.createDataFrame([(batch, 1)], "note string, id int"), batch)
+    table.compact()
+    table.append(table.read(), "second")
     table.append(spark.createDataFrame([(7,)], "id int"))
     assert_same_rows(table.read(), [(1, "first"), (1, "second"), (7, None)])
     with pytest.raises(ValueError, match="surprise"):

@@ -74,7 +74,9 @@ def assert_vectors_match_texts(rows) -> None:
 def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     batches = []
     for stream in Replay(spark.range(100).select((F.col("id") % 50).alias("n")), "n", 4).deliveries():
-        writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(sorted(row.n for row in rows.collect())))
+        writer = stream.writeStream.foreachBatch(
+            lambda rows, _: batches.append(sorted(row.n for row in rows.collect()))
+        )
         writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
     assert len(batches) == 4 and sum(batches, []) == sorted([*range(50)] * 2)
 
@@ -85,7 +87,9 @@ def test_ingest_and_alerts_resume_where_they_stopped(spark, deliver, warehouse,
         for start in (telemetry.start_ingest, telemetry.start_alerts):
             start(messages, warehouse).awaitTermination()
     assert_matches_sql(spark.read.parquet(warehouse.path(telemetry.BRONZE)), odd_dir, equivalent_sql.PARSED_MESSAGES)
-    payloads = [json.loads(row.payload) for row in sorted(spark.read.parquet(warehouse.path(telemetry.ALERTS)).collect())]
+    payloads = [
+        json.loads(row.payload) for row in sorted(spark.read.parquet(warehouse.path(telemetry.ALERTS)).collect())
+    ]
     repeated = {"VIN": "A", "Timestamp": "2025-11-02 00:00:00", "Codes": ["P0420", "P0325"]}
     assert payloads == [repeated, repeated, {"VIN": None, "Timestamp": None, "Codes": ["P0325"]}]
 
@@ -155,20 +159,28 @@ def test_live_scores_come_from_the_saved_classifier(spark, deliver, run_with_cra
     for part in (rows[::2], rows[1::2]):
         messages = deliver("telemetry_messages", part)
         run_with_crashes(lambda: fleet.start_failure_scoring(messages, silver.vehicles, warehouse))
-    readings = classifier.with_supplier(telemetry.parse_messages(read_table(spark, sf_dir, "telemetry_messages")), silver.vehicles)
+    readings = classifier.with_supplier(
+        telemetry.parse_messages(read_table(spark, sf_dir, "telemetry_messages")), silver.vehicles
+    )
     live = warehouse.table(fleet.LIVE_RISK).read()
     assert_same_rows(live, classifier.score_readings(readings, model).select(live.columns))
 
 
 def test_low_pressure_raises_the_live_risk(spark, sf_dir):
     scored = queries.live_failure_scoring_stream(spark, sf_dir).toPandas()
-    low, high = (scored.query(f"fuel_rail_pressure_psi {test}").failure_probability.mean() for test in ("< 1200", "> 1800"))
+    low, high = (
+        scored.query(f"fuel_rail_pressure_psi {test}").failure_probability.mean() for test in ("< 1200", "> 1800")
+    )
     assert low - high >= 0.25
 
 
 def test_classifier_alerts_equal_a_walk_through_the_live_scores(spark, sf_dir):
-    risks = {row.message_id: row.failure_probability for row in queries.live_failure_scoring_stream(spark, sf_dir).collect()}
-    readings = sql_rows(sf_dir, f"SELECT message_id, vin, snapshot_timestamp FROM ({equivalent_sql.DISTINCT_READINGS}) ORDER BY 1")
+    risks = {
+        row.message_id: row.failure_probability for row in queries.live_failure_scoring_stream(spark, sf_dir).collect()
+    }
+    readings = sql_rows(
+        sf_dir, f"SELECT message_id, vin, snapshot_timestamp FROM ({equivalent_sql.DISTINCT_READINGS}) ORDER BY 1"
+    )
     last, expected = {}, []
     for message_id, vin, time in readings:
         if message_id in risks and vin and time and (vin not in last or time > last[vin][0]):
@@ -208,7 +220,8 @@ def test_the_vectorizer_logs_its_runs_and_a_failure_loses_nothing(deliver, wareh
 
 
 def test_changes_wait_while_the_vectorizer_is_suspended(deliver, warehouse):
-    task, stored = Vectorizer(deliver("comment_changes", [change(1, 1, "one")]), warehouse), warehouse.table(store.VECTOR_STORE)
+    task = Vectorizer(deliver("comment_changes", [change(1, 1, "one")]), warehouse)
+    stored = warehouse.table(store.VECTOR_STORE)
     task.resume(every="100 milliseconds").processAllAvailable()
     task.suspend()
     deliver("comment_changes", [change(2, 2, "two")])
@@ -263,7 +276,8 @@ def test_a_question_sees_the_comments_that_arrived_before_it(deliver, warehouse,
     store.build_store(table_of("order_comments", [(1, "The lamp is fine")]), warehouse)
     start_answering(deliver("user_questions", [(1, None, "Which box got wet?")]), warehouse).awaitTermination()
     Vectorizer(deliver("comment_changes", [change(1, 2, "This box got wet")]), warehouse).run_now()
-    start_answering(deliver("user_questions", [(2, None, "Which box got wet?"), (3, 1, "?")]), warehouse).awaitTermination()
+    later_questions = deliver("user_questions", [(2, None, "Which box got wet?"), (3, 1, "?")])
+    start_answering(later_questions, warehouse).awaitTermination()
     before, after, wordless = sorted(warehouse.table(ANSWERS).read().collect())
     assert (before.source_orderkeys, after.source_orderkeys, wordless.source_orderkeys) == ([1], [2, 1], None)
     assert "This box got wet" in after.ai_response and wordless.ai_response is None

@@ -24,7 +24,9 @@ def raw(table_of):
 def predictions(spark):
     rows = [("A", 0.7, 0), ("A", 0.71, 0), ("A", 0.9, 0), ("B", 0.95, 1), (None, 0.99, 0), ("GHOST", 0.1, 0)]
     timed = [(*row, AS_OF + timedelta(days=day)) for day, row in enumerate(rows)]
-    return spark.createDataFrame(timed, "vin string, failure_probability double, has_failed int, snapshot_timestamp timestamp_ntz")
+    return spark.createDataFrame(
+        timed, "vin string, failure_probability double, has_failed int, snapshot_timestamp timestamp_ntz"
+    )
 
 
 def test_landing_twice_keeps_every_value_once(raw, warehouse, tmp_path):
@@ -79,7 +81,9 @@ def test_gold_pairs_a_reading_with_strictly_later_claims_only(spark, both_plans,
 def test_label_counts_add_up_to_all_readings(spark, raw, tmp_path):
     claims = silver.cleanse_claims(raw["warranty_claims"], AS_OF)
     assert_same_rows(gold.label_counts(raw["telemetry"], claims), [(6, 14, 7)])
-    assert_same_rows(gold.label_counts(raw["telemetry"], silver.read_claims_file(spark, f"{tmp_path}/none.csv")), [(0, 0, 21)])
+    assert_same_rows(
+        gold.label_counts(raw["telemetry"], silver.read_claims_file(spark, f"{tmp_path}/none.csv")), [(0, 0, 21)]
+    )
 
 
 def test_the_three_risk_rules_differ_as_intended(predictions, raw):
@@ -94,7 +98,11 @@ def test_the_three_risk_rules_differ_as_intended(predictions, raw):
 
 
 def test_a_constant_column_has_no_slope_or_correlation_however_it_is_partitioned(spark):
-    values = ["if(id % 2 = 0, 'A', 'B') AS vin", "if(id % 2 = 0, 0.1D, id) AS odometer_km", "if(id % 2 = 0, id, 0.3D) AS vibration_x_g"]
+    values = [
+        "if(id % 2 = 0, 'A', 'B') AS vin",
+        "if(id % 2 = 0, 0.1D, id) AS odometer_km",
+        "if(id % 2 = 0, id, 0.3D) AS vibration_x_g",
+    ]
     readings = spark.range(1_001, numPartitions=7).selectExpr(*values)
     vehicles = spark.createDataFrame([("A", "parked"), ("B", "steady")], "vin string, fuel_pump_supplier string")
     expected = [("parked", 501, 500.0, None, None, None), ("steady", 500, 0.3, 0.0, 0.3, None)]
@@ -116,7 +124,9 @@ def test_code_reach_is_close_to_the_true_counts(spark, any_dir):
 def test_code_reach_of_a_large_fleet_is_not_changed_by_repeated_rows(spark):
     columns = ["string(id) AS vin", "array('P0087') AS active_dtcs", "timestamp_ntz'2025-01-01' AS snapshot_timestamp"]
     once = spark.range(200_000, numPartitions=1).selectExpr(*columns)
-    single, repeated = (faults.code_reach(rows).first().approx_vehicles for rows in (once, once.union(once).repartition(5)))
+    single, repeated = (
+        faults.code_reach(rows).first().approx_vehicles for rows in (once, once.union(once).repartition(5))
+    )
     assert single == repeated == pytest.approx(200_000, rel=0.05)
 
 
@@ -124,7 +134,8 @@ def test_mileage_quantiles_lie_next_to_the_true_ones(spark, any_dir):
     bands = sql_rows(
         any_dir,
         f"""{WITH_SILVER}
-        SELECT fuel_pump_supplier, (5000 * floor(odometer_km / 5000))::BIGINT, list(vibration_x_g ORDER BY vibration_x_g)
+        SELECT fuel_pump_supplier, (5000 * floor(odometer_km / 5000))::BIGINT,
+               list(vibration_x_g ORDER BY vibration_x_g)
         FROM readings JOIN fleet USING (vin) WHERE odometer_km NOTNULL AND vibration_x_g NOTNULL GROUP BY ALL""",
     )
     found = {row[:2]: row for row in queries.supplier_mileage_profile_approx(spark, any_dir).collect()}
@@ -133,13 +144,15 @@ def test_mileage_quantiles_lie_next_to_the_true_ones(spark, any_dir):
         row, n = found[tuple(key)], len(values)
         assert row.readings == n
         for share, value in ((0.5, row.median_vibration_g), (0.95, row.p95_vibration_g)):
-            assert values[max(1, math.floor((share - 0.01) * n)) - 1] <= value <= values[min(n - 1, math.ceil((share + 0.01) * n))]
+            lowest, highest = max(1, math.floor((share - 0.01) * n)), min(n, math.ceil((share + 0.01) * n) + 1)
+            assert values[lowest - 1] <= value <= values[highest - 1]
 
 
 def test_wear_is_planted_on_whole_vehicles_of_one_supplier(spark, any_dir):
     rows = queries.inject_sensor_drift(spark, any_dir).collect()
     expected = f"""{WITH_SILVER}
-        SELECT vin, odometer_km, vibration_x_g, fuel_rail_pressure_psi, coalesce(fuel_pump_supplier = 'Kelmorra_Fluid', false)
+        SELECT vin, odometer_km, vibration_x_g, fuel_rail_pressure_psi,
+               coalesce(fuel_pump_supplier = 'Kelmorra_Fluid', false)
         FROM readings LEFT JOIN fleet USING (vin) WHERE odometer_km + vibration_x_g + fuel_rail_pressure_psi NOTNULL"""
     assert_same_rows([row[:5] for row in rows], sql_rows(any_dir, expected))
     states = defaultdict(set)
