@@ -6,6 +6,7 @@ Jobs accept any :class:`LanguageModel`. To use a hosted or local model, wrap its
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Protocol
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from opsloom.operators.sizing import spread
 
 OFFLINE = "offline"
 
+# A function from a batch of prompts to their replies, in the same order.
 Client = Callable[[Sequence[str]], Sequence[str]]
 
 
@@ -28,7 +30,7 @@ class LanguageModel(Protocol):
 
 @dataclass(frozen=True)
 class ClientModel:
-    """A model reached from Python. ``connect`` runs once per task and returns a function of prompt batches.
+    """A model reached from Python. ``connect`` runs at most once per task and returns a :data:`Client`.
 
     Null prompts are never sent, and equal prompts that arrive together are sent once. If a request
     raises, its halves are tried separately until the prompts at fault stand alone, so only their rows
@@ -44,13 +46,13 @@ class ClientModel:
 
         @F.arrow_udf("response string, error_message string")
         def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            client = connect()
+            client = cache(connect)
             outcome_type = pa.struct({"response": pa.string(), "error_message": pa.string()})
             for batch in batches:
                 encoded = batch.dictionary_encode()
                 distinct = encoded.dictionary.to_pylist()
                 requests = (distinct[start : start + size] for start in range(0, len(distinct), size))
-                outcomes = [outcome for request in requests for outcome in _isolate_failures(client, request)]
+                outcomes = [outcome for request in requests for outcome in _isolate_failures(client(), request)]
                 yield pa.array(outcomes, outcome_type).take(encoded.indices)
 
         # As a deterministic function, it could be copied into a later filter and be called twice per row.

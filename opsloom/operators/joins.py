@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.operators.hot_keys import HotKeys, KeySample
-from opsloom.operators.sizing import is_small
+from opsloom.operators.sizing import fits_broadcast, fits_one_task
 
 LEFT_SHARD = "_left_shard"
 RIGHT_SHARD = "_right_shard"
@@ -30,7 +30,7 @@ def lookup_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined with how={how!r}")
-    if is_small(*(made_from or [lookup])):
+    if fits_broadcast(*(made_from or [lookup])):
         return facts.join(F.broadcast(lookup), list(keys), how)
     hot = _hot_keys(facts, keys)
     if hot is None:
@@ -44,7 +44,7 @@ def many_to_many_join(
 ) -> DataFrame:
     """Inner join in which a key may be hot on either side or on both."""
     join_keys = list(keys)
-    if is_small(*(made_from or [right])):
+    if fits_broadcast(*(made_from or [right])):
         return left.join(F.broadcast(right), join_keys)
     hot_left, hot_right = _hot_keys(left, keys), _hot_keys(right, keys)
     if hot_left:
@@ -63,4 +63,4 @@ def flag_known_keys(facts: DataFrame, others: DataFrame, keys: Sequence[str], co
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    return None if is_small(rows) else KeySample(rows).hot_keys(keys)
+    return None if fits_one_task(rows) else KeySample(rows).hot_keys(keys)

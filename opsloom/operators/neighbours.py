@@ -52,10 +52,9 @@ def nearest_neighbours(
     shuffled. More queries than that are shuffled to the items block by block.
     """
     queries = queries.select("query_id", "vector")
-    listed = queries.limit(broadcast_limit + 1).toArrow()
-    if listed.num_rows > broadcast_limit:
+    if queries.limit(broadcast_limit + 1).count() > broadcast_limit:
         return _search_cells(queries.withColumn("_cell", F.lit(0)), items.withColumn("_cell", F.lit(0)), k)
-    shared = items.sparkSession.sparkContext.broadcast(listed)
+    shared = items.sparkSession.sparkContext.broadcast(queries.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,7 +71,7 @@ def approximate_neighbours(
     This is cluster pruning (Chierichetti et al., 2007). A random sample of the items become leaders,
     every item joins the cell of its nearest leader, and a query searches the cells of its ``probes``
     nearest leaders in full. Distances are true ones, and an item equal to the query is always found.
-    More probes find nearer items at a higher cost. ``items`` is read three times.
+    More probes find nearer items at a higher cost. The ids of ``items`` are read several times.
     """
     count = items.count()
     cell_items = min(MAX_CELL_ITEMS, math.isqrt(count))
@@ -80,15 +79,15 @@ def approximate_neighbours(
         return nearest_neighbours(queries, items, k, broadcast_limit)
     chosen = Draws("item_id").chance(f"leader among {count}", 1 / cell_items)
     leaders = items.where(chosen).select("item_id", "vector")
-    listed = leaders.limit(broadcast_limit + 1).toArrow()
-    if listed.num_rows == 0:
+    leader_count = leaders.count()
+    if leader_count == 0:
         return nearest_neighbours(queries, items, k, broadcast_limit)
 
     # Every leader is itself an item, so k probes are sure to reach k items.
     probes = max(probes, k)
     both = queries.select("query_id", "vector").unionByName(items, allowMissingColumns=True)
-    if listed.num_rows <= broadcast_limit:
-        routed = materialize(_route_by_broadcast(both, listed, probes), "cells")
+    if leader_count <= broadcast_limit:
+        routed = materialize(_route_by_broadcast(both, leaders.toArrow(), probes), "cells")
     else:
         routed = materialize(_route_by_search(both, leaders, probes, broadcast_limit), "cells")
     is_item = F.col("item_id").isNotNull()

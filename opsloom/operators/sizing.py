@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 HOT_KEY_ROWS_SETTING = "spark.opsloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+# About what a narrow row takes in a compressed file.
+STORED_BYTES_PER_ROW = 20
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a single key is split over several tasks."""
@@ -20,8 +23,13 @@ def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def is_small(*tables: DataFrame) -> bool:
-    """Whether the tables together are within ``spark.sql.autoBroadcastJoinThreshold``, and so fit any task."""
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the whole table is no larger than a hot key would be, so that looking for one is pointless."""
+    return estimated_bytes(rows) <= hot_key_rows(rows.sparkSession) * STORED_BYTES_PER_ROW
+
+
+def fits_broadcast(*tables: DataFrame) -> bool:
+    """Whether the tables together are within ``spark.sql.autoBroadcastJoinThreshold``."""
     return sum(map(estimated_bytes, tables)) <= _sql_settings(tables[0]).autoBroadcastJoinThreshold()
 
 

@@ -1,6 +1,6 @@
 """Comparisons of the pump suppliers by sensor behaviour and by actual claims."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.operators.joins import lookup_join
@@ -11,21 +11,23 @@ def _vibration_by_mileage(readings: DataFrame, vehicles: DataFrame) -> DataFrame
     return lookup_join(points, vehicles.select("vin", "fuel_pump_supplier"), ["vin"], "inner")
 
 
+def _varies(values: Column) -> Column:
+    """Asked directly, because merging the partial variances of a constant can leave a rounding error."""
+    return F.min(values) < F.max(values)
+
+
 def vibration_drift(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The least-squares line of vibration on mileage per supplier; a wearing pump shows as a slope."""
     vibration, mileage = F.col("vibration_x_g"), F.col("odometer_km")
-    # F.corr raises an error for a constant column under ANSI rules; the quotient gives null.
+    by_supplier = _vibration_by_mileage(readings, vehicles).groupBy("fuel_pump_supplier")
+    # F.corr raises an error for a constant column under ANSI rules.
     correlation = F.try_divide(F.covar_pop(vibration, mileage), F.stddev_pop(vibration) * F.stddev_pop(mileage))
-    return (
-        _vibration_by_mileage(readings, vehicles)
-        .groupBy("fuel_pump_supplier")
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg(vibration).alias("avg_vibration_g"),
-            (F.regr_slope(vibration, mileage) * 10_000).alias("slope_per_10000_km"),
-            F.regr_intercept(vibration, mileage).alias("intercept_g"),
-            correlation.alias("correlation"),
-        )
+    return by_supplier.agg(
+        F.count("*").alias("readings"),
+        F.avg(vibration).alias("avg_vibration_g"),
+        F.when(_varies(mileage), F.regr_slope(vibration, mileage) * 10_000).alias("slope_per_10000_km"),
+        F.when(_varies(mileage), F.regr_intercept(vibration, mileage)).alias("intercept_g"),
+        F.when(_varies(mileage) & _varies(vibration), correlation).alias("correlation"),
     )
 
 

@@ -16,7 +16,7 @@ CSV_DIALECT = {
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # A file whose cells may span lines is read by a single task, so written files are kept short.
-CSV_ROWS_PER_FILE = 250_000
+CSV_ROWS_PER_FILE = 1_000_000
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -106,6 +106,7 @@ TELEMETRY = [
     ("GHOST", "1", "1", "100", "['P0087']", "2025-01-01"),
     ("", "1", "1", "2000", "[]", "2025-01-01"),
     (None, "1", "1", "100", "['P0087']", "2025-01-01"),
+    (None, "1", None, None, "['B0001']", "2025-01-01"),
     (None, None, None, None, None, None),
 ]
 

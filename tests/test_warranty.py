@@ -80,9 +80,9 @@ def test_gold_pairs_a_reading_with_strictly_later_claims_only(spark, both_plans,
 
 def test_label_counts_add_up_to_all_readings(spark, raw, tmp_path):
     claims = silver.cleanse_claims(raw["warranty_claims"], AS_OF)
-    assert_same_rows(gold.label_counts(raw["telemetry"], claims), [(6, 14, 7)])
+    assert_same_rows(gold.label_counts(raw["telemetry"], claims), [(6, 14, 8)])
     assert_same_rows(
-        gold.label_counts(raw["telemetry"], silver.read_claims_file(spark, f"{tmp_path}/none.csv")), [(0, 0, 21)]
+        gold.label_counts(raw["telemetry"], silver.read_claims_file(spark, f"{tmp_path}/none.csv")), [(0, 0, 22)]
     )
 
 
