@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 
 def is_usable(vector: Column, dimensions: int) -> Column:
     """Whether the vector has exactly ``dimensions`` values, all of them present and finite."""
-    # Spark orders NaN above infinity, and sorting puts any null first.
-    ordered = F.sort_array(vector)
-    smallest, largest = F.get(ordered, 0), F.array_max(vector)
-    finite = (smallest > float("-inf")) & (largest < float("inf"))
+    # Spark orders NaN above infinity, and a null value leaves the answer unknown.
+    finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     return F.coalesce((F.size(vector) == dimensions) & finite, F.lit(False))
 
 

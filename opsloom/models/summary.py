@@ -22,20 +22,21 @@ class KeySentences:
     count: int = 2
 
     def __call__(self, rows: DataFrame, text: str, output: str) -> DataFrame:
-        split = rows.withColumn("_sentences", sentences(F.col(text)))
-        chosen = self._choose(split.where(F.size("_sentences") > self.count))
+        # Spark adds this filter to one side of the join; stated for both, they share one scan and shuffle.
+        keyed = rows.where(F.col(self.key).isNotNull()).repartition(self.key)
+        split = keyed.withColumn("_sentences", sentences(F.col(text)))
         picked = F.transform("_places", lambda place: F.get("_sentences", place))
         summary = F.array_join(F.coalesce(picked, "_sentences"), " ")
-        return split.join(chosen, self.key, "left").select(*rows.columns, summary.alias(output))
+        return split.join(self._choose(split), self.key, "left").select(*rows.columns, summary.alias(output))
 
     def _choose(self, texts: DataFrame) -> DataFrame:
-        """The positions of each text's best sentences. All steps share one shuffle by the text's key."""
+        """The places of the best sentences of each text that has too many. No step shuffles again."""
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
         content_words = F.filter(words(F.col("sentence")), lambda word: ~word.isin(stop_words))
+        # A filter ahead of the explode would be pushed to the scan, and split every text once more there.
+        too_many = F.when(F.size("_sentences") > self.count, F.col("_sentences"))
         occurrences = (
-            texts.select(self.key, "_sentences")
-            .repartition(self.key)
-            .select(self.key, F.posexplode("_sentences").alias("place", "sentence"))
+            texts.select(self.key, F.posexplode(too_many).alias("place", "sentence"))
             .select(self.key, "place", F.xxhash64("sentence").alias("wording"), content_words.alias("words"))
             .select(self.key, "place", "wording", F.explode_outer("words").alias("word"))
         )

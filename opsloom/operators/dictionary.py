@@ -2,14 +2,16 @@
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from opsloom.operators.joins import lookup_join
 
-# Spark searches a map entry by entry, so beyond this size a hash join is the faster way.
-MAX_INLINE_ENTRIES = 1_000
+MAX_INLINE_ENTRIES = 10_000
+
+# Spark searches a map entry by entry, so an inlined dictionary is divided by hash into many short maps.
+INLINE_BUCKETS = 512
 
 
 def lookup_terms(
@@ -17,16 +19,22 @@ def lookup_terms(
 ) -> DataFrame:
     """Add ``output``: for each string in the array ``terms``, its value in the dictionary or null.
 
-    ``dictionary`` has two columns, a unique term and its value. A short one becomes part of the plan
-    and the rows are not shuffled at all. A longer one is joined, with frequent terms split as hot keys.
+    ``dictionary`` has two columns, a unique term and its text or number. A short one becomes part of the
+    plan, and the rows are not shuffled at all. A longer one is joined, with frequent terms split as hot keys.
     """
     entries = dictionary.toDF("_term", "_value").dropna()
-    listed = entries.take(inline_limit + 1)
+    listed = entries.select(_bucket(F.col("_term")), "_term", "_value").take(inline_limit + 1)
     if len(listed) > inline_limit:
         return _lookup_by_join(rows, terms, entries, output)
-    map_type = MapType(StringType(), entries.schema["_value"].dataType)
-    values = F.from_json(F.lit(json.dumps(dict(listed))), map_type)
-    return rows.withColumn(output, F.transform(terms, lambda term: F.try_element_at(values, term)))
+    buckets = [{} for _ in range(INLINE_BUCKETS)]
+    for bucket, term, value in listed:
+        buckets[bucket][term] = value
+    maps = F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(StringType(), entries.schema["_value"].dataType)))
+    return rows.withColumn(output, F.transform(terms, lambda term: F.try_element_at(maps[_bucket(term)], term)))
+
+
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(INLINE_BUCKETS))
 
 
 def _lookup_by_join(rows: DataFrame, terms: str, entries: DataFrame, output: str) -> DataFrame:

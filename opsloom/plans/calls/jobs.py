@@ -10,7 +10,7 @@ from opsloom.functions.draws import DEFAULT_SEED
 from opsloom.models.isolation_forest import ForestSettings, IsolationForest
 from opsloom.models.language import LanguageModel
 from opsloom.operators.sampling import surplus_over_cap
-from opsloom.operators.shares import class_shares
+from opsloom.operators.shares import class_shares_within
 from opsloom.plans.calls.detector import count_incomplete, evaluate_detector, fit_detector, score_production
 from opsloom.plans.calls.explanations import OFFLINE_COACH, explain_calls
 from opsloom.plans.calls.facts import LONG_CALL, NORMAL, call_facts
@@ -42,11 +42,8 @@ def cap_labels(calls: Table, report: Table, share: float = 0.10, seed: int = DEF
     before = calls.read()
     surplus = surplus_over_cap(before, ["call_id"], F.col("anomaly_reason") == LONG_CALL, share, seed)
     after = calls.update({"is_anomaly": F.lit(0), "anomaly_reason": F.lit(NORMAL)}, where=surplus)
-    shares_before, shares_after = (
-        class_shares(rows, "anomaly_reason").withColumn("stage", F.lit(stage))
-        for stage, rows in (("before", before), ("after", after))
-    )
-    report.replace(shares_before.unionByName(shares_after))
+    stages = before.withColumn("stage", F.lit("before")).unionByName(after.withColumn("stage", F.lit("after")))
+    report.replace(class_shares_within(stages, "stage", "anomaly_reason"))
     return after
 
 

@@ -66,7 +66,7 @@ def summarise_and_translate(
     comments: DataFrame, summariser: TextModel, translator: TextModel, longer_than: int = 50
 ) -> DataFrame:
     """The comments of more than ``longer_than`` characters, with a ``summary`` and a ``french_summary``."""
-    long_ones = spread(comments.where(F.length("o_comment") > longer_than))
+    long_ones = comments.where(F.length("o_comment") > longer_than)
     return translator(summariser(long_ones, "o_comment", "summary"), "summary", "french_summary")
 
 

@@ -39,9 +39,9 @@ def publish_changes(
 def pending_changes(changes: DataFrame, runs: DataFrame, task: str = VECTORIZER_TASK) -> DataFrame:
     """The changes made after the task's last successful run was due, and whether each ``will_embed``."""
     successes = runs.where((F.col("task_name") == task) & (F.col("run_state") == SUCCEEDED))
-    consumed_until = successes.agg(F.max("scheduled_time")).scalar()
-    waiting = changes.where(F.coalesce(F.col("changed_at") > consumed_until, F.lit(True)))
-    return waiting.withColumn("will_embed", is_new_row())
+    before_any_change = F.lit("0000-01-01").cast("timestamp_ntz")
+    consumed_until = successes.agg(F.coalesce(F.max("scheduled_time"), before_any_change)).scalar()
+    return changes.where(F.col("changed_at") > consumed_until).withColumn("will_embed", is_new_row())
 
 
 def run_history(runs: DataFrame, n: int = 10) -> DataFrame:

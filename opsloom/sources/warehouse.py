@@ -120,8 +120,10 @@ class Table(Output):
         """Add a column of nulls unless it exists. No stored row is rewritten."""
         stored = self.read()
         if name not in stored.columns:
-            wider = stored.limit(0).withColumn(name, F.lit(None).cast(data_type))
-            self.publish(wider.write.parquet, {"schema": wider.schema.jsonValue()}, uuid.uuid4().hex)
+            wider = stored.withColumn(name, F.lit(None).cast(data_type)).schema.jsonValue()
+            self.publish(
+                lambda folder: SharedPath(self.spark, folder).make_folder(), {"schema": wider}, uuid.uuid4().hex
+            )
 
     def update(
         self, assignments: Mapping[str, Column], where: Column | None = None, partition_by: Sequence[str] = ()
