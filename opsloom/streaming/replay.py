@@ -37,6 +37,8 @@ def replay_in_turns(consumers: Mapping[Replay, StreamingQuery]) -> None:
         while turns:
             deliveries, query = turns.popleft()
             if next(deliveries, None) is not None:
+                # The first wait can be ended by a trigger that looked for files just before they arrived.
+                query.processAllAvailable()
                 query.processAllAvailable()
                 turns.append((deliveries, query))
     finally:
