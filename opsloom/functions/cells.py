@@ -20,6 +20,9 @@ CODE = r"[A-Za-z0-9]+"
 QUOTED_CODE = rf"""(?:'{CODE}'|"{CODE}")"""
 CODE_LIST = rf"\[ *(?:{QUOTED_CODE} *(?:, *{QUOTED_CODE} *)*+)?\]"
 
+# Nearly all numbers look like this. They cannot overflow, which saves converting them twice.
+PLAIN_NUMBER = r"-?\d{1,300}(?:\.\d+)?"
+
 
 def _has_format(cell: Column, pattern: str) -> Column:
     return cell.rlike(rf"\A *{pattern} *\z")
@@ -28,7 +31,8 @@ def _has_format(cell: Column, pattern: str) -> Column:
 def parse_number(cell: Column) -> Column:
     """The finite double in a cell such as ``-180.5`` or ``2.01E3``."""
     number = cell.try_cast("double")
-    return F.when(_has_format(cell, NUMBER) & (F.abs(number) < float("inf")), number)
+    is_valid = _has_format(cell, PLAIN_NUMBER) | (_has_format(cell, NUMBER) & (F.abs(number) < float("inf")))
+    return F.when(is_valid, number)
 
 
 def parse_time(cell: Column) -> Column:
@@ -43,7 +47,8 @@ def parse_date(cell: Column) -> Column:
 
 def parse_code_list(cell: Column) -> Column:
     """The codes in a cell such as ``['P0087', "P0325"]``, in order and with repeats."""
-    return F.when(_has_format(cell, CODE_LIST), F.regexp_extract_all(cell, F.lit(CODE), 0))
+    codes = F.regexp_extract_all(cell, F.lit(CODE), 0)
+    return F.when(cell == "[]", F.array()).when(_has_format(cell, CODE_LIST), codes)
 
 
 def format_code_list(codes: Column) -> Column:

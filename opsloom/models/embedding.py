@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from opsloom.functions.text import has_words, words
-from opsloom.operators.vector_blocks import to_lists
+from opsloom.operators.vector_formats import to_lists, with_gaps
 
 DIMENSIONS = 768
 
@@ -42,7 +42,7 @@ def hashed_words(text: Column) -> Column:
         # Words can cancel out completely, however unlikely that is, and the text still needs a direction.
         vectors[~vectors.any(axis=1), 0] = 1
         vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))[:, None]
-        return to_lists(vectors, present)
+        return with_gaps(to_lists(vectors), present)
 
     return project(F.transform(words(text), lambda word: F.xxhash64(word)))
 
@@ -70,6 +70,6 @@ def client_embedder(
                 if reply.shape != (len(request), dimensions) or not np.isfinite(reply).all():
                     raise ValueError(f"Expected {len(request)} finite vectors of {dimensions} values")
                 vectors[start : start + len(request)] = reply
-            yield to_lists(vectors[encoded.indices.to_numpy()], batch.is_valid().to_numpy(zero_copy_only=False))
+            yield with_gaps(to_lists(vectors[encoded.indices.to_numpy()]), batch.is_valid())
 
     return lambda text: embed(F.when(has_words(text), text))

@@ -23,7 +23,8 @@ from opsloom.functions.vectors import l2_distance
 from opsloom.operators.joins import lookup_join
 from opsloom.operators.ranking import top_per_group
 from opsloom.operators.sizing import hot_key_rows
-from opsloom.operators.vector_blocks import closest, to_bytes, to_matrix
+from opsloom.operators.vector_blocks import closest
+from opsloom.operators.vector_formats import to_bytes, to_matrix
 from opsloom.sources.scratch import materialize
 
 # At 768 dimensions these are 25 MB for a broadcast and 50 MB for each side of a block.
@@ -49,7 +50,7 @@ def nearest_neighbours(
     """The exact ``k`` nearest items of every query.
 
     Up to ``broadcast_limit`` queries are sent to the items, which are then scanned once and never
-    shuffled. More queries than that are shuffled to the items block by block.
+    shuffled. More queries than that are shuffled to the items block by block. Vectors may be packed.
     """
     queries = queries.select("query_id", "vector")
     if queries.limit(broadcast_limit + 1).count() > broadcast_limit:

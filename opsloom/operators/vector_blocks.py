@@ -1,42 +1,13 @@
-"""NumPy helpers for the block of vectors that one task holds."""
+"""The search within the block of vectors that one task holds."""
 
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 
 # The size of the intermediate matrices, chosen to stay within the processor's caches.
 CELLS_PER_STEP = 1 << 20
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A float32 matrix from a column of float arrays, or of bytes made by :func:`to_bytes`."""
-    if len(vectors) == 0:
-        return np.empty((0, 0), np.float32)
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
-        width = len(vectors[0].as_py())
-        fixed = vectors.cast(pa.binary(width))
-        values = np.frombuffer(fixed.buffers()[1], np.float32, len(fixed) * width // 4, fixed.offset * width)
-        return values.reshape(len(vectors), -1)
-    if len(vectors.value_lengths().unique()) > 1:
-        raise ValueError("All vectors must have the same length")
-    return vectors.flatten().to_numpy().astype(np.float32, copy=False).reshape(len(vectors), -1)
-
-
-def to_bytes(matrix: np.ndarray) -> pa.Array:
-    """Each row as one binary value, which Spark copies whole instead of float by float."""
-    data = pa.py_buffer(np.ascontiguousarray(matrix, np.float32))
-    return pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, data]).cast(pa.binary())
-
-
-def to_lists(matrix: np.ndarray, present: np.ndarray) -> pa.Array:
-    """A column of float arrays with the matrix's rows where ``present`` is true, and null elsewhere."""
-    offsets = np.concatenate([[0], np.cumsum(present) * matrix.shape[1]]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32, copy=False).ravel(), mask=pa.array(~present))
-
-
 def closest(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query positions, item positions and distances of each query's ``k`` nearest items, nearest first.
 

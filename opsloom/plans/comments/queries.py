@@ -67,7 +67,7 @@ def batch_completion(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def vector_store_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the vector store and return its rows."""
-    return _built_store(spark, sf_dir).drop("change_id")
+    return store.with_readable_vectors(_built_store(spark, sf_dir)).drop("change_id")
 
 
 def comment_search(spark: SparkSession, sf_dir: str) -> DataFrame:

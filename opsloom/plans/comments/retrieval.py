@@ -52,8 +52,8 @@ def search_questions(
     """The exact ``k`` nearest stored comments of each ``question``, ties by lower order key."""
     asked = questions.where(has_words(F.col("question")))
     queries = asked.select(F.col("question_id").alias("query_id"), embedder(F.col("question")).alias("vector"))
-    items = store.where(F.col("order_vector").isNotNull()).select(
-        F.col("o_orderkey").alias("item_id"), "order_text", F.col("order_vector").alias("vector")
+    items = store.where(F.col("packed_vector").isNotNull()).select(
+        F.col("o_orderkey").alias("item_id"), "order_text", F.col("packed_vector").alias("vector")
     )
     return nearest_neighbours(queries, items, k).select(
         F.col("query_id").alias("question_id"),

@@ -1,6 +1,7 @@
 """The vector store: one row per stored text with its order, its vector and the change that brought it.
 
-``change_id`` is null for rows of the initial load, and ``order_vector`` for texts without words.
+``change_id`` is null for rows of the initial load, and the vector for texts without words. It is stored
+as ``packed_vector``, which searches read directly; :func:`with_readable_vectors` gives the array.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from opsloom.models.embedding import Embedder, hashed_words
 from opsloom.operators.changes import is_new_row
 from opsloom.operators.sizing import spread
+from opsloom.operators.vector_formats import pack, unpack
 from opsloom.sources.warehouse import Warehouse
 
 VECTOR_STORE = "comment_vectors"
@@ -26,8 +28,13 @@ def inserted_entries(changes: DataFrame) -> DataFrame:
 
 
 def with_vectors(entries: DataFrame, embedder: Embedder = hashed_words) -> DataFrame:
-    """Add ``order_vector``, the embedding of ``order_text``."""
-    return spread(entries).withColumn("order_vector", embedder(F.col("order_text")))
+    """Add ``packed_vector``, the embedding of ``order_text``."""
+    return spread(entries).withColumn("packed_vector", pack(embedder(F.col("order_text"))))
+
+
+def with_readable_vectors(stored: DataFrame) -> DataFrame:
+    """The store's rows with ``order_vector``, an array of floats, in place of the packed vector."""
+    return stored.withColumn("order_vector", unpack(F.col("packed_vector"))).drop("packed_vector")
 
 
 def build_store(comments: DataFrame, warehouse: Warehouse, embedder: Embedder = hashed_words) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsloom.plans.calls.detector import fit_detector
 from opsloom.plans.calls.jobs import DETECTOR, SCORES
-from opsloom.plans.comments.store import VECTOR_STORE, build_store
+from opsloom.plans.comments.store import VECTOR_STORE, build_store, with_readable_vectors
 from opsloom.plans.warranty.classifier import fit_classifier, split_examples
 from opsloom.plans.warranty.jobs import CLASSIFIER
 from opsloom.plans.warranty.queries import read_claims, read_silver, read_vehicles
@@ -91,7 +91,7 @@ def vectorizer_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     build_store(read_table(spark, sf_dir, "order_comments"), warehouse)
     Vectorizer(stream_table(spark, sf_dir, "comment_changes"), warehouse).run_now()
-    return warehouse.table(VECTOR_STORE).read()
+    return with_readable_vectors(warehouse.table(VECTOR_STORE).read())
 
 
 def vector_store_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def vector_store_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     store.load(read_table(spark, sf_dir, "order_comments"))
     for changes in Replay(read_table(spark, sf_dir, "comment_changes"), "change_id", 2).deliveries():
         store.start(changes).awaitTermination()
-    return store.read()
+    return with_readable_vectors(store.read())
 
 
 def live_question_answering(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -111,8 +111,9 @@ class CurrentVectors:
         return process_batches(changes, self._merge, self._warehouse, CURRENT_VECTORS, every)
 
     def read(self) -> DataFrame:
+        """The current rows, which can be searched like those of the append-only store."""
         present = self._entries.read().where(~F.col("is_deleted"))
-        return present.select("o_orderkey", "change_id", "order_text", "order_vector")
+        return present.select("o_orderkey", "change_id", "order_text", "packed_vector")
 
     def _merge(self, changes: DataFrame, batch: str) -> None:
         inserted = F.col("change_action") == INSERT

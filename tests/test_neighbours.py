@@ -1,11 +1,14 @@
 """Vector search against brute force."""
 
+import struct
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from opsloom.operators.neighbours import approximate_neighbours, nearest_neighbours, neighbour_graph
 from opsloom.operators.vector_blocks import closest
+from opsloom.operators.vector_formats import pack, unpack
 from opsloom.plans.comments.queries import nearest_vectors_approx
 from tests.support import as_if_large, assert_same_rows, shuffled, sql_rows
 
@@ -40,6 +43,13 @@ def frame(spark):
     return build
 
 
+@pytest.mark.parametrize("vectors", [[[1.5, -2.0], None, [0.0, 3.0]], [None, None]])
+def test_packed_vectors_are_little_endian_floats_and_come_back_unchanged(spark, vectors):
+    rows = spark.createDataFrame([(vector,) for vector in vectors], "vector array<float>").coalesce(1)
+    results = rows.select(pack(rows.vector), unpack(pack(rows.vector))).collect()
+    assert results == [(vector and struct.pack("<2f", *vector), vector) for vector in vectors]
+
+
 @pytest.mark.parametrize("scale, offset", [(1, 0), (1e-30, 0), (1e30, 0), (1e-3, 1e3)])
 def test_a_block_is_searched_exactly_at_any_magnitude(scale, offset):
     queries, items = ((random_vectors(n, n) * scale + offset).astype(np.float32) for n in (40, 300))

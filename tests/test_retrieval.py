@@ -55,9 +55,9 @@ def test_stored_vectors_have_unit_length_and_keep_word_distances(spark, any_dir,
 
 
 def test_a_vector_depends_on_the_words_alone(table_of, warehouse):
-    alone = store.build_store(table_of("order_comments", [(1, "Été, wet box")]), warehouse).first().order_vector
+    alone = store.build_store(table_of("order_comments", [(1, "Été, wet box")]), warehouse).first().packed_vector
     others = table_of("order_comments", [(1, "other words"), (2, None), (3, " box WET... ÉTÉ!")])
-    assert store.build_store(others, warehouse).where("o_orderkey = 3").first().order_vector == alone
+    assert store.build_store(others, warehouse).where("o_orderkey = 3").first().packed_vector == alone
 
 
 def test_another_embedder_serves_store_and_search_and_never_sees_wordless_texts(table_of, warehouse):

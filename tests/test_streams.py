@@ -213,7 +213,9 @@ def test_the_vectorizer_logs_its_runs_and_a_failure_loses_nothing(deliver, wareh
     task = Vectorizer(changes, warehouse)
     task.run_now()
     task.run_now()
-    assert_same_rows(warehouse.table(store.VECTOR_STORE).read().drop("order_vector"), [(None, 1, "old"), (1, 1, "new")])
+    assert_same_rows(
+        warehouse.table(store.VECTOR_STORE).read().drop("packed_vector"), [(None, 1, "old"), (1, 1, "new")]
+    )
     history = sorted(feed.run_history(warehouse.table(RUN_LOG).read()).collect(), key=lambda run: run.list_position)
     assert [run.run_state for run in history] == ["SKIPPED", "SUCCEEDED", "FAILED"]
     assert "model is down" in history[2].error_message
@@ -258,8 +260,8 @@ def test_late_older_changes_undo_nothing(deliver, run_with_crashes, warehouse, t
         run_with_crashes(lambda: vectors.start(changes))
     untouched = [(key, None, text) for key, text in ORDER_COMMENTS if key not in (2, 7)]
     changed = [(2, 9, "happy ok ok ok ok"), (100, 11, "Box late")]
-    assert_same_rows(vectors.read().drop("order_vector"), untouched + changed)
-    assert_vectors_match_texts(vectors.read())
+    assert_same_rows(vectors.read().drop("packed_vector"), untouched + changed)
+    assert_vectors_match_texts(store.with_readable_vectors(vectors.read()))
 
 
 def test_a_published_feed_turns_the_old_export_into_the_new_one(spark, warehouse, sf_dir, tmp_path):
