@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from opsloom.sources.warehouse import Warehouse
 
+COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
@@ -34,6 +35,9 @@ def process_batches(
     """
 
     def labelled(rows: DataFrame, number: int) -> None:
+        # Otherwise a cached batch keeps every shuffle partition and is written as that many tiny files.
+        # The session is the stream's own copy, so the caller's is not changed.
+        rows.sparkSession.conf.set(COALESCE_CACHED_SETTING, "true")
         # Numbers start again with a new checkpoint, and so does the query's id.
         query_id = rows.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
         handle(rows, f"{query_id}-{number}")

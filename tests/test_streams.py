@@ -22,10 +22,11 @@ from opsloom.sources.warehouse import Table
 from opsloom.streaming import crossings, equivalent_sql, fleet, queries, telemetry
 from opsloom.streaming.calls import start_call_scoring
 from opsloom.streaming.replay import Replay
+from opsloom.streaming.sinks import COALESCE_CACHED_SETTING
 from opsloom.streaming.upserts import KeyedTable
 from opsloom.streaming.vectorizer import ANSWERS, RUN_LOG, CurrentVectors, Vectorizer, start_answering
 from tests.odd_tables import CALLS, COMMENT_CHANGES, ORDER_COMMENTS, TELEMETRY_MESSAGES, VEHICLES, body, change, message
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, settings, sql_rows
 
 # Out of order, and with both redeliveries in another batch than their originals.
 MESSAGE_BATCHES = [TELEMETRY_MESSAGES[2::3], TELEMETRY_MESSAGES[0::3], TELEMETRY_MESSAGES[1::3]]
@@ -102,6 +103,13 @@ def test_silver_drops_late_redeliveries_and_quarantines_the_malformed(deliver, r
     assert_same_rows(warehouse.table(telemetry.QUARANTINE).read(), {row for row in TELEMETRY_MESSAGES if row[0] >= 20})
 
 
+def test_a_small_batch_is_written_as_one_file_and_leaves_the_session_alone(spark, deliver, warehouse):
+    with settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        telemetry.start_silver(deliver("telemetry_messages", TELEMETRY_MESSAGES), warehouse).awaitTermination()
+    assert len(warehouse.table(telemetry.SILVER).read().inputFiles()) == 1
+    assert spark.conf.get(COALESCE_CACHED_SETTING) == "false"
+
+
 def test_a_late_lower_line_never_replaces_a_higher_one(deliver, run_with_crashes, warehouse, odd_dir):
     for rows in (VEHICLES[1::2], VEHICLES[0::2], VEHICLES[:5]):
         lines = deliver("vehicles", rows)
