@@ -8,12 +8,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from opsloom.models.lexical import GlossaryTranslator, LexiconSentiment
+from opsloom.models.summary import KeySentences
+from opsloom.operators.shares import class_shares
 from opsloom.plans.calls import jobs as call_jobs
 from opsloom.plans.calls.splits import SplitDates
 from opsloom.plans.calls.views import BASE_VIEW, monthly_overview
-from opsloom.plans.comments.retrieval import search_text
+from opsloom.plans.comments.enrichment import score_sentiment, summarise_and_translate
+from opsloom.plans.comments.retrieval import answer_from_nearest, as_question, search_text
 from opsloom.plans.comments.store import VECTOR_STORE, build_store
 from opsloom.plans.shipments.forecasting import run_forecast
+from opsloom.plans.warranty.bronze import control_totals, land_files
 from opsloom.plans.warranty.jobs import STAGES, run_warranty
 from opsloom.plans.warranty.silver import SilverTables
 from opsloom.session import build_session
@@ -34,6 +39,11 @@ def calls(options: Options, warehouse: Warehouse) -> DataFrame:
     return monthly_overview(views[BASE_VIEW]).orderBy("is_total", "year_month")
 
 
+def land(options: Options, warehouse: Warehouse) -> DataFrame:
+    """Land the fleet's CSV and JSON files unchanged as bronze tables and show their control totals."""
+    return control_totals(land_files(options.input, warehouse))
+
+
 def warranty(options: Options, warehouse: Warehouse) -> DataFrame:
     """Cleanse the fleet's CSV files, train the failure classifier and show the risk per supplier."""
     return run_warranty(options.input, warehouse, options.run_time, start_at=options.start_at)
@@ -44,6 +54,15 @@ def forecast(options: Options, warehouse: Warehouse) -> DataFrame:
     return run_forecast(read_table(warehouse.spark, options.input, "shipment_lines"), warehouse, options.days)
 
 
+def enrich(options: Options, warehouse: Warehouse) -> DataFrame:
+    """Store the comments' sentiment and the long ones' French summaries, and show the sentiment balance."""
+    comments, lexicon = (read_table(warehouse.spark, options.input, name) for name in ("order_comments", "lexicon"))
+    summaries = summarise_and_translate(comments, KeySentences("o_orderkey"), GlossaryTranslator(lexicon))
+    warehouse.table("comment_summaries").replace(summaries)
+    scored = warehouse.table("comment_sentiment").replace(score_sentiment(comments, LexiconSentiment(lexicon)))
+    return class_shares(scored, "sentiment_label")
+
+
 def embed(options: Options, warehouse: Warehouse) -> DataFrame:
     """Build the vector store from the order comments and show its size."""
     return build_store(read_table(warehouse.spark, options.input, "order_comments"), warehouse).groupBy().count()
@@ -54,6 +73,12 @@ def search(options: Options, warehouse: Warehouse) -> DataFrame:
     return search_text(options.text, warehouse.table(VECTOR_STORE).read(), options.hits).orderBy("hit_rank")
 
 
+def ask(options: Options, warehouse: Warehouse) -> DataFrame:
+    """Answer a question from the stored comments nearest to it."""
+    question, store = as_question(warehouse.spark, options.question), warehouse.table(VECTOR_STORE).read()
+    return answer_from_nearest(question, store).select("source_orderkeys", "ai_response")
+
+
 def _start_vehicle_360(messages: DataFrame, warehouse: Warehouse, every: str | None) -> StreamingQuery:
     silver = SilverTables.read(warehouse)
     return fleet.start_vehicle_360(messages, silver.vehicles, silver.warranty_claims, warehouse, every)
@@ -111,14 +136,17 @@ def _parser() -> argparse.ArgumentParser:
     options = command(calls)
     options.add_argument("--test-from", type=date.fromisoformat, default=SplitDates.test_from)
     options.add_argument("--production-from", type=date.fromisoformat, default=SplitDates.production_from)
+    command(land)
     options = command(warranty)
     options.add_argument("--run-time", type=datetime.fromisoformat, help="drop claims after this; default now")
     options.add_argument("--start-at", choices=STAGES, default=STAGES[0])
     command(forecast).add_argument("--days", type=int, default=10)
+    command(enrich)
     command(embed)
     options = command(search, reads_input=False)
     options.add_argument("text")
     options.add_argument("--hits", type=int, default=3)
+    command(ask, reads_input=False).add_argument("question")
     options = command(stream)
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -131,4 +159,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("opsloom").setLevel(logging.INFO)
     result = options.run(options, Warehouse(build_session(options.master), options.warehouse))
     if result is not None:
-        result.show(100, truncate=100)
+        result.show(100, truncate=False)

@@ -60,7 +60,7 @@ class IsolationForest:
         def grow_from(candidates: pa.Table) -> pa.Table:
             tree_id = candidates["tree_id"][0].as_py()
             sample = candidates.sort_by("ticket").slice(0, settings.sample_size)
-            matrix = np.column_stack([sample[name].to_numpy() for name in features]).astype(np.float64)
+            matrix = _as_matrix([sample[name] for name in features])
             return grow_tree(tree_id, matrix, features, np.random.default_rng([settings.seed, tree_id]))
 
         candidates = _tree_candidates(rows.dropna(subset=list(features)), key, features, settings)
@@ -85,9 +85,9 @@ class IsolationForest:
 
         @F.arrow_udf("double")
         def isolation_score(*columns: pa.Array) -> pa.Array:
-            return pa.array(scorer.scores(np.column_stack([column.to_numpy() for column in columns])))
+            return pa.array(scorer.scores(_as_matrix(columns)))
 
-        return isolation_score(*(F.col(name).cast("double") for name in self.features))
+        return isolation_score(*self.features)
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """One row per node; leaves have no ``feature``, and ``n_rows`` counts the sample rows reaching it."""
@@ -112,6 +112,10 @@ def score_thresholds(scored: DataFrame, contaminations: Sequence[float]) -> list
     return Distribution(scored, F.col("isolation_score"), 0.0, 1.0).quantiles([1 - c for c in contaminations])
 
 
+def _as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(np.float64)
+
+
 def _in_node_order(nodes: DataFrame) -> pa.Table:
     return nodes.toArrow().sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsloom.models.isolation_forest import ForestSettings, IsolationForest, score_thresholds
 from opsloom.operators.metrics import CLASSES, approximate_roc_auc, class_measures, roc_auc
 from opsloom.plans.calls.facts import calendar_columns
-from opsloom.plans.calls.splits import SplitDates
+from opsloom.plans.calls.splits import PROD, SPLIT_COLUMN, TEST, TRAIN, SplitDates
 from opsloom.sources.scratch import materialize
 
 # The detector's inputs, in order. The labels are deliberately not among them.
@@ -43,18 +43,21 @@ def fit_detector(
     calls: DataFrame, dates: SplitDates = SplitDates(), settings: ForestSettings = ForestSettings()
 ) -> IsolationForest:
     """Fit on the training period. Raises ``ValueError`` if that has no call with all features."""
-    return IsolationForest.fit(feature_rows(calls.where(dates.in_training())), "call_id", FEATURES, settings)
+    return IsolationForest.fit(feature_rows(dates.select(calls, TRAIN)), "call_id", FEATURES, settings)
 
 
 def score_production(calls: DataFrame, detector: IsolationForest, dates: SplitDates = SplitDates()) -> DataFrame:
     """The scored table: date, features, flag and score of each production call. Works on streams too."""
-    return detector.score(feature_rows(calls.where(dates.in_production()), "call_date"))
+    return detector.score(feature_rows(dates.select(calls, PROD), "call_date"))
+
+
+def _labelled_test_calls(calls: DataFrame, dates: SplitDates) -> DataFrame:
+    return dates.select(calls, TEST).where(F.col("is_anomaly").isin(*CLASSES))
 
 
 def evaluate_detector(calls: DataFrame, detector: IsolationForest, dates: SplitDates = SplitDates()) -> DataFrame:
     """Counts, precision, recall and F1 per label on the test period, with accuracy and ROC AUC."""
-    labelled = calls.where(dates.in_test() & F.col("is_anomaly").isin(*CLASSES))
-    scored = detector.score(feature_rows(labelled, "is_anomaly", dates.name().alias("split")))
+    scored = detector.score(feature_rows(_labelled_test_calls(calls, dates), "is_anomaly", F.lit(TEST).alias("split")))
     outcomes = materialize(scored.select("split", "is_anomaly", "pred_is_anomaly", "anomaly_score"), "test-scores")
     area = roc_auc(outcomes, "is_anomaly", "anomaly_score", ["split"]).select("roc_auc").scalar()
     return class_measures(outcomes, "is_anomaly", "pred_is_anomaly").drop("total").withColumn("roc_auc", area)
@@ -70,9 +73,10 @@ def sweep_contamination(
 
     The calls are scored once, and all rates are counted in a single pass over the scores.
     """
-    forest = IsolationForest.grow(feature_rows(calls.where(dates.in_training())), "call_id", FEATURES, settings)
-    relevant = calls.where(dates.in_training() | (dates.in_test() & F.col("is_anomaly").isin(*CLASSES)))
-    scored = forest.with_isolation_score(feature_rows(relevant, "is_anomaly", dates.in_training().alias("trains")))
+    training = feature_rows(dates.select(calls, TRAIN), "is_anomaly", F.lit(True).alias("trains"))
+    test = feature_rows(_labelled_test_calls(calls, dates), "is_anomaly", F.lit(False).alias("trains"))
+    forest = IsolationForest.grow(training, "call_id", FEATURES, settings)
+    scored = forest.with_isolation_score(training.unionByName(test))
     scores = materialize(scored.select("trains", "is_anomaly", "isolation_score"), "sweep-scores")
     thresholds = score_thresholds(scores.where("trains"), [percentage / 100 for percentage in percentages])
     trains, positive = F.col("trains"), ~F.col("trains") & (F.col("is_anomaly") == 1)
@@ -108,7 +112,7 @@ def handle_time_cutoffs(
 
     The estimate is off by at most ``1 / accuracy`` of the calls in rank.
     """
-    timed = calls.where(dates.in_training() & F.col("handle_time_sec").isNotNull())
+    timed = dates.select(calls, TRAIN).where(F.col("handle_time_sec").isNotNull())
     cutoffs = timed.rollup("call_type").agg(
         (F.grouping("call_type") == 1).alias("is_total"),
         F.count("*").alias("n_calls"),
@@ -123,9 +127,9 @@ def single_measure_baselines(
     dates: SplitDates = SplitDates(),
 ) -> DataFrame:
     """The exact ROC AUC that each measure reaches alone, per split; the detector should be compared to it."""
-    wide = calls.select(dates.name().alias("dataset_split"), "is_anomaly", *(F.col(m).cast("double") for m in measures))
-    scores = wide.unpivot(["dataset_split", "is_anomaly"], list(measures), "score_name", "score")
-    return roc_auc(scores, "is_anomaly", "score", ["dataset_split", "score_name"])
+    wide = calls.select(dates.name().alias(SPLIT_COLUMN), "is_anomaly", *(F.col(m).cast("double") for m in measures))
+    scores = wide.unpivot([SPLIT_COLUMN, "is_anomaly"], list(measures), "score_name", "score")
+    return roc_auc(scores, "is_anomaly", "score", [SPLIT_COLUMN, "score_name"])
 
 
 def monthly_separation(calls: DataFrame, score: str, tolerance: float = 0.002) -> DataFrame:

@@ -14,7 +14,7 @@ from opsloom.operators.shares import class_shares_within
 from opsloom.plans.calls.detector import count_incomplete, evaluate_detector, fit_detector, score_production
 from opsloom.plans.calls.explanations import OFFLINE_COACH, explain_calls
 from opsloom.plans.calls.facts import LONG_CALL, NORMAL, call_facts
-from opsloom.plans.calls.splits import SPLITS, SplitDates
+from opsloom.plans.calls.splits import SPLIT_COLUMN, SPLITS, SplitDates
 from opsloom.plans.calls.views import publish_anomaly_views
 from opsloom.sources.tables import publish_view
 from opsloom.sources.warehouse import Table, Warehouse
@@ -29,8 +29,9 @@ EXPLANATIONS = "call_explanations"
 
 
 def build_facts(calls: DataFrame, warehouse: Warehouse, dates: SplitDates = SplitDates()) -> DataFrame:
-    """Create or replace the fact table with all raw and derived columns and each call's split."""
-    return warehouse.table(FACTS).replace(call_facts(calls).withColumn("dataset_split", dates.name()))
+    """Create or replace the fact table with all raw and derived columns, partitioned by each call's split."""
+    facts = call_facts(calls).withColumn(SPLIT_COLUMN, dates.name())
+    return warehouse.table(FACTS).replace(facts, partition_by=[SPLIT_COLUMN])
 
 
 def cap_labels(calls: Table, report: Table, share: float = 0.10, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -53,11 +54,11 @@ def split_calls(calls: Table, dates: SplitDates = SplitDates()) -> dict[str, Dat
     One partitioned write does both. Each split is published as the view ``calls_<split>``, which reads
     only its own folder, and returned under its name.
     """
-    calls.add_column("dataset_split", "string")
-    stored = calls.update({"dataset_split": dates.name()}, partition_by=["dataset_split"])
-    log.info("Calls per split: %s", dict(stored.groupBy("dataset_split").count().collect()))
+    calls.add_column(SPLIT_COLUMN, "string")
+    stored = calls.update({SPLIT_COLUMN: dates.name()}, partition_by=[SPLIT_COLUMN])
+    log.info("Calls per split: %s", dict(stored.groupBy(SPLIT_COLUMN).count().collect()))
     return {
-        split: publish_view(stored.where(F.col("dataset_split") == split), f"calls_{split.lower()}")
+        split: publish_view(stored.where(F.col(SPLIT_COLUMN) == split), f"calls_{split.lower()}")
         for split in SPLITS
     }
 

@@ -3,20 +3,18 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.functions.calendar import moment
 
+SPLIT_COLUMN = "dataset_split"
 TRAIN, TEST, PROD = SPLITS = ("TRAIN", "TEST", "PROD")
 
 
 @dataclass(frozen=True)
 class SplitDates:
-    """The first days of the test and production periods. A call without a start counts as production.
-
-    The three conditions compare the start directly, so that they reach the Parquet scan as filters.
-    """
+    """The first days of the test and production periods. A call without a start counts as production."""
 
     test_from: date = date(2024, 9, 1)
     production_from: date = date(2024, 11, 1)
@@ -25,15 +23,21 @@ class SplitDates:
         if self.test_from > self.production_from:
             raise ValueError("The test period must not start after the production period")
 
-    def in_training(self) -> Column:
-        return F.col("call_start_ts") < moment(self.test_from)
-
-    def in_test(self) -> Column:
-        return ~self.in_training() & (F.col("call_start_ts") < moment(self.production_from))
-
-    def in_production(self) -> Column:
-        return F.col("call_start_ts").isNull() | (F.col("call_start_ts") >= moment(self.production_from))
-
     def name(self) -> Column:
         """TRAIN, TEST or PROD."""
-        return F.when(self.in_training(), TRAIN).when(self.in_test(), TEST).otherwise(PROD)
+        return F.when(self._holds(TRAIN), TRAIN).when(self._holds(TEST), TEST).otherwise(PROD)
+
+    def select(self, calls: DataFrame, split: str) -> DataFrame:
+        """The calls of one split, by a filter that reaches the scan.
+
+        Calls that were stored with their ``dataset_split`` go by that, so only one partition is read.
+        """
+        return calls.where(F.col(SPLIT_COLUMN) == split if SPLIT_COLUMN in calls.columns else self._holds(split))
+
+    def _holds(self, split: str) -> Column:
+        start = F.col("call_start_ts")
+        if split == TRAIN:
+            return start < moment(self.test_from)
+        if split == TEST:
+            return (start >= moment(self.test_from)) & (start < moment(self.production_from))
+        return start.isNull() | (start >= moment(self.production_from))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.operators.ranking import top_per_group
-from opsloom.plans.calls.splits import SplitDates
+from opsloom.plans.calls.splits import PROD, SplitDates
 from opsloom.sources.tables import publish_view
 
 TIME_COLUMNS = ("call_start_ts", "call_end_ts", "call_date", "year_month", "day_of_week", "hour_of_day")
@@ -23,7 +23,7 @@ def anomaly_base(facts: DataFrame, scores: DataFrame, dates: SplitDates = SplitD
 
     ``scores`` is any table with ``call_id``, ``pred_is_anomaly`` and ``anomaly_score``.
     """
-    scored = facts.where(dates.in_production()).join(scores.select("call_id", *SCORE_COLUMNS), "call_id")
+    scored = dates.select(facts, PROD).join(scores.select("call_id", *SCORE_COLUMNS), "call_id")
     return scored.select(
         "call_id", *TIME_COLUMNS, *CONTEXT_COLUMNS, *DURATION_COLUMNS, *OUTCOME_COLUMNS, *LABEL_NAMES, *SCORE_COLUMNS
     ).withColumnsRenamed(LABEL_NAMES)

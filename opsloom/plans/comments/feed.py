@@ -10,6 +10,7 @@ from opsloom.functions.numeric import flag
 from opsloom.operators.changes import DELETE, INSERT, is_new_row, snapshot_changes
 from opsloom.operators.ranking import top_per_group
 from opsloom.operators.running import running_aggregates
+from opsloom.sources.filesystem import SharedPath
 from opsloom.sources.schemas import SCHEMAS
 
 VECTORIZER_TASK = "VECTORIZER_TASK"
@@ -21,8 +22,9 @@ def publish_changes(
 ) -> DataFrame:
     """Append the differences between two exports to the folder ``feed``, and return them from there.
 
-    ``export_number`` rises from one call to the next. The export's deletes share one ``change_id`` and its
-    inserts the next, which orders the changes of each key for the streams that read the folder.
+    ``export_number`` rises from one export to the next; one that the feed already has is not added again.
+    The export's deletes share one ``change_id`` and its inserts the next, which orders the changes of each
+    key for the streams that read the folder.
     """
     first_id = 2 * export_number
     changes = snapshot_changes(old, new, "o_orderkey").withColumns(
@@ -31,9 +33,14 @@ def publish_changes(
             "changed_at": moment(changed_at or datetime.now()),
         }
     )
-    changes.write.mode("append").parquet(feed)
-    stored = old.sparkSession.read.schema(SCHEMAS["comment_changes"]).parquet(feed)
-    return stored.where(F.col("change_id").between(first_id, first_id + 1))
+
+    def published() -> DataFrame:
+        stored = old.sparkSession.read.schema(SCHEMAS["comment_changes"]).parquet(feed)
+        return stored.where(F.col("change_id").between(first_id, first_id + 1))
+
+    if not SharedPath(old.sparkSession, feed).children() or published().isEmpty():
+        changes.write.mode("append").parquet(feed)
+    return published()
 
 
 def pending_changes(changes: DataFrame, runs: DataFrame, task: str = VECTORIZER_TASK) -> DataFrame:

@@ -30,10 +30,12 @@ def test_the_base_view_holds_scored_production_calls_only(base):
     assert sorted(row.call_id for row in base.collect()) == [7, 8, 10, *range(20, 32)]
 
 
-def test_the_period_filter_reaches_the_scan(spark, sf_dir):
-    facts = call_facts(read_table(spark, sf_dir, "calls"))
+def test_the_period_filter_reaches_the_scan(spark, sf_dir, warehouse):
+    calls = read_table(spark, sf_dir, "calls")
     scores = spark.createDataFrame([], "call_id bigint, pred_is_anomaly int, anomaly_score double")
-    assert "PushedFilters: [Or(IsNull(call_start_ts)" in plan_of(views.anomaly_base(facts, scores))
+    assert "PushedFilters: [Or(IsNull(call_start_ts)" in plan_of(views.anomaly_base(call_facts(calls), scores))
+    stored = jobs.build_facts(calls, warehouse)
+    assert "PartitionFilters: [isnotnull(dataset_split" in plan_of(views.anomaly_base(stored, scores))
 
 
 def test_top_calls_break_ties_by_id_and_keep_null_groups(base):

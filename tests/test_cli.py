@@ -47,6 +47,17 @@ def test_a_streamed_comment_can_be_searched_for(run, odd_dir):
     assert "No key" not in run("search", "no key", "--hits", "1")
     run("stream", "vectorizer", "--input", odd_dir)
     assert "No key" in run("search", "no key", "--hits", "1")
+    assert "The stored comments say: No key" in run("ask", "Is there no key?")
+
+
+def test_comments_are_enriched(run, odd_dir, warehouse):
+    assert "Negative" in run("enrich", "--input", odd_dir)
+    assert warehouse.table("comment_summaries").read().count() == 4
+
+
+def test_source_files_are_landed(spark, run, odd_dir, tmp_path):
+    bronze.export_source_files({name: read_table(spark, odd_dir, name) for name in bronze.FLEET_TABLES}, str(tmp_path))
+    assert "primary_defect" in run("land", "--input", str(tmp_path))
 
 
 def test_the_forecast_covers_the_given_days(run, odd_dir):

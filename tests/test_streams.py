@@ -277,7 +277,8 @@ def test_a_published_feed_turns_the_old_export_into_the_new_one(spark, warehouse
     vectors, folder = CurrentVectors(warehouse), str(tmp_path / "feed")
     vectors.load(old)
     for number, (before, after) in enumerate([(old, new), (new, old)]):
-        feed.publish_changes(before, after, folder, number)
+        first, rerun = (feed.publish_changes(before, after, folder, number).count() for _ in range(2))
+        assert first == rerun
         vectors.start(spark.readStream.schema(SCHEMAS["comment_changes"]).parquet(folder)).awaitTermination()
         assert_same_rows(vectors.read().select("o_orderkey", "order_text"), after)
 
