@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsloom.functions.numeric import flag
 from opsloom.models.isolation_forest import ForestSettings, IsolationForest, score_thresholds
 from opsloom.operators.metrics import CLASSES, approximate_roc_auc, class_measures, roc_auc
 from opsloom.plans.calls.facts import calendar_columns
@@ -101,7 +102,7 @@ def compare_detectors(calls: DataFrame, detector: IsolationForest, other: Isolat
     """Every call's score and flag beside those of another model, as ``<prefix>_score`` and ``<prefix>_pred``."""
     scored = detector.score(feature_rows(calls))
     both = scored.withColumn(f"{prefix}_score", other.isolation_score() - other.threshold)
-    other_flag = (F.col(f"{prefix}_score") > 0).cast("int").alias(f"{prefix}_pred")
+    other_flag = flag(F.col(f"{prefix}_score") > 0).alias(f"{prefix}_pred")
     return both.select("call_id", "anomaly_score", "pred_is_anomaly", f"{prefix}_score", other_flag)
 
 

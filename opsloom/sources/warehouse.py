@@ -113,17 +113,15 @@ class Table(Output):
         self.publish(rows.write.parquet, {"schema": rows.schema.jsonValue()}, batch or uuid.uuid4().hex)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, after which the many of a long-running stream are superseded."""
+        """Rewrite an append-only table as one folder, superseding the many of a long-running stream."""
         self.replace(self.read())
 
     def add_column(self, name: str, data_type: str) -> None:
         """Add a column of nulls unless it exists. No stored row is rewritten."""
         stored = self.read()
         if name not in stored.columns:
-            wider = stored.withColumn(name, F.lit(None).cast(data_type)).schema.jsonValue()
-            self.publish(
-                lambda folder: SharedPath(self.spark, folder).make_folder(), {"schema": wider}, uuid.uuid4().hex
-            )
+            details = {"schema": stored.withColumn(name, F.lit(None).cast(data_type)).schema.jsonValue()}
+            self.publish(lambda folder: SharedPath(self.spark, folder).make_folder(), details, f"column-{name}")
 
     def update(
         self, assignments: Mapping[str, Column], where: Column | None = None, partition_by: Sequence[str] = ()
