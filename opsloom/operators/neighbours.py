@@ -1,7 +1,7 @@
 """Nearest neighbours by Euclidean distance, exact or approximate.
 
 ``queries`` has a unique ``query_id`` and a ``vector``. ``items`` has an ``item_id``, a ``vector`` and any
-further columns to return with a hit. Vectors are non-null arrays of finite floats, all of one length.
+further columns to return with a hit. Vectors are arrays or packed, never null, finite and of one length.
 A result has ``query_id``, the item's columns, ``distance`` and ``hit_rank``, which counts from 1 by
 distance, ties by lower ``item_id``.
 
@@ -50,7 +50,7 @@ def nearest_neighbours(
     """The exact ``k`` nearest items of every query.
 
     Up to ``broadcast_limit`` queries are sent to the items, which are then scanned once and never
-    shuffled. More queries than that are shuffled to the items block by block. Vectors may be packed.
+    shuffled. More queries than that are shuffled to the items block by block.
     """
     queries = queries.select("query_id", "vector")
     if queries.limit(broadcast_limit + 1).count() > broadcast_limit:

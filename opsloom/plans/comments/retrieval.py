@@ -14,6 +14,7 @@ from opsloom.models.language import LanguageModel, template_model
 from opsloom.operators.joins import lookup_join, many_to_many_join
 from opsloom.operators.neighbours import approximate_neighbours, nearest_neighbours
 from opsloom.operators.sizing import spread
+from opsloom.operators.vector_formats import pack
 from opsloom.sources.scratch import materialize
 
 # The fixed parts of the two prompts: what precedes the context, and what precedes the question.
@@ -127,8 +128,9 @@ def match_past_comments(
     text, digest = F.col("order_text"), F.sha2("order_text", 256).alias("query_id")
     new = incoming.where(has_words(text))
     known = past.where(has_words(text)).groupBy(text).agg(F.min("o_orderkey").alias("item_id")).dropna()
-    items = spread(materialize(known, "past-texts")).withColumn("vector", embedder(text))
-    queries = spread(new.select(text).distinct()).select(digest, embedder(text).alias("vector"))
+    vector = pack(embedder(text)).alias("vector")
+    items = spread(materialize(known, "past-texts")).select("item_id", text, vector)
+    queries = spread(new.select(text).distinct()).select(digest, vector)
     matches = approximate_neighbours(queries, items, 1, probes)
     return lookup_join(new.select("change_id", digest), matches, ["query_id"], "inner").select(
         "change_id",
