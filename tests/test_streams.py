@@ -22,7 +22,7 @@ from opsloom.sources.warehouse import Table
 from opsloom.streaming import crossings, equivalent_sql, fleet, queries, telemetry
 from opsloom.streaming.calls import start_call_scoring
 from opsloom.streaming.replay import Replay
-from opsloom.streaming.sinks import COALESCE_CACHED_SETTING
+from opsloom.streaming.sinks import COALESCE_CACHED_SETTING, process_batches
 from opsloom.streaming.upserts import KeyedTable
 from opsloom.streaming.vectorizer import ANSWERS, RUN_LOG, CurrentVectors, Vectorizer, start_answering
 from tests.odd_tables import CALLS, COMMENT_CHANGES, ORDER_COMMENTS, TELEMETRY_MESSAGES, VEHICLES, body, change, message
@@ -82,6 +82,13 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     assert len(batches) == 4 and sum(batches, []) == sorted([*range(50)] * 2)
 
 
+def test_two_streams_never_mistake_each_others_batches_for_repeats(deliver, warehouse):
+    lines, table = deliver("vehicles", VEHICLES), warehouse.table("lines")
+    for checkpoint in ("first", "first", "second"):
+        process_batches(lines, table.append, warehouse, checkpoint).awaitTermination()
+    assert_same_rows(table.read(), VEHICLES * 2)
+
+
 def test_ingest_and_alerts_resume_where_they_stopped(spark, deliver, warehouse, odd_dir):
     for rows in MESSAGE_BATCHES:
         messages = deliver("telemetry_messages", rows)
