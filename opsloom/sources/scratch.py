@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opsloom.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -33,11 +34,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into scratch Parquet and read them from there.
 
     The copy outlives any executor. Unlike ``checkpoint()``, it can be read column by column, and it
-    has a measured size on which later joins can base the decision to broadcast.
+    has a measured size on which later joins can base the decision to broadcast. Spark is told to release the
+    shuffle files behind it at once, so that those of an iterative job do not pile up.
     """
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    usual = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
