@@ -3,50 +3,54 @@
 Which keys count as hot changes only how the work is divided, never a result.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsloom.operators.sizing import hot_key_rows
+from opsloom.operators.sizing import fits_broadcast, hot_key_rows
+from opsloom.sources.scratch import materialize
 
 SAMPLED_ROWS_PER_HOT_KEY = 100
+# Shards reach tasks by hash, which only balances if there are several for each task.
+SHARDS_PER_TASK = 8
 
-# A key outside the heaviest thousand has at most 0.1% of the rows and is processed like any other.
-MAX_HOT_KEYS = 1_000
-MAX_SHARDS = 4_096
+FINGERPRINT, SAMPLED, SHARDS = "_fingerprint", "_sampled", "_shards"
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+    return F.xxhash64(F.lit(0), *keys).alias(FINGERPRINT)
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns, held as hashes so that long keys take no room."""
+    """All hot values of some key columns: a stored ``table`` of their hashes, with the number of shards for each."""
 
     keys: Sequence[str]
-    fingerprints: Sequence[int]
-    shards: int
+    table: DataFrame
 
-    def contains_row(self) -> Column:
-        return _fingerprint(self.keys).isin(list(self.fingerprints))
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Add the table's columns, which are null for rows of ordinary keys.
+
+        A table too large to broadcast makes for a join of two plain shuffles, which adaptive execution splits.
+        """
+        table = F.broadcast(self.table) if fits_broadcast(self.table) else self.table
+        return rows.select("*", _fingerprint(self.keys)).join(table, FINGERPRINT, how)
 
     def scatter(self, rows: DataFrame, column: str) -> DataFrame:
-        """Give each row of a hot key one of the shards, and every other row shard 0.
+        """Give each row of a hot key one of its shards, and every other row shard 0.
 
         The input partition takes part in the choice so that even exact copies are spread. The position
         within it does not, so a task that is run again sends each row to the same shard.
         """
-        shard = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.shards))
-        return rows.withColumn(column, F.when(self.contains_row(), shard).otherwise(0))
+        drawn = self.attach(rows.withColumn(column, F.hash(F.spark_partition_id(), *rows.columns)))
+        return drawn.select(*rows.columns, F.pmod(column, F.coalesce(SHARDS, F.lit(1))).alias(column))
 
     def replicate(self, rows: DataFrame, column: str) -> DataFrame:
-        """Repeat each row of a hot key for all shards, to meet rows that were scattered."""
-        last_shard = F.when(self.contains_row(), self.shards - 1).otherwise(0)
-        return rows.withColumn(column, F.explode(F.sequence(F.lit(0), last_shard)))
+        """Repeat each row of a hot key for all its shards, to meet rows that were scattered."""
+        shards = F.sequence(F.lit(0), F.coalesce(SHARDS, F.lit(1)) - 1)
+        return self.attach(rows).select(*rows.columns, F.explode(shards).alias(column))
 
 
 class KeySample:
@@ -58,16 +62,13 @@ class KeySample:
         self.rows = rows.sample(fraction=self._fraction, seed=0)
 
     def hot_keys(self, keys: Sequence[str]) -> HotKeys | None:
-        """The hot values of ``keys``, null included, or None if there are none."""
-        heaviest = (
-            self.rows.groupBy(_fingerprint(keys).alias("fingerprint"))
-            .agg((F.count("*") / self._fraction).alias("size"))
-            .where(F.col("size") >= self._limit)
-            .orderBy(F.desc("size"))
-            .take(MAX_HOT_KEYS)
-        )
-        if not heaviest:
-            return None
-        # Shards reach tasks by hash, which only balances if there are several for each task.
-        shards = min(MAX_SHARDS, 8 * math.ceil(heaviest[0].size / self._limit))
-        return HotKeys(tuple(keys), tuple(key.fingerprint for key in heaviest), shards)
+        """The hot values of ``keys``, null included, or None if there are none.
+
+        Each gets shards for as many tasks as its rows would fill, up to all tasks of a shuffle.
+        """
+        all_tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = F.col(SAMPLED) / (self._fraction * self._limit)
+        shards = (SHARDS_PER_TASK * F.least(F.ceil(tasks), F.lit(all_tasks))).cast("int")
+        counted = self.rows.groupBy(_fingerprint(keys)).agg(F.count("*").alias(SAMPLED))
+        table = materialize(counted.where(tasks >= 1).withColumn(SHARDS, shards), "hot-keys")
+        return None if table.isEmpty() else HotKeys(tuple(keys), table)
