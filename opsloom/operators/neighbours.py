@@ -9,8 +9,7 @@ Spark divides the vectors into blocks and merges the blocks' answers. Inside a t
 meets a block of items in one matrix product, and only the best ``k`` per query leave the task.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,7 @@ from opsloom.sources.scratch import materialize
 MAX_BROADCAST_VECTORS = 8_192
 MAX_BLOCK_VECTORS = 16_384
 
-MIN_CELL_ITEMS = 16
-MAX_CELL_ITEMS = 1_024
+CELL_ITEMS = 256
 
 
 def nearest_to(vector: Column, items: DataFrame, k: int) -> DataFrame:
@@ -65,41 +63,55 @@ def nearest_neighbours(
 
 
 def approximate_neighbours(
-    queries: DataFrame, items: DataFrame, k: int, probes: int = 8, broadcast_limit: int = MAX_BROADCAST_VECTORS
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    probes: int = 8,
+    cell_items: int = CELL_ITEMS,
+    broadcast_limit: int = MAX_BROADCAST_VECTORS,
 ) -> DataFrame:
     """``k`` near items for every query, where both tables are large. ``item_id`` is a unique integer.
 
-    This is cluster pruning (Chierichetti et al., 2007). A random sample of the items become leaders,
-    every item joins the cell of its nearest leader, and a query searches the cells of its ``probes``
-    nearest leaders in full. Distances are true ones, and an item equal to the query is always found.
-    More probes find nearer items at a higher cost. The ids of ``items`` are read several times.
-    """
-    count = items.count()
-    cell_items = min(MAX_CELL_ITEMS, math.isqrt(count))
-    if cell_items < MIN_CELL_ITEMS:
-        return nearest_neighbours(queries, items, k, broadcast_limit)
-    chosen = Draws("item_id").chance(f"leader among {count}", 1 / cell_items)
-    leaders = items.where(chosen).select("item_id", "vector")
-    leader_count = leaders.count()
-    if leader_count == 0:
-        return nearest_neighbours(queries, items, k, broadcast_limit)
+    This is recursive cluster pruning (Chierichetti et al., 2007). One item in ``cell_items`` is a leader, by a hash
+    of its id alone. Every item joins the cell of its nearest leader, and a query searches the cells of its ``probes``
+    nearest leaders in full. Those leaders are found in the same way, through leaders of their own. So a new item
+    changes only the answers around it, and ``broadcast_limit`` changes none.
 
+    Distances are true ones, and an item equal to the query is always found. More probes or larger cells find nearer
+    items at a higher cost. The ids of ``items`` are read several times.
+    """
+    if cell_items < 2:
+        raise ValueError(f"A cell needs room for at least two items, got {cell_items}")
     # Every leader is itself an item, so k probes are sure to reach k items.
     probes = max(probes, k)
-    both = queries.select("query_id", "vector").unionByName(items, allowMissingColumns=True)
-    if leader_count <= broadcast_limit:
-        routed = materialize(_route_by_broadcast(both, leaders.toArrow(), probes), "cells")
-    else:
-        routed = materialize(_route_by_search(both, leaders, probes, broadcast_limit), "cells")
-    is_item = F.col("item_id").isNotNull()
-    return _search_cells(
-        routed.where(~is_item).select("query_id", "vector", F.explode("_cells").alias("_cell")),
-        routed.where(is_item).select(*items.columns, F.col("_cells")[0].alias("_cell")),
-        k,
-    )
-
-
-def neighbour_graph(items: DataFrame, k: int, probes: int = 8) -> DataFrame:
+    rank = F.floor(-F.log(float(cell_items), 1 - Draws("item_id").uniform("leader")))
+    per_rank = dict(items.groupBy(rank).count().collect())
+
+    def count_from(level: int) -> int:
+        return sum(count for own, count in per_rank.items() if own >= level)
+
+    def search(seekers: DataFrame, members: DataFrame, level: int, wanted: int) -> DataFrame:
+        # Where the probes reach all cells, dividing the members into cells would not change the result.
+        if count_from(level + 1) <= probes:
+            return nearest_neighbours(seekers, members, wanted, broadcast_limit)
+        leaders = members.where(rank > level).select("item_id", "vector")
+        both = seekers.select("query_id", "vector").unionByName(members, allowMissingColumns=True)
+        if count_from(level + 2) <= probes and count_from(level + 1) <= broadcast_limit:
+            routed = _route_by_broadcast(both, leaders.toArrow(), probes)
+        else:
+            leaders = materialize(leaders, "leaders")
+            routed = _route_by_search(both, lambda rows: search(rows, leaders, level + 1, probes))
+        routed, is_item = materialize(routed, "cells"), F.col("item_id").isNotNull()
+        return _search_cells(
+            routed.where(~is_item).select("query_id", "vector", F.explode("_cells").alias("_cell")),
+            routed.where(is_item).select(*members.columns, F.col("_cells")[0].alias("_cell")),
+            wanted,
+        )
+
+    return search(queries, items, 0, k)
+
+
+def neighbour_graph(items: DataFrame, k: int, probes: int = 16) -> DataFrame:
     """For every item, as ``query_id``, ``k`` approximately nearest other items.
 
     Equal vectors are searched for once, and only the ``k + 1`` lowest ids among them can ever be a
@@ -136,11 +148,10 @@ def _route_by_broadcast(rows: DataFrame, leaders: pa.Table, probes: int) -> Data
     return rows.mapInArrow(route, schema)
 
 
-def _route_by_search(rows: DataFrame, leaders: DataFrame, probes: int, broadcast_limit: int) -> DataFrame:
-    """Add ``_cells`` where the leaders are too many to broadcast: they get leaders of their own."""
+def _route_by_search(rows: DataFrame, find_leaders: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``_cells`` by a search of their own among the leaders."""
     numbered = materialize(rows.withColumn("_row", F.to_json(F.struct("query_id", "item_id"))), "vectors")
-    seekers = numbered.select(F.col("_row").alias("query_id"), "vector")
-    hits = approximate_neighbours(seekers, materialize(leaders, "leaders"), probes, probes, broadcast_limit)
+    hits = find_leaders(numbered.select(F.col("_row").alias("query_id"), "vector"))
     in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "item_id")))["item_id"]
     cells = hits.groupBy(F.col("query_id").alias("_row")).agg(in_order.alias("_cells"))
     return numbered.join(cells, "_row").drop("_row")

@@ -79,13 +79,13 @@ def test_vectors_of_another_length_are_rejected(frame):
         nearest_neighbours(queries, items, 1).collect()
 
 
-@pytest.mark.parametrize("broadcast_limit, block", [(1_000, 10_000), (10, 10_000), (1_000, 60)])
-def test_approximate_search_is_near_and_finds_equal_vectors(spark, frame, broadcast_limit, block):
+@pytest.mark.parametrize("probes, cell_items, block", [(8, 50, 10_000), (30, 8, 10_000), (8, 50, 60)])
+def test_approximate_search_is_near_and_finds_equal_vectors(spark, frame, probes, cell_items, block):
     items = with_copies(random_vectors(3_000, 0))
     queries = np.vstack([items[:50], random_vectors(250, 1)])
     tables = frame(queries, "query_id"), frame(items, "item_id")
     with as_if_large(spark, block):
-        hits = approximate_neighbours(*tables, k=2, broadcast_limit=broadcast_limit).collect()
+        hits = approximate_neighbours(*tables, k=2, probes=probes, cell_items=cell_items).collect()
     true = distances(queries, items)
     best = np.sort(true, axis=1)
     assert sorted((hit.query_id, hit.hit_rank) for hit in hits) == [(q, rank) for q in range(300) for rank in (1, 2)]
@@ -94,6 +94,18 @@ def test_approximate_search_is_near_and_finds_equal_vectors(spark, frame, broadc
     assert np.mean([hit.distance <= 1.1 * best[hit.query_id, hit.hit_rank - 1] for hit in hits]) >= 0.9
 
 
+def test_approximate_answers_depend_on_neither_the_plan_nor_a_distant_item(frame):
+    items, queries = random_vectors(1_800, 0), frame(random_vectors(200, 1), "query_id")
+
+    def answers(vectors, **options):
+        return approximate_neighbours(queries, frame(vectors, "item_id"), 1, 3, cell_items=40, **options).collect()
+
+    usual = answers(items)
+    assert sorted(map(tuple, usual)) != brute_force(random_vectors(200, 1), items, 1)
+    assert_same_rows(answers(items, broadcast_limit=5), usual)
+    assert_same_rows(answers(np.vstack([items, items[:1] + 100])), usual)
+
+
 def test_copies_are_each_others_neighbours_but_never_their_own(both_plans, frame):
     hits = neighbour_graph(frame(with_copies(random_vectors(900, 0)), "item_id"), 3).collect()
     neighbours = {}
