@@ -83,11 +83,12 @@ class LexiconClassifier:
 def prompted(model: LanguageModel, instruction: str) -> TextModel:
     """A text model that asks a language model, such as ``prompted(model, 'Translate into French: ')``.
 
-    A text for which the model fails gives null.
+    A text that the model rejects gives null, and the reason in a further column, ``<output>_error``.
     """
 
     def apply(rows: DataFrame, text: str, output: str) -> DataFrame:
         asked = model.complete(rows.withColumn("_prompt", F.concat(F.lit(instruction), text)), "_prompt")
-        return asked.select(*rows.columns, F.col("response").alias(output))
+        error = F.col("error_message").alias(f"{output}_error")
+        return asked.select(*rows.columns, F.col("response").alias(output), error)
 
     return apply
