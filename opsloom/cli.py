@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from opsloom.models.lexical import GlossaryTranslator, LexiconSentiment
 from opsloom.models.summary import KeySentences
@@ -17,15 +16,17 @@ from opsloom.plans.calls.views import BASE_VIEW, monthly_overview
 from opsloom.plans.comments.enrichment import score_sentiment, summarise_and_translate
 from opsloom.plans.comments.retrieval import answer_from_nearest, as_question, search_text
 from opsloom.plans.comments.store import VECTOR_STORE, build_store
+from opsloom.plans.dashboards import monthly_totals, restore_views
 from opsloom.plans.shipments.forecasting import run_forecast
-from opsloom.plans.warranty.bronze import control_totals, land_files
+from opsloom.plans.warranty.bronze import FLEET_TABLES, control_totals, land_files
+from opsloom.plans.warranty.gold import VEHICLE_360
 from opsloom.plans.warranty.jobs import STAGES, run_warranty
-from opsloom.plans.warranty.silver import SilverTables
 from opsloom.session import build_session
 from opsloom.sources.tables import read_table, stream_table
 from opsloom.sources.warehouse import Warehouse
 from opsloom.streaming import fleet, telemetry
 from opsloom.streaming.calls import start_call_scoring
+from opsloom.streaming.pipelines import run_comment_store, run_fleet_layers
 from opsloom.streaming.vectorizer import Vectorizer, start_answering
 
 Options = argparse.Namespace
@@ -44,9 +45,23 @@ def land(options: Options, warehouse: Warehouse) -> DataFrame:
     return control_totals(land_files(options.input, warehouse))
 
 
+def layers(options: Options, warehouse: Warehouse) -> DataFrame:
+    """Carry the fleet's files and live feed through bronze and silver, and show the gold view's monthly totals."""
+    messages = stream_table(warehouse.spark, options.input, "telemetry_messages")
+    gold = run_fleet_layers(options.input, messages, warehouse, options.run_time)
+    return monthly_totals({VEHICLE_360: gold}).orderBy("year_month")
+
+
 def warranty(options: Options, warehouse: Warehouse) -> DataFrame:
-    """Cleanse the fleet's CSV files, train the failure classifier and show the risk per supplier."""
-    return run_warranty(options.input, warehouse, options.run_time, start_at=options.start_at)
+    """Cleanse the fleet's CSV files, train the failure classifier, write its reports and show the risk per supplier."""
+    return run_warranty(
+        options.input, warehouse, options.run_time, start_at=options.start_at, single_line=options.single_line
+    )
+
+
+def totals(options: Options, warehouse: Warehouse) -> DataFrame:
+    """Restore the dashboard views from the warehouse and show their monthly control totals."""
+    return monthly_totals(restore_views(warehouse)).orderBy("view_name", "year_month")
 
 
 def forecast(options: Options, warehouse: Warehouse) -> DataFrame:
@@ -56,10 +71,10 @@ def forecast(options: Options, warehouse: Warehouse) -> DataFrame:
 
 def enrich(options: Options, warehouse: Warehouse) -> DataFrame:
     """Store the comments' sentiment and the long ones' French summaries, and show the sentiment balance."""
-    comments, lexicon = (read_table(warehouse.spark, options.input, name) for name in ("order_comments", "lexicon"))
-    summaries = summarise_and_translate(comments, KeySentences("o_orderkey"), GlossaryTranslator(lexicon))
+    texts, lexicon = (read_table(warehouse.spark, options.input, name) for name in ("order_comments", "lexicon"))
+    summaries = summarise_and_translate(texts, KeySentences("o_orderkey"), GlossaryTranslator(lexicon))
     warehouse.table("comment_summaries").replace(summaries)
-    scored = warehouse.table("comment_sentiment").replace(score_sentiment(comments, LexiconSentiment(lexicon)))
+    scored = warehouse.table("comment_sentiment").replace(score_sentiment(texts, LexiconSentiment(lexicon)))
     return class_shares(scored, "sentiment_label")
 
 
@@ -68,6 +83,18 @@ def embed(options: Options, warehouse: Warehouse) -> DataFrame:
     return build_store(read_table(warehouse.spark, options.input, "order_comments"), warehouse).groupBy().count()
 
 
+def comments(options: Options, warehouse: Warehouse) -> DataFrame:
+    """Build the vector store, add the new orders of the later export and show an answer about each."""
+    exports = (read_table(warehouse.spark, options.input, name) for name in ("order_comments", "order_comments_later"))
+    return run_comment_store(*exports, warehouse).select("o_orderkey", "ai_response")
+
+
+def backlog(options: Options, warehouse: Warehouse) -> DataFrame:
+    """Show the vectorizer's last run, the changes that it has yet to consume and the size of the store."""
+    feed = warehouse.spark, options.input, "comment_changes"
+    return Vectorizer(stream_table(*feed), warehouse).status(read_table(*feed))
+
+
 def search(options: Options, warehouse: Warehouse) -> DataFrame:
     """Show the stored comments nearest to a text."""
     return search_text(options.text, warehouse.table(VECTOR_STORE).read(), options.hits).orderBy("hit_rank")
@@ -79,22 +106,12 @@ def ask(options: Options, warehouse: Warehouse) -> DataFrame:
     return answer_from_nearest(question, store).select("source_orderkeys", "ai_response")
 
 
-def _start_vehicle_360(messages: DataFrame, warehouse: Warehouse, every: str | None) -> StreamingQuery:
-    silver = SilverTables.read(warehouse)
-    return fleet.start_vehicle_360(messages, silver.vehicles, silver.warranty_claims, warehouse, every)
-
-
-def _start_failure_scoring(messages: DataFrame, warehouse: Warehouse, every: str | None) -> StreamingQuery:
-    return fleet.start_failure_scoring(messages, SilverTables.read(warehouse).vehicles, warehouse, every)
-
-
-def _start_failure_alerts(messages: DataFrame, warehouse: Warehouse, every: str | None) -> StreamingQuery:
-    return fleet.start_failure_alerts(messages, SilverTables.read(warehouse).vehicles, warehouse, every)
-
-
-def _start_vectorizer(changes: DataFrame, warehouse: Warehouse, every: str | None) -> StreamingQuery | None:
+def _run_vectorizer(changes: DataFrame, warehouse: Warehouse, every: str | None) -> None:
     task = Vectorizer(changes, warehouse)
-    return task.resume(every) if every else task.run_now()
+    if every:
+        task.run_every(every)
+    else:
+        task.run_now()
 
 
 # Each stream's input table, and the function that starts it.
@@ -103,11 +120,11 @@ STREAMS = {
     "vibration-alerts": ("telemetry_messages", telemetry.start_alerts),
     "readings": ("telemetry_messages", telemetry.start_silver),
     "vehicles": ("vehicles", fleet.start_vehicle_upserts),
-    "vehicle-360": ("telemetry_messages", _start_vehicle_360),
-    "failure-scores": ("telemetry_messages", _start_failure_scoring),
-    "failure-alerts": ("telemetry_messages", _start_failure_alerts),
+    "vehicle-360": ("telemetry_messages", fleet.start_vehicle_360),
+    "failure-scores": ("telemetry_messages", fleet.start_failure_scoring),
+    "failure-alerts": ("telemetry_messages", fleet.start_failure_alerts),
     "call-scores": ("calls", start_call_scoring),
-    "vectorizer": ("comment_changes", _start_vectorizer),
+    "vectorizer": ("comment_changes", _run_vectorizer),
     "answers": ("user_questions", start_answering),
 }
 
@@ -137,12 +154,18 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--test-from", type=date.fromisoformat, default=SplitDates.test_from)
     options.add_argument("--production-from", type=date.fromisoformat, default=SplitDates.production_from)
     command(land)
-    options = command(warranty)
-    options.add_argument("--run-time", type=datetime.fromisoformat, help="drop claims after this; default now")
-    options.add_argument("--start-at", choices=STAGES, default=STAGES[0])
+    for options in (command(layers), warranty_options := command(warranty)):
+        options.add_argument("--run-time", type=datetime.fromisoformat, help="drop claims after this; default now")
+    warranty_options.add_argument("--start-at", choices=STAGES, default=STAGES[0])
+    warranty_options.add_argument(
+        "--single-line", nargs="*", choices=FLEET_TABLES, default=(), help="files without line breaks in their cells"
+    )
+    command(totals, reads_input=False)
     command(forecast).add_argument("--days", type=int, default=10)
     command(enrich)
     command(embed)
+    command(comments)
+    command(backlog)
     options = command(search, reads_input=False)
     options.add_argument("text")
     options.add_argument("--hits", type=int, default=3)

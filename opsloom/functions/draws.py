@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 MAX_TICKET = 2**63 - 1
+SINGLE_TRIALS = 64
+
+
+def _unit_interval(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 11) / 2**53
 
 
 class Draws:
@@ -52,6 +57,15 @@ class Draws:
         radius = F.sqrt(-2 * F.log(1 - self.uniform(f"{purpose}:radius")))
         return radius * F.cos(self.uniform(f"{purpose}:angle", high=math.tau)) * deviation + mean
 
+    def binomial(self, purpose: str, trials: Column, probability: Column | float) -> Column:
+        """The successes among ``trials``. The first few are drawn one by one, and the rest as one normal value."""
+        single = F.least(trials, F.lit(SINGLE_TRIALS)).cast("int")
+        seeds = F.array_repeat(self._hash(purpose), single)
+        hits = F.filter(seeds, lambda seed, trial: _unit_interval(F.xxhash64(seed, trial)) < probability)
+        rest = trials - single
+        bulk = F.round(rest * probability + self.normal(purpose) * F.sqrt(rest * probability * (1 - probability)))
+        return F.size(hits) + F.least(F.greatest(bulk.cast("bigint"), F.lit(0)), rest)
+
     def category(self, purpose: str, weights: Mapping[str, float]) -> Column:
         """One of the categories, in proportion to its weight; never null."""
         if any(weight < 0 for weight in weights.values()) or not any(weights.values()):

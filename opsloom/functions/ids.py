@@ -1,5 +1,6 @@
 """Readable surrogate ids."""
 
+import math
 import string
 
 from pyspark.sql import Column
@@ -9,6 +10,11 @@ from pyspark.sql import functions as F
 ALPHABETS = {"#": string.digits, "?": string.ascii_uppercase}
 
 
+def pattern_capacity(pattern: str) -> int:
+    """How many different ids a pattern has."""
+    return math.prod(len(ALPHABETS.get(symbol, symbol)) for symbol in pattern)
+
+
 def patterned_id(number: Column, pattern: str) -> Column:
     """A whole number written into a pattern such as ``WO-??###``, with ``#`` a digit and ``?`` a letter.
 

@@ -5,7 +5,7 @@ on its settings alone, about a megabyte by default, so scoring needs no shuffle
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -93,15 +93,15 @@ class IsolationForest:
         """One row per node; leaves have no ``feature``, and ``n_rows`` counts the sample rows reaching it."""
         return spark.createDataFrame(self.nodes, NODE_COLUMNS)
 
-    def save(self, output: Output) -> DataFrame:
+    def save(self, output: Output, notes: Mapping | None = None) -> DataFrame:
         """Store trees, feature order and threshold in place of any earlier model; return the stored trees."""
-        details = {"features": self.features, "threshold": self.threshold}
+        details = {**(notes or {}), "features": self.features, "threshold": self.threshold}
         folder = output.publish(self.node_table(output.spark).write.parquet, details)
         return output.spark.read.schema(NODE_COLUMNS).parquet(folder)
 
     @classmethod
     def load(cls, output: Output) -> "IsolationForest":
-        [folder] = output.folders()
+        folder = output.current()
         details = output.details(folder)
         nodes = _in_node_order(output.spark.read.schema(NODE_COLUMNS).parquet(folder))
         return cls(tuple(details["features"]), nodes, details["threshold"])

@@ -1,7 +1,6 @@
 """The call jobs that write to a warehouse. Each replaces its outputs, so any of them can be run again."""
 
-import logging
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +15,10 @@ from opsloom.plans.calls.explanations import OFFLINE_COACH, explain_calls
 from opsloom.plans.calls.facts import LONG_CALL, NORMAL, call_facts
 from opsloom.plans.calls.splits import SPLIT_COLUMN, SPLITS, SplitDates
 from opsloom.plans.calls.views import publish_anomaly_views
-from opsloom.sources.tables import publish_view
 from opsloom.sources.warehouse import Table, Warehouse
 
-log = logging.getLogger(__name__)
-
 FACTS = "call_facts"
+SPLIT_SIZES = "call_split_sizes"
 DETECTOR = "call_detector"
 DETECTOR_MEASURES = "call_detector_measures"
 SCORES = "scored_calls"
@@ -29,9 +26,10 @@ EXPLANATIONS = "call_explanations"
 
 
 def build_facts(calls: DataFrame, warehouse: Warehouse, dates: SplitDates = SplitDates()) -> DataFrame:
-    """Create or replace the fact table with all raw and derived columns, partitioned by each call's split."""
+    """Create or replace the fact table with all raw and derived columns, partitioned by month."""
     facts = call_facts(calls).withColumn(SPLIT_COLUMN, dates.name())
-    return warehouse.table(FACTS).replace(facts, partition_by=[SPLIT_COLUMN])
+    notes = {"split_dates": [dates.test_from.isoformat(), dates.production_from.isoformat()]}
+    return warehouse.table(FACTS).replace(facts, partition_by=["year_month"], notes=notes)
 
 
 def cap_labels(calls: Table, report: Table, share: float = 0.10, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -48,17 +46,16 @@ def cap_labels(calls: Table, report: Table, share: float = 0.10, seed: int = DEF
     return after
 
 
-def split_calls(calls: Table, dates: SplitDates = SplitDates()) -> dict[str, DataFrame]:
-    """Set ``dataset_split`` on the stored calls, and store the three splits in folders of their own.
+def split_calls(calls: Table, warehouse: Warehouse, dates: SplitDates = SplitDates()) -> dict[str, DataFrame]:
+    """Set ``dataset_split`` on the stored calls, and replace the tables ``calls_<split>``; return them by split.
 
-    One partitioned write does both. Each split is published as the view ``calls_<split>``, which reads
-    only its own folder, and returned under its name.
+    The table ``call_split_sizes`` gets the number of calls in each split that has any.
     """
     calls.add_column(SPLIT_COLUMN, "string")
     stored = calls.update({SPLIT_COLUMN: dates.name()}, partition_by=[SPLIT_COLUMN])
-    log.info("Calls per split: %s", dict(stored.groupBy(SPLIT_COLUMN).count().collect()))
+    warehouse.table(SPLIT_SIZES).replace(stored.groupBy(SPLIT_COLUMN).agg(F.count("*").alias("rows_count")))
     return {
-        split: publish_view(stored.where(F.col(SPLIT_COLUMN) == split), f"calls_{split.lower()}")
+        split: warehouse.table(f"calls_{split.lower()}").replace(stored.where(F.col(SPLIT_COLUMN) == split))
         for split in SPLITS
     }
 
@@ -69,18 +66,20 @@ def train_detector(
     dates: SplitDates = SplitDates(),
     settings: ForestSettings = ForestSettings(),
 ) -> IsolationForest:
-    """Fit the detector on the training period and save it, with its threshold, over any earlier one."""
-    log.info("Calls left out for a null feature: %d", count_incomplete(calls))
+    """Fit the detector on the training period and save it, with its threshold, over any earlier one.
+
+    The saved model's details give ``calls_left_out``, the number of calls with a null feature.
+    """
     detector = fit_detector(calls, dates, settings)
-    detector.save(warehouse.output(DETECTOR))
+    detector.save(warehouse.output(DETECTOR), {"calls_left_out": count_incomplete(calls)})
     return detector
 
 
 def score_calls(
     calls: DataFrame, detector: IsolationForest, warehouse: Warehouse, dates: SplitDates = SplitDates()
 ) -> DataFrame:
-    """Replace the scored table by the scores of the production period."""
-    return warehouse.table(SCORES).replace(score_production(calls, detector, dates))
+    """Replace the scored table by the scores of the production period, sorted so that readers can skip by date."""
+    return warehouse.table(SCORES).replace(score_production(calls, detector, dates).sortWithinPartitions("call_date"))
 
 
 def store_explanations(
@@ -101,3 +100,10 @@ def detect_call_anomalies(
     detector = train_detector(facts, warehouse, dates, settings)
     warehouse.table(DETECTOR_MEASURES).replace(evaluate_detector(facts, detector, dates))
     return publish_anomaly_views(facts, score_calls(facts, detector, warehouse, dates), dates)
+
+
+def publish_stored_call_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The five views over a warehouse's facts and scores as they are now, with the periods the facts were built for."""
+    facts = warehouse.table(FACTS)
+    dates = SplitDates(*map(date.fromisoformat, facts.details()["split_dates"]))
+    return publish_anomaly_views(facts.read(), warehouse.table(SCORES).read(), dates)

@@ -44,7 +44,8 @@ def call_label_cap_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def call_split_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the training, test and production calls apart, and list every call with its split."""
-    splits = jobs.split_calls(_stored_copy(_calls(spark, sf_dir), Warehouse.temporary(spark)))
+    warehouse = Warehouse.temporary(spark)
+    splits = jobs.split_calls(_stored_copy(_calls(spark, sf_dir), warehouse), warehouse)
     together = reduce(DataFrame.unionByName, splits.values())
     return together.select("call_id", F.col("call_start_ts").cast("date").alias("call_date"), "dataset_split")
 

@@ -28,11 +28,21 @@ class SplitDates:
         return F.when(self._holds(TRAIN), TRAIN).when(self._holds(TEST), TEST).otherwise(PROD)
 
     def select(self, calls: DataFrame, split: str) -> DataFrame:
-        """The calls of one split, by a filter that reaches the scan.
+        """The calls of one split by these dates, whatever split they were once stored with.
 
-        Calls that were stored with their ``dataset_split`` go by that, so only one partition is read.
+        The filter reaches the scan, and of a table partitioned by ``year_month`` only the split's months are read.
         """
-        return calls.where(F.col(SPLIT_COLUMN) == split if SPLIT_COLUMN in calls.columns else self._holds(split))
+        selected = calls.where(self._holds(split))
+        return selected.where(self._months(split)) if "year_month" in calls.columns else selected
+
+    def _months(self, split: str) -> Column:
+        month = F.col("year_month")
+        first_test, first_production = (day.isoformat()[:7] for day in (self.test_from, self.production_from))
+        if split == TRAIN:
+            return month <= first_test
+        if split == TEST:
+            return month.between(first_test, first_production)
+        return month.isNull() | (month >= first_production)
 
     def _holds(self, split: str) -> Column:
         start = F.col("call_start_ts")

@@ -73,7 +73,7 @@ def call_type_months(base: DataFrame) -> DataFrame:
     return _month_summary(base, "call_type")
 
 
-BASE_VIEW = "anomaly_base"
+BASE_VIEW = "anomaly_base_view"
 
 # The views on top of the base view, under the names by which SQL can query them.
 REPORTS = {

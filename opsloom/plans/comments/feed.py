@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsloom.functions.calendar import moment
-from opsloom.functions.numeric import flag
-from opsloom.operators.changes import DELETE, INSERT, is_new_row, snapshot_changes
+from opsloom.operators.changes import DELETE, is_new_row, snapshot_changes
+from opsloom.operators.offsets import with_offsets
 from opsloom.operators.ranking import top_per_group
 from opsloom.operators.running import running_aggregates
 from opsloom.sources.filesystem import SharedPath
 from opsloom.sources.schemas import SCHEMAS
+from opsloom.sources.scratch import materialize
 
 VECTORIZER_TASK = "VECTORIZER_TASK"
 SUCCEEDED, FAILED, SKIPPED = "SUCCEEDED", "FAILED", "SKIPPED"
+IDS_PER_EXPORT = 10**13
 
 
 def publish_changes(
@@ -22,29 +24,31 @@ def publish_changes(
 ) -> DataFrame:
     """Append the differences between two exports to the folder ``feed``, and return them from there.
 
-    ``export_number`` rises from one export to the next; one that the feed already has is not added again.
-    The export's deletes share one ``change_id`` and its inserts the next, which orders the changes of each
-    key for the streams that read the folder.
+    ``export_number`` rises from one export to the next. Each change gets a ``change_id`` of its own, above those of
+    earlier exports and with an update's delete before its insert. A rerun computes the same ids and appends only the
+    changes that the feed lacks, so it completes an export that was half published.
     """
-    first_id = 2 * export_number
-    changes = snapshot_changes(old, new, "o_orderkey").withColumns(
-        {
-            "change_id": flag(F.col("change_action") == INSERT).cast("bigint") + first_id,
-            "changed_at": moment(changed_at or datetime.now()),
-        }
+    spark, first_id = old.sparkSession, export_number * IDS_PER_EXPORT
+    differences = materialize(snapshot_changes(old, new, "o_orderkey"), "changes")
+    numbered = with_offsets(differences, ["o_orderkey", "change_action"], {"change_id": F.lit(1)})
+    changes = numbered.withColumns(
+        {"change_id": F.col("change_id") + first_id, "changed_at": moment(changed_at or datetime.now())}
     )
 
     def published() -> DataFrame:
-        stored = old.sparkSession.read.schema(SCHEMAS["comment_changes"]).parquet(feed)
-        return stored.where(F.col("change_id").between(first_id, first_id + 1))
+        stored = spark.read.schema(SCHEMAS["comment_changes"]).parquet(feed)
+        return stored.where(F.col("change_id").between(first_id, first_id + IDS_PER_EXPORT - 1))
 
-    if not SharedPath(old.sparkSession, feed).children() or published().isEmpty():
-        changes.write.mode("append").parquet(feed)
+    SharedPath(spark, feed).make_folder()
+    changes.join(published(), "change_id", "left_anti").write.mode("append").parquet(feed)
     return published()
 
 
 def pending_changes(changes: DataFrame, runs: DataFrame, task: str = VECTORIZER_TASK) -> DataFrame:
-    """The changes made after the task's last successful run was due, and whether each ``will_embed``."""
+    """The changes made after the task's last successful run was due, and whether each ``will_embed``.
+
+    This needs only a scheduler's log, but takes a late change for consumed. ``Vectorizer.backlog`` does not.
+    """
     successes = runs.where((F.col("task_name") == task) & (F.col("run_state") == SUCCEEDED))
     before_any_change = F.lit("0000-01-01").cast("timestamp_ntz")
     consumed_until = successes.agg(F.coalesce(F.max("scheduled_time"), before_any_change)).scalar()

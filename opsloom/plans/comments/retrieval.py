@@ -13,9 +13,9 @@ from opsloom.models.embedding import Embedder, hashed_words
 from opsloom.models.language import LanguageModel, template_model
 from opsloom.operators.joins import lookup_join, many_to_many_join
 from opsloom.operators.neighbours import approximate_neighbours, nearest_neighbours
+from opsloom.operators.ranking import top_per_group
 from opsloom.operators.sizing import spread
 from opsloom.operators.vector_formats import pack
-from opsloom.sources.scratch import materialize
 
 # The fixed parts of the two prompts: what precedes the context, and what precedes the question.
 APOLOGY_PROMPT = (
@@ -118,23 +118,32 @@ def answer_about_orders(questions: DataFrame, store: DataFrame, model: LanguageM
     return model.complete(prompts, "prompt").withColumnRenamed("response", "ai_response")
 
 
+def ask_about_new_orders(store: DataFrame, model: LanguageModel = OFFLINE_READER) -> DataFrame:
+    """For each comment that the change feed brought, an ``ai_response`` on what is wrong with its order."""
+    question = F.concat(F.lit("What is the issue with order "), F.col("o_orderkey").cast("string"), F.lit("?"))
+    arrived = store.where(F.col("change_id").isNotNull()).withColumn("question", question)
+    prompts = arrived.select("change_id", "o_orderkey", _prompt(ANSWER_PROMPT, "order_text").alias("prompt"))
+    return model.complete(prompts, "prompt").withColumnRenamed("response", "ai_response")
+
+
 def match_past_comments(
-    incoming: DataFrame, past: DataFrame, embedder: Embedder = hashed_words, probes: int = 4
+    incoming: DataFrame, store: DataFrame, embedder: Embedder = hashed_words, probes: int = 4
 ) -> DataFrame:
-    """For each incoming store entry, an approximately nearest past one; both tables may be very large.
+    """For each incoming entry, an approximately nearest one of the store; both tables may be very large.
 
-    Equal texts are embedded and searched for once, and the lowest order key stands for equal past texts.
+    Only the incoming texts are embedded. Equal ones are searched for once, and the lowest order key stands for equal
+    stored texts.
     """
     text, digest = F.col("order_text"), F.sha2("order_text", 256).alias("query_id")
-    new = incoming.where(has_words(text))
-    known = past.where(has_words(text)).groupBy(text).agg(F.min("o_orderkey").alias("item_id")).dropna()
-    vector = pack(embedder(text)).alias("vector")
-    items = spread(materialize(known, "past-texts")).select("item_id", text, vector)
-    queries = spread(new.select(text).distinct()).select(digest, vector)
+    new, stored = incoming.where(has_words(text)), store.dropna(subset=["o_orderkey", "packed_vector"])
+    items = top_per_group(stored, ["order_text"], ["o_orderkey"], 1, "_copy").select(
+        F.xxhash64(text).alias("item_id"), "o_orderkey", text, F.col("packed_vector").alias("vector")
+    )
+    queries = spread(new.select(text).distinct()).select(digest, pack(embedder(text)).alias("vector"))
     matches = approximate_neighbours(queries, items, 1, probes)
     return lookup_join(new.select("change_id", digest), matches, ["query_id"], "inner").select(
         "change_id",
-        F.col("item_id").alias("match_orderkey"),
+        F.col("o_orderkey").alias("match_orderkey"),
         text.alias("match_text"),
         F.col("distance").alias("distance_score"),
     )

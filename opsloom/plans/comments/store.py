@@ -37,6 +37,20 @@ def with_readable_vectors(stored: DataFrame) -> DataFrame:
     return stored.withColumn("order_vector", unpack(F.col("packed_vector"))).drop("packed_vector")
 
 
-def build_store(comments: DataFrame, warehouse: Warehouse, embedder: Embedder = hashed_words) -> DataFrame:
-    """Create or replace the store from an export of the comments, and return its rows."""
-    return warehouse.table(VECTOR_STORE).replace(with_vectors(loaded_entries(comments), embedder))
+def build_store(
+    comments: DataFrame, warehouse: Warehouse, embedder: Embedder = hashed_words, last_change_id: int | None = None
+) -> DataFrame:
+    """Create or replace the store from an export of the comments, and return its rows.
+
+    The vectorizer's next run adds the feed's inserts to the new store. If the export already reflects some of the
+    feed, give the ``last_change_id`` that it does.
+    """
+    entries = with_vectors(loaded_entries(comments), embedder)
+    return warehouse.table(VECTOR_STORE).replace(entries, notes={"last_change_id": last_change_id})
+
+
+def not_yet_loaded(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The changes that came after the export from which the store was built."""
+    store = warehouse.table(VECTOR_STORE)
+    last_loaded = store.details().get("last_change_id") if store.exists() else None
+    return changes if last_loaded is None else changes.where(F.col("change_id") > last_loaded)

@@ -1,9 +1,9 @@
 """The bronze layer: source files landed as Parquet, exactly as they came."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.sources import files
@@ -16,7 +16,6 @@ FLEET_TABLES = ("vehicles", "telemetry", "warranty_claims")
 SOURCE_FORMATS = {"vehicles": "csv", "telemetry": "json", "warranty_claims": "csv"}
 ALL_CSV = dict.fromkeys(FLEET_TABLES, "csv")
 
-READERS = {"csv": files.read_csv, "json": files.read_json_lines}
 WRITERS = {"csv": files.write_csv, "json": files.write_json_lines}
 
 
@@ -28,14 +27,31 @@ def export_source_files(
         WRITERS[formats[name]](rows, f"{folder}/{name}.{formats[name]}")
 
 
-def land_files(folder: str, warehouse: Warehouse, formats: Mapping[str, str] = SOURCE_FORMATS) -> dict[str, DataFrame]:
+def read_source_files(
+    spark: SparkSession, folder: str, formats: Mapping[str, str] = SOURCE_FORMATS, single_line: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """The raw tables in a folder of source files. A young fleet has no claims, so their CSV may be missing.
+
+    ``single_line`` names the CSV tables that are known to have no line break inside a cell. Their files are split
+    among tasks, while any other is read by one.
+    """
+
+    def read(name: str, kind: str) -> DataFrame:
+        path = f"{folder}/{name}.{kind}"
+        if kind == "json":
+            return files.read_json_lines(spark, path, SCHEMAS[name])
+        read_csv = files.read_optional_csv if name == "warranty_claims" else files.read_csv
+        return read_csv(spark, path, SCHEMAS[name], name in single_line)
+
+    return {name: read(name, kind) for name, kind in formats.items()}
+
+
+def land_files(
+    folder: str, warehouse: Warehouse, formats: Mapping[str, str] = SOURCE_FORMATS, single_line: Collection[str] = ()
+) -> dict[str, DataFrame]:
     """Replace each ``bronze_<table>`` by its source file's rows, so landing a file twice doubles nothing."""
-    return {
-        name: warehouse.table(f"bronze_{name}").replace(
-            READERS[kind](warehouse.spark, f"{folder}/{name}.{kind}", SCHEMAS[name])
-        )
-        for name, kind in formats.items()
-    }
+    raw = read_source_files(warehouse.spark, folder, formats, single_line)
+    return {name: warehouse.table(f"bronze_{name}").replace(rows) for name, rows in raw.items()}
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsloom.operators import sampling
 from opsloom.operators.sizing import spread
-from opsloom.plans.warranty import bronze, classifier, faults, gold, jobs, scenarios, silver, suppliers
+from opsloom.operators.surrogates import surrogate_ids
+from opsloom.plans.warranty import bronze, classifier, faults, gold, jobs, risk, scenarios, silver, suppliers
 from opsloom.sources.scratch import scratch_folder
 from opsloom.sources.tables import read_table
 from opsloom.sources.warehouse import Warehouse
@@ -17,6 +18,8 @@ from opsloom.sources.warehouse import Warehouse
 # When the claims file was taken; claims dated later are mistakes.
 CLAIMS_AS_OF = datetime(2025, 12, 1)
 SUSPECT_SUPPLIER = "Kelmorra_Fluid"
+# The shape of a vehicle id: a fixed maker prefix, five letters and six digits.
+VIN_PATTERN = "1FAHP3?????######"
 
 
 def read_vehicles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,7 +46,7 @@ def _raw_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, sf_dir, name) for name in bronze.FLEET_TABLES}
 
 
-def _exported(spark: SparkSession, sf_dir: str, formats: dict[str, str]) -> str:
+def as_source_files(spark: SparkSession, sf_dir: str, formats: dict[str, str]) -> str:
     """A folder with the three tables as source files."""
     folder, tables = scratch_folder(spark, "source-files"), _raw_tables(spark, sf_dir)
     bronze.export_source_files({**tables, "telemetry": spread(tables["telemetry"])}, folder, formats)
@@ -52,28 +55,29 @@ def _exported(spark: SparkSession, sf_dir: str, formats: dict[str, str]) -> str:
 
 def bronze_landing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the tables from CSV and JSON files, and return the control totals of what was landed."""
-    folder = _exported(spark, sf_dir, bronze.SOURCE_FORMATS)
+    folder = as_source_files(spark, sf_dir, bronze.SOURCE_FORMATS)
     return bronze.control_totals(bronze.land_files(folder, Warehouse.temporary(spark)))
 
 
 def silver_layer_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cleanse the tables from CSV files, and return what went in and came out."""
-    return silver.build_silver(_exported(spark, sf_dir, bronze.ALL_CSV), Warehouse.temporary(spark), CLAIMS_AS_OF)
+    folder = as_source_files(spark, sf_dir, bronze.ALL_CSV)
+    return silver.build_silver(folder, Warehouse.temporary(spark), CLAIMS_AS_OF)
 
 
 def silver_vehicles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store and return the vehicle dimension."""
-    return Warehouse.temporary(spark).table("silver_vehicles").replace(read_vehicles(spark, sf_dir))
+    return Warehouse.temporary(spark).table(silver.VEHICLES).replace(read_vehicles(spark, sf_dir))
 
 
 def silver_telemetry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store and return the typed readings."""
-    return Warehouse.temporary(spark).table("silver_telemetry").replace(read_readings(spark, sf_dir))
+    return Warehouse.temporary(spark).table(silver.TELEMETRY).replace(read_readings(spark, sf_dir))
 
 
 def silver_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store and return the typed claims that are not dated in the future."""
-    return Warehouse.temporary(spark).table("silver_warranty_claims").replace(read_claims(spark, sf_dir))
+    return Warehouse.temporary(spark).table(silver.CLAIMS).replace(read_claims(spark, sf_dir))
 
 
 def invalid_value_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,15 +117,23 @@ def failure_risk_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predictions.drop("fuel_pump_supplier", "predicted_failure")
 
 
+def fleet_risk_reporting_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the classifier's predictions, write all reports from them, and show each prediction's place in those."""
+    warehouse, tables = Warehouse.temporary(spark), read_silver(spark, sf_dir)
+    tables = tables._replace(vehicles=warehouse.table(silver.VEHICLES).replace(tables.vehicles))
+    predictions = jobs.score_fleet(tables, jobs.train_and_measure(tables, warehouse), warehouse)
+    reports, shown = jobs.report_risk(warehouse), predictions.drop("fuel_pump_supplier", "predicted_failure")
+    return risk.trace_reports(shown, tables.vehicles, reports[jobs.RISK_MAP], reports[jobs.TRIGGERS])
+
+
 def failure_model_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the classifier does on readings that it has not seen."""
-    examples = classifier.split_examples(read_silver(spark, sf_dir))
-    return classifier.evaluate_classifier(examples, classifier.fit_classifier(examples))
+    return classifier.evaluate_on_exact_holdout(classifier.labelled_examples(read_silver(spark, sf_dir)))
 
 
 def warranty_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole warranty job from CSV files, and return risk and savings per supplier."""
-    return jobs.run_warranty(_exported(spark, sf_dir, bronze.ALL_CSV), Warehouse.temporary(spark), CLAIMS_AS_OF)
+    return jobs.run_warranty(as_source_files(spark, sf_dir, bronze.ALL_CSV), Warehouse.temporary(spark), CLAIMS_AS_OF)
 
 
 def fault_codes_from_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -174,3 +186,8 @@ def inject_sensor_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sample_fault_followups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A follow-up for a random 80% of the low-pressure readings."""
     return scenarios.fault_followups(read_readings(spark, sf_dir))
+
+
+def vehicle_surrogate_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A unique random id for every vin, under which fleet data can be shared without the real one."""
+    return surrogate_ids(read_table(spark, sf_dir, "vehicles"), "vin", VIN_PATTERN)

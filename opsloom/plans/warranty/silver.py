@@ -1,6 +1,6 @@
 """The silver layer: typed vehicles, readings and claims."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -12,11 +12,16 @@ from opsloom.functions.calendar import moment
 from opsloom.functions.cells import format_code_list, parse_code_list, parse_date, parse_number, parse_time
 from opsloom.operators.cleansing import invalid_cells, type_and_count_cells, type_cells
 from opsloom.operators.ranking import latest_per_key
+from opsloom.plans.warranty.bronze import ALL_CSV, read_source_files
 from opsloom.sources import files
 from opsloom.sources.schemas import SCHEMAS
 from opsloom.sources.scratch import materialize
+from opsloom.sources.upserts import KeyedTable
 from opsloom.sources.warehouse import Output, Warehouse
 
+VEHICLES, TELEMETRY, CLAIMS = "silver_vehicles", "silver_telemetry", "silver_warranty_claims"
+LIVE_TELEMETRY = "silver_live_telemetry"
+
 # The text columns of each raw table that hold something other than text.
 CELL_PARSERS = {
     "vehicles": {"production_date": parse_date},
@@ -42,8 +47,13 @@ class SilverTables(NamedTuple):
 
     @classmethod
     def read(cls, warehouse: Warehouse) -> "SilverTables":
-        """The tables that :func:`build_silver` stored."""
-        return cls(*(warehouse.table(f"silver_{name}").read() for name in cls._fields))
+        """The tables that :func:`build_silver` stored, with the vehicles that were merged in since."""
+        return cls(vehicle_dimension(warehouse).read(), *(warehouse.table(name).read() for name in (TELEMETRY, CLAIMS)))
+
+
+def vehicle_dimension(warehouse: Warehouse) -> KeyedTable:
+    """The stored vehicles, in which a vin's highest ``line_no`` counts."""
+    return KeyedTable(warehouse.table(VEHICLES), "vin", "line_no")
 
 
 def cleanse_vehicles(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -77,21 +87,27 @@ def _not_after(claims: DataFrame, run_time: datetime | None) -> DataFrame:
     return claims.where(F.col("claim_date") <= moment(run_time or datetime.now()))
 
 
-def build_silver(folder: str, warehouse: Warehouse, run_time: datetime | None = None) -> DataFrame:
-    """Replace the three silver tables from the CSV files in ``folder``, reading each file once.
+def build_silver(
+    folder: str, warehouse: Warehouse, run_time: datetime | None = None, single_line: Collection[str] = ()
+) -> DataFrame:
+    """:func:`store_silver` straight from the CSV files in ``folder``; see :func:`.bronze.read_source_files`."""
+    return store_silver(read_source_files(warehouse.spark, folder, ALL_CSV, single_line), warehouse, run_time)
+
+
+def store_silver(raw: Mapping[str, DataFrame], warehouse: Warehouse, run_time: datetime | None = None) -> DataFrame:
+    """Replace the three silver tables from the raw ones, reading each once.
 
-    The claims file may be missing or empty. Returns, per table, the rows that went in and came out and
-    the number of invalid cells.
+    Returns, per table, the rows that went in and came out and the number of invalid cells.
     """
-    steps = {
-        "vehicles": (files.read_csv, lambda typed: _last_lines(materialize(typed, "vehicles"))),
-        "telemetry": (files.read_csv, lambda typed: typed),
-        "warranty_claims": (files.read_optional_csv, lambda typed: _not_after(typed, run_time)),
+    last_steps = {
+        "vehicles": lambda typed: _last_lines(materialize(typed, "vehicles")),
+        "telemetry": lambda typed: typed,
+        "warranty_claims": lambda typed: _not_after(typed, run_time),
     }
     reports = []
-    for name, (read, finish) in steps.items():
-        raw, observation = read(warehouse.spark, f"{folder}/{name}.csv", SCHEMAS[name]), Observation()
-        typed = type_and_count_cells(raw, CELL_PARSERS[name], observation)
+    for name, finish in last_steps.items():
+        observation = Observation()
+        typed = type_and_count_cells(raw[name], CELL_PARSERS[name], observation)
         stored = warehouse.table(f"silver_{name}").replace(finish(typed))
         reports.append(_report(name, observation.get, stored))
     return reduce(DataFrame.unionByName, reports)

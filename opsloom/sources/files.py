@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# RFC 4180 with a header: quotes are doubled, cells may span lines and keep their surrounding spaces.
+# RFC 4180 with a header: quotes are doubled, and cells keep their surrounding spaces.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -25,15 +24,20 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV; empty cells are null. A wrong header or a broken line stops the job."""
-    return spark.read.options(**CSV_DIALECT).csv(path, schema, mode="FAILFAST", enforceSchema=False)
+def read_csv(spark: SparkSession, path: str, schema: str, single_line: bool = False) -> DataFrame:
+    """Read CSV; empty cells are null. A wrong header or a broken line stops the job.
 
+    Cells may span lines, and so each file is read by one task. Declare with ``single_line`` that none does, and a
+    large file is split among many.
+    """
+    reader = spark.read.options(**CSV_DIALECT, multiLine=not single_line)
+    return reader.csv(path, schema, mode="FAILFAST", enforceSchema=False)
 
-def read_optional_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+
+def read_optional_csv(spark: SparkSession, path: str, schema: str, single_line: bool = False) -> DataFrame:
     """Like :func:`read_csv`, but a missing path is an empty table. Every other error is still raised."""
     try:
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, single_line)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, done through the session's Hadoop file systems."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -42,7 +44,7 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create a small new file that readers see whole or not at all."""
-        draft = self._path.suffix(".draft")
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())

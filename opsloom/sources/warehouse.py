@@ -1,13 +1,13 @@
 """Named outputs that can be replaced or extended without ever being half written.
 
 Overwriting a Parquet folder deletes it first, so a job that stops midway leaves nothing, and a table
-cannot be rewritten from itself. Here every write goes to a new numbered subfolder, and a small marker
-file makes it visible afterwards::
+cannot be rewritten from itself. Here every write goes to a new subfolder, and a small marker file makes
+it visible afterwards::
 
-    scored_calls/00000001-full/         00000001-full.json       an earlier version
-    scored_calls/00000002-full/         00000002-full.json       the current version ...
-    scored_calls/00000003-<batch>/      00000003-<batch>.json    ... and rows appended to it
-    scored_calls/00000004-<batch>/                               a stopped write, never read
+    scored_calls/00000001-full/              00000001-full.json     an earlier version
+    scored_calls/00000002-full/              00000002-full.json     the current version ...
+    scored_calls/00000002-added/<batch>.0/   <batch>.0.json         ... and rows appended to it
+    scored_calls/00000003-full/                                     a stopped write, never read
 
 Each output has one writer at a time. Nothing is deleted: :meth:`Output.superseded` lists the
 folders that a retention policy may remove.
@@ -15,8 +15,10 @@ folders that a retention policy may remove.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,103 +27,154 @@ from pyspark.sql.types import StructType
 from opsloom.sources.filesystem import SharedPath
 from opsloom.sources.scratch import scratch_folder
 
-FULL = "full"
-MARKER_SUFFIX = ".json"
-
-
-def _label(folder_name: str) -> str:
-    return folder_name.partition("-")[2]
+FULL, ADDED, MARKER = "-full", "-added", ".json"
 
 
 class Output:
-    """A folder of numbered writes: a table, a CSV export or a saved model."""
+    """A folder of numbered versions of a table, a CSV export or a saved model."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _at(self, location: str) -> SharedPath:
+        return SharedPath(self.spark, location)
+
     def _entries(self) -> list[str]:
-        return [name for name in SharedPath(self.spark, self.path).children() if name[:8].isdigit()]
+        return [name for name in self._at(self.path).children() if name[:8].isdigit()]
 
-    def _finished(self) -> list[str]:
-        return [name.removesuffix(MARKER_SUFFIX) for name in self._entries() if name.endswith(MARKER_SUFFIX)]
+    def _newest(self) -> str | None:
+        finished = [name.removesuffix(MARKER) for name in self._entries() if name.endswith(FULL + MARKER)]
+        return f"{self.path}/{finished[-1]}" if finished else None
 
     def exists(self) -> bool:
-        return bool(self._finished())
+        return self._newest() is not None
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label ever finished."""
-        return label in map(_label, self._finished())
+    def current(self) -> str:
+        """The folder of the newest finished version."""
+        folder = self._newest()
+        if folder is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        return folder
 
-    def publish(self, write: Callable[[str], None], details: Mapping | None = None, label: str = FULL) -> str:
-        """Let ``write`` fill a new folder, then make it visible and return its path.
+    def folders(self) -> list[str]:
+        """The folders to read. They change with every write."""
+        return [self.current()]
 
-        A ``FULL`` write replaces all earlier ones; any other label adds to them.
-        """
+    def details(self, folder: str | None = None) -> dict:
+        """What the writer of a version, by default the current one, noted with it."""
+        return json.loads(self._at((folder or self.current()) + MARKER).read_text())
+
+    def publish(self, write: Callable[[str], None], details: Mapping | None = None) -> str:
+        """Let ``write`` fill a new folder, then make it the current version and return its path."""
         number = max((int(name[:8]) for name in self._entries()), default=0) + 1
-        folder = f"{self.path}/{number:08d}-{label}"
+        folder = f"{self.path}/{number:08d}{FULL}"
         write(folder)
-        SharedPath(self.spark, folder + MARKER_SUFFIX).create_text(json.dumps(details or {}))
+        self._at(folder + MARKER).create_text(json.dumps(details or {}))
         return folder
 
-    def folders(self) -> list[str]:
-        """The folders to read: the last full write and the additions since."""
-        finished = self._finished()
-        if not finished:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        start = max((place for place, name in enumerate(finished) if _label(name) == FULL), default=0)
-        return [f"{self.path}/{name}" for name in finished[start:]]
-
-    def details(self, folder: str) -> dict:
-        """What the writer of one of the :meth:`folders` noted with it."""
-        return json.loads(SharedPath(self.spark, folder + MARKER_SUFFIX).read_text())
-
     def superseded(self) -> list[str]:
-        """The data folders, finished or not, that are older than the last full write."""
-        oldest_in_use = self.folders()[0]
-        folders = (f"{self.path}/{name}" for name in self._entries() if MARKER_SUFFIX not in name)
+        """The data folders, finished or not, that are older than the current version."""
+        oldest_in_use = _additions(self.current())
+        folders = (f"{self.path}/{name}" for name in self._entries() if name.endswith((FULL, ADDED)))
         return [folder for folder in folders if folder < oldest_in_use]
 
 
+def _additions(version: str) -> str:
+    return version.removesuffix(FULL) + ADDED
+
+
 class Table(Output):
     """A Parquet table. Readers keep the version they started with while a writer makes the next."""
 
+    def folders(self) -> list[str]:
+        """The current version, and then the folders appended to it."""
+        version = self.current()
+        names = (name for name in self._at(_additions(version)).children() if name.endswith(MARKER))
+        return [version, *(f"{_additions(version)}/{name.removesuffix(MARKER)}" for name in names)]
+
+    def generation(self) -> int:
+        """A number that rises whenever :meth:`replace` discards the rows, appended ones included."""
+        version = self._newest()
+        return self.details(version)["generation"] if version else 1
+
     def read_parts(self) -> list[DataFrame]:
         """The rows of the last full write and, if there are any, the rows appended since."""
-        base, *appended = folders = self.folders()
-        schema = StructType.fromJson(self.details(folders[-1])["schema"])
+        version, *appended = self.folders()
+        schema = self._schema(version, self.details(version))
         reader = self.spark.read.schema(schema)
-        return [reader.parquet(*paths).select(schema.names) for paths in ([base], appended) if paths]
+        return [reader.parquet(*paths).select(schema.names) for paths in ([version], appended) if paths]
 
     def read(self) -> DataFrame:
         return reduce(DataFrame.unionByName, self.read_parts())
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Create or replace the table, and return its rows as stored. ``rows`` may read the table."""
-        self.publish(rows.write.partitionBy(*partition_by).parquet, {"schema": rows.schema.jsonValue()})
-        return self.read()
+    def create(self, schema: StructType) -> str:
+        """Start a table that does not exist yet, without rows, and return the folder of its first version."""
+        details = {"schema": schema.jsonValue(), "generation": 1, "batches": {}}
+        return self.publish(lambda folder: self._at(folder).make_folder(), details)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Mapping | None = None) -> DataFrame:
+        """Create or replace the table, and return its rows as stored. ``rows`` may read the table.
+
+        ``notes`` become part of its :meth:`details`.
+        """
+        version = self._newest()
+        generation = self.details(version)["generation"] + 1 if version else 1
+        return self._write_version(rows, partition_by, {**(notes or {}), "generation": generation, "batches": {}})
+
+    def rewrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the table by ``rows`` made from all of it. To the streams that feed it, it stays the same table."""
+        version, *appended = self.folders()
+        details, by_stream = self.details(version), defaultdict(list)
+        for folder in appended:
+            batch = folder.rpartition("/")[2].rpartition(".")[0]
+            by_stream[batch.rpartition("-")[0]].append(batch)
+        # A stream repeats only its last batch, so its earlier ones may be forgotten once it has newer ones.
+        return self._write_version(rows, partition_by, {**details, "batches": details["batches"] | by_stream})
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, matching columns by name; missing columns are null. Creates the table if needed.
 
-        A ``batch`` that was appended before is skipped, so that replaying it doubles nothing.
+        A ``batch`` that was appended before is skipped, so that replaying it doubles nothing. Earlier batches are
+        neither listed nor opened, so the thousandth append costs what the second does.
         """
-        if batch and self.has(batch):
+        version = self._newest() or self.create(rows.schema)
+        details, batch = self.details(version), batch or uuid.uuid4().hex
+        if any(batch in rewritten for rewritten in details["batches"].values()):
             return
-        if self.exists():
-            rows = _conform(rows, self.read().schema)
-        self.publish(rows.write.parquet, {"schema": rows.schema.jsonValue()}, batch or uuid.uuid4().hex)
+        for attempt in count():
+            folder = f"{_additions(version)}/{batch}.{attempt}"
+            if not self._at(folder).exists():
+                break
+            if self._at(folder + MARKER).exists():
+                return
+        _conform(rows, self._schema(version, details)).write.parquet(folder)
+        self._at(folder + MARKER).create_text("{}")
 
     def compact(self) -> None:
         """Rewrite an append-only table as one folder, superseding the many of a long-running stream."""
-        self.replace(self.read())
+        self.rewrite(self.read())
 
     def add_column(self, name: str, data_type: str) -> None:
         """Add a column of nulls unless it exists. No stored row is rewritten."""
         stored = self.read()
         if name not in stored.columns:
-            details = {"schema": stored.withColumn(name, F.lit(None).cast(data_type)).schema.jsonValue()}
-            self.publish(lambda folder: SharedPath(self.spark, folder).make_folder(), details, f"column-{name}")
+            wider = stored.withColumn(name, F.lit(None).cast(data_type)).schema
+            self._wider_schema(self.current(), stored.schema).create_text(wider.json())
+
+    def _wider_schema(self, version: str, schema: StructType) -> SharedPath:
+        return self._at(f"{_additions(version)}/{len(schema) + 1}-columns.schema")
+
+    def _schema(self, version: str, details: Mapping) -> StructType:
+        schema = StructType.fromJson(details["schema"])
+        while (wider := self._wider_schema(version, schema)).exists():
+            schema = StructType.fromJson(json.loads(wider.read_text()))
+        return schema.toNullable()
+
+    def _write_version(self, rows: DataFrame, partition_by: Sequence[str], details: Mapping) -> DataFrame:
+        details = {**details, "schema": rows.schema.jsonValue()}
+        folder = self.publish(rows.write.partitionBy(*partition_by).parquet, details)
+        return self.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
     def update(
         self, assignments: Mapping[str, Column], where: Column | None = None, partition_by: Sequence[str] = ()
@@ -133,7 +186,7 @@ class Table(Output):
             name: F.when(matches, value.cast(stored.schema[name].dataType)).otherwise(F.col(name))
             for name, value in assignments.items()
         }
-        return self.replace(stored.withColumns(changed), partition_by)
+        return self.rewrite(stored.withColumns(changed), partition_by)
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -166,3 +219,10 @@ class Warehouse:
 
     def checkpoint(self, stream: str) -> str:
         return self.path(f"checkpoints/{stream}")
+
+    def feeding(self, stream: str, table: str) -> str:
+        """The name under which a stream notes what it has added to a table that a batch job may replace.
+
+        It changes when that happens, so the stream then starts over and adds again what was discarded.
+        """
+        return f"{stream}/{self.table(table).generation()}"

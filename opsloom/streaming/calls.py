@@ -1,12 +1,13 @@
 """Scoring calls as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opsloom.models.isolation_forest import IsolationForest
 from opsloom.plans.calls.detector import score_production
 from opsloom.plans.calls.jobs import DETECTOR, SCORES
-from opsloom.plans.calls.splits import SplitDates
+from opsloom.plans.calls.splits import PROD, SplitDates
 from opsloom.sources.warehouse import Warehouse
 from opsloom.streaming.sinks import process_batches
 
@@ -14,10 +15,17 @@ from opsloom.streaming.sinks import process_batches
 def start_call_scoring(
     calls: DataFrame, warehouse: Warehouse, dates: SplitDates = SplitDates(), every: str | None = None
 ) -> StreamingQuery:
-    """Score new production calls with the warehouse's saved detector, and append them to the scored table."""
+    """Score production calls with the warehouse's saved detector, and append those that the scored table lacks.
+
+    After the batch job has replaced that table, the next start goes through all calls again.
+    """
     detector, scores = IsolationForest.load(warehouse.output(DETECTOR)), warehouse.table(SCORES)
 
     def handle(rows: DataFrame, batch: str) -> None:
-        scores.append(score_production(rows, detector, dates), batch)
+        new = dates.select(rows, PROD)
+        if scores.exists():
+            days = new.agg(F.collect_set(F.col("call_start_ts").cast("date"))).first()[0]
+            new = new.join(scores.read().where(F.col("call_date").isin(days)), "call_id", "left_anti")
+        scores.append(score_production(new, detector, dates), batch)
 
-    return process_batches(calls, handle, warehouse, SCORES, every)
+    return process_batches(calls, handle, warehouse, warehouse.feeding(SCORES, SCORES), every)

@@ -43,3 +43,27 @@ SELECT message_id, {GOLD_COLUMNS}
 FROM ({PARSED_MESSAGES}) r JOIN fleet USING (vin)
 LEFT JOIN claims ON claims.vin = r.vin AND claim_date > snapshot_timestamp
 """
+
+STORED_AND_LIVE_VEHICLE_360 = f"""
+SELECT * REPLACE (nullif(fuel_pump_supplier, '') AS fuel_pump_supplier, nullif(assembly_plant, '') AS assembly_plant,
+                  nullif(primary_defect, '') AS primary_defect)
+FROM (
+    {WITH_SILVER}
+    SELECT message_id, {GOLD_COLUMNS}
+    FROM (SELECT * FROM readings UNION ALL BY NAME {DISTINCT_READINGS}) r JOIN fleet USING (vin)
+    LEFT JOIN (SELECT * REPLACE (nullif(claim_id, '') AS claim_id) FROM claims) claims
+           ON claims.vin = r.vin AND claim_date > snapshot_timestamp
+    WHERE r.vin <> ''
+)
+"""
+
+EXTENDED_STORE = r"""
+SELECT o_orderkey, is_new, o_comment AS order_text,
+       CASE WHEN regexp_matches(o_comment, '[\p{L}\p{N}]') THEN 768 END AS vector_size,
+       CASE WHEN is_new THEN 'Context: ' || o_comment || chr(10) || 'Question: What is the issue with order '
+                             || o_orderkey || '?' END AS prompt
+FROM (
+    SELECT *, false AS is_new FROM order_comments
+    UNION ALL SELECT *, true FROM order_comments_later ANTI JOIN order_comments USING (o_orderkey)
+)
+"""

@@ -4,20 +4,27 @@ Streams that remember nothing read the table's files directly. Those that carry
 batch get the table replayed in order, and resume from their checkpoint for every slice.
 """
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from opsloom.operators.vector_formats import FLOAT
 from opsloom.plans.calls.detector import fit_detector
 from opsloom.plans.calls.jobs import DETECTOR, SCORES
 from opsloom.plans.comments.store import VECTOR_STORE, build_store, with_readable_vectors
-from opsloom.plans.warranty.classifier import fit_classifier, split_examples
+from opsloom.plans.warranty import silver
+from opsloom.plans.warranty.bronze import SOURCE_FORMATS
+from opsloom.plans.warranty.classifier import labelled_examples, train_classifier
 from opsloom.plans.warranty.jobs import CLASSIFIER
-from opsloom.plans.warranty.queries import read_claims, read_silver, read_vehicles
+from opsloom.plans.warranty.queries import CLAIMS_AS_OF, as_source_files, read_claims, read_silver, read_vehicles
 from opsloom.sources.tables import read_table, stream_table
 from opsloom.sources.warehouse import Warehouse
 from opsloom.streaming import fleet, telemetry
 from opsloom.streaming.calls import start_call_scoring
 from opsloom.streaming.crossings import RISK_ALERTS
-from opsloom.streaming.replay import Replay, replay_in_turns
+from opsloom.streaming.pipelines import run_comment_store, run_fleet_layers
+from opsloom.streaming.replay import Replay
 from opsloom.streaming.vectorizer import ANSWERS, CurrentVectors, Vectorizer, start_answering
 
 
@@ -25,6 +32,25 @@ def _messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stream_table(spark, sf_dir, "telemetry_messages")
 
 
+def _with_vehicles(spark: SparkSession, sf_dir: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    warehouse.table(silver.VEHICLES).replace(read_vehicles(spark, sf_dir))
+    return warehouse
+
+
+def _with_classifier(spark: SparkSession, sf_dir: str) -> Warehouse:
+    warehouse = _with_vehicles(spark, sf_dir)
+    classifier, _ = train_classifier(labelled_examples(read_silver(spark, sf_dir)))
+    classifier.save(warehouse.output(CLASSIFIER))
+    return warehouse
+
+
+def bronze_to_gold_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The gold view over stored and live readings, after both have passed through bronze and silver."""
+    folder = as_source_files(spark, sf_dir, SOURCE_FORMATS)
+    return run_fleet_layers(folder, _messages(spark, sf_dir), Warehouse.temporary(spark), CLAIMS_AS_OF)
+
+
 def telemetry_ingest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze folder after landing the live feed."""
     warehouse = Warehouse.temporary(spark)
@@ -44,7 +70,7 @@ def telemetry_silver_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     for messages in Replay(read_table(spark, sf_dir, "telemetry_messages"), "message_id", 2).deliveries():
         telemetry.start_silver(messages, warehouse).awaitTermination()
-    return warehouse.table(telemetry.SILVER).read()
+    return warehouse.table(silver.LIVE_TELEMETRY).read()
 
 
 def vehicle_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,29 +78,28 @@ def vehicle_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     for lines in Replay(read_table(spark, sf_dir, "vehicles"), "line_no").deliveries():
         fleet.start_vehicle_upserts(lines, warehouse).awaitTermination()
-    return fleet.vehicle_dimension(warehouse).read()
+    return silver.vehicle_dimension(warehouse).read()
 
 
 def vehicle_360_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold rows of the live feed."""
-    warehouse, vehicles, claims = Warehouse.temporary(spark), read_vehicles(spark, sf_dir), read_claims(spark, sf_dir)
-    fleet.start_vehicle_360(_messages(spark, sf_dir), vehicles, claims, warehouse).awaitTermination()
+    warehouse = _with_vehicles(spark, sf_dir)
+    warehouse.table(silver.CLAIMS).replace(read_claims(spark, sf_dir))
+    fleet.start_vehicle_360(_messages(spark, sf_dir), warehouse).awaitTermination()
     return warehouse.table(fleet.LIVE_GOLD).read()
 
 
 def live_failure_scoring_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The failure probability of each live reading, by a classifier trained on the stored ones."""
-    warehouse, silver = Warehouse.temporary(spark), read_silver(spark, sf_dir)
-    fit_classifier(split_examples(silver)).save(warehouse.output(CLASSIFIER))
-    fleet.start_failure_scoring(_messages(spark, sf_dir), silver.vehicles, warehouse).awaitTermination()
+    warehouse = _with_classifier(spark, sf_dir)
+    fleet.start_failure_scoring(_messages(spark, sf_dir), warehouse).awaitTermination()
     return warehouse.table(fleet.LIVE_RISK).read().drop("snapshot_timestamp")
 
 
 def failure_alert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An alert whenever the trained classifier's risk for a vehicle in the live feed rises above 80%."""
-    warehouse, silver = Warehouse.temporary(spark), read_silver(spark, sf_dir)
-    fit_classifier(split_examples(silver)).save(warehouse.output(CLASSIFIER))
-    fleet.start_failure_alerts(_messages(spark, sf_dir), silver.vehicles, warehouse).awaitTermination()
+    warehouse = _with_classifier(spark, sf_dir)
+    fleet.start_failure_alerts(_messages(spark, sf_dir), warehouse).awaitTermination()
     return warehouse.table(RISK_ALERTS).read()
 
 
@@ -109,7 +134,22 @@ def live_question_answering(spark: SparkSession, sf_dir: str) -> DataFrame:
     build_store(read_table(spark, sf_dir, "order_comments"), warehouse)
     changes = Replay(read_table(spark, sf_dir, "comment_changes"), "change_id", 2)
     questions = Replay(read_table(spark, sf_dir, "user_questions"), "question_id", 2)
-    embedding = Vectorizer(changes.stream, warehouse).resume(every="50 milliseconds")
-    answering = start_answering(questions.stream, warehouse, every="50 milliseconds")
-    replay_in_turns({changes: embedding, questions: answering})
+    vectorizer = Vectorizer(changes.stream, warehouse)
+    for _ in zip_longest(changes.deliveries(), questions.deliveries()):
+        vectorizer.run_now()
+        start_answering(questions.stream, warehouse).awaitTermination()
     return warehouse.table(ANSWERS).read().drop("prompt", "error_message")
+
+
+def comment_store_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every order of the store after the later export was streamed in, the new ones with an answer about them."""
+    warehouse = Warehouse.temporary(spark)
+    exports = (read_table(spark, sf_dir, name) for name in ("order_comments", "order_comments_later"))
+    answers = run_comment_store(*exports, warehouse).select("o_orderkey", "prompt", "ai_response")
+    stored = warehouse.table(VECTOR_STORE).read().select(
+        "o_orderkey",
+        F.col("change_id").isNotNull().alias("is_new"),
+        "order_text",
+        (F.octet_length("packed_vector") / FLOAT.itemsize).cast("int").alias("vector_size"),
+    )
+    return stored.join(answers, "o_orderkey", "left")

@@ -1,8 +1,11 @@
 """Keeping the vector store fresh from the comment change feed, and answering questions from it meanwhile."""
 
+import logging
+import threading
 import time
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,16 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 from opsloom.functions.calendar import moment
 from opsloom.models.embedding import Embedder, hashed_words
 from opsloom.models.language import LanguageModel
-from opsloom.operators.changes import INSERT
+from opsloom.operators.changes import INSERT, is_new_row
 from opsloom.plans.comments.feed import FAILED, SKIPPED, SUCCEEDED, VECTORIZER_TASK
 from opsloom.plans.comments.retrieval import OFFLINE_READER, answer_from_nearest
-from opsloom.plans.comments.store import VECTOR_STORE, inserted_entries, loaded_entries, with_vectors
+from opsloom.plans.comments.store import VECTOR_STORE, inserted_entries, loaded_entries, not_yet_loaded, with_vectors
+from opsloom.sources.upserts import KeyedTable
 from opsloom.sources.warehouse import Warehouse
 from opsloom.streaming.sinks import process_batches
-from opsloom.streaming.upserts import KeyedTable
+
+log = logging.getLogger(__name__)
 
 DEFAULT_SCHEDULE = "1 minute"
 RUN_LOG = "task_runs"
+CONSUMED = "consumed_changes"
 CURRENT_VECTORS = "current_comment_vectors"
 ANSWERS = "question_answers"
 
@@ -28,55 +34,88 @@ class Vectorizer:
     """The task that embeds newly inserted comments and appends them to the vector store.
 
     Every run is logged in the table ``task_runs``. A failed run consumes nothing, so the next one finds
-    its changes still waiting.
+    its changes still waiting. After the store is rebuilt, the next run consumes the feed from its start.
     """
 
     def __init__(
         self, changes: DataFrame, warehouse: Warehouse, embedder: Embedder = hashed_words, name: str = VECTORIZER_TASK
     ):
         self._changes, self._warehouse, self._embedder, self._name = changes, warehouse, embedder, name
-        self._query: StreamingQuery | None = None
-        self._every = DEFAULT_SCHEDULE
-        self._runs = 0
+        self._one_run_at_a_time, self._suspended = threading.Lock(), threading.Event()
+        self._schedule: threading.Thread | None = None
 
     @property
     def is_running(self) -> bool:
-        return self._query is not None and self._query.isActive
+        return self._schedule is not None and self._schedule.is_alive()
 
-    def resume(self, every: str = DEFAULT_SCHEDULE) -> StreamingQuery:
-        """Run on a schedule. A tick that finds no new changes does no work."""
+    def resume(self, every: str = DEFAULT_SCHEDULE) -> None:
+        """Start :meth:`run_every` in the background."""
         if not self.is_running:
-            self._query, self._every = self._start(every), every
-        return self._query
+            self._suspended.clear()
+            self._schedule = threading.Thread(target=self.run_every, args=[pd.Timedelta(every)], daemon=True)
+            self._schedule.start()
 
     def suspend(self) -> None:
-        """Stop the schedule; changes wait until the task is resumed or run."""
+        """End the schedule after any run in progress; changes wait until the task is resumed or run."""
+        self._suspended.set()
         if self.is_running:
-            self._query.stop()
+            self._schedule.join()
+
+    def run_every(self, every: str | pd.Timedelta = DEFAULT_SCHEDULE) -> None:
+        """Run now and then at this interval until suspended. A failed run is followed by the next like any other."""
+        interval, due = pd.Timedelta(every).total_seconds(), time.monotonic()
+        while not self._suspended.wait(max(0.0, due - time.monotonic())):
+            due = time.monotonic() + interval
+            try:
+                self.run_now()
+            except Exception:
+                log.exception("A run of %s failed, and its changes keep waiting", self._name)
 
     def run_now(self) -> None:
-        """Consume all waiting changes at once, or log a skipped run if there are none. A schedule goes on."""
-        was_running = self.is_running
-        self.suspend()
-        due, runs_before = datetime.now(), self._runs
-        self._start(None).awaitTermination()
-        if self._runs == runs_before:
-            self._log(SKIPPED, due)
-        if was_running:
-            self.resume(self._every)
-
-    def _start(self, every: str | None) -> StreamingQuery:
-        return process_batches(self._changes, self._embed, self._warehouse, self._name, every)
-
-    def _embed(self, changes: DataFrame, batch: str) -> None:
-        due = datetime.now()
-        self._runs += 1
-        try:
-            self._warehouse.table(VECTOR_STORE).append(with_vectors(inserted_entries(changes), self._embedder), batch)
-        except Exception as error:
-            self._log(FAILED, due, batch, str(error))
-            raise
-        self._log(SUCCEEDED, due, batch)
+        """Consume all waiting changes at once, or skip the run if there are none. A failure is logged and raised."""
+        with self._one_run_at_a_time:
+            due, progress, batches = datetime.now(), self._progress(), [None]
+
+            def embed(changes: DataFrame, batch: str) -> None:
+                if not changes.isEmpty():
+                    batches.append(batch)
+                    entries = inserted_entries(not_yet_loaded(changes, self._warehouse))
+                    self._warehouse.table(VECTOR_STORE).append(with_vectors(entries, self._embedder), batch)
+                    self._warehouse.table(f"{CONSUMED}/{progress}").append(changes.select("change_id"), batch)
+
+            try:
+                process_batches(self._changes, embed, self._warehouse, progress).awaitTermination()
+            except Exception as error:
+                self._log(FAILED, due, batches[-1], str(error))
+                raise
+            self._log(SUCCEEDED if batches[-1] else SKIPPED, due, batches[-1])
+
+    def backlog(self, delivered: DataFrame) -> DataFrame:
+        """The changes that no run has consumed, however old, and whether each ``will_embed``.
+
+        ``delivered`` is the feed read as a table. Looking consumes nothing.
+        """
+        consumed = self._warehouse.table(f"{CONSUMED}/{self._progress()}")
+        waiting = not_yet_loaded(delivered, self._warehouse).withColumn("will_embed", is_new_row())
+        return waiting.join(consumed.read(), "change_id", "left_anti") if consumed.exists() else waiting
+
+    def status(self, delivered: DataFrame) -> DataFrame:
+        """One row: the number and state of the last run, the size and age of the backlog, and the store's size."""
+        runs = self._warehouse.table(RUN_LOG).read().where(F.col("task_name") == self._name)
+        waiting = self.backlog(delivered).agg(
+            F.count("*").alias("pending_changes"),
+            F.min("changed_at").alias("oldest_pending"),
+            F.count_if("will_embed").alias("pending_inserts"),
+        )
+        return waiting.select(
+            runs.agg(F.count("*").cast("int")).scalar().alias("run_no"),
+            runs.agg(F.max_by("run_state", "run_id")).scalar().alias("run_state"),
+            *waiting.columns,
+            self._warehouse.table(VECTOR_STORE).read().agg(F.count("*")).scalar().alias("store_rows"),
+        )
+
+    def _progress(self) -> str:
+        return self._warehouse.feeding(self._name, VECTOR_STORE)
 
     def _log(self, state: str, due: datetime, batch: str | None = None, error: str | None = None) -> None:
         entry = self._warehouse.spark.range(1, numPartitions=1).select(

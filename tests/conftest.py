@@ -6,6 +6,7 @@ import pytest
 
 from opsloom.session import build_session
 from opsloom.sources.schemas import SCHEMAS
+from opsloom.sources.tables import stream_table
 from opsloom.sources.warehouse import Warehouse
 from tests.odd_tables import TABLES, arrow_table, write_tables
 from tests.support import as_if_large, settings
@@ -66,3 +67,14 @@ def warehouse(spark, tmp_path):
 def table_of(spark):
     """Build one of the input tables from rows."""
     return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+@pytest.fixture
+def deliver(spark, table_of, tmp_path):
+    """Add rows to an input table, and return that table as a stream."""
+
+    def add(name, rows):
+        table_of(name, rows).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        return stream_table(spark, str(tmp_path), name)
+
+    return add

@@ -70,9 +70,16 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def _spark_type(sql_type: str) -> str:
+    if sql_type.endswith("[]"):
+        return f"array<{_spark_type(sql_type[:-2])}>"
+    return {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}.get(sql_type, sql_type.lower())
+
+
 def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
+    """Both have the same column names and types, and the same rows."""
     result = connect(folder).execute(sql)
-    assert actual.columns == [column[0] for column in result.description]
+    assert actual.dtypes == [(name, _spark_type(str(kind))) for name, kind, *_ in result.description]
     assert_same_rows(actual, result.fetchall())
 
 

@@ -2,17 +2,20 @@
 
 import math
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from opsloom.models.isolation_forest import ForestSettings
 from opsloom.models.language import ClientModel
 from opsloom.plans.calls import explanations, jobs, queries, views
 from opsloom.plans.calls.facts import LONG_CALL, call_facts
 from opsloom.plans.calls.scenarios import CHANNEL_WEIGHTS, HANDLE_TIME_BOUNDS
+from opsloom.plans.calls.splits import SPLITS, SplitDates
 from opsloom.sources.tables import read_table
-from tests.odd_tables import CALLS
+from opsloom.sources.warehouse import Warehouse
+from tests.odd_tables import CALLS, call
 from tests.support import assert_same_rows, plan_of, sql_rows
 
 ECHO = ClientModel("echo", lambda: list)
@@ -35,7 +38,26 @@ def test_the_period_filter_reaches_the_scan(spark, sf_dir, warehouse):
     scores = spark.createDataFrame([], "call_id bigint, pred_is_anomaly int, anomaly_score double")
     assert "PushedFilters: [Or(IsNull(call_start_ts)" in plan_of(views.anomaly_base(call_facts(calls), scores))
     stored = jobs.build_facts(calls, warehouse)
-    assert "PartitionFilters: [isnotnull(dataset_split" in plan_of(views.anomaly_base(stored, scores))
+    assert "PartitionFilters: [(isnull(year_month" in plan_of(views.anomaly_base(stored, scores))
+
+
+def test_the_same_dates_select_the_same_calls_from_raw_and_stored_tables(spark, sf_dir, warehouse):
+    calls, earlier = read_table(spark, sf_dir, "calls"), SplitDates(date(2024, 3, 15), date(2024, 7, 1))
+    stored = jobs.build_facts(calls, warehouse)
+    for split in SPLITS:
+        expected = calls.where(earlier.name() == split).select("call_id")
+        assert_same_rows(earlier.select(stored, split).select("call_id"), expected)
+
+
+def test_reason_shares_come_sorted_by_split_and_reason_with_null_last(spark, any_dir):
+    keys = [row[:2] for row in queries.split_reason_shares(spark, any_dir).collect()]
+    assert keys == sorted(keys, key=lambda key: (key[0], key[1] is None, key[1]))
+
+
+def test_the_saved_detector_reports_the_calls_left_out(table_of, warehouse):
+    rows = [call(1, "2024-01-01"), call(2, "2024-02-01", 60.0), call(3, "2024-03-01", None), call(4, None)]
+    jobs.train_detector(table_of("calls", rows), warehouse, settings=ForestSettings(trees=2))
+    assert warehouse.output(jobs.DETECTOR).details()["calls_left_out"] == 2
 
 
 def test_top_calls_break_ties_by_id_and_keep_null_groups(base):
@@ -116,10 +138,13 @@ def test_capping_twice_changes_nothing_and_reports_both_stages(table_of, warehou
 def test_each_split_is_readable_alone_after_a_second_run(spark, table_of, warehouse):
     calls = warehouse.table("calls")
     calls.replace(table_of("calls", CALLS))
-    first, second = jobs.split_calls(calls), jobs.split_calls(calls)
+    first, second = jobs.split_calls(calls, warehouse), jobs.split_calls(calls, warehouse)
     for split, rows in first.items():
         assert_same_rows(second[split], rows)
-    assert_same_rows(spark.table("calls_test"), [(*row, "TEST") for row in CALLS[3:6]])
+    elsewhere = Warehouse(spark.newSession(), warehouse.root).table("calls_test")
+    for rows in (elsewhere.read(), spark.read.parquet(elsewhere.current())):
+        assert_same_rows(rows, [(*row, "TEST") for row in CALLS[3:6]])
+    assert_same_rows(warehouse.table(jobs.SPLIT_SIZES).read(), [("TRAIN", 3), ("TEST", 3), ("PROD", 17)])
 
 
 def test_approximate_cutoffs_lie_next_to_the_true_percentile(spark, any_dir):

@@ -26,12 +26,14 @@ def run(spark, warehouse, capsys):
 def test_calls_are_scored_for_the_given_periods(run, odd_dir, warehouse):
     assert "2024-10" in run("calls", "--input", odd_dir, "--production-from", "2024-10-01")
     assert warehouse.table("call_explanations").exists()
+    assert "calltype_month_summary" in run("totals")
 
 
 def test_the_warranty_job_feeds_the_fleet_streams(spark, run, odd_dir, warehouse, tmp_path):
     tables = {name: read_table(spark, odd_dir, name) for name in bronze.FLEET_TABLES}
     bronze.export_source_files(tables, str(tmp_path), bronze.ALL_CSV)
-    assert "Kelmorra_Fluid" in run("warranty", "--input", str(tmp_path), "--run-time", "2025-12-01")
+    options = ("--input", str(tmp_path), "--run-time", "2025-12-01", "--single-line", "vehicles")
+    assert "Kelmorra_Fluid" in run("warranty", *options) and warehouse.table("risk_map").exists()
     outputs = {
         "vehicle-360": "gold_live_vehicle_360",
         "failure-scores": "live_failure_risk",
@@ -48,6 +50,8 @@ def test_a_streamed_comment_can_be_searched_for(run, odd_dir):
     run("stream", "vectorizer", "--input", odd_dir)
     assert "No key" in run("search", "no key", "--hits", "1")
     assert "The stored comments say: No key" in run("ask", "Is there no key?")
+    assert "SUCCEEDED" in run("backlog", "--input", odd_dir)
+    assert "The stored comments say" in run("comments", "--input", odd_dir)
 
 
 def test_comments_are_enriched(run, odd_dir, warehouse):
@@ -58,6 +62,8 @@ def test_comments_are_enriched(run, odd_dir, warehouse):
 def test_source_files_are_landed(spark, run, odd_dir, tmp_path):
     bronze.export_source_files({name: read_table(spark, odd_dir, name) for name in bronze.FLEET_TABLES}, str(tmp_path))
     assert "primary_defect" in run("land", "--input", str(tmp_path))
+    read_table(spark, odd_dir, "telemetry_messages").write.parquet(f"{tmp_path}/telemetry_messages.parquet")
+    assert "2025-11" in run("layers", "--input", str(tmp_path), "--run-time", "2025-12-01")
 
 
 def test_the_forecast_covers_the_given_days(run, odd_dir):

@@ -181,7 +181,7 @@ def test_the_whole_job_can_be_rerun_and_publishes_its_views(spark, table_of, war
     for name, view in first.items():
         assert_same_rows(spark.sql(f"SELECT * FROM {name}"), view)
     assert len(second) == 5
-    assert second["anomaly_base"].count() == warehouse.table(jobs.SCORES).read().count() == 13
+    assert second["anomaly_base_view"].count() == warehouse.table(jobs.SCORES).read().count() == 13
     assert [row.support for row in warehouse.table(jobs.DETECTOR_MEASURES).read().collect()] == [1, 1]
 
 

@@ -7,7 +7,8 @@ import pytest
 import regex
 
 from opsloom.models.embedding import DIMENSIONS, client_embedder
-from opsloom.plans.comments import queries, retrieval, store
+from opsloom.plans.comments import feed, queries, retrieval, store
+from tests.odd_tables import change
 from tests.support import assert_same_rows, sql_rows
 
 WORD = regex.compile(r"[\p{L}\p{N}]+")
@@ -141,3 +142,19 @@ def test_a_single_complaint_is_answered_from_the_best_hit(spark, sf_dir):
     best = min(queries.comment_search(spark, sf_dir).collect())
     assert (draft.question, draft.o_orderkey) == (queries.SEARCH_TEXT, best.o_orderkey)
     assert best.order_text.strip() in draft.draft_email
+
+
+def test_an_entry_is_stale_from_the_first_later_removal_of_its_own_text(table_of):
+    changes = [
+        change(1, 1, "wet", "DELETE"),
+        change(2, 1, "wet"),
+        change(3, 2, "wet"),
+        change(4, 1, "wet", "DELETE", True),
+        change(5, 1, "dry", "INSERT", True),
+        change(6, 1, "wet", "DELETE"),
+        change(7, 3, None),
+        change(8, 2, "other text", "DELETE"),
+        change(9, 3, None, "DELETE"),
+    ]
+    stale = feed.stale_entries(table_of("comment_changes", changes)).select("change_id", "removed_by", "reason")
+    assert_same_rows(stale, [(2, 4, "updated"), (7, 9, "deleted")])

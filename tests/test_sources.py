@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsloom.sources import files
+from opsloom.sources.filesystem import SharedPath
 from opsloom.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, settings
 
 SCHEMA = "id int, note string"
 
@@ -47,6 +48,15 @@ def test_csv_with_windows_line_ends_is_read(spark, tmp_path):
     assert_same_rows(files.read_csv(spark, str(tmp_path / "in.csv"), SCHEMA), [(1, "a"), (2, None)])
 
 
+def test_a_csv_file_declared_single_line_is_read_by_many_tasks(spark, tmp_path):
+    rows = [(number, f'a, "note" {number}') for number in range(2_000)]
+    files.write_csv(spark.createDataFrame(rows, SCHEMA).coalesce(1), path := str(tmp_path / "out"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5_000}):
+        whole, split = (files.read_csv(spark, path, SCHEMA, single_line) for single_line in (False, True))
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 5
+        assert_same_rows(split, rows)
+
+
 @pytest.mark.parametrize("content", [None, "", "id,note\n"])
 def test_an_optional_file_may_be_missing_or_empty(spark, tmp_path, content):
     if content is not None:
@@ -106,6 +116,37 @@ def test_appends_match_columns_by_name_and_take_each_batch_once(spark, warehouse
         table.append(spark.createDataFrame([(7,)], "surprise int"))
 
 
+def test_a_stopped_append_is_invisible_and_can_be_repeated(notes):
+    with pytest.raises(Exception, match="stopped"):
+        notes.append(notes.read().withColumn("note", F.raise_error("stopped").cast("string")), "batch-1")
+    assert notes.read().count() == 3
+    for _ in range(2):
+        notes.append(notes.read(), "batch-1")
+    assert notes.read().count() == 6
+
+
+def test_an_append_does_the_same_work_after_1500_batches_as_after_two(notes, monkeypatch):
+    one_row, work = notes.read().limit(1), []
+
+    def recording(name):
+        method = getattr(SharedPath, name)
+        return lambda *arguments: work.append((name, result := method(*arguments))) or result
+
+    def work_of(batch):
+        work.clear()
+        notes.append(one_row, batch)
+        return list(work)
+
+    for name in ("exists", "children", "read_text", "create_text"):
+        monkeypatch.setattr(SharedPath, name, recording(name))
+    *_, early = map(work_of, ["stream-0", "stream-1", "stream-2"])
+    additions = Path(notes.folders()[-1]).parent
+    for number in range(3, 1_500):
+        (additions / f"stream-{number}.0").mkdir()
+        (additions / f"stream-{number}.0.json").write_text("{}")
+    assert work_of("stream-1500") == early and len(notes.folders()) == 1_502
+
+
 def test_a_column_is_added_once_without_rewriting_rows(notes):
     stored_files = set(notes.read().inputFiles())
     notes.add_column("score", "double")

@@ -1,6 +1,8 @@
 """Streams over several batches, with stops and repeated batches. All messages are made up for the tests."""
 
 import json
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,17 +15,18 @@ from opsloom.plans.calls import jobs as call_jobs
 from opsloom.plans.calls import queries as call_queries
 from opsloom.plans.calls.detector import score_production
 from opsloom.plans.comments import feed, store
-from opsloom.plans.warranty import classifier
-from opsloom.plans.warranty import queries as warranty_queries
+from opsloom.plans.warranty import classifier, silver
+from opsloom.plans.warranty.bronze import FLEET_TABLES
 from opsloom.plans.warranty.jobs import CLASSIFIER
+from opsloom.plans.warranty.queries import CLAIMS_AS_OF, read_silver
 from opsloom.sources.schemas import SCHEMAS
 from opsloom.sources.tables import read_table, stream_table
+from opsloom.sources.upserts import KeyedTable
 from opsloom.sources.warehouse import Table
 from opsloom.streaming import crossings, equivalent_sql, fleet, queries, telemetry
 from opsloom.streaming.calls import start_call_scoring
 from opsloom.streaming.replay import Replay
 from opsloom.streaming.sinks import COALESCE_CACHED_SETTING, process_batches
-from opsloom.streaming.upserts import KeyedTable
 from opsloom.streaming.vectorizer import ANSWERS, RUN_LOG, CurrentVectors, Vectorizer, start_answering
 from tests.odd_tables import CALLS, COMMENT_CHANGES, ORDER_COMMENTS, TELEMETRY_MESSAGES, VEHICLES, body, change, message
 from tests.support import assert_matches_sql, assert_same_rows, settings, sql_rows
@@ -32,17 +35,6 @@ from tests.support import assert_matches_sql, assert_same_rows, settings, sql_ro
 MESSAGE_BATCHES = [TELEMETRY_MESSAGES[2::3], TELEMETRY_MESSAGES[0::3], TELEMETRY_MESSAGES[1::3]]
 
 
-@pytest.fixture
-def deliver(spark, table_of, tmp_path):
-    """Add rows to an input table, and return that table as a stream."""
-
-    def add(name, rows):
-        table_of(name, rows).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
-        return stream_table(spark, str(tmp_path), name)
-
-    return add
-
-
 @pytest.fixture
 def run_with_crashes(monkeypatch):
     """Run a stream to its end, killing it once right after every write and starting it again."""
@@ -68,6 +60,18 @@ def run_with_crashes(monkeypatch):
     return run
 
 
+def wait_until(condition) -> None:
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
+def run_states(warehouse) -> list[str]:
+    runs = warehouse.table(RUN_LOG)
+    return [run.run_state for run in sorted(runs.read().collect())] if runs.exists() else []
+
+
 def assert_vectors_match_texts(rows) -> None:
     assert rows.where(~F.col("order_vector").eqNullSafe(hashed_words(F.col("order_text")))).isEmpty()
 
@@ -106,14 +110,23 @@ def test_silver_drops_late_redeliveries_and_quarantines_the_malformed(deliver, r
     for rows in MESSAGE_BATCHES:
         messages = deliver("telemetry_messages", rows)
         run_with_crashes(lambda: telemetry.start_silver(messages, warehouse))
-    assert_matches_sql(warehouse.table(telemetry.SILVER).read(), odd_dir, equivalent_sql.DISTINCT_READINGS)
+    assert_matches_sql(warehouse.table(silver.LIVE_TELEMETRY).read(), odd_dir, equivalent_sql.DISTINCT_READINGS)
     assert_same_rows(warehouse.table(telemetry.QUARANTINE).read(), {row for row in TELEMETRY_MESSAGES if row[0] >= 20})
 
 
+def test_an_old_redelivery_reads_only_its_own_bucket_of_ids(deliver, table_of, warehouse):
+    rows = [message(number * telemetry.IDS_PER_BUCKET, body()) for number in range(6)]
+    for batch in (rows[:5], [rows[1], rows[5]]):
+        telemetry.start_silver(deliver("telemetry_messages", batch), warehouse).awaitTermination()
+    assert warehouse.table(silver.LIVE_TELEMETRY).read().count() == 6
+    seen = telemetry.seen_before(table_of("telemetry_messages", [rows[1]]), warehouse.path(telemetry.SEEN_IDS), "new")
+    assert {Path(path).parent.name for path in seen.inputFiles()} == {"bucket=1"}
+
+
 def test_a_small_batch_is_written_as_one_file_and_leaves_the_session_alone(spark, deliver, warehouse):
     with settings(spark, {"spark.sql.shuffle.partitions": 200}):
         telemetry.start_silver(deliver("telemetry_messages", TELEMETRY_MESSAGES), warehouse).awaitTermination()
-    assert len(warehouse.table(telemetry.SILVER).read().inputFiles()) == 1
+    assert len(warehouse.table(silver.LIVE_TELEMETRY).read().inputFiles()) == 1
     assert spark.conf.get(COALESCE_CACHED_SETTING) == "false"
 
 
@@ -121,7 +134,7 @@ def test_a_late_lower_line_never_replaces_a_higher_one(deliver, run_with_crashes
     for rows in (VEHICLES[1::2], VEHICLES[0::2], VEHICLES[:5]):
         lines = deliver("vehicles", rows)
         run_with_crashes(lambda: fleet.start_vehicle_upserts(lines, warehouse))
-    assert_matches_sql(fleet.vehicle_dimension(warehouse).read(), odd_dir, equivalent_sql.CURRENT_VEHICLES)
+    assert_matches_sql(silver.vehicle_dimension(warehouse).read(), odd_dir, equivalent_sql.CURRENT_VEHICLES)
 
 
 def test_a_keyed_table_stays_the_same_through_compactions(spark, warehouse):
@@ -135,10 +148,10 @@ def test_a_keyed_table_stays_the_same_through_compactions(spark, warehouse):
 
 
 def test_live_gold_rows_are_appended_once(spark, deliver, run_with_crashes, warehouse, odd_dir):
-    silver = warranty_queries.read_silver(spark, odd_dir)
+    silver.store_silver({name: read_table(spark, odd_dir, name) for name in FLEET_TABLES}, warehouse, CLAIMS_AS_OF)
     for rows in MESSAGE_BATCHES:
         messages = deliver("telemetry_messages", rows)
-        run_with_crashes(lambda: fleet.start_vehicle_360(messages, silver.vehicles, silver.warranty_claims, warehouse))
+        run_with_crashes(lambda: fleet.start_vehicle_360(messages, warehouse))
     assert_matches_sql(warehouse.table(fleet.LIVE_GOLD).read(), odd_dir, equivalent_sql.LIVE_VEHICLE_360)
 
 
@@ -167,15 +180,16 @@ def test_crossings_remember_each_vehicle_across_batches_and_crashes(deliver, run
 
 
 def test_live_scores_come_from_the_saved_classifier(spark, deliver, run_with_crashes, warehouse, sf_dir):
-    silver, few_trees = warranty_queries.read_silver(spark, sf_dir), ClassifierSettings(trees=5)
-    model = classifier.fit_classifier(classifier.split_examples(silver), few_trees)
+    tables = read_silver(spark, sf_dir)
+    model, _ = classifier.train_classifier(classifier.labelled_examples(tables), ClassifierSettings(trees=5))
     model.save(warehouse.output(CLASSIFIER))
+    warehouse.table(silver.VEHICLES).replace(tables.vehicles)
     rows = sql_rows(sf_dir, "SELECT * FROM telemetry_messages")
     for part in (rows[::2], rows[1::2]):
         messages = deliver("telemetry_messages", part)
-        run_with_crashes(lambda: fleet.start_failure_scoring(messages, silver.vehicles, warehouse))
+        run_with_crashes(lambda: fleet.start_failure_scoring(messages, warehouse))
     readings = classifier.with_supplier(
-        telemetry.parse_messages(read_table(spark, sf_dir, "telemetry_messages")), silver.vehicles
+        telemetry.parse_messages(read_table(spark, sf_dir, "telemetry_messages")), tables.vehicles
     )
     live = warehouse.table(fleet.LIVE_RISK).read()
     assert_same_rows(live, classifier.score_readings(readings, model).select(live.columns))
@@ -197,11 +211,11 @@ def test_classifier_alerts_equal_a_walk_through_the_live_scores(spark, sf_dir):
         sf_dir, f"SELECT message_id, vin, snapshot_timestamp FROM ({equivalent_sql.DISTINCT_READINGS}) ORDER BY 1"
     )
     last, expected = {}, []
-    for message_id, vin, time in readings:
-        if message_id in risks and vin and time and (vin not in last or time > last[vin][0]):
+    for message_id, vin, taken in readings:
+        if message_id in risks and vin and taken and (vin not in last or taken > last[vin][0]):
             if risks[message_id] > 0.8 and (vin not in last or last[vin][1] <= 0.8):
-                expected.append((message_id, vin, time, risks[message_id]))
-            last[vin] = time, risks[message_id]
+                expected.append((message_id, vin, taken, risks[message_id]))
+            last[vin] = taken, risks[message_id]
     assert expected
     assert_same_rows(queries.failure_alert_stream(spark, sf_dir).drop("message"), expected)
 
@@ -236,10 +250,38 @@ def test_the_vectorizer_logs_its_runs_and_a_failure_loses_nothing(deliver, wareh
     assert "model is down" in history[2].error_message
 
 
+def test_one_schedule_goes_on_through_a_failure_and_logs_idle_runs(deliver, warehouse):
+    outages = [ConnectionError("the model is down")]
+
+    def embedder(text):
+        if outages:
+            raise outages.pop()
+        return hashed_words(text)
+
+    task = Vectorizer(deliver("comment_changes", [change(1, 1, "one")]), warehouse, embedder)
+    task.resume(every="100 milliseconds")
+    wait_until(lambda: len(run_states(warehouse)) >= 3)
+    task.suspend()
+    assert run_states(warehouse)[:3] == ["FAILED", "SUCCEEDED", "SKIPPED"]
+    assert warehouse.table(store.VECTOR_STORE).read().count() == 1
+
+
+def test_the_backlog_lists_a_late_change_and_looking_consumes_nothing(spark, deliver, warehouse, tmp_path):
+    task = Vectorizer(deliver("comment_changes", [change(9, 9, "on time")]), warehouse)
+    task.run_now()
+    deliver("comment_changes", [change(1, 1, "late"), change(2, 1, "late", "DELETE")])
+    delivered = read_table(spark, str(tmp_path), "comment_changes")
+    for _ in range(2):
+        assert_same_rows(task.backlog(delivered).select("change_id", "will_embed"), [(1, True), (2, False)])
+    task.run_now()
+    assert_same_rows(task.status(delivered), [(2, "SUCCEEDED", 0, None, 0, 2)])
+
+
 def test_changes_wait_while_the_vectorizer_is_suspended(deliver, warehouse):
     task = Vectorizer(deliver("comment_changes", [change(1, 1, "one")]), warehouse)
     stored = warehouse.table(store.VECTOR_STORE)
-    task.resume(every="100 milliseconds").processAllAvailable()
+    task.resume(every="100 milliseconds")
+    wait_until(lambda: run_states(warehouse))
     task.suspend()
     deliver("comment_changes", [change(2, 2, "two")])
     assert not task.is_running and stored.read().count() == 1
@@ -290,6 +332,14 @@ def test_a_published_feed_turns_the_old_export_into_the_new_one(spark, warehouse
         assert_same_rows(vectors.read().select("o_orderkey", "order_text"), after)
 
 
+def test_published_ids_are_unique_and_a_rerun_completes_a_half_published_export(spark, sf_dir, tmp_path):
+    old, new = (read_table(spark, sf_dir, name) for name in ("order_comments", "order_comments_later"))
+    whole = feed.publish_changes(old, new, f"{tmp_path}/whole", 3, CLAIMS_AS_OF)
+    assert whole.select("change_id").distinct().count() == whole.count() > 100
+    whole.where("change_id % 3 = 0").write.parquet(f"{tmp_path}/half")
+    assert_same_rows(feed.publish_changes(old, new, f"{tmp_path}/half", 3, CLAIMS_AS_OF), whole)
+
+
 def test_a_question_sees_the_comments_that_arrived_before_it(deliver, warehouse, table_of):
     store.build_store(table_of("order_comments", [(1, "The lamp is fine")]), warehouse)
     start_answering(deliver("user_questions", [(1, None, "Which box got wet?")]), warehouse).awaitTermination()

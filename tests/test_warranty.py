@@ -1,16 +1,18 @@
 """Warranty jobs: their steps, and the results that are random or approximate."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from opsloom.plans.warranty import bronze, faults, gold, queries, risk, silver, suppliers
+from opsloom.operators.surrogates import surrogate_ids
+from opsloom.plans.warranty import bronze, faults, gold, jobs, queries, risk, silver, suppliers
 from opsloom.plans.warranty.equivalent_sql import WITH_SILVER
-from tests.odd_tables import TABLES, TELEMETRY
-from tests.support import assert_same_rows, plan_of, sql_rows
+from tests.odd_tables import TABLES, TELEMETRY, write_tables
+from tests.support import assert_same_rows, plan_of, shuffled, sql_rows
 
 AS_OF = datetime(2025, 12, 1)
 
@@ -97,6 +99,54 @@ def test_the_three_risk_rules_differ_as_intended(predictions, raw):
     assert_same_rows(by_location, [(None, "Normal", 1, 1), (None, "High", 2, 1), ("South", "High", 1, 1)])
 
 
+def test_reports_come_from_the_stored_predictions_and_a_rerun_doubles_no_alert(predictions, raw, warehouse):
+    warehouse.table(jobs.PREDICTIONS).replace(predictions)
+    warehouse.table(silver.VEHICLES).replace(silver.cleanse_vehicles(raw["vehicles"]))
+    jobs.report_risk(warehouse)
+    sizes = {name: warehouse.table(name).read().count() for name in jobs.report_risk(warehouse)}
+    assert sizes == {jobs.RISK_MAP: 3, jobs.ALERT_LIST: 3, jobs.SAVINGS_CARD: 1, jobs.TRIGGERS: 2}
+    assert warehouse.output(jobs.PREDICTIONS_CSV).details() == {"high_risk_rows": 3}
+
+
+def test_lead_times_and_failure_rates_of_a_fleet_worked_by_hand(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        vehicles=[(number, vin, None, None, "Acme", "North", None, None) for number, vin in enumerate("ABCD")],
+        telemetry=[
+            ("A", None, None, None, codes, f"2025-01-{day}")
+            for codes, day in (("[]", "01"), ("['P0087']", "03 12:00:00"), ("['P0087']", "05"), ("['P0087']", "10"))
+        ],
+        warranty_claims=[
+            ("first", "A", "2025-01-02", None, "100", None),
+            ("second", "A", "2025-01-10", None, "50.5", None),
+            ("other", "B", "2025-01-10", None, "unknown", None),
+            ("future", "C", "2026-01-01", None, "999", None),
+        ],
+    )
+    lead_times = queries.fault_to_claim_lead_time(spark, folder).drop("vin", "claim_date", "first_fault_ts")
+    assert_same_rows(lead_times, [("first", 1, 0, None), ("second", 3, 2, 6.5), ("other", 0, 0, None)])
+    assert_same_rows(queries.supplier_failure_rates(spark, folder), [("Acme", "North", 4, 2, 0.5, 3, 150.5)])
+
+
+def test_surrogate_ids_are_unique_and_even_at_every_place(spark, any_dir):
+    ids = dict(queries.vehicle_surrogate_ids(spark, any_dir).collect())
+    assert_same_rows([(vin,) for vin in ids], sql_rows(any_dir, "SELECT DISTINCT vin FROM vehicles WHERE vin NOTNULL"))
+    assert len(set(ids.values())) == len(ids) and all(map(re.compile(r"1FAHP3[A-Z]{5}\d{6}").fullmatch, ids.values()))
+    for place, symbols in enumerate([26] * 5 + [10] * 6, 6):
+        counts = Counter(value[place] for value in ids.values()).values()
+        assert all(abs(count - len(ids) / symbols) <= 3 * math.sqrt(len(ids)) for count in counts)
+
+
+def test_surrogate_ids_can_use_up_a_pattern_but_not_exceed_it(spark):
+    keys = spark.range(260)
+    ids = surrogate_ids(keys, "id", "?-#").collect()
+    assert len({row.surrogate_id for row in ids} - {None}) == 260
+    assert_same_rows(surrogate_ids(shuffled(keys.union(keys)), "id", "?-#"), ids)
+    assert len({row.surrogate_id[0] for row in surrogate_ids(keys, "id", "?" * 20).collect()}) == 26
+    with pytest.raises(ValueError, match="too few for 261"):
+        surrogate_ids(spark.range(261), "id", "?-#")
+
+
 def test_a_constant_column_has_no_slope_or_correlation_however_it_is_partitioned(spark):
     values = [
         "if(id % 2 = 0, 'A', 'B') AS vin",
