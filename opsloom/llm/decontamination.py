@@ -72,7 +72,9 @@ def drop_contaminated(
     return boxed(docs).join(contaminated, "identity", "left_anti").select("row.*")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> tuple[DataFrame, DataFrame]:
+def _overlaps(
+    docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float
+) -> tuple[DataFrame, DataFrame]:
     """The identity of every row of ``docs``, and the pairs that pass."""
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")

@@ -15,11 +15,19 @@ from tests.support import assert_same_rows
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
 CASES = [
     ({"prompt": "Q", "response": "A", "id": 7, "meta": {"a": [1]}}, "prompt_response", EXCHANGE),
-    ({"completion": "A", "prompt": "Q", "system": "S", "messages": None}, "prompt_completion", [("system", "S"), *EXCHANGE]),
+    (
+        {"completion": "A", "prompt": "Q", "system": "S", "messages": None},
+        "prompt_completion",
+        [("system", "S"), *EXCHANGE],
+    ),
     ({"instruction": "Q", "input": "", "output": "A"}, "instruction", EXCHANGE),
     ({"instruction": "Add", "input": "1 1", "output": 2}, "instruction", [("user", "Add\n\n1 1"), ("assistant", "2")]),
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", EXCHANGE),
-    ({"messages": [{"role": "tool", "content": None}, {"content": "x", "n": 1}]}, "messages", [("tool", ""), ("", "x")]),
+    (
+        {"messages": [{"role": "tool", "content": None}, {"content": "x", "n": 1}]},
+        "messages",
+        [("tool", ""), ("", "x")],
+    ),
     ({"messages": [{"role": "user", "content": [{"text": "a"}, {"text": "b"}]}]}, "message_parts", [("user", "ab")]),
     ({"prompt": "Q"}, None, None),
     ({"prompt": "Q", "response": "A", "output": "B"}, None, None),
@@ -53,7 +61,8 @@ def test_a_new_nested_layout_needs_only_a_declaration(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|im_start|>", "<|im_sep|>", "<|im_end|>\n", ())])
 def test_hostile_texts_forge_no_marker_and_come_back_unchanged(spark, template):
     markers = [template.turn_start, template.role_end, template.turn_end]
-    parts = [*markers, *(half for marker in markers for half in (marker[:2], marker[2:])), "\\", "[INST]", "$1", "🙂", "\n", "<"]
+    halves = [half for marker in markers for half in (marker[:2], marker[2:])]
+    parts = [*markers, *halves, "\\", "[INST]", "$1", "🙂", "\n", "<"]
     draw = random.Random(0)
 
     def hostile():
@@ -78,8 +87,8 @@ def test_markers_that_a_text_could_complete_are_refused():
 
 @pytest.mark.parametrize("part_turns", [2, 256])
 def test_turn_rows_with_nulls_and_ties_give_the_same_digests_in_any_number_of_parts(spark, part_turns):
-    in_order = [(-1, "system", "S"), (0, "user", None), (1, "assistant", "A"), (1, "assistant", "A"), (1, "user", "tie")]
-    in_order += [(7, None, "no role"), (900, "assistant", "é</s>"), (None, "user", "no turn")]
+    in_order = [(-1, "system", "S"), (0, "user", None), (1, "assistant", "A"), (1, "assistant", "A")]
+    in_order += [(1, "user", "tie"), (7, None, "no role"), (900, "assistant", "é</s>"), (None, "user", "no turn")]
     rows = [(conv_id, *turn) for conv_id in (1, None) for turn in reversed(in_order)]
     table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
 
@@ -91,5 +100,6 @@ def test_turn_rows_with_nulls_and_ties_give_the_same_digests_in_any_number_of_pa
     lines = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in in_order)
     turns_sha, loss_sha = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, "AAé</s>"))
     length = len(lines) + len(in_order) * (len("<|turn|><|text|></s>") - 2) + 1
-    assert_same_rows(digests(table), [(conv_id, 8, turns_sha, 7, loss_sha, length, "messages") for conv_id in (1, None)])
+    expected = [(conv_id, 8, turns_sha, 7, loss_sha, length, "messages") for conv_id in (1, None)]
+    assert_same_rows(digests(table), expected)
     assert digests(table.limit(0)).count() == 0

@@ -47,14 +47,15 @@ def test_with_every_example_as_a_landmark_it_is_exact_kernel_ridge_regression(do
 
 def test_odd_rows_and_a_rare_language_among_many_copies(documents):
     rows = [row for row in labelled_rows(400) if row[2] != "ru" or row[0] < 16]
-    rows += [(500 + n, rows[0][1], "de") for n in range(300)] + [(1, None, "xx"), (2, "123", "xx"), (None, "text", None)]
+    rows += [(500 + n, rows[0][1], "de") for n in range(300)]
+    rows += [(1, None, "xx"), (2, "123", "xx"), (None, "text", None)]
     model = fit_language_identifier(documents(rows), max_examples=100, landmarks=40)
     assert model.languages == LANGUAGES
     again = fit_language_identifier(shuffled(documents(rows)), max_examples=100, landmarks=40)
     assert np.allclose(model.weights, again.weights)
 
-    cases = [(None, "und"), ("", "und"), ("12 + 3 🙂", "und"), (prose(7, 60_000, "fr"), "fr"), (prose(8, 25, "ru"), "ru")]
-    cases += [(prose(9, 30, "en").upper(), "en")] * 2
+    cases = [(None, "und"), ("", "und"), ("12 + 3 🙂", "und"), (prose(7, 60_000, "fr"), "fr")]
+    cases += [(prose(8, 25, "ru"), "ru")] + [(prose(9, 30, "en").upper(), "en")] * 2
     docs = with_clashing_columns(documents([(None, text, "misleading") for text, _ in cases]), "score", "lang_pred")
     found = model.identify(docs).collect()
     assert sorted(((row.text, row.lang_pred) for row in found), key=repr) == sorted(cases, key=repr)

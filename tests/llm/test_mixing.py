@@ -19,7 +19,8 @@ def reshared_targets(sizes, weights, budget, epochs):
     targets, left = {}, budget * sum(sizes.values())
     while open_sources := [source for source in sizes if source not in targets]:
         level = left / (sum(weights[source] for source in open_sources) or 1)
-        full = {source: epochs * sizes[source] for source in open_sources if level * weights[source] > epochs * sizes[source]}
+        supplies = {source: epochs * sizes[source] for source in open_sources}
+        full = {source: supply for source, supply in supplies.items() if level * weights[source] > supply}
         targets |= full or {source: level * weights[source] for source in open_sources}
         left -= sum(full.values())
     return targets

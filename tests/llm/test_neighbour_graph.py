@@ -17,7 +17,7 @@ def exact_answers(rows, query_ids, k):
     vectors = {vec_id: np.array(vector, np.float32).astype(float) for vec_id, vector in rows}
     answers = []
     for query_id in query_ids:
-        costs = sorted((-sum(vectors[query_id] * vector), vec_id) for vec_id, vector in vectors.items() if vec_id != query_id)
+        costs = sorted((-sum(vectors[query_id] * vectors[other]), other) for other in vectors.keys() - {query_id})
         answers += [(query_id, rank, vec_id, -float(cost)) for rank, (cost, vec_id) in enumerate(costs[:k], 1)]
     return answers
 
@@ -57,7 +57,8 @@ def test_a_sparse_graph_converges_and_serves_queries_that_are_not_in_it(spark):
 
 
 def test_odd_vectors_take_no_part_and_copies_tie_by_id(spark):
-    valid = [(n, [1.0, 1.0]) for n in range(10, 70)] + [(1, [3.0, 0.0]), (2, [-1.0, 0.5]), (3, [0.0, 2.0]), (-4, [3e30, 1.0])]
+    valid = [(n, [1.0, 1.0]) for n in range(10, 70)]
+    valid += [(1, [3.0, 0.0]), (2, [-1.0, 0.5]), (3, [0.0, 2.0]), (-4, [3e30, 1.0])]
     invalid = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [*valid, valid[0], (5, [2.0]), (None, [9.0, 9.0]), *enumerate(invalid, 100)]
     vectors = with_clashing_columns(spark.createDataFrame(rows, EMBEDDINGS), "node", "vector", "digest", "score")

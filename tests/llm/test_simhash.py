@@ -50,7 +50,8 @@ def clustered_fingerprints(count):
     draw = random.Random(count)
     values = [draw.getrandbits(64) for _ in range(count // 3)]
     while len(values) < count:
-        values.append(draw.choice(values[-50:]) ^ (1 << draw.randrange(64)) ^ (1 << draw.randrange(64)) ^ draw.getrandbits(1))
+        flips = (1 << draw.randrange(64)) ^ (1 << draw.randrange(64)) ^ draw.getrandbits(1)
+        values.append(draw.choice(values[-50:]) ^ flips)
     return np.unique(np.array(values, np.uint64).view(np.int64))
 
 

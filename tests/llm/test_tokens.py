@@ -18,7 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, odd_rows, with_clashing_columns
 from tests.support import assert_same_rows, sql_rows
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
-AWKWARD_PARTS = [*"aZé日🙂1.,!'s ▁\n\r\t\xa0\x85\x1f", "\N{EM SPACE}", "\N{COMBINING TILDE}", "  ", "<|endoftext|>", "the"]
+AWKWARD_PARTS = [*"aZé日🙂1.,!'s ▁\n\r\t\xa0\x85\x1f\N{EM SPACE}\N{COMBINING TILDE}", "  ", "<|endoftext|>", "the"]
 
 
 def whole_text_encoder(name):
@@ -93,7 +93,8 @@ def test_each_order_earns_its_place():
 def test_damage_to_any_part_of_a_block_is_detected():
     (block,) = range_coder.encode_blocks([np.random.default_rng(0).zipf(1.5, 300) % 1_000])
     # Deliberately corrupted copies, made up for the test.
-    flipped = [block[:place] + bytes([block[place] ^ 0x10]) + block[place + 1 :] for place in range(0, len(block) - 8, 7)]
+    places = range(0, len(block) - 8, 7)
+    flipped = [block[:place] + bytes([block[place] ^ 0x10]) + block[place + 1 :] for place in places]
     for damaged in [*flipped, block[:5], block[:-40], block[:-1]]:
         with pytest.raises(range_coder.CorruptBlockError):
             range_coder.decode_blocks([damaged])
@@ -103,7 +104,8 @@ def test_token_files_hold_odd_rows_in_id_order(spark, documents, tmp_path):
     rows, encode, path = odd_rows(120_000), whole_text_encoder(TOKENIZERS[0]), str(tmp_path / "corpus")
     docs = with_clashing_columns(documents(rows), "segment", "ids")
     token_files.write_token_files(docs, path, tokenizer_path(TOKENIZERS[0]), end_id=2, block_ids=500)
-    stored = token_files.read_token_ids(spark, path).toArrow().sort_by([("segment", "ascending"), ("place", "ascending")])
+    stored = token_files.read_token_ids(spark, path).toArrow()
+    stored = stored.sort_by([("segment", "ascending"), ("place", "ascending")])
     ids, doc_ids = stored["ids"].to_pylist(), stored["doc_id"].to_pylist()
     assert sorted(map(repr, zip(doc_ids, ids))) == sorted(repr((doc_id, [*encode(text), 2])) for doc_id, text in rows)
     assert doc_ids == sorted(doc_ids, key=lambda doc_id: (doc_id is None, doc_id))
