@@ -9,7 +9,9 @@ Spark divides the vectors into blocks and merges the blocks' answers. Inside a t
 meets a block of items in one matrix product, and only the best ``k`` per query leave the task.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from opsloom.operators.sizing import hot_key_rows
 from opsloom.operators.vector_blocks import closest
 from opsloom.operators.vector_formats import to_bytes, to_matrix
 from opsloom.sources.scratch import materialize
+from opsloom.sources.warehouse import Output
 
 # At 768 dimensions these are 25 MB for a broadcast and 50 MB for each side of a block.
 MAX_BROADCAST_VECTORS = 8_192
@@ -62,53 +65,94 @@ def nearest_neighbours(
     return _best(items.mapInArrow(scan, _hit_schema(queries, items)), k)
 
 
-def approximate_neighbours(
-    queries: DataFrame,
-    items: DataFrame,
-    k: int,
-    probes: int = 8,
-    cell_items: int = CELL_ITEMS,
-    broadcast_limit: int = MAX_BROADCAST_VECTORS,
-) -> DataFrame:
-    """``k`` near items for every query, where both tables are large. ``item_id`` is a unique integer.
+@dataclass(frozen=True)
+class CellIndex:
+    """Items arranged for approximate search by recursive cluster pruning (Chierichetti et al., 2007).
 
-    This is recursive cluster pruning (Chierichetti et al., 2007). One item in ``cell_items`` is a leader, by a hash
-    of its id alone. Every item joins the cell of its nearest leader, and a query searches the cells of its ``probes``
-    nearest leaders in full. Those leaders are found in the same way, through leaders of their own. So a new item
-    changes only the answers around it, and ``broadcast_limit`` changes none.
+    Some items are leaders, by a hash of their id alone. Every item lies in the cell of its nearest leader, and a query
+    searches the cells of its ``probes`` nearest leaders in full. Those leaders are found in the same way, through
+    leaders of their own. So a new item changes only the answers around it, and ``broadcast_limit`` changes none.
 
-    Distances are true ones, and an item equal to the query is always found. More probes or larger cells find nearer
-    items at a higher cost. The ids of ``items`` are read several times.
+    ``levels`` holds the items, their leaders and so on, each with its ``_cell``, up to the ``top_count`` last leaders.
     """
-    if cell_items < 2:
-        raise ValueError(f"A cell needs room for at least two items, got {cell_items}")
-    # Every leader is itself an item, so k probes are sure to reach k items.
-    probes = max(probes, k)
-    rank = F.floor(-F.log(float(cell_items), 1 - Draws("item_id").uniform("leader")))
-    per_rank = dict(items.groupBy(rank).count().collect())
-
-    def count_from(level: int) -> int:
-        return sum(count for own, count in per_rank.items() if own >= level)
-
-    def search(seekers: DataFrame, members: DataFrame, level: int, wanted: int) -> DataFrame:
-        # Where the probes reach all cells, dividing the members into cells would not change the result.
-        if count_from(level + 1) <= probes:
-            return nearest_neighbours(seekers, members, wanted, broadcast_limit)
-        leaders = members.where(rank > level).select("item_id", "vector")
-        both = seekers.select("query_id", "vector").unionByName(members, allowMissingColumns=True)
-        if count_from(level + 2) <= probes and count_from(level + 1) <= broadcast_limit:
-            routed = _route_by_broadcast(both, leaders.toArrow(), probes)
-        else:
-            leaders = materialize(leaders, "leaders")
-            routed = _route_by_search(both, lambda rows: search(rows, leaders, level + 1, probes))
-        routed, is_item = materialize(routed, "cells"), F.col("item_id").isNotNull()
-        return _search_cells(
-            routed.where(~is_item).select("query_id", "vector", F.explode("_cells").alias("_cell")),
-            routed.where(is_item).select(*members.columns, F.col("_cells")[0].alias("_cell")),
-            wanted,
-        )
-
-    return search(queries, items, 0, k)
+
+    levels: Sequence[DataFrame]
+    top_count: int
+    probes: int
+    broadcast_limit: int = MAX_BROADCAST_VECTORS
+
+    @classmethod
+    def build(
+        cls,
+        items: DataFrame,
+        probes: int = 8,
+        cell_items: int = CELL_ITEMS,
+        broadcast_limit: int = MAX_BROADCAST_VECTORS,
+    ) -> "CellIndex":
+        """Index items whose ``item_id`` is a unique integer, with one leader for about ``cell_items`` of them.
+
+        More probes or larger cells find nearer items at a higher cost. The ids of ``items`` are read several times.
+        """
+        if cell_items < 2 or probes < 1:
+            raise ValueError(f"An index needs cells of two items and one probe at least, got {cell_items} and {probes}")
+        rank = F.floor(-F.log(float(cell_items), 1 - Draws("item_id").uniform("leader")))
+        per_rank = dict(items.groupBy(rank).count().collect())
+
+        def size(level: int) -> int:
+            return sum(number for own, number in per_rank.items() if own >= level)
+
+        # Where the probes would reach all cells, dividing a level into cells would not change any result.
+        top = next(level for level in count() if size(level + 1) <= probes)
+        index = cls([], size(top), probes, broadcast_limit)
+        for level in range(top, -1, -1):
+            members = items.where(rank >= level).select("item_id", "vector") if level else items
+            if level < top:
+                placed = index._route(members, "item_id").withColumn("_cell", F.col("_cells")[0]).drop("_cells")
+                members = materialize(placed, "cells")
+            index = replace(index, levels=[members, *index.levels])
+        return index
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """``k`` near items for every query. Distances are true ones, and an item equal to the query is always found."""
+        # Every leader is itself an item, so k probes are sure to reach k items.
+        if k > self.probes:
+            raise ValueError(f"Finding {k} items takes an index with as many probes, but this one has {self.probes}")
+        items, *leaders = self.levels
+        if not leaders:
+            return nearest_neighbours(queries, items, k, self.broadcast_limit)
+        routed = replace(self, levels=leaders)._route(queries.select("query_id", "vector"), "query_id")
+        probing = materialize(routed, "probes").select("query_id", "vector", F.explode("_cells").alias("_cell"))
+        return _search_cells(probing, items, k)
+
+    def save(self, output: Output) -> None:
+        """Store the index in place of any earlier one, so that later searches need only route their queries."""
+
+        def write(folder: str) -> None:
+            for number, members in enumerate(self.levels):
+                members.write.parquet(f"{folder}/{number}")
+
+        output.publish(write, {"levels": len(self.levels), "top_count": self.top_count, "probes": self.probes})
+
+    @classmethod
+    def load(cls, output: Output) -> "CellIndex":
+        folder = output.current()
+        details = output.details(folder)
+        levels = [output.spark.read.parquet(f"{folder}/{number}") for number in range(details.pop("levels"))]
+        return cls(levels, **details)
+
+    def _route(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``_cells``: the ids of the items of this index that are nearest to each row, nearest first."""
+        if len(self.levels) == 1 and self.top_count <= self.broadcast_limit:
+            return _route_by_broadcast(rows, self.levels[0].toArrow(), self.probes)
+        rows = materialize(rows, "vectors")
+        hits = self.search(rows.select(F.col(key).alias("query_id"), "vector"), self.probes)
+        in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "item_id")))["item_id"]
+        return rows.join(hits.groupBy(F.col("query_id").alias(key)).agg(in_order.alias("_cells")), key)
+
+
+def approximate_neighbours(queries: DataFrame, items: DataFrame, k: int, probes: int = 8, **options: int) -> DataFrame:
+    """Search a :class:`CellIndex`, built with these ``options``, that is needed only once."""
+    return CellIndex.build(items, max(probes, k), **options).search(queries, k)
 
 
 def neighbour_graph(items: DataFrame, k: int, probes: int = 16) -> DataFrame:
@@ -148,15 +192,6 @@ def _route_by_broadcast(rows: DataFrame, leaders: pa.Table, probes: int) -> Data
     return rows.mapInArrow(route, schema)
 
 
-def _route_by_search(rows: DataFrame, find_leaders: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add ``_cells`` by a search of their own among the leaders."""
-    numbered = materialize(rows.withColumn("_row", F.to_json(F.struct("query_id", "item_id"))), "vectors")
-    hits = find_leaders(numbered.select(F.col("_row").alias("query_id"), "vector"))
-    in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "item_id")))["item_id"]
-    cells = hits.groupBy(F.col("query_id").alias("_row")).agg(in_order.alias("_cells"))
-    return numbered.join(cells, "_row").drop("_row")
-
-
 def _search_cells(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """Search each query's ``_cell`` in full. A crowded cell is cut into a grid of blocks."""
     schema = _hit_schema(queries, items.drop("_cell"))

@@ -102,7 +102,8 @@ def order_question_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_past_comments_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A near past comment for every newly inserted one."""
     incoming = store.inserted_entries(read_table(spark, sf_dir, "comment_changes"))
-    return retrieval.match_past_comments(incoming, _built_store(spark, sf_dir))
+    past = retrieval.index_comments(store.loaded_entries(_comments(spark, sf_dir)))
+    return retrieval.match_past_comments(incoming, past)
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

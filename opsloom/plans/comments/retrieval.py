@@ -12,10 +12,12 @@ from opsloom.functions.text import has_words
 from opsloom.models.embedding import Embedder, hashed_words
 from opsloom.models.language import LanguageModel, template_model
 from opsloom.operators.joins import lookup_join, many_to_many_join
-from opsloom.operators.neighbours import approximate_neighbours, nearest_neighbours
+from opsloom.operators.neighbours import CellIndex, nearest_neighbours
 from opsloom.operators.ranking import top_per_group
 from opsloom.operators.sizing import spread
 from opsloom.operators.vector_formats import pack
+from opsloom.plans.comments.store import with_vectors
+from opsloom.sources.scratch import materialize
 
 # The fixed parts of the two prompts: what precedes the context, and what precedes the question.
 APOLOGY_PROMPT = (
@@ -126,21 +128,27 @@ def ask_about_new_orders(store: DataFrame, model: LanguageModel = OFFLINE_READER
     return model.complete(prompts, "prompt").withColumnRenamed("response", "ai_response")
 
 
-def match_past_comments(
-    incoming: DataFrame, store: DataFrame, embedder: Embedder = hashed_words, probes: int = 4
-) -> DataFrame:
-    """For each incoming entry, an approximately nearest one of the store; both tables may be very large.
+def index_comments(entries: DataFrame, embedder: Embedder = hashed_words, probes: int = 4) -> CellIndex:
+    """An index of the distinct texts of store entries, each under its lowest order key; save it to use it again.
+
+    The vectors of a written store are used as they are. Entries that have none yet are embedded.
+    """
+    text = F.col("order_text")
+    usable = entries.where(has_words(text) & F.col("o_orderkey").isNotNull())
+    distinct = materialize(top_per_group(usable, ["order_text"], ["o_orderkey"], 1, "_copy"), "past-texts")
+    embedded = distinct if "packed_vector" in entries.columns else with_vectors(distinct, embedder)
+    identified = embedded.withColumns({"item_id": F.xxhash64(text), "vector": F.col("packed_vector")})
+    return CellIndex.build(identified.select("item_id", "o_orderkey", text, "vector"), probes)
 
-    Only the incoming texts are embedded. Equal ones are searched for once, and the lowest order key stands for equal
-    stored texts.
+
+def match_past_comments(incoming: DataFrame, past: CellIndex, embedder: Embedder = hashed_words) -> DataFrame:
+    """For each incoming store entry, an approximately nearest one in :func:`index_comments`; both may be very many.
+
+    Only the incoming texts are embedded, and equal ones are searched for once.
     """
     text, digest = F.col("order_text"), F.sha2("order_text", 256).alias("query_id")
-    new, stored = incoming.where(has_words(text)), store.dropna(subset=["o_orderkey", "packed_vector"])
-    items = top_per_group(stored, ["order_text"], ["o_orderkey"], 1, "_copy").select(
-        F.xxhash64(text).alias("item_id"), "o_orderkey", text, F.col("packed_vector").alias("vector")
-    )
-    queries = spread(new.select(text).distinct()).select(digest, pack(embedder(text)).alias("vector"))
-    matches = approximate_neighbours(queries, items, 1, probes)
+    new = incoming.where(has_words(text))
+    matches = past.search(spread(new.select(text).distinct()).select(digest, pack(embedder(text)).alias("vector")), 1)
     return lookup_join(new.select("change_id", digest), matches, ["query_id"], "inner").select(
         "change_id",
         F.col("o_orderkey").alias("match_orderkey"),

@@ -51,7 +51,7 @@ def test_a_streamed_comment_can_be_searched_for(run, odd_dir):
     assert "No key" in run("search", "no key", "--hits", "1")
     assert "The stored comments say: No key" in run("ask", "Is there no key?")
     assert "SUCCEEDED" in run("backlog", "--input", odd_dir)
-    assert "The stored comments say" in run("comments", "--input", odd_dir)
+    assert "|12 " in run("comments", "--input", odd_dir)
 
 
 def test_comments_are_enriched(run, odd_dir, warehouse):

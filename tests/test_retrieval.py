@@ -7,7 +7,9 @@ import pytest
 import regex
 
 from opsloom.models.embedding import DIMENSIONS, client_embedder
+from opsloom.operators.neighbours import CellIndex
 from opsloom.plans.comments import feed, queries, retrieval, store
+from opsloom.sources.tables import read_table
 from tests.odd_tables import change
 from tests.support import assert_same_rows, sql_rows
 
@@ -137,6 +139,14 @@ def test_incoming_comments_find_near_past_ones(spark, any_dir, comments):
     )
 
 
+def test_a_saved_index_of_the_written_store_matches_without_embedding_the_past(spark, sf_dir, warehouse):
+    stored = store.build_store(read_table(spark, sf_dir, "order_comments"), warehouse)
+    retrieval.index_comments(stored, embedder=None).save(warehouse.output("index"))
+    incoming = store.inserted_entries(read_table(spark, sf_dir, "comment_changes"))
+    matches = retrieval.match_past_comments(incoming, CellIndex.load(warehouse.output("index")))
+    assert_same_rows(matches, queries.similar_past_comments_approx(spark, sf_dir))
+
+
 def test_a_single_complaint_is_answered_from_the_best_hit(spark, sf_dir):
     [draft] = queries.single_apology_draft(spark, sf_dir).collect()
     best = min(queries.comment_search(spark, sf_dir).collect())
