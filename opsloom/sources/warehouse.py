@@ -98,12 +98,15 @@ class Table(Output):
         version = self._newest()
         return self.details(version)["generation"] if version else 1
 
+    def read_base(self) -> DataFrame:
+        """The rows of the last full write, without looking at what was appended since."""
+        version = self.current()
+        return self._scan(version, [version])
+
     def read_parts(self) -> list[DataFrame]:
         """The rows of the last full write and, if there are any, the rows appended since."""
         version, *appended = self.folders()
-        schema = self._schema(version, self.details(version))
-        reader = self.spark.read.schema(schema)
-        return [reader.parquet(*paths).select(schema.names) for paths in ([version], appended) if paths]
+        return [self._scan(version, paths) for paths in ([version], appended) if paths]
 
     def read(self) -> DataFrame:
         return reduce(DataFrame.unionByName, self.read_parts())
@@ -162,6 +165,10 @@ class Table(Output):
             wider = stored.withColumn(name, F.lit(None).cast(data_type)).schema
             self._wider_schema(self.current(), stored.schema).create_text(wider.json())
 
+    def _scan(self, version: str, paths: Sequence[str]) -> DataFrame:
+        schema = self._schema(version, self.details(version))
+        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+
     def _wider_schema(self, version: str, schema: StructType) -> SharedPath:
         return self._at(f"{_additions(version)}/{len(schema) + 1}-columns.schema")
 
@@ -174,7 +181,7 @@ class Table(Output):
     def _write_version(self, rows: DataFrame, partition_by: Sequence[str], details: Mapping) -> DataFrame:
         details = {**details, "schema": rows.schema.jsonValue()}
         folder = self.publish(rows.write.partitionBy(*partition_by).parquet, details)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+        return self._scan(folder, [folder])
 
     def update(
         self, assignments: Mapping[str, Column], where: Column | None = None, partition_by: Sequence[str] = ()

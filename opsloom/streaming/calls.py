@@ -9,8 +9,11 @@ from opsloom.plans.calls.detector import score_production
 from opsloom.plans.calls.jobs import DETECTOR, SCORES
 from opsloom.plans.calls.splits import PROD, SplitDates
 from opsloom.sources.warehouse import Warehouse
+from opsloom.streaming.seen import SeenIds
 from opsloom.streaming.sinks import process_batches
 
+SEEN_IDS = "seen_call_ids"
+
 
 def start_call_scoring(
     calls: DataFrame, warehouse: Warehouse, dates: SplitDates = SplitDates(), every: str | None = None
@@ -20,12 +23,16 @@ def start_call_scoring(
     After the batch job has replaced that table, the next start goes through all calls again.
     """
     detector, scores = IsolationForest.load(warehouse.output(DETECTOR)), warehouse.table(SCORES)
+    name = warehouse.feeding(SCORES, SCORES)
+    streamed = SeenIds(warehouse.path(f"{SEEN_IDS}/{name}"), "call_id")
 
     def handle(rows: DataFrame, batch: str) -> None:
-        new = dates.select(rows, PROD)
+        arrived = dates.select(rows, PROD)
+        new = streamed.unseen(arrived, batch).dropDuplicates(["call_id"])
         if scores.exists():
-            days = new.agg(F.collect_set(F.col("call_start_ts").cast("date"))).first()[0]
-            new = new.join(scores.read().where(F.col("call_date").isin(days)), "call_id", "left_anti")
+            days = arrived.agg(F.collect_set(F.col("call_start_ts").cast("date"))).first()[0]
+            new = new.join(scores.read_base().where(F.col("call_date").isin(days)), "call_id", "left_anti")
         scores.append(score_production(new, detector, dates), batch)
+        streamed.note(arrived, batch)
 
-    return process_batches(calls, handle, warehouse, warehouse.feeding(SCORES, SCORES), every)
+    return process_batches(calls, handle, warehouse, name, every)

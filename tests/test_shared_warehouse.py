@@ -41,10 +41,11 @@ def test_a_rebuilt_store_gets_back_the_streamed_comments_that_its_export_lacks(d
 
 def test_calls_are_scored_once_however_batch_and_stream_alternate(deliver, table_of, warehouse):
     detector = call_jobs.train_detector(table_of("calls", CALLS), warehouse, settings=FEW_TREES)
-    calls, expected = deliver("calls", CALLS), score_production(table_of("calls", CALLS), detector).collect()
-    for known in (CALLS[:15], CALLS[:8]):
+    expected = score_production(table_of("calls", CALLS), detector).collect()
+    for known, deliveries in ((CALLS[:15], [CALLS[12:], CALLS[20:]]), (CALLS[:8], [CALLS[:12]])):
         call_jobs.score_calls(table_of("calls", known), detector, warehouse)
-        start_call_scoring(calls, warehouse).awaitTermination()
+        for new_or_again in deliveries:
+            start_call_scoring(deliver("calls", new_or_again), warehouse).awaitTermination()
         assert_same_rows(warehouse.table(call_jobs.SCORES).read(), expected)
 
 
