@@ -52,8 +52,10 @@ def nearest_neighbours(
 
     Up to ``broadcast_limit`` queries are sent to the items, which are then scanned once and never
     shuffled. More queries than that are shuffled to the items block by block.
+
+    Queries with a time ``as_of`` see only the items whose time ``since`` is null or not after it.
     """
-    queries = queries.select("query_id", "vector")
+    queries = queries.select("query_id", "vector", *({"as_of"} & set(queries.columns)))
     if queries.limit(broadcast_limit + 1).count() > broadcast_limit:
         return _search_cells(queries.withColumn("_cell", F.lit(0)), items.withColumn("_cell", F.lit(0)), k)
     shared = items.sparkSession.sparkContext.broadcast(queries.toArrow())
@@ -233,6 +235,17 @@ def _hit_schema(queries: DataFrame, items: DataFrame) -> StructType:
 
 
 def _block_hits(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
+    if "as_of" not in queries.column_names:
+        return _nearest_in_block(queries, items, k)
+    # Queries between the same two arrivals see the same items. Most blocks are seen whole or not at all.
+    since, as_of = (time.cast(pa.int64()).fill_null(-(2**63)).to_numpy() for time in (items["since"], queries["as_of"]))
+    by_arrival = np.argsort(since)
+    visible = np.searchsorted(since[by_arrival], as_of, side="right")
+    groups = ((queries.filter(visible == seen), items.take(by_arrival[:seen])) for seen in np.union1d(visible, [0]))
+    return pa.concat_tables(_nearest_in_block(asking, stored, k) for asking, stored in groups)
+
+
+def _nearest_in_block(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     tie_order = ["item_id", *(name for name in items.column_names if name not in ("item_id", "vector"))]
     items = items.sort_by([(name, "ascending") for name in tie_order])
     asking, found, distances = closest(to_matrix(queries["vector"]), to_matrix(items["vector"]), k)

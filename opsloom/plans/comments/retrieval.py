@@ -52,11 +52,16 @@ OFFLINE_READER = template_model(_answer_offline)
 def search_questions(
     questions: DataFrame, store: DataFrame, k: int = 3, embedder: Embedder = hashed_words
 ) -> DataFrame:
-    """The exact ``k`` nearest stored comments of each ``question``, ties by lower order key."""
+    """The exact ``k`` nearest stored comments of each ``question``, ties by lower order key.
+
+    A store :func:`.store.with_arrival_times` is searched as it stood at each question's ``asked_at``.
+    """
+    timed = "stored_since" in store.columns
+    as_of, since = ([F.col("asked_at").alias("as_of")], [F.col("stored_since").alias("since")]) if timed else ([], [])
     asked = questions.where(has_words(F.col("question")))
-    queries = asked.select(F.col("question_id").alias("query_id"), embedder(F.col("question")).alias("vector"))
+    queries = asked.select(F.col("question_id").alias("query_id"), embedder(F.col("question")).alias("vector"), *as_of)
     items = store.where(F.col("packed_vector").isNotNull()).select(
-        F.col("o_orderkey").alias("item_id"), "order_text", F.col("packed_vector").alias("vector")
+        F.col("o_orderkey").alias("item_id"), "order_text", F.col("packed_vector").alias("vector"), *since
     )
     return nearest_neighbours(queries, items, k).select(
         F.col("query_id").alias("question_id"),

@@ -37,6 +37,12 @@ def with_readable_vectors(stored: DataFrame) -> DataFrame:
     return stored.withColumn("order_vector", unpack(F.col("packed_vector"))).drop("packed_vector")
 
 
+def with_arrival_times(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add ``stored_since``: the time of the change that brought a row, or null for a row of the initial load."""
+    streamed = stored.join(changes.select("change_id", F.col("changed_at").alias("stored_since")), "change_id")
+    return stored.where(F.col("change_id").isNull()).unionByName(streamed, allowMissingColumns=True)
+
+
 def build_store(
     comments: DataFrame, warehouse: Warehouse, embedder: Embedder = hashed_words, last_change_id: int | None = None
 ) -> DataFrame:

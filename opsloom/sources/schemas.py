@@ -26,5 +26,6 @@ SCHEMAS = {
         scheduled_time timestamp_ntz, completed_time timestamp_ntz""",
     "shipment_lines": "l_orderkey bigint, l_suppkey bigint, l_shipdate date, l_quantity double",
     "user_questions": "question_id bigint, o_orderkey bigint, question string",
+    "live_questions": "question_id bigint, asked_at timestamp_ntz, question string",
     "lexicon": "word string, polarity double, french string",
 }

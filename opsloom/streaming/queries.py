@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from opsloom.operators.vector_formats import FLOAT
 from opsloom.plans.calls.detector import fit_detector
 from opsloom.plans.calls.jobs import DETECTOR, SCORES
-from opsloom.plans.comments.store import VECTOR_STORE, build_store, with_readable_vectors
+from opsloom.plans.comments.retrieval import answer_from_nearest
+from opsloom.plans.comments.store import VECTOR_STORE, build_store, with_arrival_times, with_readable_vectors
 from opsloom.plans.warranty import silver
 from opsloom.plans.warranty.bronze import SOURCE_FORMATS
 from opsloom.plans.warranty.classifier import labelled_examples, train_classifier
@@ -141,6 +142,15 @@ def live_question_answering(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.table(ANSWERS).read().drop("prompt", "error_message")
 
 
+def point_in_time_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An answer to every live question from just the comments that had arrived when it was asked."""
+    warehouse = Warehouse.temporary(spark)
+    build_store(read_table(spark, sf_dir, "order_comments"), warehouse)
+    Vectorizer(stream_table(spark, sf_dir, "comment_changes"), warehouse).run_now()
+    history = with_arrival_times(warehouse.table(VECTOR_STORE).read(), read_table(spark, sf_dir, "comment_changes"))
+    return answer_from_nearest(read_table(spark, sf_dir, "live_questions"), history).drop("prompt", "error_message")
+
+
 def comment_store_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every order of the store after the later export was streamed in, the new ones with an answer about them."""
     warehouse = Warehouse.temporary(spark)

@@ -2,8 +2,10 @@
 
 import json
 import time
+from datetime import datetime
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -20,12 +22,13 @@ from opsloom.plans.warranty.bronze import FLEET_TABLES
 from opsloom.plans.warranty.jobs import CLASSIFIER
 from opsloom.plans.warranty.queries import CLAIMS_AS_OF, read_silver
 from opsloom.sources.schemas import SCHEMAS
-from opsloom.sources.tables import read_table, stream_table
+from opsloom.sources.tables import read_table
 from opsloom.sources.upserts import KeyedTable
 from opsloom.sources.warehouse import Table
 from opsloom.streaming import crossings, equivalent_sql, fleet, queries, telemetry
 from opsloom.streaming.calls import start_call_scoring
 from opsloom.streaming.replay import Replay
+from opsloom.streaming.seen import IDS_PER_BUCKET, SeenIds
 from opsloom.streaming.sinks import COALESCE_CACHED_SETTING, process_batches
 from opsloom.streaming.vectorizer import ANSWERS, RUN_LOG, CurrentVectors, Vectorizer, start_answering
 from tests.odd_tables import CALLS, COMMENT_CHANGES, ORDER_COMMENTS, TELEMETRY_MESSAGES, VEHICLES, body, change, message
@@ -115,12 +118,13 @@ def test_silver_drops_late_redeliveries_and_quarantines_the_malformed(deliver, r
 
 
 def test_an_old_redelivery_reads_only_its_own_bucket_of_ids(deliver, table_of, warehouse):
-    rows = [message(number * telemetry.IDS_PER_BUCKET, body()) for number in range(6)]
+    rows = [message(number * IDS_PER_BUCKET, body()) for number in range(6)]
     for batch in (rows[:5], [rows[1], rows[5]]):
         telemetry.start_silver(deliver("telemetry_messages", batch), warehouse).awaitTermination()
     assert warehouse.table(silver.LIVE_TELEMETRY).read().count() == 6
-    seen = telemetry.seen_before(table_of("telemetry_messages", [rows[1]]), warehouse.path(telemetry.SEEN_IDS), "new")
-    assert {Path(path).parent.name for path in seen.inputFiles()} == {"bucket=1"}
+    seen = SeenIds(warehouse.path(telemetry.SEEN_IDS), "message_id")
+    unseen = seen.unseen(table_of("telemetry_messages", [rows[1]]), "next batch")
+    assert unseen.isEmpty() and {Path(path).parent.name for path in unseen.inputFiles()} == {"bucket=1"}
 
 
 def test_a_small_batch_is_written_as_one_file_and_leaves_the_session_alone(spark, deliver, warehouse):
@@ -357,3 +361,16 @@ def test_every_question_is_answered_once_while_the_store_grows(spark, any_dir):
     assert all(bool(row.ai_response) == any(map(str.isalnum, row.question or "")) for row in rows)
     assert not rows or rows[0].store_rows < rows[-1].store_rows
     assert not spark.streams.active
+
+
+def test_a_past_answer_uses_the_nearest_comment_that_had_arrived_by_then(spark, any_dir):
+    arrivals = dict(sql_rows(any_dir, "SELECT change_id, changed_at FROM comment_changes"))
+    stored = queries.vectorizer_stream(spark, any_dir).dropna(subset="order_vector").toPandas()
+    since = np.array([arrivals.get(change_id, datetime.min) for change_id in stored.change_id])
+    asked = read_table(spark, any_dir, "live_questions").withColumn("vector", hashed_words(F.col("question"))).collect()
+    vectors = np.array(stored.order_vector.tolist())
+    expected = [
+        (row.question_id, row.vector and np.linalg.norm(vectors[since <= row.asked_at] - row.vector, axis=1).min())
+        for row in asked
+    ]
+    assert_same_rows(queries.point_in_time_answers(spark, any_dir).select("question_id", "distance_score"), expected)
