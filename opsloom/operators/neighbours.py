@@ -34,6 +34,7 @@ MAX_BROADCAST_VECTORS = 8_192
 MAX_BLOCK_VECTORS = 16_384
 
 CELL_ITEMS = 256
+GRAPH_PROBES = 16
 
 
 def nearest_to(vector: Column, items: DataFrame, k: int) -> DataFrame:
@@ -157,7 +158,7 @@ def approximate_neighbours(queries: DataFrame, items: DataFrame, k: int, probes:
     return CellIndex.build(items, max(probes, k), **options).search(queries, k)
 
 
-def neighbour_graph(items: DataFrame, k: int, probes: int = 16) -> DataFrame:
+def neighbour_graph(items: DataFrame, k: int, probes: int = GRAPH_PROBES) -> DataFrame:
     """For every item, as ``query_id``, ``k`` approximately nearest other items.
 
     Equal vectors are searched for once, and only the ``k + 1`` lowest ids among them can ever be a

@@ -6,9 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from opsloom.operators.neighbours import approximate_neighbours, nearest_neighbours, neighbour_graph
+from opsloom.operators.neighbours import (
+    GRAPH_PROBES,
+    CellIndex,
+    approximate_neighbours,
+    nearest_neighbours,
+    neighbour_graph,
+)
 from opsloom.operators.vector_blocks import closest
-from opsloom.operators.vector_formats import pack, unpack
+from opsloom.operators.vector_formats import pack, to_bytes, unpack
 from opsloom.plans.comments.queries import nearest_vectors_approx
 from tests.support import as_if_large, assert_same_rows, shuffled, sql_rows
 
@@ -106,6 +112,17 @@ def test_approximate_answers_depend_on_neither_the_plan_nor_a_distant_item(frame
     assert_same_rows(answers(np.vstack([items, items[:1] + 100])), usual)
 
 
+def test_the_settings_for_embeddings_stay_near_at_200000_vectors(spark):
+    items, queries = random_vectors(200_000, 0, 64), random_vectors(100, 1, 64)
+    stored, asked = (
+        spark.createDataFrame(pa.table({key: np.arange(len(vectors)), "vector": to_bytes(vectors)}))
+        for key, vectors in (("item_id", items), ("query_id", queries))
+    )
+    hits = sorted(CellIndex.build(stored, GRAPH_PROBES).search(asked, 3).collect(), key=lambda hit: (hit[0], hit[-1]))
+    *_, best = closest(queries, items, 3)
+    assert np.mean([hit.distance for hit in hits] <= 1.1 * best) >= 0.9
+
+
 def test_copies_are_each_others_neighbours_but_never_their_own(both_plans, frame):
     hits = neighbour_graph(frame(with_copies(random_vectors(900, 0)), "item_id"), 3).collect()
     neighbours = {}

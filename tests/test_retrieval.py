@@ -10,7 +10,7 @@ from opsloom.models.embedding import DIMENSIONS, client_embedder
 from opsloom.operators.neighbours import CellIndex
 from opsloom.plans.comments import feed, queries, retrieval, store
 from opsloom.sources.tables import read_table
-from tests.odd_tables import change
+from tests.odd_tables import at, change
 from tests.support import assert_same_rows, sql_rows
 
 WORD = regex.compile(r"[\p{L}\p{N}]+")
@@ -168,3 +168,15 @@ def test_an_entry_is_stale_from_the_first_later_removal_of_its_own_text(table_of
     ]
     stale = feed.stale_entries(table_of("comment_changes", changes)).select("change_id", "removed_by", "reason")
     assert_same_rows(stale, [(2, 4, "updated"), (7, 9, "deleted")])
+
+
+def test_changes_are_pending_from_just_after_the_last_success_of_their_task(table_of):
+    runs = [
+        (number, None, task, state, None, at(f"2025-11-29 00:0{minute}"), None)
+        for number, (task, state, minute) in enumerate(
+            [("VECTORIZER_TASK", "SUCCEEDED", 2), ("VECTORIZER_TASK", "FAILED", 5), ("OTHER_TASK", "SUCCEEDED", 9)]
+        )
+    ]
+    changes = [change(1, 1, "a"), change(2, 2, "b"), change(3, 3, "c"), change(4, 3, "d", "INSERT", True)]
+    pending = feed.pending_changes(table_of("comment_changes", changes), table_of("task_runs", runs))
+    assert_same_rows(pending.select("change_id", "will_embed"), [(3, True), (4, False)])
