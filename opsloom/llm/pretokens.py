@@ -5,8 +5,9 @@ A corpus has far fewer distinct pre-tokens than occurrences, so only the distinc
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-ENCODED_AT_ONCE = 2_048
+TEXT_BYTES_AT_ONCE = 2**23
+# Few enough that the libraries' objects for them stay in the processor's cache.
+ENCODED_AT_ONCE = 16
+CONVERTED_AT_ONCE = 8_192
+
+PUNCTUATION = ".,;:!?"
+# What a token or special string looks like that no pre-token could hold.
+SPANS_A_CUT = re.compile(rf"[^▁\s][▁ \n]|[A-Za-z][{PUNCTUATION}]")
 
 # The white space beyond ASCII, and the character that SentencePiece writes for a space.
 WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000)
@@ -65,9 +73,11 @@ class PretokenEncoder:
 
     def encode(self, pretokens: pa.Array) -> pa.LargeListArray:
         """Each pre-token's ids."""
-        lists = pa.large_list(pa.int32())
-        slices = (pretokens.slice(start, ENCODED_AT_ONCE) for start in range(0, len(pretokens), ENCODED_AT_ONCE))
-        parts = [pa.array(self._encode_pretokens(part.to_pylist()), lists) for part in slices]
+        lists, parts = pa.large_list(pa.int32()), []
+        for start in range(0, len(pretokens), CONVERTED_AT_ONCE):
+            texts = pretokens.slice(start, CONVERTED_AT_ONCE).to_pylist()
+            groups = (texts[first : first + ENCODED_AT_ONCE] for first in range(0, len(texts), ENCODED_AT_ONCE))
+            parts.append(pa.array([ids for group in groups for ids in self._encode_pretokens(group)], lists))
         return pa.chunked_array(parts, lists).combine_chunks()
 
     def respects_cuts(self) -> bool:
@@ -86,6 +96,10 @@ class _TokenizersEncoder(PretokenEncoder):
     def encode_texts(self, texts: Sequence[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def respects_cuts(self) -> bool:
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return not any(map(SPANS_A_CUT.search, added)) and super().respects_cuts()
+
 
 class _SentencePieceEncoder(PretokenEncoder):
     """SentencePiece puts a space before whatever it encodes. Here each text gets that space before it is cut, and
@@ -108,11 +122,11 @@ class _SentencePieceEncoder(PretokenEncoder):
 
     def respects_cuts(self) -> bool:
         pieces = self._processor.id_to_piece(list(range(self._processor.get_piece_size())))
-        return not any(map(re.compile("[^▁\\s][▁\n]").search, pieces)) and super().respects_cuts()
+        return not any(map(SPANS_A_CUT.search, pieces)) and super().respects_cuts()
 
 
 def _cut(texts: pa.Array) -> pa.LargeListArray:
-    """Cut before each space or line feed that starts a run of white space. The bytes are not copied."""
+    """Cut, without copying, where a space or line feed starts white space and where punctuation follows a letter."""
     texts = texts.fill_null("").cast(pa.large_string())
     _, offsets, content = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -125,6 +139,8 @@ def _cut(texts: pa.Array) -> pa.LargeListArray:
     ending = sum(data.take(after_wide - back, mode="clip").astype(np.int32) << 8 * (back - 1) for back in (1, 2, 3))
     spaces = [int.from_bytes(chr(space).encode()) for space in WIDE_SPACES]
     is_cut[after_wide[np.isin(ending, spaces) | np.isin(ending & 0xFFFF, spaces)]] = False
+    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == ord(mark) for mark in PUNCTUATION]))
+    is_cut[marks[(data[marks] | 0x20) - ord("a") < 26] + 1] = True
     is_cut[offsets] = True
 
     cuts = np.flatnonzero(is_cut)
@@ -132,6 +148,13 @@ def _cut(texts: pa.Array) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), pretokens)
 
 
+def in_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of whole rows with a few megabytes of ``text``, whose pre-tokens take ten times as much."""
+    so_far = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(so_far // TEXT_BYTES_AT_ONCE, prepend=-1))
+    return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
 def sum_per_list(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sums of ``values`` between consecutive ``offsets``."""
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[offsets])

@@ -6,15 +6,16 @@ are read. Only the rare ones are shuffled.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsloom.llm.documents import identity
-from opsloom.llm.pretokens import Vocabulary, sum_per_list
+from opsloom.llm.pretokens import Vocabulary, in_slices, sum_per_list
 from opsloom.operators.sizing import spread
 from opsloom.sources.scratch import materialize
 
@@ -40,11 +41,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_pretokens: int
     common = pieces.where(is_common).select("pretoken", "pieces").toArrow()
     frequencies = _frequencies(texts, vocabulary, common)
 
-    rare = frequencies.select("*", F.posexplode_outer("rare").alias("place", "one")).select("*", "one.*")
-    joined = rare.drop("rare", "one").join(pieces.where(~is_common).select("pretoken", "pieces"), "pretoken", "left")
-    is_first = F.coalesce("place", F.lit(0)) == 0
-    share = F.coalesce(F.col("frequency") * F.col("pieces"), F.lit(0)) + F.col("common_pieces") * is_first.cast("int")
-    totals = joined.groupBy("identity", "n_bytes").agg(F.sum(share).alias("sum"), F.count_if(is_first).alias("copies"))
+    # What holds for the whole document travels only with the first of its rows.
+    once = F.when(F.coalesce("place", F.lit(0)) == 0, F.struct("n_bytes", "common_pieces")).alias("once")
+    rare = frequencies.select("*", F.posexplode_outer("rare").alias("place", "one")).select("identity", once, "one.*")
+    joined = rare.join(pieces.where(~is_common).select("pretoken", "pieces"), "pretoken", "left")
+    totals = joined.groupBy("identity").agg(
+        (F.sum("once.common_pieces") + F.zeroifnull(F.sum(F.col("frequency") * F.col("pieces")))).alias("sum"),
+        F.max("once.n_bytes").alias("n_bytes"),
+        F.count("once").alias("copies"),
+    )
     each_copy = totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return each_copy.select("identity.doc_id", "n_bytes", F.expr("sum div copies").alias("n_tokens"))
 
@@ -54,7 +59,7 @@ def piece_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.load()
-        for batch in batches:
+        for batch in chain.from_iterable(map(in_slices, batches)):
             pretokens, counts = encoder.cut(batch["text"]).flatten().value_counts().flatten()
             yield pa.record_batch({"pretoken": pretokens.cast(batch["text"].type), "occurrences": counts})
 
@@ -69,13 +74,13 @@ def piece_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return distinct.withColumn("pieces", count_pieces("pretoken"))
 
 
-def _is_common(pieces: DataFrame, limit: int):
+def _is_common(pieces: DataFrame, limit: int) -> Column:
     """A condition that holds for the most frequent short pre-tokens, and for at most ``limit`` of them."""
     is_short = F.octet_length("pretoken") <= BROADCAST_PRETOKEN_BYTES
     band = F.floor(4 * F.log2("occurrences"))
     bands = pieces.where(is_short).groupBy(band.alias("band")).count()
-    fitting = bands.withColumn("so_far", F.sum("count").over(Window.orderBy(F.desc("band")))).where(f"so_far <= {limit}")
-    lowest = fitting.agg(F.min("band")).first()[0]
+    bands = bands.withColumn("so_far", F.sum("count").over(Window.orderBy(F.desc("band"))))
+    lowest = bands.where(F.col("so_far") <= limit).agg(F.min("band")).first()[0]
     return F.lit(False) if lowest is None else is_short & (band >= lowest)
 
 
@@ -86,7 +91,7 @@ def _frequencies(texts: DataFrame, vocabulary: Vocabulary, common: pa.Table) ->
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.load()
         known = shared.value["pretoken"].cast(pa.large_string()).combine_chunks()
-        for batch in batches:
+        for batch in chain.from_iterable(map(in_slices, batches)):
             texts = batch["text"]
             distinct, codes, frequency, offsets = _count_per_list(encoder.cut(texts))
             pieces = shared.value["pieces"].take(pc.index_in(distinct, known))
