@@ -6,7 +6,7 @@ segments follow ascending ``doc_id``. Parquet is only the container. It lets Spa
 split them among readers, and read the index without the blocks.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.llm import range_coder
-from opsloom.llm.pretokens import Vocabulary, sum_per_list
+from opsloom.llm.pretokens import Vocabulary, in_slices, sum_per_list
 from opsloom.operators.offsets import with_offsets
 
 SEGMENTS = "segment bigint, doc_ids array<bigint>, doc_lengths array<bigint>, blocks array<binary>"
 BLOCK_IDS = 4_096
 SEGMENT_IDS = 2**18
-MEMO_BYTES = 2**27
+MEMO_BYTES = 2**25
 
 
 class _MemoEncoder:
@@ -36,8 +36,8 @@ class _MemoEncoder:
         """The ids of all texts end to end, and how many each text has."""
         while self._pretokens.nbytes + self._ids.nbytes > MEMO_BYTES:
             # The frequent pre-tokens were met early.
-            half = len(self._ids) // 2
-            self._pretokens, self._ids = self._pretokens[:half], self._ids[:half]
+            kept = len(self._ids) * 9 // 10
+            self._pretokens, self._ids = self._pretokens[:kept], self._ids[:kept]
         lists = self._encoder.cut(texts)
         known = len(self._pretokens)
         coded = pa.concat_arrays([self._pretokens, lists.flatten()]).dictionary_encode()
@@ -60,17 +60,19 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, block_id
     # Each Python worker keeps its copy of a broadcast value, and so the memo in it, from one task to the next.
     per_worker = docs.sparkSession.sparkContext.broadcast({})
 
-    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        for batch in batches:
-            if "encoder" not in per_worker.value:
-                per_worker.value["encoder"] = _MemoEncoder(vocabulary)
-            ids, lengths = per_worker.value["encoder"].encode(batch["text"])
-            yield batch["doc_id"], lengths + 1, np.insert(ids, np.cumsum(lengths), end_id)
+    def tokenize(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = _MemoEncoder(vocabulary)
+        ids, lengths = per_worker.value["encoder"].encode(batch["text"])
+        return lengths + 1, np.insert(ids, np.cumsum(lengths), end_id)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for doc_ids, lengths, ids in tokenize(batches):
-            segments = _segments(number, doc_ids, lengths, ids, block_ids)
+        for batch in batches:
+            lengths, ids = map(np.concatenate, zip(*map(tokenize, in_slices(batch))))
+            # NumPy cannot reuse what Arrow's pool holds on to.
+            pa.default_memory_pool().release_unused()
+            segments = _segments(number, batch["doc_id"], lengths, ids, block_ids)
             number += len(segments)
             yield segments
 
@@ -94,10 +96,14 @@ def _segments(number: int, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarr
     return pa.record_batch(columns)
 
 
+def write_segments(segments: DataFrame, path: str) -> None:
+    """Write segments to a new folder. Their blocks are compressed already."""
+    segments.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:
     """Write the segments of :func:`encode_documents` to a new folder."""
-    writer = encode_documents(docs, tokenizer_file, end_id, block_ids).write
-    writer.option("parquet.enable.dictionary", False).parquet(path, compression="none")
+    write_segments(encode_documents(docs, tokenizer_file, end_id, block_ids), path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
