@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+IDENTITY = "struct<doc_id: bigint, content: bigint>"
+
 
 def identity(*columns: str) -> Column:
     """A small join key, ``identity``, of ``doc_id`` and a hash of the text and of any further ``columns``.
 
     It is never null, and tells apart different texts under a repeated or null id.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text", *columns).alias("content")).alias(
-        "identity"
-    )
+    # With the very type that it has when read back from a file, a join needs no cast and so no further shuffle.
+    return F.struct("doc_id", F.xxhash64("text", *columns)).cast(IDENTITY).alias("identity")
 
 
 def boxed(docs: DataFrame, *columns: str) -> DataFrame:

@@ -95,7 +95,7 @@ def drop_near_duplicates(
     """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns: that with the smallest id."""
     _, groups = _group(docs, shingle_words, max_distance, shard_size)
     kept = groups.groupBy("root").agg(F.min("first").alias("first")).select("first.identity")
-    return boxed(docs).join(kept, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    return boxed(docs).dropDuplicates(["identity"]).join(kept, "identity").select("row.*")
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> tuple[DataFrame, DataFrame]:
