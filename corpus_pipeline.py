@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns they were given. What happens to nulls, repeats and empty tables is stated with each operator.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from opsloom.llm.mixing import mix_sources
 from opsloom.llm.pretokens import tokenizer_path
 from opsloom.llm.queries import END_OF_DOCUMENT, MAX_EPOCHS, MIX_BUDGET, SOURCE_WEIGHTS, TRAINING_TOKENIZER
 from opsloom.llm.simhash import drop_near_duplicates
-from opsloom.llm.token_files import encode_documents
+from opsloom.llm.token_files import encode_documents, write_segments
+from opsloom.session import build_session
 from opsloom.sources.scratch import materialize
 from opsloom.sources.tables import read_table
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    options = parser.parse_args()
+    write_segments(run(build_session(), options.input), options.output)
+
+
+if __name__ == "__main__":
+    main()
