@@ -5,6 +5,7 @@ all keep the best neighbours they have met. Nodes work in blocks: a join brings
 once, however many of its nodes link there. A task never holds more than a block and the vectors linked to it.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -90,8 +91,9 @@ def build_graph(
     members = lookup_join(usable.select("vec_id", "digest"), points.select("digest", "node"), ["digest"], "inner")
     size = points.count()
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    waves = -(-size // (cores * block_nodes))
-    block_nodes = -(-size // (cores * waves)) if size else 1
+    # Every further block fetches vectors of its own, so their number is the nearest that keeps all cores busy.
+    blocks = cores * max(round(size / (cores * block_nodes)), 1)
+    block_nodes = max(math.ceil(size / blocks), 1)
 
     def random_node(draw: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), "node", draw), F.lit(max(size, 1)))
@@ -111,7 +113,7 @@ def build_graph(
 
 def _improve(graph: DataFrame, points: DataFrame, degree: int, size: int, block_nodes: int) -> DataFrame:
     """Each node's best neighbours among those it has and the neighbours of its neighbours."""
-    block, blocks = block_of("node", block_nodes), -(-size // block_nodes)
+    block, blocks = block_of("node", block_nodes), math.ceil(size / block_nodes)
     pool = F.concat("fresh", F.array_except("links", "fresh"), F.array("node"))
     pools = graph.where(F.size("fresh") > 0).select(block, pool.alias("pool"), F.size("fresh").alias("n_fresh"))
     floors = graph.select("node", F.coalesce(F.get("scores", degree - 1), F.lit(-float("inf"))).alias("floor"))
