@@ -121,7 +121,8 @@ def fleet_risk_reporting_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the classifier's predictions, write all reports from them, and show each prediction's place in those."""
     warehouse, tables = Warehouse.temporary(spark), read_silver(spark, sf_dir)
     tables = tables._replace(vehicles=warehouse.table(silver.VEHICLES).replace(tables.vehicles))
-    predictions = jobs.score_fleet(tables, jobs.train_and_measure(tables, warehouse), warehouse)
+    examples = classifier.labelled_examples(tables)
+    predictions = jobs.score_fleet(examples, jobs.train_and_measure(examples, warehouse), warehouse)
     reports, shown = jobs.report_risk(warehouse), predictions.drop("fuel_pump_supplier", "predicted_failure")
     return risk.trace_reports(shown, tables.vehicles, reports[jobs.RISK_MAP], reports[jobs.TRIGGERS])
 
