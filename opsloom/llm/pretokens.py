@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-TEXT_BYTES_AT_ONCE = 2**23
+TEXT_BYTES_AT_ONCE = 2**22
 # Few enough that the libraries' objects for them stay in the processor's cache.
 ENCODED_AT_ONCE = 16
 CONVERTED_AT_ONCE = 8_192
@@ -153,8 +153,3 @@ def in_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     so_far = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
     starts = np.flatnonzero(np.diff(so_far // TEXT_BYTES_AT_ONCE, prepend=-1))
     return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
-
-
-def sum_per_list(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sums of ``values`` between consecutive ``offsets``."""
-    return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[offsets])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsloom.llm.documents import identity
-from opsloom.llm.pretokens import Vocabulary, in_slices, sum_per_list
+from opsloom.llm.pretokens import Vocabulary, in_slices
 from opsloom.operators.sizing import spread
 from opsloom.sources.scratch import materialize
 
@@ -102,7 +102,7 @@ def _frequencies(texts: DataFrame, vocabulary: Vocabulary, common: pa.Table) ->
             columns = {
                 "identity": batch["identity"],
                 "n_bytes": pc.binary_length(texts).fill_null(0).cast(pa.int64()),
-                "common_pieces": sum_per_list(pieces.fill_null(0).to_numpy()[codes] * frequency, offsets),
+                "common_pieces": _sum_per_list(pieces.fill_null(0).to_numpy()[codes] * frequency, offsets),
                 "rare": pa.ListArray.from_arrays(np.searchsorted(np.flatnonzero(is_rare), offsets), rare),
             }
             yield pa.record_batch(columns)
@@ -116,3 +116,8 @@ def _count_per_list(lists: pa.LargeListArray) -> tuple[pa.Array, np.ndarray, np.
     pairs = lists.value_parent_indices().to_numpy() << 32 | coded.indices.to_numpy()
     pairs, frequency = np.unique(pairs, return_counts=True)
     return coded.dictionary, pairs & 0xFFFFFFFF, frequency, np.searchsorted(pairs, np.arange(len(lists) + 1) << 32)
+
+
+def _sum_per_list(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sums of ``values`` between consecutive ``offsets``."""
+    return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[offsets])

@@ -10,12 +10,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.llm import range_coder
-from opsloom.llm.pretokens import Vocabulary, in_slices, sum_per_list
+from opsloom.llm.pretokens import Vocabulary, in_slices
 from opsloom.operators.offsets import with_offsets
 
 SEGMENTS = "segment bigint, doc_ids array<bigint>, doc_lengths array<bigint>, blocks array<binary>"
@@ -25,7 +26,7 @@ MEMO_BYTES = 2**25
 
 
 class _MemoEncoder:
-    """Encodes texts, and asks the tokenizer only about pre-tokens that it has not seen lately."""
+    """Encodes texts, and asks the tokenizer only about pre-tokens that it does not remember."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._encoder = vocabulary.load()
@@ -34,17 +35,23 @@ class _MemoEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        while self._pretokens.nbytes + self._ids.nbytes > MEMO_BYTES:
-            # The frequent pre-tokens were met early.
-            kept = len(self._ids) * 9 // 10
-            self._pretokens, self._ids = self._pretokens[:kept], self._ids[:kept]
         lists = self._encoder.cut(texts)
-        known = len(self._pretokens)
-        coded = pa.concat_arrays([self._pretokens, lists.flatten()]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encoder.encode(coded.dictionary[known:])])
-        self._pretokens, self._ids = coded.dictionary, ids
-        found = ids.take(coded.indices[known:])
-        return found.flatten().to_numpy(), sum_per_list(found.value_lengths().to_numpy(), lists.offsets.to_numpy())
+        coded = lists.flatten().dictionary_encode()
+        found = self._ids_of(coded.dictionary).take(coded.indices)
+        return found.flatten().to_numpy(), np.diff(found.offsets.take(lists.offsets))
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        # The memo is looked up among the distinct pre-tokens, not the reverse, so that only those need a hash table.
+        matches = pc.index_in(self._pretokens, distinct)
+        known = matches.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(distinct)), known, assume_unique=True)
+        new_ids = self._encoder.encode(distinct.take(new))
+        ids = pa.concat_arrays([self._ids.filter(matches.is_valid()), new_ids])
+        # A full memo takes no more: the frequent pre-tokens were met early.
+        if self._pretokens.nbytes + self._ids.nbytes + new_ids.nbytes <= MEMO_BYTES:
+            self._pretokens = pa.concat_arrays([self._pretokens, distinct.take(new)])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new])))
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS) -> DataFrame:
@@ -64,14 +71,15 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, block_id
         if "encoder" not in per_worker.value:
             per_worker.value["encoder"] = _MemoEncoder(vocabulary)
         ids, lengths = per_worker.value["encoder"].encode(batch["text"])
+        ids = ids.astype(np.min_scalar_type(ids.max(initial=end_id)))
+        # Arrow's pool would hold on to all that it needed for this, which NumPy cannot use.
+        pa.default_memory_pool().release_unused()
         return lengths + 1, np.insert(ids, np.cumsum(lengths), end_id)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             lengths, ids = map(np.concatenate, zip(*map(tokenize, in_slices(batch))))
-            # NumPy cannot reuse what Arrow's pool holds on to.
-            pa.default_memory_pool().release_unused()
             segments = _segments(number, batch["doc_id"], lengths, ids, block_ids)
             number += len(segments)
             yield segments
