@@ -192,10 +192,11 @@ def source_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
 
 
 def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """Per ``shard`` and ``slot``: the source, ``epoch`` and ``block`` that fill it, and the words it has ``room`` for."""
+    """Per ``shard`` and ``slot``: the source, ``epoch`` and ``block`` that fill it, and its ``room`` in words."""
     in_shard = Window.partitionBy("shard")
     counts = counts.withColumn("first_draw", _sum_before("count", Window.partitionBy("source_no").orderBy("shard")))
-    counts = counts.withColumns(
+    # A count is one short row but stands for many slots, so the tasks must not be merged by size.
+    counts = counts.repartition(counts.sparkSession.sparkContext.defaultParallelism, "shard").withColumns(
         {"first_slot": _sum_before("count", in_shard.orderBy("source_no")), "slots": F.sum("count").over(in_shard)}
     )
     about = sources.select("source_no", "source_size", "words", "blocks")
@@ -221,8 +222,8 @@ def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -
 
 def _pieces(entries: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     offset, end = F.col("offset"), F.col("offset") + F.col("size")
-    touched = F.explode(F.sequence(_div(offset, block_words), _div(end - 1, block_words)))
-    blocks = entries.where("size > 0").select("entry", "identity", "size", "offset", "source_no", touched.alias("block"))
+    block = F.explode(F.sequence(_div(offset, block_words), _div(end - 1, block_words))).alias("block")
+    blocks = entries.where("size > 0").select("entry", "identity", "size", "offset", "source_no", block)
     block_start = F.col("block") * block_words
     first, last = F.greatest(offset, block_start), F.least(end, block_start + F.col("room"))
     return (
