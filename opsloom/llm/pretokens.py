@@ -18,9 +18,7 @@ from tokenizers import Tokenizer
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 TEXT_BYTES_AT_ONCE = 2**22
-# Few enough that the libraries' objects for them stay in the processor's cache.
-ENCODED_AT_ONCE = 16
-CONVERTED_AT_ONCE = 8_192
+PRETOKENS_AT_ONCE = 8_192
 
 PUNCTUATION = ".,;:!?"
 # What a token or special string looks like that no pre-token could hold.
@@ -73,11 +71,9 @@ class PretokenEncoder:
 
     def encode(self, pretokens: pa.Array) -> pa.LargeListArray:
         """Each pre-token's ids."""
-        lists, parts = pa.large_list(pa.int32()), []
-        for start in range(0, len(pretokens), CONVERTED_AT_ONCE):
-            texts = pretokens.slice(start, CONVERTED_AT_ONCE).to_pylist()
-            groups = (texts[first : first + ENCODED_AT_ONCE] for first in range(0, len(texts), ENCODED_AT_ONCE))
-            parts.append(pa.array([ids for group in groups for ids in self._encode_pretokens(group)], lists))
+        lists = pa.large_list(pa.int32())
+        slices = (pretokens.slice(start, PRETOKENS_AT_ONCE) for start in range(0, len(pretokens), PRETOKENS_AT_ONCE))
+        parts = [pa.array(self._encode_pretokens(part.to_pylist()), lists) for part in slices]
         return pa.chunked_array(parts, lists).combine_chunks()
 
     def respects_cuts(self) -> bool:
@@ -86,6 +82,9 @@ class PretokenEncoder:
 
 
 class _TokenizersEncoder(PretokenEncoder):
+    # Few enough that the library's objects for them stay in the processor's cache.
+    TEXTS_PER_CALL = 16
+
     def __init__(self, content: bytes):
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -94,7 +93,8 @@ class _TokenizersEncoder(PretokenEncoder):
         self._tokenizer.no_padding()
 
     def encode_texts(self, texts: Sequence[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        calls = (texts[start : start + self.TEXTS_PER_CALL] for start in range(0, len(texts), self.TEXTS_PER_CALL))
+        return [one.ids for some in calls for one in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
 
     def respects_cuts(self) -> bool:
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
