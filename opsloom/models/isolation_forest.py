@@ -42,19 +42,32 @@ class IsolationForest:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, key: str, features: Sequence[str], settings: ForestSettings = ForestSettings()
+        cls,
+        rows: DataFrame,
+        key: str,
+        features: Sequence[str],
+        settings: ForestSettings = ForestSettings(),
+        complete_rows: int | None = None,
     ) -> "IsolationForest":
-        """Grow the trees and set the threshold. The result depends on the rows but not on their order."""
-        forest = cls.grow(rows, key, features, settings)
+        """:meth:`grow` the trees and set the threshold. The result depends on the rows but not on their order."""
+        forest = cls.grow(rows, key, features, settings, complete_rows)
         with cached(forest.with_isolation_score(rows).select("isolation_score")) as scores:
             [threshold] = score_thresholds(scores, [settings.contamination])
         return replace(forest, threshold=threshold)
 
     @classmethod
     def grow(
-        cls, rows: DataFrame, key: str, features: Sequence[str], settings: ForestSettings = ForestSettings()
+        cls,
+        rows: DataFrame,
+        key: str,
+        features: Sequence[str],
+        settings: ForestSettings = ForestSettings(),
+        complete_rows: int | None = None,
     ) -> "IsolationForest":
-        """Grow the trees only. ``key`` is a unique column from which the samples are drawn."""
+        """Grow the trees only. ``key`` is a unique column from which the samples are drawn.
+
+        A caller that knows the number of ``complete_rows``, those with all features, saves the scan that counts them.
+        """
         features = tuple(features)
 
         def grow_from(candidates: pa.Table) -> pa.Table:
@@ -63,7 +76,9 @@ class IsolationForest:
             matrix = _as_matrix([sample[name] for name in features])
             return grow_tree(tree_id, matrix, features, np.random.default_rng([settings.seed, tree_id]))
 
-        candidates = _tree_candidates(rows.dropna(subset=list(features)), key, features, settings)
+        complete = rows.dropna(subset=list(features))
+        count = complete.count() if complete_rows is None else complete_rows
+        candidates = _tree_candidates(complete, count, key, features, settings)
         tasks = min(settings.trees, rows.sparkSession.sparkContext.defaultParallelism)
         nodes = candidates.repartition(tasks, "tree_id").groupBy("tree_id").applyInArrow(grow_from, NODE_COLUMNS)
         return cls(features, _in_node_order(nodes))
@@ -120,13 +135,14 @@ def _in_node_order(nodes: DataFrame) -> pa.Table:
     return nodes.toArrow().sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
 
 
-def _tree_candidates(rows: DataFrame, key: str, features: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """For every tree, somewhat more random rows than it needs, each with a ``ticket`` to choose by.
+def _tree_candidates(
+    rows: DataFrame, count: int, key: str, features: Sequence[str], settings: ForestSettings
+) -> DataFrame:
+    """For every tree, somewhat more of the ``count`` rows than it needs, each with a random ``ticket`` to choose by.
 
     The table is first thinned to a pool of about trees * sample size rows. Only that pool is offered
     to each tree, so the work after the scan does not grow with the table.
     """
-    count = rows.count()
     if count == 0:
         raise ValueError("Cannot fit an isolation forest: there are no training rows with all features")
     # Over eight standard deviations of margin, so no tree ends up with too few candidates.

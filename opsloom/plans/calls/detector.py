@@ -1,6 +1,7 @@
 """The unsupervised call anomaly detector, and its evaluation against the hand-made labels."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +36,31 @@ def feature_rows(calls: DataFrame, *extra: Column | str) -> DataFrame:
     return _with_calendar(calls).select("call_id", *FEATURES, *extra)
 
 
-def count_incomplete(calls: DataFrame) -> int:
-    """How many calls the detector leaves out because a feature is null."""
-    return feature_rows(calls).where(F.greatest(*(F.col(name).isNull() for name in FEATURES))).count()
+class CallCounts(NamedTuple):
+    """The calls that the detector learns from, and those of any period that it leaves out for a null feature."""
+
+    training: int
+    left_out: int
+
+
+def count_calls(calls: DataFrame, dates: SplitDates = SplitDates()) -> CallCounts:
+    """Both counts from one scan."""
+    incomplete = F.greatest(*(F.col(name).isNull() for name in FEATURES))
+    rows = feature_rows(calls, (dates.name() == TRAIN).alias("trains"))
+    return CallCounts(*rows.agg(F.count_if(F.col("trains") & ~incomplete), F.count_if(incomplete)).first())
 
 
 def fit_detector(
-    calls: DataFrame, dates: SplitDates = SplitDates(), settings: ForestSettings = ForestSettings()
+    calls: DataFrame,
+    dates: SplitDates = SplitDates(),
+    settings: ForestSettings = ForestSettings(),
+    training_calls: int | None = None,
 ) -> IsolationForest:
-    """Fit on the training period. Raises ``ValueError`` if that has no call with all features."""
-    return IsolationForest.fit(feature_rows(dates.select(calls, TRAIN)), "call_id", FEATURES, settings)
+    """Fit on the training period. Raises ``ValueError`` if that has no call with all features.
+
+    Passing their number, from :func:`count_calls`, saves a scan.
+    """
+    return IsolationForest.fit(feature_rows(dates.select(calls, TRAIN)), "call_id", FEATURES, settings, training_calls)
 
 
 def score_production(calls: DataFrame, detector: IsolationForest, dates: SplitDates = SplitDates()) -> DataFrame:

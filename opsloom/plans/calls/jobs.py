@@ -10,7 +10,7 @@ from opsloom.models.isolation_forest import ForestSettings, IsolationForest
 from opsloom.models.language import LanguageModel
 from opsloom.operators.sampling import surplus_over_cap
 from opsloom.operators.shares import class_shares_within
-from opsloom.plans.calls.detector import count_incomplete, evaluate_detector, fit_detector, score_production
+from opsloom.plans.calls.detector import count_calls, evaluate_detector, fit_detector, score_production
 from opsloom.plans.calls.explanations import OFFLINE_COACH, explain_calls
 from opsloom.plans.calls.facts import LONG_CALL, NORMAL, call_facts
 from opsloom.plans.calls.splits import SPLIT_COLUMN, SPLITS, SplitDates
@@ -70,8 +70,9 @@ def train_detector(
 
     The saved model's details give ``calls_left_out``, the number of calls with a null feature.
     """
-    detector = fit_detector(calls, dates, settings)
-    detector.save(warehouse.output(DETECTOR), {"calls_left_out": count_incomplete(calls)})
+    counts = count_calls(calls, dates)
+    detector = fit_detector(calls, dates, settings, counts.training)
+    detector.save(warehouse.output(DETECTOR), {"calls_left_out": counts.left_out})
     return detector
 
 

@@ -115,11 +115,19 @@ def test_the_model_ignores_row_order_labels_and_later_calls(spark, sf_dir):
 
 def test_fitting_needs_a_complete_training_call(table_of):
     calls = table_of("calls", [call(1, "2024-01-01", None), call(2, "2024-12-01"), call(3, None)])
-    assert detector.count_incomplete(calls) == 2
+    assert detector.count_calls(calls) == (0, 2)
     with pytest.raises(ValueError, match="no training rows"):
         detector.fit_detector(calls)
 
 
+def test_counting_the_calls_beforehand_gives_the_same_model(spark, sf_dir, plain):
+    calls = read_table(spark, sf_dir, "calls")
+    counts = detector.count_calls(calls)
+    assert counts == ((plain.split == "TRAIN").sum(), calls.count() - len(plain))
+    told = detector.fit_detector(calls, settings=FEW_TREES, training_calls=counts.training)
+    assert told.nodes.equals(detector.fit_detector(calls, settings=FEW_TREES).nodes)
+
+
 def test_production_scores_agree_with_a_plain_forest(spark, sf_dir, plain):
     assert_like_plain_forest(queries.call_scoring_job(spark, sf_dir), plain[plain.split == "PROD"])
 
