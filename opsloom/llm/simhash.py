@@ -4,7 +4,7 @@ Only distinct fingerprints are searched, so a group of copies counts once howeve
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice, repeat
+from itertools import chain, groupby, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ HASH_SEED = 42
 SHINGLES_AT_ONCE = 2**15
 
 SHARD_FINGERPRINTS = 500_000
+FINGERPRINTS_AT_ONCE = 2**17
 SAMPLE_PER_SHARD = 64
 # The sample only places the shard boundaries. It has no effect on which pairs are found.
 MAX_SAMPLE = 4_000_000
@@ -122,25 +123,53 @@ def _upper_tree(distinct: DataFrame, shard_size: int) -> vantage_tree.Tree:
 def _search_shards(
     distinct: DataFrame, reach: int, shard_size: int, keep: Callable[[Iterator[np.ndarray]], Iterable[np.ndarray]]
 ) -> DataFrame:
-    """Send each fingerprint to its own shard and to those whose boundary it is near, and search every shard."""
+    """Send each fingerprint to its own shard and to those whose boundary it is near, and search every shard.
+
+    A shard's residents are limited in number, but its visitors grow with the table. So the residents arrive first and
+    the visitors are streamed past them.
+    """
     tree = distinct.sparkSession.sparkContext.broadcast(_upper_tree(distinct, shard_size))
-    nobody, lists = np.empty(0, np.int64), pa.list_(pa.int64())
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Several batches go down together, which makes for fewer and fuller rows per shard.
-        while arrays := [batch["fingerprint"].to_numpy() for batch in islice(batches, 16)]:
-            if reached := list(vantage_tree.descend(tree.value, np.concatenate(arrays), nobody, reach)):
-                shards, residents, visitors = zip(*reached)
-                yield pa.record_batch(
-                    {"shard": shards, "residents": pa.array(residents, lists), "visitors": pa.array(visitors, lists)}
-                )
+        for values in _gathered(batch["fingerprint"].to_numpy() for batch in batches):
+            reached = vantage_tree.descend(tree.value, values, vantage_tree.NOBODY, reach)
+            parts = ((shard, *part) for shard, *both in reached for part in zip((False, True), both) if len(part[1]))
+            shards, visiting, points = zip(*parts)
+            points = pa.array(points, pa.list_(pa.int64()))
+            yield pa.record_batch({"shard": shards, "visiting": visiting, "points": points})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches)
-        residents, visitors = (shard[name].combine_chunks().flatten().to_numpy() for name in ("residents", "visitors"))
-        for pairs in keep(vantage_tree.close_pairs(residents, visitors, reach)):
-            if len(pairs):
-                yield pa.record_batch({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
-
-    routed = distinct.mapInArrow(route, "shard bigint, residents array<bigint>, visitors array<bigint>")
-    return routed.groupBy("shard").applyInArrow(search, "a bigint, b bigint")
+        for residents, visitors in _shards(batches):
+            for pairs in keep(vantage_tree.close_pairs(residents, visitors, reach)):
+                if len(pairs):
+                    yield pa.record_batch({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
+
+    routed = distinct.mapInArrow(route, "shard bigint, visiting boolean, points array<bigint>")
+    in_order = routed.repartition("shard").sortWithinPartitions("shard", "visiting")
+    return in_order.mapInArrow(search, "a bigint, b bigint")
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Iterator[np.ndarray]]]:
+    """From sorted rows, each shard's residents and a stream of its visitors, to be read before the next shard."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for _, parts in groupby(rows, lambda row: row[0].as_py()):
+        residents, first_visitors = [vantage_tree.NOBODY], []
+        for _, visiting, points in parts:
+            (first_visitors if visiting.as_py() else residents).append(points.values.to_numpy())
+            if first_visitors:
+                break
+        later_visitors = (points.values.to_numpy() for *_, points in parts)
+        yield np.concatenate(residents), _gathered(chain(first_visitors, later_visitors))
+
+
+def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same values in batches that are large enough to be worth a walk down a tree."""
+    held, size = [], 0
+    for array in arrays:
+        held.append(array)
+        size += len(array)
+        if size >= FINGERPRINTS_AT_ONCE:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)

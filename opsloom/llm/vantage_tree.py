@@ -4,7 +4,7 @@ A tree is a leaf number or a tuple ``(vantage, radius, inner, outer)``. Its uppe
 shards, and each shard grows the lower levels for itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -15,6 +15,7 @@ TRIAL_POINTS = 256
 VISITORS_AT_ONCE = 8_192
 
 Tree = int | tuple
+NOBODY = np.empty(0, np.int64)
 
 
 def distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -62,12 +63,25 @@ def descend(
     yield from descend(outer, residents[own > radius], visitors[other > radius - reach], reach)
 
 
-def close_pairs(residents: np.ndarray, visitors: np.ndarray, reach: int) -> Iterator[np.ndarray]:
-    """In two-column batches, each pair within ``reach`` of which at least one point is a resident."""
-    for _, members, guests in descend(grow(residents, LEAF_SIZE), residents, visitors, reach):
+def close_pairs(residents: np.ndarray, visitors: Iterable[np.ndarray], reach: int) -> Iterator[np.ndarray]:
+    """In two-column batches, each pair within ``reach`` of which at least one point is a resident.
+
+    Only the residents are held. The batches of ``visitors``, of which there may be any number, pass through in turn.
+    """
+    tree, leaves = grow(residents, LEAF_SIZE), {}
+    for leaf, members, guests in descend(tree, residents, NOBODY, reach):
+        leaves[leaf] = members
         rows, columns = np.nonzero(np.triu(distances(members[:, None], members) <= reach, 1))
         yield np.column_stack([members[rows], members[columns]])
-        for start in range(0, len(guests), VISITORS_AT_ONCE):
-            some = guests[start : start + VISITORS_AT_ONCE]
-            rows, columns = np.nonzero(distances(some[:, None], members) <= reach)
+        yield from _visit(members, guests, reach)
+    for batch in visitors:
+        for leaf, _, guests in descend(tree, NOBODY, batch, reach):
+            yield from _visit(leaves.get(leaf, NOBODY), guests, reach)
+
+
+def _visit(members: np.ndarray, guests: np.ndarray, reach: int) -> Iterator[np.ndarray]:
+    for start in range(0, len(guests), VISITORS_AT_ONCE):
+        some = guests[start : start + VISITORS_AT_ONCE]
+        rows, columns = np.nonzero(distances(some[:, None], members) <= reach)
+        if len(rows):
             yield np.column_stack([some[rows], members[columns]])

@@ -9,9 +9,9 @@ import xxhash
 
 from opsloom.llm import queries, vantage_tree
 from opsloom.llm.components import connected_components, stars
-from opsloom.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
+from opsloom.llm.simhash import FINGERPRINTS_AT_ONCE, close_fingerprints, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import odd_rows, prose, with_clashing_columns
-from tests.support import as_if_large, assert_same_rows, sql_rows
+from tests.support import as_if_large, assert_same_rows, settings, sql_rows
 
 
 def plain_fingerprint(text):
@@ -83,20 +83,42 @@ def test_an_empty_table_has_no_groups(documents):
 @pytest.mark.parametrize("reach", [0, 1, 2, 5])
 def test_the_tree_finds_each_close_pair_once(reach):
     values = clustered_fingerprints(3_000)
-    found = np.concatenate(list(vantage_tree.close_pairs(values, values[:0], reach)))
+    found = np.concatenate(list(vantage_tree.close_pairs(values, [], reach)))
     assert sorted(map(tuple, np.sort(found).tolist())) == all_close_pairs(values, reach)
 
 
+def test_visitors_are_searched_one_batch_at_a_time():
+    values = clustered_fingerprints(3_000)
+    residents, visitors = values[::2], values[1::2]
+    waiting, found, still_waiting = np.array_split(visitors, 10), [], set()
+    for pairs in vantage_tree.close_pairs(residents, (waiting.pop() for _ in range(10)), 2):
+        found += map(tuple, np.sort(pairs).tolist())
+        still_waiting.add(len(waiting))
+    assert sorted(found) == sorted(set(all_close_pairs(values, 2)) - set(all_close_pairs(visitors, 2)))
+    assert still_waiting == set(range(11))
+    assert not list(vantage_tree.close_pairs(values[:0], [visitors], 2))
+
+
 def test_the_tree_prunes_most_comparisons():
     values = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 50_000)
     leaves = vantage_tree.descend(vantage_tree.grow(values, 64), values, values[:0], 2)
     assert sum(len(own) * (len(own) / 2 + len(guests)) for _, own, guests in leaves) < 0.05 * len(values) ** 2 / 2
 
 
-def test_no_pair_is_lost_at_a_shard_boundary(spark):
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_no_pair_is_lost_at_a_shard_boundary(spark, batch_rows):
     values = clustered_fingerprints(4_000).tolist()
     table = spark.createDataFrame([(value,) for value in [*values, *values[:9], None]], "fingerprint bigint")
-    assert_same_rows(close_fingerprints(table, shard_size=100), all_close_pairs(values, 2))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert_same_rows(close_fingerprints(table, shard_size=100), all_close_pairs(values, 2))
+
+
+def test_planted_pairs_are_found_among_more_fingerprints_than_go_down_the_tree_at_once(spark):
+    originals = spark.range(3 * FINGERPRINTS_AT_ONCE).selectExpr("id", "xxhash64(id) AS a")
+    planted = originals.selectExpr("a", "a ^ shiftleft(1L, int(id % 64)) ^ shiftleft(1L, int((id + 7) % 64)) AS b")
+    found = close_fingerprints(planted.selectExpr("explode(array(a, b)) AS fingerprint")).toArrow()
+    expected = planted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").toArrow()
+    assert found.sort_by("a").columns == expected.sort_by("a").columns
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
