@@ -83,7 +83,8 @@ def _overlaps(
     hits = materialize(_document_seeds(docs, seeds, min_match), "document-seeds")
 
     shared = many_to_many_join(hits.select("identity", F.explode("seeds").alias("seed")), seeds, ["seed"])
-    reached = F.size(F.array_distinct(F.flatten(F.collect_list("places")))) + F.max("presumed")
+    # A set, so that a pair holds no more than the item's seeds however often the document's row is repeated.
+    reached = F.size(F.array_distinct(F.flatten(F.collect_set("places")))) + F.max("presumed")
     bounds = shared.groupBy("identity", "item").agg((reached / F.max("item_words")).alias("bound"))
     candidates = materialize(bounds.where(F.col("bound") >= min_coverage).drop("bound"), "candidates")
 
