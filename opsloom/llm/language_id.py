@@ -18,6 +18,7 @@ from opsloom.functions.draws import Draws
 from opsloom.operators.joins import lookup_join
 from opsloom.operators.sizing import spread
 from opsloom.sources.scratch import materialize
+from opsloom.sources.warehouse import Output
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.2
@@ -32,6 +33,7 @@ NEITHER_LETTERS_NOR_SPACES = regex.compile(r"[^\p{L} \p{M}]+")
 CHARACTERS_AT_ONCE = 2**18
 TEXTS_AT_ONCE = 32
 TRAINING_TASKS = 8
+STORED_WEIGHTS = "cell bigint, language bigint, weight double"
 
 
 def ngram_cells(text: str | None) -> np.ndarray:
@@ -118,6 +120,22 @@ class LanguageIdentifier:
         found = self.prediction(docs.sparkSession, F.col("text"))
         return spread(docs).where((found.lang_pred != UNDETERMINED) & (found.score >= min_score))
 
+    def save(self, output: Output) -> None:
+        """Store the classifier in place of any earlier one, so that it can serve corpora that have no labels."""
+        cells, languages = np.nonzero(self.weights)
+        weights = pa.table({"cell": cells, "language": languages, "weight": self.weights[cells, languages]})
+        stored = output.spark.createDataFrame(weights, STORED_WEIGHTS)
+        output.publish(stored.write.parquet, {"languages": list(self.languages)})
+
+    @classmethod
+    def load(cls, output: Output) -> "LanguageIdentifier":
+        folder = output.current()
+        languages = output.details(folder)["languages"]
+        stored = output.spark.read.schema(STORED_WEIGHTS).parquet(folder).toArrow()
+        weights = np.zeros((FEATURES, len(languages)))
+        weights[stored["cell"].to_numpy(), stored["language"].to_numpy()] = stored["weight"].to_numpy()
+        return cls(languages, weights)
+
 
 def fit_language_identifier(
     labelled: DataFrame, max_examples: int = 8_000, landmarks: int = 256, ridge: float = 0.01

@@ -20,6 +20,7 @@ from opsloom.operators.joins import lookup_join
 from opsloom.operators.offsets import with_offsets
 from opsloom.operators.ranking import top_per_group
 from opsloom.sources.scratch import materialize
+from opsloom.sources.warehouse import Output
 
 BLOCK_NODES = 8_192
 PIVOTS_AT_ONCE = 64
@@ -41,6 +42,21 @@ class NeighbourGraph:
     size: int
     block_nodes: int
 
+    def save(self, output: Output) -> None:
+        """Store the graph in place of any earlier one. Unless it is saved, it ends with the application."""
+
+        def write(folder: str) -> None:
+            self.nodes.write.parquet(f"{folder}/nodes")
+            self.members.write.parquet(f"{folder}/members")
+
+        output.publish(write, {"size": self.size, "block_nodes": self.block_nodes})
+
+    @classmethod
+    def load(cls, output: Output) -> "NeighbourGraph":
+        folder = output.current()
+        nodes, members = (output.spark.read.parquet(f"{folder}/{name}") for name in ("nodes", "members"))
+        return cls(nodes, members, **output.details(folder))
+
 
 def usable_vectors(rows: DataFrame, key: str, column: str) -> DataFrame:
     """``key``, ``vector`` and its ``digest`` for the rows with a key and a vector that is finite and not zero."""

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from opsloom.llm import queries
-from opsloom.llm.language_id import fit_language_identifier, ngram_cells
+from opsloom.llm.language_id import LanguageIdentifier, fit_language_identifier, ngram_cells
 from tests.llm.corpus import SYLLABLES, prose, with_clashing_columns
 from tests.support import shuffled, sql_rows
 
@@ -67,6 +67,14 @@ def test_odd_rows_and_a_rare_language_among_many_copies(documents):
     assert sorted(row.text for row in kept.collect()) == sorted(text for text, lang in cases if lang != "und")
 
 
+def test_a_saved_classifier_comes_back_unchanged_and_replaces_the_earlier_one(documents, warehouse):
+    for rows in (labelled_rows(24), []):
+        model = fit_language_identifier(documents(rows))
+        model.save(warehouse.output("languages"))
+        loaded = LanguageIdentifier.load(warehouse.output("languages"))
+        assert loaded.languages == model.languages and np.array_equal(loaded.weights, model.weights)
+
+
 def test_without_labels_nothing_is_determined_and_only_letterless_texts_go(documents):
     model, docs = fit_language_identifier(documents([])), documents([(1, "some words"), (2, "42")])
     assert {(row.lang_pred, row.score) for row in model.identify(docs).collect()} == {("und", 0.0)}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from opsloom.llm import queries
 from opsloom.llm.graph_search import search_graph
-from opsloom.llm.neighbour_graph import build_graph
+from opsloom.llm.neighbour_graph import NeighbourGraph, build_graph
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, sql_rows
 
@@ -67,6 +67,16 @@ def test_odd_vectors_take_no_part_and_copies_tie_by_id(spark):
     assert_same_rows(found, exact_answers(valid, [vec_id for vec_id, _ in valid], 6))
 
 
+@pytest.mark.parametrize("rows", [[], [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [-1.0, 3.0])]])
+def test_a_saved_graph_is_searched_without_building_it_again(spark, warehouse, rows):
+    vectors = spark.createDataFrame(rows, EMBEDDINGS)
+    build_graph(vectors, max_passes=1).save(warehouse.output("graph"))
+    graph = NeighbourGraph.load(warehouse.output("graph"))
+    assert all(warehouse.output("graph").path in path for path in graph.nodes.inputFiles() + graph.members.inputFiles())
+    found = search_graph(graph, vectors.toDF("query_id", "embedding"), 2, skip_own_id=True)
+    assert_same_rows(found, exact_answers(rows, range(len(rows)), 2))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(0, [1.0]), (1, [-2.0])]])
 def test_fewer_candidates_than_asked_for(spark, rows):
     vectors = spark.createDataFrame(rows, EMBEDDINGS)
