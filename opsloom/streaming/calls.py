@@ -24,7 +24,7 @@ def start_call_scoring(
     """
     detector, scores = IsolationForest.load(warehouse.output(DETECTOR)), warehouse.table(SCORES)
     name = warehouse.feeding(SCORES, SCORES)
-    streamed = SeenIds(warehouse.path(f"{SEEN_IDS}/{name}"), "call_id")
+    streamed = SeenIds(warehouse.path(f"{SEEN_IDS}/{name}"), "call_id", "call_start_ts")
 
     def handle(rows: DataFrame, batch: str) -> None:
         arrived = dates.select(rows, PROD)

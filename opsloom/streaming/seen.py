@@ -1,4 +1,4 @@
-"""Remembering which ids a stream has had, however long ago, at a cost that follows the batch and not the history."""
+"""Remembering which ids a stream has had, however long ago, at a cost that does not grow with its history."""
 
 from dataclasses import dataclass
 
@@ -7,36 +7,35 @@ from pyspark.sql import functions as F
 
 from opsloom.sources.filesystem import SharedPath
 
-# Ids rise with time, so a batch falls into few buckets. Their numbers wrap around, which bounds the folders.
-IDS_PER_BUCKET = 1_000_000
-BUCKETS = 65_536
-
 
 @dataclass(frozen=True)
 class SeenIds:
-    """The values of the integer ``column`` so far, in one subfolder of ``folder`` per range of ids.
+    """The values of the integer ``column`` so far, in one subfolder of ``folder`` per day of ``time``.
 
     A redelivery may come at any time, so a watermark would let some through, and state without one would grow for ever.
+    It has to repeat the ``time`` of its original, null included. A batch then falls into a few days, however wide the
+    gaps between its ids are.
     """
 
     folder: str
     column: str
+    time: str
 
     def unseen(self, rows: DataFrame, batch: str) -> DataFrame:
-        """The rows whose id no other batch has noted. Only the buckets of these rows are read.
+        """The rows whose id no other batch has noted. Only their own days, and in those their range of ids, are read.
 
         What an earlier attempt at this batch noted does not count, so it does not matter how far that got.
         """
-        spark = rows.sparkSession
-        paths = (f"{self.folder}/bucket={number}" for number in rows.agg(F.collect_set(self._bucket())).first()[0])
-        filled = [path for path in paths if SharedPath(spark, path).exists()]
+        spark, ids = rows.sparkSession, F.col(self.column)
+        days, lowest, highest = rows.agg(F.collect_set(self._day()), F.min(ids), F.max(ids)).first()
+        filled = [path for day in days if SharedPath(spark, path := f"{self.folder}/day={day}").exists()]
         seen = spark.read.schema(f"{self.column} bigint, batch string").parquet(*filled)
-        return rows.join(seen.where(F.col("batch") != batch), self.column, "left_anti")
+        return rows.join(seen.where(ids.between(lowest, highest) & (F.col("batch") != batch)), self.column, "left_anti")
 
     def note(self, rows: DataFrame, batch: str) -> None:
         """Remember the ids of these rows. Do so last, once the rows themselves are stored."""
-        ids = rows.select(self.column, F.lit(batch).alias("batch"), self._bucket().alias("bucket"))
-        ids.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self.folder)
+        ids = rows.select(self.column, F.lit(batch).alias("batch"), self._day().alias("day"))
+        ids.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.folder)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.call_function("div", self.column, F.lit(IDS_PER_BUCKET)), F.lit(BUCKETS))
+    def _day(self) -> Column:
+        return F.zeroifnull(F.unix_date(F.col(self.time).cast("date")))
