@@ -3,8 +3,13 @@
 Each query keeps a beam of the best nodes it has met. In every step it follows the links of those that are new in
 its beam, and is sent to the blocks that hold the linked vectors to be scored there. Neither the graph nor the queries
 have to fit on one machine.
+
+The beam that finds enough of the true neighbours depends on the number and the shape of the vectors. So a sample of
+the queries is also compared with every node, and all beams are widened until that sample's recall is high enough.
 """
 
+import logging
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -19,7 +24,12 @@ from opsloom.operators.offsets import with_offsets
 from opsloom.operators.ranking import top_per_group
 from opsloom.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 BEAM_WIDTH = 160
+MIN_RECALL = 0.92
+RECALL_SAMPLE = 512
+STANDARD_ERRORS = 3
 # A hit's cost is its negated score, so that hits sort best first, with ties to the smaller node.
 HITS = "array<struct<cost: double, node: bigint>>"
 
@@ -31,12 +41,17 @@ def search_graph(
     column: str = "embedding",
     beam_width: int = BEAM_WIDTH,
     skip_own_id: bool = False,
+    min_recall: float = MIN_RECALL,
 ) -> DataFrame:
     """For each query (``query_id`` and ``column``), the ``k`` rows found with the largest inner product.
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision. Ties
-    go to the smaller ``vec_id``. A graph of at most ``beam_width`` nodes is searched exactly; on larger ones a wider
-    beam raises the recall. With ``skip_own_id``, the row whose id is the query's is no answer.
+    go to the smaller ``vec_id``. With ``skip_own_id``, the row whose id is the query's is no answer.
+
+    The beam starts at ``beam_width`` and doubles until the recall at ``k``, less ``STANDARD_ERRORS`` standard errors,
+    reaches ``min_recall``. Recall is measured against brute force on at most ``RECALL_SAMPLE`` distinct queries, drawn
+    by their hash, and counts distinct vectors other than the query's own. It is a mean, not a promise for each query.
+    The beam has no upper limit: one as wide as the graph searches it exactly.
 
     Queries that :func:`~opsloom.llm.neighbour_graph.build_graph` would leave out get no rows, nor do any if the graph
     is empty. Copies of a vector are searched once. An id with several vectors, on either side, counts once, with its
@@ -44,10 +59,12 @@ def search_graph(
     """
     if not 0 < k < beam_width:
         raise ValueError(f"k must be positive and below the beam width of {beam_width}, got {k}")
+    if not 0 <= min_recall <= 1:
+        raise ValueError(f"min_recall must be between 0 and 1, got {min_recall}")
     usable = usable_vectors(queries, "query_id", column)
     distinct = materialize(usable.drop("query_id").dropDuplicates(["digest"]), "queries")
     walkers = materialize(with_offsets(distinct, ["digest"], {"walker": F.lit(1)}), "queries")
-    beams = _walk(graph, walkers.limit(0) if graph.size == 0 else walkers, k, beam_width)
+    beams = _search(graph, walkers.limit(0) if graph.size == 0 else walkers, k, beam_width, min_recall)
 
     # One more than k, since a query may have to skip itself.
     last_cost = F.try_element_at(F.slice("beam", 1, k + 1), F.lit(-1))["cost"]
@@ -62,40 +79,93 @@ def search_graph(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _walk(graph: NeighbourGraph, walkers: DataFrame, k: int, width: int) -> DataFrame:
-    """Each walker's final ``beam``. It stops when a step brings nothing new into the better half of its beam."""
-    # Nodes are numbered at random, so any stretch of them is a fair start. An indexed vector also starts at home.
+def _search(graph: NeighbourGraph, walkers: DataFrame, k: int, width: int, min_recall: float) -> DataFrame:
+    """Each walker's ``beam`` at the first width that reaches ``min_recall``. A wider walk goes on from the last."""
+    # An indexed vector starts at home.
+    homes = graph.nodes.select("digest", F.concat(F.array("node"), "links").alias("next"))
+    beams = _walk(graph, walkers.join(homes, "digest", "left").withColumn("beam", F.array().cast(HITS)), k, width)
+    if width >= graph.size:
+        return beams
+    # Walkers are numbered in the order of their hashes, so the first ones are a fair sample.
+    truth = materialize(_brute_force(graph, walkers.where(F.col("walker") < RECALL_SAMPLE), k), "truth")
+    while width < graph.size:
+        recall, error = _recall(beams, truth)
+        logger.info("Recall at %d with a beam of %d: %.4f, standard error %.4f", k, width, recall, error)
+        if recall - STANDARD_ERRORS * error >= min_recall:
+            break
+        width = min(2 * width, graph.size)
+        starts = walkers.join(beams, "walker").join(_linked(graph, beams, "beam.node"), "walker", "left")
+        beams = _walk(graph, starts, k, width)
+    return beams
+
+
+def _brute_force(graph: NeighbourGraph, sample: DataFrame, k: int) -> DataFrame:
+    """Per walker, its ``own`` node if it has one, and the number (``wanted``) and ``last`` cost of its best others."""
+    owners = graph.nodes.select("digest", F.col("node").alias("own"))
+    sample = materialize(sample.join(owners, "digest", "left"), "sample")
+    first = F.col("block") * graph.block_nodes
+    nodes = F.array_except(F.sequence(first, F.least(first + graph.block_nodes, F.lit(graph.size)) - 1), F.array("own"))
+    pairs = sample.sparkSession.range(_blocks(graph)).toDF("block").crossJoin(F.broadcast(sample))
+    visits = pairs.select("walker", "vector", F.lit(float("inf")).alias("ceiling"), nodes.alias("nodes"), "block")
+    hits = _score(graph, visits, k).select("walker", F.inline("hits"))
+    best = top_per_group(hits, ["walker"], ["cost", "node"], k, "rank").groupBy("walker")
+    return best.agg(F.count("*").alias("wanted"), F.max("cost").alias("last")).join(sample["walker", "own"], "walker")
+
+
+def _recall(beams: DataFrame, truth: DataFrame) -> tuple[float, float]:
+    """The sample's mean recall and its standard error. A node that ties with a true neighbour is as good."""
+    found = F.filter("beam", lambda hit: (hit.cost <= F.col("last")) & ~hit.node.eqNullSafe(F.col("own")))
+    share = F.least(F.size(found), F.col("wanted")) / F.col("wanted")
+    mean, deviation, n = beams.join(truth, "walker").agg(F.avg(share), F.stddev_pop(share), F.count("*")).first()
+    return (mean, deviation / math.sqrt(n)) if n else (1.0, 0.0)
+
+
+def _walk(graph: NeighbourGraph, starts: DataFrame, k: int, width: int) -> DataFrame:
+    """Each walker's final ``beam``, from the ``beam`` and the ``next`` nodes that it starts with.
+
+    It stops when a step neither lengthens its beam nor brings anything new into the better half.
+    """
+    # Nodes are numbered at random, so any stretch of them is a fair start, also where no links lead.
     size = F.lit(max(graph.size, 1))
     stretch = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda step: (F.pmod("digest.low", size) + step) % size)
-    homes = graph.nodes.select("digest", F.concat(F.array("node"), "links").alias("home"))
-    entry = F.array_union(stretch, F.coalesce("home", F.array()))
-    active = walkers.join(homes, "digest", "left").select("walker", "vector", F.array().cast(HITS).alias("beam"), entry)
-    heading = active = active.toDF("walker", "vector", "beam", "next")
+    entry = F.array_union(stretch, F.coalesce("next", F.array()))
+    heading = active = starts.select("walker", "vector", "beam", entry.alias("next"))
     finished = []
     while True:
-        found = _score(graph, heading, width).groupBy("walker").agg(F.flatten(F.collect_list("hits")).alias("hits"))
+        scored = _score(graph, _visits(graph, heading, width), width)
+        found = scored.groupBy("walker").agg(F.flatten(F.collect_list("hits")).alias("hits"))
         merged = F.slice(F.sort_array(F.concat("beam", F.coalesce("hits", F.array()))), 1, width)
         moved = active.select("walker", "vector", "beam").join(found, "walker", "left").withColumn("merged", merged)
         leaders = F.slice("merged.node", 1, max(width // 2, k + 1))
+        longer = F.size("merged") > F.size("beam")
         state = moved.select(
             "walker",
             "vector",
             F.col("merged").alias("beam"),
             F.array_except("merged.node", "beam.node").alias("frontier"),
-            (F.size(F.array_except(leaders, "beam.node")) > 0).alias("improved"),
+            (longer | (F.size(F.array_except(leaders, "beam.node")) > 0)).alias("improved"),
         )
         state = materialize(state, "beams")
         finished.append(state.where("not improved").select("walker", "beam"))
         active = state.where("improved")
         if active.isEmpty():
             return reduce(DataFrame.unionByName, finished)
-        frontier = active.select("walker", F.explode("frontier").alias("node"))
-        linked = frontier.join(graph.nodes.select("node", "links"), "node").groupBy("walker")
-        heading = active.join(linked.agg(F.flatten(F.collect_list("links")).alias("next")), "walker")
+        heading = active.join(_linked(graph, active, "frontier"), "walker")
+
+
+def _linked(graph: NeighbourGraph, walkers: DataFrame, nodes: str) -> DataFrame:
+    """Per walker, the ``next`` nodes that its ``nodes`` link to."""
+    frontier = walkers.select("walker", F.explode(nodes).alias("node"))
+    linked = frontier.join(graph.nodes.select("node", "links"), "node").groupBy("walker")
+    return linked.agg(F.flatten(F.collect_list("links")).alias("next"))
 
 
-def _score(graph: NeighbourGraph, heading: DataFrame, width: int) -> DataFrame:
-    """Per walker and block, the ``hits`` among its ``next`` nodes that are good enough for its beam."""
+def _blocks(graph: NeighbourGraph) -> int:
+    return max(-(-graph.size // graph.block_nodes), 1)
+
+
+def _visits(graph: NeighbourGraph, heading: DataFrame, width: int) -> DataFrame:
+    """Per walker and ``block``, the ``nodes`` to score there and the ``ceiling`` on costs that can enter its beam."""
     block_nodes = graph.block_nodes
     ceiling = F.coalesce(F.get("beam", width - 1)["cost"], F.lit(float("inf")))
     unseen = F.sort_array(F.array_except("next", "beam.node"))
@@ -110,6 +180,13 @@ def _score(graph: NeighbourGraph, heading: DataFrame, width: int) -> DataFrame:
             visits = visits.append_column("nodes", pa.ListArray.from_arrays(np.append(starts, len(nodes)), nodes))
             yield visits.append_column("block", pa.array(blocks[starts]))
 
+    return plans.mapInArrow(split_by_block, plans.schema.toNullable().add("block", "long"))
+
+
+def _score(graph: NeighbourGraph, visits: DataFrame, width: int) -> DataFrame:
+    """Per visit, the best ``width`` ``hits`` among its nodes that do not exceed its ceiling."""
+    block_nodes = graph.block_nodes
+
     def score_block(visits: pa.Table, stored: pa.Table) -> pa.Table:
         vectors = matrix(stored.sort_by("node")["vector"]).astype(np.float64)
         queries = matrix(visits["vector"], width=vectors.shape[1])[:, : vectors.shape[1]].astype(np.float64)
@@ -125,8 +202,11 @@ def _score(graph: NeighbourGraph, heading: DataFrame, width: int) -> DataFrame:
         offsets = np.cumsum([len(some) for some in nodes])
         return pa.table({"walker": visits["walker"], "hits": pa.ListArray.from_arrays(offsets, hits)})
 
-    visits = plans.mapInArrow(split_by_block, plans.schema.toNullable().add("block", "long"))
-    stored = graph.nodes.select(block_of("node", block_nodes), "node", "vector")
-    blocks = max(-(-graph.size // block_nodes), 1)
+    # A wider beam brings a block more nodes to score, so its visitors are dealt over as many more tasks.
+    parts = math.ceil(width / BEAM_WIDTH)
+    visits = visits.withColumn("block", F.col("block") * parts + F.col("walker") % parts)
+    first = block_of("node", block_nodes) * parts
+    stored = graph.nodes.select(F.explode(F.sequence(first, first + parts - 1)).alias("block"), "node", "vector")
+    blocks = _blocks(graph) * parts
     together = by_block(visits, blocks).cogroup(by_block(stored, blocks))
     return together.applyInArrow(score_block, f"walker bigint, hits {HITS}")

@@ -1,5 +1,7 @@
 """NN-descent and the graph search against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,25 @@ def test_a_sparse_graph_converges_and_serves_queries_that_are_not_in_it(spark):
     assert recall(found, exact) > 0.95
 
 
+@pytest.mark.parametrize("size, asked, linked", [(3_000, 700, True), (400, 20, False)])
+def test_the_beam_widens_until_it_finds_the_true_neighbours(spark, size, asked, linked):
+    points = np.random.default_rng(1).normal(size=(size, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id bigint, embedding array<double>")
+    # Few links make a small graph as hard to search as a large one. Without any, only the widest beam will do.
+    graph = build_graph(vectors, degree=4, max_passes=1)
+    if not linked:
+        graph = replace(graph, nodes=graph.nodes.withColumn("links", F.slice("links", 1, 0)))
+    asking = vectors.toDF("query_id", "embedding").where(F.col("query_id") < asked)
+    found = search_graph(graph, asking, 20, skip_own_id=True).collect()
+
+    products = points[:asked] @ points.T
+    np.fill_diagonal(products, -np.inf)
+    exact = [(query, 0, vec_id) for query, best in enumerate(np.argsort(-products)[:, :20]) for vec_id in best]
+    assert len(found) == len(exact)
+    assert recall(found, exact) >= (0.92 if linked else 1)
+
+
 def test_odd_vectors_take_no_part_and_copies_tie_by_id(spark):
     valid = [(n, [1.0, 1.0]) for n in range(10, 70)]
     valid += [(1, [3.0, 0.0]), (2, [-1.0, 0.5]), (3, [0.0, 2.0]), (-4, [3e30, 1.0])]
