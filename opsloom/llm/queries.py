@@ -98,7 +98,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         *map(count, base),
         F.sha2(listed(of_kind(*base)), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
-        count(secret_scan.CANDIDATES.kind),
+        count(secret_scan.RANDOM),
     )
 
 

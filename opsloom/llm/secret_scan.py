@@ -22,6 +22,10 @@ SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 MAX_CHARACTERS_PER_TOKEN = 2.0
+# Stricter, because long compound words in capitals come down to two characters per token.
+MAX_LETTERS_PER_TOKEN = 1.95
+# Shorter strings have too few tokens to tell a key from a name.
+MIN_KEY_LENGTH = 16
 CHARACTERS_AT_ONCE = 1_024
 # How the byte-level BPE vocabularies split text before they merge it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,9 +54,10 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
-CANDIDATES = Rule("random", r"[A-Za-z0-9+/_-]{20,}={0,2}")
+RANDOM = "random"
 
 _PLAIN_PART = r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)"
+WORDS_AND_NUMBERS = rf"[+/_-]*(?:{_PLAIN_PART}(?:[+/_-]+|=*$))*=*"
 # What looks random but is no secret.
 KNOWN_SHAPES = {
     "hexadecimal digest": r"(?:0x)?(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})",
@@ -60,34 +65,52 @@ KNOWN_SHAPES = {
     "name with a UUID": r"(?:.*[/_-])?(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?:[/_-].*)?",
     "ULID": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
     "object id": r"[0-9a-f]{24}",
-    "words and numbers": rf"[+/_-]*(?:{_PLAIN_PART}(?:[+/_-]+|=*$))*=*",
 }
 
 
-def secret_spans(text: Column, ranks_file: str, max_characters_per_token: float = MAX_CHARACTERS_PER_TOKEN) -> Column:
+def secret_spans(
+    text: Column,
+    ranks_file: str,
+    max_characters_per_token: float = MAX_CHARACTERS_PER_TOKEN,
+    max_letters_per_token: float = MAX_LETTERS_PER_TOKEN,
+    min_key_length: int = MIN_KEY_LENGTH,
+) -> Column:
     """A text's secrets as ``kind``, ``start`` and ``end``, in code points with the end excluded.
 
-    Spans are ordered by start and then as the ``BASE_RULES`` are, with ``random`` last. A candidate is ``random`` if
-    no base span covers it, it has none of the ``KNOWN_SHAPES``, and the tiktoken vocabulary in ``ranks_file`` gets
-    fewer than ``max_characters_per_token`` out of it.
+    Spans are ordered by start and then as the ``BASE_RULES`` are, with ``random`` last. A candidate is a run of at
+    least ``min_key_length`` letters, digits and ``+/_-``. It is ``random`` if no base span covers it, it has none of
+    the ``KNOWN_SHAPES``, and the tiktoken vocabulary in ``ranks_file`` gets fewer than ``max_characters_per_token``
+    out of it.
+
+    A candidate made of numbers and of words in one case or with a capital, as paths and constants are, is judged by
+    its words instead: one of at least ``min_key_length`` letters must get fewer than ``max_letters_per_token``.
     """
+    if min_key_length < 1:
+        raise ValueError(f"min_key_length must be positive, got {min_key_length}")
     ranks = Path(ranks_file).read_bytes()
+    candidates = Rule(RANDOM, rf"[A-Za-z0-9+/_-]{{{min_key_length},}}={{0,2}}")
 
     @F.arrow_udf(SPANS)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         encoding = tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
         known = re.compile("|".join(KNOWN_SHAPES.values()))
+        plain, long_words = re.compile(WORDS_AND_NUMBERS), re.compile(rf"[A-Za-z]{{{min_key_length},}}")
 
-        def looks_random(value: str) -> bool:
+        def characters_per_token(value: str) -> float:
             parts = (value[start : start + CHARACTERS_AT_ONCE] for start in range(0, len(value), CHARACTERS_AT_ONCE))
-            return len(value) < max_characters_per_token * sum(len(encoding.encode_ordinary(part)) for part in parts)
+            return len(value) / sum(len(encoding.encode_ordinary(part)) for part in parts)
+
+        def looks_random(value: str) -> bool:
+            if plain.fullmatch(value):
+                return any(characters_per_token(word) < max_letters_per_token for word in long_words.findall(value))
+            return characters_per_token(value) < max_characters_per_token
 
         for texts in batches:
             found = [[] for _ in range(len(texts))]
-            for rule in (*BASE_RULES, CANDIDATES):
+            for rule in (*BASE_RULES, candidates):
                 for row, value, start, end in rule.spans(texts):
-                    if rule is not CANDIDATES or (not known.fullmatch(value) and looks_random(value)):
+                    if rule is not candidates or (not known.fullmatch(value) and looks_random(value)):
                         found[row].append((rule.kind, start, end))
             yield pa.array([list(_in_order(spans)) for spans in found], pa.list_(SPAN))
 
@@ -97,17 +120,22 @@ def secret_spans(text: Column, ranks_file: str, max_characters_per_token: float
 def _in_order(spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
     covered_to = 0
     for kind, start, end in sorted(spans, key=lambda span: span[1]):
-        if kind != CANDIDATES.kind or end > covered_to:
+        if kind != RANDOM or end > covered_to:
             yield kind, start, end
         covered_to = max(covered_to, end)
 
 
 def scan_secrets(
-    docs: DataFrame, ranks_file: str, max_characters_per_token: float = MAX_CHARACTERS_PER_TOKEN
+    docs: DataFrame,
+    ranks_file: str,
+    max_characters_per_token: float = MAX_CHARACTERS_PER_TOKEN,
+    max_letters_per_token: float = MAX_LETTERS_PER_TOKEN,
+    min_key_length: int = MIN_KEY_LENGTH,
 ) -> DataFrame:
     """Every row with ``secrets``, the :func:`secret_spans` of its whole text; a column so named is replaced.
 
     Null and empty texts have an empty list. Rows are scanned one by one and never shuffled, so ids, repeats and other
     columns make no difference, and an empty table stays empty.
     """
-    return spread(docs).withColumn("secrets", secret_spans(F.col("text"), ranks_file, max_characters_per_token))
+    spans = secret_spans(F.col("text"), ranks_file, max_characters_per_token, max_letters_per_token, min_key_length)
+    return spread(docs).withColumn("secrets", spans)
