@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 @dataclass(frozen=True)
 class Rule:
-    """The leftmost non-overlapping matches of a pattern, whose ``group`` is the secret if it is long enough."""
+    """The leftmost non-overlapping matches of a pattern, without those whose ``group`` is too short."""
 
     kind: str
     pattern: str
@@ -46,7 +46,7 @@ class Rule:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, self.pattern)).to_pylist():
             for match in pattern.finditer(texts[row].as_py()):
                 if len(match[self.group]) >= self.min_length:
-                    yield row, match[self.group], *match.span(self.group)
+                    yield row, match[0], *match.span()
 
 
 BASE_RULES = (
@@ -77,6 +77,8 @@ def secret_spans(
 ) -> Column:
     """A text's secrets as ``kind``, ``start`` and ``end``, in code points with the end excluded.
 
+    A base span is its pattern's whole match, so that of an assignment runs from its name to the end of its value.
+
     Spans are ordered by start and then as the ``BASE_RULES`` are, with ``random`` last. A candidate is a run of at
     least ``min_key_length`` letters, digits and ``+/_-``. It is ``random`` if no base span covers it, it has none of
     the ``KNOWN_SHAPES``, and the tiktoken vocabulary in ``ranks_file`` gets fewer than ``max_characters_per_token``
