@@ -15,6 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
@@ -248,9 +249,12 @@ def _block_hits(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
 
 def _nearest_in_block(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     tie_order = ["item_id", *(name for name in items.column_names if name not in ("item_id", "vector"))]
-    items = items.sort_by([(name, "ascending") for name in tie_order])
-    asking, found, distances = closest(to_matrix(queries["vector"]), to_matrix(items["vector"]), k)
-    hits = items.drop_columns("vector").take(found).append_column("distance", pa.array(distances))
+    order = pc.sort_indices(items, [(name, "ascending") for name in tie_order]).to_numpy()
+    stored = to_matrix(items["vector"])
+    if (order[1:] < order[:-1]).any():
+        stored = stored[order]
+    asking, found, distances = closest(to_matrix(queries["vector"]), stored, k)
+    hits = items.drop_columns("vector").take(order[found]).append_column("distance", pa.array(distances))
     return hits.add_column(0, "query_id", queries["query_id"].take(asking))
 
 

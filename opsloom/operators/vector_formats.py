@@ -2,10 +2,13 @@
 
 Spark reads, writes and shuffles an array one value at a time, but copies a binary value whole. Long
 vectors are therefore stored and shuffled packed: their 32-bit little-endian floats, one after another.
+
+All three forms lay out the values alike. A batch of them takes tens of megabytes, so a conversion shares its memory.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ def pack(vector: Column) -> Column:
 
     @F.arrow_udf("binary")
     def packed(vectors: pa.Array) -> pa.Array:
-        return with_gaps(to_bytes(to_matrix(vectors.drop_null())), vectors.is_valid())
+        return with_gaps(to_bytes(to_matrix(vectors)), vectors.is_valid())
 
     return packed(vector)
 
@@ -27,33 +30,46 @@ def unpack(packed: Column) -> Column:
 
     @F.arrow_udf("array<float>")
     def unpacked(vectors: pa.Array) -> pa.Array:
-        return with_gaps(to_lists(to_matrix(vectors.drop_null())), vectors.is_valid())
+        return with_gaps(to_lists(to_matrix(vectors)), vectors.is_valid())
 
     return unpacked(packed)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A matrix with one row for each of some non-null vectors, packed or not."""
-    if len(vectors) == 0:
+    """A matrix with one row for each vector that is not null, packed or not."""
+    count = len(vectors) - vectors.null_count
+    if count == 0:
         return np.empty((0, 1), FLOAT)
     if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
-        width = len(vectors[0].as_py())
-        fixed = vectors.cast(pa.binary(width))
-        values = np.frombuffer(fixed.buffers()[1].slice(fixed.offset * width, len(fixed) * width), FLOAT)
-    elif len(vectors.value_lengths().unique()) == 1:
-        values = vectors.flatten().to_numpy().astype(FLOAT, copy=False)
-    else:
+        vectors = vectors.chunk(0) if vectors.num_chunks == 1 else vectors.combine_chunks()
+    packed = pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type)
+    if pc.count_distinct(pc.binary_length(vectors) if packed else vectors.value_lengths()).as_py() != 1:
         raise ValueError("All vectors must have the same length")
-    return values.reshape(len(vectors), -1)
+    values = _packed_values(vectors) if packed else vectors.flatten().to_numpy().astype(FLOAT, copy=False)
+    return values.reshape(count, -1)
+
+
+def _packed_values(vectors: pa.Array) -> np.ndarray:
+    offsets = _offsets(vectors)
+    # Arrow allows a null to take up bytes, though it rarely does.
+    if np.diff(offsets)[np.asarray(vectors.is_null())].any():
+        return _packed_values(vectors.drop_null())
+    return np.frombuffer(vectors.buffers()[2][offsets[0] : offsets[-1]], FLOAT)
+
+
+def _offsets(vectors: pa.Array) -> np.ndarray:
+    offset = np.dtype(np.int64 if pa.types.is_large_binary(vectors.type) else np.int32)
+    return np.frombuffer(vectors.buffers()[1], offset, len(vectors) + 1, vectors.offset * offset.itemsize)
+
+
+def _cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.array(offsets * data.itemsize, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def to_bytes(matrix: np.ndarray) -> pa.Array:
     """Each row of a matrix as a packed vector."""
-    data = pa.py_buffer(np.ascontiguousarray(matrix, FLOAT))
-    fixed = pa.Array.from_buffers(pa.binary(FLOAT.itemsize * matrix.shape[1]), len(matrix), [None, data])
-    return fixed.cast(pa.binary())
+    return _cut_bytes(np.ascontiguousarray(matrix, FLOAT), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:
@@ -62,7 +78,13 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.astype(FLOAT, copy=False).ravel())
 
 
-def with_gaps(values: pa.Array, present: pa.Array | np.ndarray) -> pa.Array:
-    """The values, in order, at the places where ``present`` is true, and null elsewhere."""
+def with_gaps(vectors: pa.Array, present: pa.Array | np.ndarray) -> pa.Array:
+    """The vectors from :func:`to_bytes` or :func:`to_lists` where ``present`` is true, in order, and null elsewhere."""
     present = np.asarray(present)
-    return values if present.all() else values.take(pa.array(np.cumsum(present) - 1, mask=~present))
+    if present.all():
+        return vectors
+    offsets = _offsets(vectors)[np.append(0, np.cumsum(present))]
+    buffers = [pa.py_buffer(np.packbits(present, bitorder="little")), pa.py_buffer(offsets)]
+    if pa.types.is_list(vectors.type):
+        return pa.Array.from_buffers(vectors.type, len(present), buffers, children=[vectors.values])
+    return pa.Array.from_buffers(vectors.type, len(present), [*buffers, vectors.buffers()[2]])

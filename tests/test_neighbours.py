@@ -14,7 +14,7 @@ from opsloom.operators.neighbours import (
     neighbour_graph,
 )
 from opsloom.operators.vector_blocks import closest
-from opsloom.operators.vector_formats import pack, to_bytes, unpack
+from opsloom.operators.vector_formats import pack, to_bytes, to_lists, to_matrix, unpack, with_gaps
 from opsloom.plans.comments.queries import nearest_vectors_approx
 from tests.support import as_if_large, assert_same_rows, shuffled, sql_rows
 
@@ -56,6 +56,17 @@ def test_packed_vectors_are_little_endian_floats_and_come_back_unchanged(spark,
     assert results == [(vector and struct.pack("<2f", *vector), vector) for vector in vectors]
 
 
+@pytest.mark.parametrize("convert", [to_bytes, to_lists])
+def test_a_batch_with_gaps_changes_form_without_being_copied(convert):
+    matrix, present = random_vectors(6, 0), np.arange(9) % 3 > 0
+    vectors = with_gaps(convert(matrix), present)
+    vectors.validate(full=True)
+    assert vectors.is_valid().to_pylist() == present.tolist() and vectors.drop_null() == convert(matrix)
+    assert vectors.buffers()[-1].address == matrix.ctypes.data
+    back = to_matrix(pa.chunked_array([vectors[2:8]]))
+    assert np.array_equal(back, matrix[1:5]) and np.shares_memory(back, matrix)
+
+
 @pytest.mark.parametrize("scale, offset", [(1, 0), (1e-30, 0), (1e30, 0), (1e-3, 1e3)])
 def test_a_block_is_searched_exactly_at_any_magnitude(scale, offset):
     queries, items = ((random_vectors(n, n) * scale + offset).astype(np.float32) for n in (40, 300))
