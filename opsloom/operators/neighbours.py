@@ -25,8 +25,8 @@ from opsloom.functions.vectors import l2_distance
 from opsloom.operators.joins import lookup_join
 from opsloom.operators.ranking import top_per_group
 from opsloom.operators.sizing import hot_key_rows
-from opsloom.operators.vector_blocks import closest
-from opsloom.operators.vector_formats import to_bytes, to_matrix
+from opsloom.operators.vector_blocks import closest, closest_in_cells
+from opsloom.operators.vector_formats import COMPACT, FLOAT, compact, to_compact, to_matrix
 from opsloom.sources.scratch import materialize
 from opsloom.sources.warehouse import Output
 
@@ -78,6 +78,9 @@ class CellIndex:
     leaders of their own. So a new item changes only the answers around it, and ``broadcast_limit`` changes none.
 
     ``levels`` holds the items, their leaders and so on, each with its ``_cell``, up to the ``top_count`` last leaders.
+
+    Leaders that take no more room than ``broadcast_limit`` packed vectors are sent to the rows, which then find their
+    cells through all those levels in one pass. Only for a larger level are the rows shuffled to the leaders.
     """
 
     levels: Sequence[DataFrame]
@@ -111,7 +114,7 @@ class CellIndex:
         for level in range(top, -1, -1):
             members = items.where(rank >= level).select("item_id", "vector") if level else items
             if level < top:
-                placed = index._route(members, "item_id").withColumn("_cell", F.col("_cells")[0]).drop("_cells")
+                placed = index._route(members, "item_id", 1).withColumn("_cell", F.col("_cells")[0]).drop("_cells")
                 members = materialize(placed, "cells")
             index = replace(index, levels=[members, *index.levels])
         return index
@@ -124,7 +127,7 @@ class CellIndex:
         items, *leaders = self.levels
         if not leaders:
             return nearest_neighbours(queries, items, k, self.broadcast_limit)
-        routed = replace(self, levels=leaders)._route(queries.select("query_id", "vector"), "query_id")
+        routed = replace(self, levels=leaders)._route(queries.select("query_id", "vector"), "query_id", self.probes)
         probing = materialize(routed, "probes").select("query_id", "vector", F.explode("_cells").alias("_cell"))
         return _search_cells(probing, items, k)
 
@@ -144,12 +147,20 @@ class CellIndex:
         levels = [output.spark.read.parquet(f"{folder}/{number}") for number in range(details.pop("levels"))]
         return cls(levels, **details)
 
-    def _route(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``_cells``: the ids of the items of this index that are nearest to each row, nearest first."""
-        if len(self.levels) == 1 and self.top_count <= self.broadcast_limit:
-            return _route_by_broadcast(rows, self.levels[0].toArrow(), self.probes)
-        rows = materialize(rows, "vectors")
-        hits = self.search(rows.select(F.col(key).alias("query_id"), "vector"), self.probes)
+    def _fits_broadcast(self) -> bool:
+        if len(self.levels) == 1:
+            return self.top_count <= self.broadcast_limit
+        largest, share = self.levels[0], F.lit(1)
+        if isinstance(largest.schema["vector"].dataType, StructType):
+            share = (F.length("vector.bits") + F.length("vector.values")) / (F.col("vector.size") * FLOAT.itemsize)
+        return largest.agg(F.sum(share)).first()[0] <= self.broadcast_limit
+
+    def _route(self, rows: DataFrame, key: str, k: int) -> DataFrame:
+        """Add ``_cells``: the ids of each row's ``k`` hits in this index, nearest first. Vectors are made compact."""
+        if self._fits_broadcast():
+            return _route_by_broadcast(rows, [members.toArrow() for members in self.levels], self.probes, k)
+        rows = materialize(rows.withColumn("vector", compact(F.col("vector"))), "vectors")
+        hits = self.search(rows.select(F.col(key).alias("query_id"), "vector"), k)
         in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "item_id")))["item_id"]
         return rows.join(hits.groupBy(F.col("query_id").alias(key)).agg(in_order.alias("_cells")), key)
 
@@ -179,20 +190,24 @@ def neighbour_graph(items: DataFrame, k: int, probes: int = GRAPH_PROBES) -> Dat
     return unpacked.select("query_id", "hit.item_id", "hit.distance", (F.col("place") + 1).alias("hit_rank"))
 
 
-def _route_by_broadcast(rows: DataFrame, leaders: pa.Table, probes: int) -> DataFrame:
-    """Add ``_cells``, the ids of the nearest leaders, and pack the vectors for a cheaper shuffle."""
-    shared = rows.sparkSession.sparkContext.broadcast(leaders.sort_by("item_id"))
-    reached = min(probes, leaders.num_rows)
+def _route_by_broadcast(rows: DataFrame, levels: Sequence[pa.Table], probes: int, k: int) -> DataFrame:
+    """Add ``_cells``: the ``k`` nearest leaders of the first level that a descent from the last one reaches."""
+    *lower, top = levels
+    top = top.append_column("_cell", pa.array(np.zeros(len(top), np.int64)))
+    downwards = [level.sort_by([("_cell", "ascending"), ("item_id", "ascending")]) for level in (top, *lower[::-1])]
+    shared = rows.sparkSession.sparkContext.broadcast(list(zip(downwards, [probes] * len(lower) + [k])))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, centres = shared.value["item_id"].to_numpy().astype(np.int64), to_matrix(shared.value["vector"])
         for batch in batches:
             vectors = to_matrix(batch["vector"])
-            _, nearest, _ = closest(vectors, centres, reached)
-            cells = pa.FixedSizeListArray.from_arrays(ids[nearest], reached).cast(pa.list_(pa.int64()))
-            yield batch.drop_columns("vector").append_column("vector", to_bytes(vectors)).append_column("_cells", cells)
-
-    schema = StructType(list(rows.drop("vector").schema)).add("vector", "binary").add("_cells", ArrayType(LongType()))
+            asking, reached = np.arange(len(batch)), np.zeros(len(batch), np.int64)
+            for leaders, wanted in shared.value:
+                asking, reached = closest_in_cells(vectors, asking, reached, leaders, wanted)
+            cells = pa.ListArray.from_arrays(np.searchsorted(asking, np.arange(len(batch) + 1)), reached)
+            others = batch.drop_columns("vector")
+            yield others.append_column("vector", to_compact(vectors)).append_column("_cells", cells)
+
+    schema = StructType(list(rows.drop("vector").schema)).add("vector", COMPACT).add("_cells", ArrayType(LongType()))
     return rows.mapInArrow(route, schema)
 
 

@@ -3,6 +3,9 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+
+from opsloom.operators.vector_formats import to_matrix
 
 # The size of the intermediate matrices, chosen to stay within the processor's caches.
 CELLS_PER_STEP = 1 << 20
@@ -33,6 +36,28 @@ def closest(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray,
     return asking, found, distances
 
 
+def closest_in_cells(
+    queries: np.ndarray, asking: np.ndarray, cells: np.ndarray, items: pa.Table, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Query positions and item ids of each query's ``k`` nearest items in its cells, nearest first, ties by lower id.
+
+    The query at ``asking[n]`` searches ``cells[n]``. ``items`` are sorted by ``_cell`` and ``item_id``.
+    """
+    ids, homes = items["item_id"].to_numpy().astype(np.int64), items["_cell"].to_numpy()
+    by_cell = np.argsort(cells, kind="stable")
+    probed, firsts = np.unique(cells[by_cell], return_index=True)
+    parts = [(asking[:0], ids[:0], np.empty(0))]
+    for cell, visitors in zip(probed, np.split(asking[by_cell], firsts[1:])):
+        start, end = (np.searchsorted(homes, cell, side) for side in ("left", "right"))
+        visitor, found, distances = closest(queries[visitors], to_matrix(items["vector"][start:end]), k)
+        parts.append((visitors[visitor], ids[start + found], distances))
+    asking, found, distances = map(np.concatenate, zip(*parts))
+    order = np.lexsort((found, distances, asking))
+    asking, found = asking[order], found[order]
+    best = np.arange(len(order)) - np.searchsorted(asking, asking) < k
+    return asking[best], found[best]
+
+
 def _short_list(queries: np.ndarray, items: np.ndarray, item_norms: np.ndarray, k: int):
     """The pairs, ordered by query, that are among the ``k`` nearest or within rounding error of them."""
     query_norms = np.einsum("ij,ij->i", queries, queries, dtype=np.float64)

@@ -4,6 +4,9 @@ Spark reads, writes and shuffles an array one value at a time, but copies a bina
 vectors are therefore stored and shuffled packed: their 32-bit little-endian floats, one after another.
 
 All three forms lay out the values alike. A batch of them takes tens of megabytes, so a conversion shares its memory.
+
+Vectors that are written and shuffled several times can be made compact: a bit for each value tells whether it is
+other than zero, and only those values are kept. Nothing is lost, and a vector without zeros grows by a thirty-second.
 """
 
 import numpy as np
@@ -11,8 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 FLOAT = np.dtype("<f4")
+COMPACT = StructType().add("size", "integer").add("bits", "binary").add("values", "binary")
 
 
 def pack(vector: Column) -> Column:
@@ -35,13 +40,25 @@ def unpack(packed: Column) -> Column:
     return unpacked(packed)
 
 
+def compact(vector: Column) -> Column:
+    """A column of equally long vectors in any form, none of them null, in the compact form."""
+
+    @F.arrow_udf(COMPACT)
+    def compacted(vectors: pa.Array) -> pa.Array:
+        return to_compact(to_matrix(vectors))
+
+    return compacted(vector)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A matrix with one row for each vector that is not null, packed or not."""
+    """A matrix with one row for each vector that is not null, whatever their form."""
     count = len(vectors) - vectors.null_count
     if count == 0:
         return np.empty((0, 1), FLOAT)
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.chunk(0) if vectors.num_chunks == 1 else vectors.combine_chunks()
+    if pa.types.is_struct(vectors.type):
+        return _expanded(*vectors.flatten())
     packed = pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type)
     if pc.count_distinct(pc.binary_length(vectors) if packed else vectors.value_lengths()).as_py() != 1:
         raise ValueError("All vectors must have the same length")
@@ -49,12 +66,19 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(count, -1)
 
 
-def _packed_values(vectors: pa.Array) -> np.ndarray:
+def _expanded(sizes: pa.Array, bits: pa.Array, values: pa.Array) -> np.ndarray:
+    kept = np.unpackbits(_packed_values(bits, np.uint8).reshape(len(bits), -1), axis=1, count=sizes[0].as_py())
+    matrix = np.zeros(kept.shape, FLOAT)
+    matrix.reshape(-1)[np.flatnonzero(kept.view(bool))] = _packed_values(values)
+    return matrix
+
+
+def _packed_values(vectors: pa.Array, dtype: np.dtype = FLOAT) -> np.ndarray:
     offsets = _offsets(vectors)
     # Arrow allows a null to take up bytes, though it rarely does.
     if np.diff(offsets)[np.asarray(vectors.is_null())].any():
-        return _packed_values(vectors.drop_null())
-    return np.frombuffer(vectors.buffers()[2][offsets[0] : offsets[-1]], FLOAT)
+        return _packed_values(vectors.drop_null(), dtype)
+    return np.frombuffer(vectors.buffers()[2][offsets[0] : offsets[-1]], dtype)
 
 
 def _offsets(vectors: pa.Array) -> np.ndarray:
@@ -72,6 +96,19 @@ def to_bytes(matrix: np.ndarray) -> pa.Array:
     return _cut_bytes(np.ascontiguousarray(matrix, FLOAT), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def to_compact(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as a compact vector."""
+    matrix = np.ascontiguousarray(matrix, FLOAT)
+    kept = matrix.view(np.uint32) != 0
+    bits = np.packbits(kept, axis=1)
+    parts = [
+        pa.array(np.full(len(matrix), matrix.shape[1], np.int32)),
+        _cut_bytes(bits, np.arange(len(bits) + 1) * bits.shape[1]),
+        _cut_bytes(matrix.take(np.flatnonzero(kept)), np.append(0, np.cumsum(np.count_nonzero(kept, axis=1)))),
+    ]
+    return pa.StructArray.from_arrays(parts, COMPACT.names)
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """Each row of a matrix as an array of floats."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
