@@ -5,6 +5,7 @@ A corpus has far fewer distinct pre-tokens than occurrences, so only the distinc
 
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 TEXT_BYTES_AT_ONCE = 2**22
@@ -84,6 +86,8 @@ class PretokenEncoder:
 class _TokenizersEncoder(PretokenEncoder):
     # Few enough that the library's objects for them stay in the processor's cache.
     TEXTS_PER_CALL = 16
+    WORDS_PER_TEXT = 64
+    WORD = r"^[ \n]\pL*[A-Za-z]\pL*$"
 
     def __init__(self, content: bytes):
         # Spark gives a task one core.
@@ -91,6 +95,44 @@ class _TokenizersEncoder(PretokenEncoder):
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._word_ends = self._find_word_ends()
+
+    def _find_word_ends(self) -> list[int]:
+        """The ids that are marked as ending a word, provided that every word is sure to end in one."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if not suffix or any(token.content.strip().isalpha() for token in added):
+            return []
+        tokens = self._tokenizer.get_vocab()
+        if not all(byte + suffix in tokens for byte in ByteLevel.alphabet()):
+            return []
+        return [number for token, number in tokens.items() if token.endswith(suffix)]
+
+    def encode(self, pretokens: pa.Array) -> pa.LargeListArray:
+        """Each pre-token's ids.
+
+        The library has a high cost per text. Where the vocabulary marks the ends of words, many words are therefore
+        encoded as one text and told apart by the marks. A text with more marks than words is encoded word by word.
+        """
+        if not self._word_ends:
+            return super().encode(pretokens)
+        places = np.flatnonzero(np.asarray(pc.match_substring_regex(pretokens, self.WORD)))
+        words, ids, text_offsets = pretokens.take(places).to_pylist(), array("i"), [0]
+        for start in range(0, len(words), self.WORDS_PER_TEXT):
+            ids.fromlist(*self.encode_texts(["".join(words[start : start + self.WORDS_PER_TEXT])]))
+            text_offsets.append(len(ids))
+        ids = np.asarray(ids, np.int32)
+        offsets = np.append(0, np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1)
+        first_words = np.searchsorted(offsets, text_offsets)
+        text, position = np.divmod(np.arange(len(words)), self.WORDS_PER_TEXT)
+        told_apart = (np.diff(first_words) == np.bincount(text))[text]
+
+        rows = np.full(len(pretokens), -1)
+        rows[places[told_apart]] = (first_words[text] + position)[told_apart]
+        others = np.flatnonzero(rows < 0)
+        rows[others] = len(offsets) - 1 + np.arange(len(others))
+        parts = [pa.LargeListArray.from_arrays(offsets, ids), super().encode(pretokens.take(others))]
+        return pa.concat_arrays(parts).take(rows)
 
     def encode_texts(self, texts: Sequence[str]) -> list[list[int]]:
         calls = (texts[start : start + self.TEXTS_PER_CALL] for start in range(0, len(texts), self.TEXTS_PER_CALL))

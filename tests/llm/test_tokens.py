@@ -1,7 +1,8 @@
 """Pre-tokens, token counts, the range coder and token files, against the tokenizer libraries on whole texts."""
 
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,17 @@ def test_pretokens_encode_like_the_whole_text(name):
     check()
 
 
+def test_many_words_reach_the_tokenizer_as_few_texts_and_keep_their_own_ids():
+    encoder, encode_whole = Vocabulary.read(tokenizer_path(TOKENIZERS[0])).load(), whole_text_encoder(TOKENIZERS[0])
+    words = list(map("".join, product(" \n", "ThéΣ日", *["aeqñß"] * 3, ["", "ing"])))
+    words = [f"{word}x" for word in words]
+    # In lower case the first of these falls into three words, and the others are not plain words at all.
+    words[700:700] = [" İstanbul", " it's", " 42", " ", ".", "start", " <|endoftext|>"]
+    with patch.object(encoder, "encode_texts", wraps=encoder.encode_texts) as asked:
+        assert encoder.encode(pa.array(words, pa.large_string())).to_pylist() == list(map(encode_whole, words))
+    assert sum(len(call.args[0]) for call in asked.call_args_list) < len(words) / 10
+
+
 def test_a_tokenizer_that_merges_across_spaces_is_refused(tmp_path):
     Tokenizer(models.BPE({"a": 0, " ": 1, "a ": 2}, [("a", " ")])).save(path := str(tmp_path / "phrases.json"))
     with pytest.raises(ValueError, match="across white space"):
