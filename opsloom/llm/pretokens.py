@@ -8,21 +8,24 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, chain, cycle, pairwise, product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 TEXT_BYTES_AT_ONCE = 2**22
 PRETOKENS_AT_ONCE = 8_192
 
 PUNCTUATION = ".,;:!?"
+# The rest of ASCII's punctuation, except the apostrophe and the underscore, which often count as parts of a word.
+SYMBOLS = '"#$%&()*+-/<=>@[\\]^`{|}~'
 # What a token or special string looks like that no pre-token could hold.
 SPANS_A_CUT = re.compile(rf"[^▁\s][▁ \n]|[A-Za-z][{PUNCTUATION}]")
 
@@ -64,6 +67,9 @@ class PretokenEncoder:
     def encode_texts(self, texts: Sequence[str]) -> list[list[int]]:
         raise NotImplementedError
 
+    def largest_id(self) -> int:
+        raise NotImplementedError
+
     def _encode_pretokens(self, pretokens: Sequence[str]) -> list[list[int]]:
         return self.encode_texts(pretokens)
 
@@ -88,6 +94,7 @@ class _TokenizersEncoder(PretokenEncoder):
     TEXTS_PER_CALL = 16
     WORDS_PER_TEXT = 64
     WORD = r"^[ \n]\pL*[A-Za-z]\pL*$"
+    ASCII_WORD = r"^[ \n][A-Za-z]{1,32}$"
 
     def __init__(self, content: bytes):
         # Spark gives a task one core.
@@ -95,7 +102,40 @@ class _TokenizersEncoder(PretokenEncoder):
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_ends = self._find_word_ends()
+        self._word_ends = np.array(self._find_word_ends(), np.int32)
+        self._marks = PUNCTUATION + self._find_separate_symbols()
+        self._for_ascii = self._find_ascii_tokenizer()
+
+    def _find_ascii_tokenizer(self) -> Tokenizer | None:
+        """The same model without the costly steps before it, if these only put ASCII words into lower case."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if normalizer is None or splitter is None or any(re.fullmatch(r"[\w\s]*", token.content) for token in added):
+            return None
+        words = [*ascii_letters, *map("".join, product(ascii_letters, repeat=2)), "a" * 32, "Z" * 32]
+        probe = "".join(space + word for space, word in zip(cycle(" \n"), words))
+        if [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(probe))] != probe.lower().split():
+            return None
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = WhitespaceSplit()
+        return tokenizer
+
+    def _find_separate_symbols(self) -> str:
+        """The symbols that the tokenizer itself splits from any letter before them, and that no added token holds."""
+        splitter = self._tokenizer.pre_tokenizer
+        if splitter is None:
+            return ""
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+
+        def is_separate(symbol: str) -> bool:
+            rests = cycle([symbol, 2 * symbol, symbol + "ab", symbol + "Z", symbol + "1"])
+            parts = [part for letter, rest in zip(ascii_letters, rests) for part in (" a" + letter, rest)]
+            text = "".join(parts)
+            starts = {start for _, (start, _) in splitter.pre_tokenize_str(text)}
+            whole, *in_parts = self.encode_texts([text, *parts])
+            return starts.issuperset(list(accumulate(map(len, parts)))[::2]) and whole == list(chain(*in_parts))
+
+        return "".join(symbol for symbol in SYMBOLS if symbol not in added and is_separate(symbol))
 
     def _find_word_ends(self) -> list[int]:
         """The ids that are marked as ending a word, provided that every word is sure to end in one."""
@@ -108,18 +148,29 @@ class _TokenizersEncoder(PretokenEncoder):
             return []
         return [number for token, number in tokens.items() if token.endswith(suffix)]
 
+    def cut(self, texts: pa.Array) -> pa.LargeListArray:
+        return _cut(texts, self._marks)
+
     def encode(self, pretokens: pa.Array) -> pa.LargeListArray:
         """Each pre-token's ids.
 
         The library has a high cost per text. Where the vocabulary marks the ends of words, many words are therefore
         encoded as one text and told apart by the marks. A text with more marks than words is encoded word by word.
         """
-        if not self._word_ends:
+        if not len(self._word_ends):
             return super().encode(pretokens)
         places = np.flatnonzero(np.asarray(pc.match_substring_regex(pretokens, self.WORD)))
-        words, ids, text_offsets = pretokens.take(places).to_pylist(), array("i"), [0]
-        for start in range(0, len(words), self.WORDS_PER_TEXT):
-            ids.fromlist(*self.encode_texts(["".join(words[start : start + self.WORDS_PER_TEXT])]))
+        # ASCII words are kept together, since texts of only those can take a shorter way.
+        is_ascii = np.asarray(pc.match_substring_regex(pretokens, self.ASCII_WORD))[places]
+        places, first_ascii = np.append(places[~is_ascii], places[is_ascii]), np.count_nonzero(~is_ascii)
+        words, ids, text_offsets = pretokens.take(places), array("i"), [0]
+        starts = range(0, len(words), self.WORDS_PER_TEXT)
+        texts = pc.binary_join(pa.LargeListArray.from_arrays([*starts, len(words)], words), pa.scalar("", words.type))
+        for start, joined in zip(starts, texts.to_pylist()):
+            if self._for_ascii is not None and start >= first_ascii:
+                ids.fromlist(self._for_ascii.encode_batch_fast([joined.lower()], add_special_tokens=False)[0].ids)
+            else:
+                ids.fromlist(*self.encode_texts([joined]))
             text_offsets.append(len(ids))
         ids = np.asarray(ids, np.int32)
         offsets = np.append(0, np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1)
@@ -138,6 +189,9 @@ class _TokenizersEncoder(PretokenEncoder):
         calls = (texts[start : start + self.TEXTS_PER_CALL] for start in range(0, len(texts), self.TEXTS_PER_CALL))
         return [one.ids for some in calls for one in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
 
+    def largest_id(self) -> int:
+        return max(self._tokenizer.get_vocab().values(), default=0)
+
     def respects_cuts(self) -> bool:
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         return not any(map(SPANS_A_CUT.search, added)) and super().respects_cuts()
@@ -162,13 +216,16 @@ class _SentencePieceEncoder(PretokenEncoder):
     def cut(self, texts: pa.Array) -> pa.LargeListArray:
         return _cut(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
 
+    def largest_id(self) -> int:
+        return self._processor.get_piece_size() - 1
+
     def respects_cuts(self) -> bool:
         pieces = self._processor.id_to_piece(list(range(self._processor.get_piece_size())))
         return not any(map(SPANS_A_CUT.search, pieces)) and super().respects_cuts()
 
 
-def _cut(texts: pa.Array) -> pa.LargeListArray:
-    """Cut, without copying, where a space or line feed starts white space and where punctuation follows a letter."""
+def _cut(texts: pa.Array, marks: str = PUNCTUATION) -> pa.LargeListArray:
+    """Cut, without copying, where a space or line feed starts white space and where a mark follows a letter."""
     texts = texts.fill_null("").cast(pa.large_string())
     _, offsets, content = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -181,8 +238,9 @@ def _cut(texts: pa.Array) -> pa.LargeListArray:
     ending = sum(data.take(after_wide - back, mode="clip").astype(np.int32) << 8 * (back - 1) for back in (1, 2, 3))
     spaces = [int.from_bytes(chr(space).encode()) for space in WIDE_SPACES]
     is_cut[after_wide[np.isin(ending, spaces) | np.isin(ending & 0xFFFF, spaces)]] = False
-    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == ord(mark) for mark in PUNCTUATION]))
-    is_cut[marks[(data[marks] | 0x20) - ord("a") < 26] + 1] = True
+    is_letter = (data | 0x20) - ord("a") < 26
+    after_letter = np.flatnonzero((is_letter[:-1] > is_letter[1:]) & (data[1:].view(np.int8) > ord(" "))) + 1
+    is_cut[after_letter[np.isin(np.arange(128), list(marks.encode()))[data[after_letter]]]] = True
     is_cut[offsets] = True
 
     cuts = np.flatnonzero(is_cut)

@@ -6,12 +6,15 @@ Every block starts from an empty model and has its own checksum, so it can be de
     alphabet   the gaps between its distinct ids; a byte of 255 adds to the next one
     code       the range coder's output, in little-endian 32-bit words
 
-Coding is sequential within a block. To keep it in NumPy, many blocks advance together, one lane each.
+Coding is sequential within a block. To keep it in NumPy, many blocks advance together, one lane each. The tables
+of all lanes do not fit the processor's cache, so only the decoder keeps them. The encoder knows a block's ids ahead,
+and works out what the tables would hold one block at a time.
 """
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -31,8 +34,16 @@ ORDER_2_SLOTS = 2**11
 ORDER_2_MULTIPLIER = 89
 RECOUNT_STEPS = (0, 128, 512, 1_024, 2_048, 3_072, 4_096, 6_144, 8_192, 12_288)
 
-WORD = np.uint64(32)
-WORD_RANGE = np.uint64(2**32)
+STEPS = np.arange(MAX_BLOCK_IDS, dtype=np.int32)
+LATEST_RECOUNT = np.searchsorted(RECOUNT_STEPS, STEPS, side="right") - 1
+COLUMNS_AT_ONCE = 32
+
+# A step costs as much in NumPy's calls as in their arithmetic. Calls are quickest on arrays of one type and shape,
+# so the code for a step avoids mixed types and broadcasting, and its constants are arrays without dimensions.
+WORD, WORD_RANGE = (np.array(value, np.uint64) for value in (32, 2**32))
+ONE, HALF, LOW_HALF, COUNT_SHIFT = (np.array(value, np.int32) for value in (1, 16, 0xFFFF, COUNT_BITS))
+SLOT_FACTOR, SLOT_MASK = (np.array(value, np.int32) for value in (ORDER_2_MULTIPLIER, ORDER_2_SLOTS - 1))
+TAG_SHIFT, FIRST_TAG = np.array(SYMBOL_BITS, np.int32), np.array(2**SYMBOL_BITS, np.uint32)
 FULL_RANGE = np.uint64(2**64 - 1)
 
 
@@ -46,71 +57,170 @@ class _Mixer:
     Order 0 is the count of each symbol so far, brought up to date at ``RECOUNT_STEPS``. Orders 1 and 2 each put their
     weight on the symbol that followed the same one or two symbols last time. After every symbol, the weights take a
     gradient step towards a shorter code. Each lane learns one pair of them for every combination of orders that have a
-    prediction of their own. Symbols are numbered from 1 through all lanes, and 0 stands for no prediction.
+    prediction of their own.
     """
 
     def __init__(self, alphabet_sizes: Sequence[int]):
-        lanes = np.arange(len(alphabet_sizes), dtype=np.int32)
-        self.bounds = np.cumsum([1, *alphabet_sizes], dtype=np.int32)
-        self.counts = np.ones(self.bounds[-1], np.int32)
-        self._counted, self._count_total = 0, np.diff(self.bounds) << COUNT_BITS
-        self._after_one = np.zeros(self.bounds[-1], np.int32)
-        self._after_two = np.zeros(len(lanes) * ORDER_2_SLOTS, np.int32)
-        self._first_slot = lanes * ORDER_2_SLOTS
-        self._last = self._before_last = self.bounds[:-1]
+        self._sizes = np.array(alphabet_sizes, np.int32)
+        self._count_total = self._sizes << COUNT_BITS
         self._predicts = np.array([[[0, 1, 0, 1]], [[0, 0, 1, 1]]], np.float32)
         self._weights = self._predicts * (self._count_total[:, None] / 4).astype(np.float32)
-        self._first_weight = np.arange(0, self._weights.size, 4).reshape(2, -1)
+        self._by_order, self._first_weight = self._weights.reshape(2, -1), 4 * np.arange(len(self._sizes))
 
-    def recount(self, symbols: np.ndarray) -> None:
-        """Bring order 0 up to date with all ``symbols`` so far, one row per step."""
-        np.add.at(self.counts, symbols[self._counted :].T.ravel(), np.int32(1))
-        self._counted = len(symbols)
-        self._edges = np.zeros(len(self.counts) + 1, np.int32)
-        np.cumsum(self.counts << COUNT_BITS, out=self._edges[1:])
-        self._origin, total = self._edges[self.bounds[:-1]], np.diff(self._edges[self.bounds])
+    def recount(self, step: int) -> None:
+        """Scale the weights to an order 0 that has counted all symbols before ``step``."""
+        total = (self._sizes + step) << COUNT_BITS
         relative = np.maximum(self._weights / self._count_total[:, None], self._predicts * LEAST_WEIGHT)
         self._weights[:], self._count_total = relative * total[:, None], total
-
-    def predict(self) -> np.ndarray:
-        """Look up the contexts, and return the total mass."""
-        self._slot = ((self._before_last * ORDER_2_MULTIPLIER + self._last) & (ORDER_2_SLOTS - 1)) + self._first_slot
-        # A slot holds a symbol and, above it, some bits of its context by which others in that slot are told apart.
-        self._tag = self._last << SYMBOL_BITS
-        one, two = self._after_one.take(self._last), self._after_two.take(self._slot) ^ self._tag
-        self._guesses = guesses = np.empty((2, len(one)), np.int32)
-        np.multiply(two, two.view(np.uint32) < 2**SYMBOL_BITS, out=guesses[1])
-        np.multiply(one, one != two, out=guesses[0])
-        known = (guesses > 0).view(np.int8)
-        self._chosen = self._first_weight + (known[0] + known[1] + known[1])
-        self._weight = self._weights.take(self._chosen)
-        self._mass = self._weight.astype(np.int32)
-        return (self._count_total + self._mass[0] + self._mass[1]).astype(np.uint64)
-
-    def locate(self, point: np.ndarray) -> np.ndarray:
-        """Which of all counted occurrences, in symbol order, has its symbol's interval around ``point``."""
-        point, guesses, mass = point + self._origin, self._guesses, self._mass
-        guess_starts = self._edges.take(guesses) + mass[::-1] * (guesses[::-1] < guesses)
-        passed = np.minimum(np.maximum(point - guess_starts, 0), mass)
-        return (point - passed[0] - passed[1]) >> COUNT_BITS
-
-    def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and width of the symbol's interval; the model then learns from the symbol."""
-        mass, right = self._mass, self._guesses == symbol
-        below, own, edge = mass * (self._guesses < symbol), mass * right, self._edges.take(symbol)
-        start = edge - self._origin + below[0] + below[1]
-        counted = self._edges[1:].take(symbol) - edge
+        self._count_totals = np.stack([total, total])
+
+    def weigh(self, combination: np.ndarray) -> np.ndarray:
+        """Set the ``mass`` of the two guesses, and return the total mass."""
+        self._chosen = combination.astype(np.intp)
+        self._chosen += self._first_weight
+        self._weight = self._by_order.take(self._chosen, axis=1, mode="wrap")
+        self.mass = self._weight.astype(np.int32)
+        return self._count_total + self.mass[0] + self.mass[1]
+
+    def observe(self, interval: np.ndarray, lower: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and width of a symbol's interval; the weights then learn from the symbol.
+
+        ``interval`` is the one it has in order 0. The others mark the guesses that are below it and equal to it.
+        """
+        below, own, counted = self.mass * lower, self.mass * right, (interval & LOW_HALF) << COUNT_SHIFT
+        start = (interval >> HALF << COUNT_SHIFT) + below[0] + below[1]
         width = counted + own[0] + own[1]
 
         # Only single, correctly rounded operations, so that every machine learns the same weights.
-        step = (self._count_total * right - counted).astype(np.float32) * (LEARNING_RATE / width.astype(np.float32))
-        self._weights.reshape(-1)[self._chosen] = self._weight + self._weight * step
-        self._after_one.put(self._last, symbol)
-        self._after_two.put(self._slot, symbol | self._tag)
-        self._before_last, self._last = self._last, symbol
+        rate, wanted = LEARNING_RATE / width.astype(np.float32), self._count_totals * right
+        for order in (0, 1):
+            weight, step = self._weight[order], (wanted[order] - counted).astype(np.float32)
+            step *= rate
+            step *= weight
+            step += weight
+            self._by_order[order][self._chosen] = step
         return start.astype(np.uint64), width.astype(np.uint64)
 
 
+class _Tables:
+    """What the three orders remember in each lane. Symbols are numbered from 1 through all lanes."""
+
+    def __init__(self, alphabet_sizes: Sequence[int]):
+        bounds = np.cumsum([1, *alphabet_sizes], dtype=np.int32)
+        self._first, self._sizes = bounds[:-1], np.diff(bounds)
+        self._counts, self._counted = np.ones(bounds[-1], np.int32), 0
+        self._in_lane = (np.arange(1, bounds[-1]) - self._first.repeat(self._sizes)).astype(np.int16)
+        # Both are read at twice a symbol's number, so that its interval and its successor share a cache line.
+        self._intervals = np.zeros(2 * bounds[-1], np.int32)
+        self._after_one = self._intervals[1:]
+        self._after_two = np.zeros(len(self._first) * ORDER_2_SLOTS, np.int32)
+        self._first_slot = np.arange(0, len(self._after_two), ORDER_2_SLOTS, dtype=np.int32)
+        self._last = self._first
+        self._enter(self._first)
+
+    def recount(self, symbols: np.ndarray) -> None:
+        """Bring order 0 up to date with all ``symbols`` so far, one row per step."""
+        for some in _transposed(symbols[self._counted :]):
+            np.add.at(self._counts, some.ravel(), np.int32(1))
+        self._counted, counts = len(symbols), self._counts[1:]
+        edges = np.cumsum(counts, dtype=np.int32) - counts
+        self._origin = edges[self._first - 1]
+        self._intervals[2::2] = _interval(edges - self._origin.repeat(self._sizes), counts)
+        self._occurrences = self._in_lane.repeat(counts)
+
+    def guess(self) -> np.ndarray:
+        """The guesses of orders 1 and 2 at the next symbol."""
+        one, two = self._after_one.take(self._row, mode="wrap"), self._after_two.take(self._slot, mode="wrap")
+        return _guesses(one, two ^ self._tag)
+
+    def locate(self, point: np.ndarray, guesses: np.ndarray, mass: np.ndarray) -> np.ndarray:
+        """The symbol whose interval lies around ``point``."""
+        starts = self._intervals.take((guesses + guesses).astype(np.intp), mode="wrap")
+        starts >>= HALF
+        starts <<= COUNT_SHIFT
+        one_is_lower = (guesses[0] < guesses[1]).astype(np.int32)
+        one, two = starts[0] + mass[1] * (one_is_lower ^ ONE), starts[1] + mass[0] * one_is_lower
+        passed = np.minimum(np.maximum(point, one) - one, mass[0])
+        passed += np.minimum(np.maximum(point, two) - two, mass[1])
+        occurrence = ((point - passed) >> COUNT_SHIFT) + self._origin
+        return self._occurrences.take(occurrence.astype(np.intp), mode="wrap").astype(np.int32) + self._first
+
+    def observe(self, symbol: np.ndarray) -> np.ndarray:
+        """Remember the symbol, and return its interval in order 0."""
+        self._after_one[self._row], self._after_two[self._slot] = symbol, symbol | self._tag
+        self._enter(symbol)
+        return self._intervals.take(self._row, mode="wrap")
+
+    def _enter(self, symbol: np.ndarray) -> None:
+        slot, self._tag = _context(self._last, symbol)
+        self._row, self._slot = (symbol + symbol).astype(np.intp), (slot + self._first_slot).astype(np.intp)
+        self._last = symbol
+
+
+def _interval(edges: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of all lower symbols and a symbol's own count, as the halves of one number."""
+    return edges << 16 | counts
+
+
+def _context(before_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order-2 slot, and a tag that is kept above its symbol to tell other contexts in that slot apart."""
+    return (before_last * SLOT_FACTOR + last) & SLOT_MASK, last << TAG_SHIFT
+
+
+def _guesses(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """What orders 1 and 2 predict on their own, given what they remember; 0 stands for no prediction."""
+    guesses = np.empty((2, len(one)), np.int32)
+    np.multiply(one, (one != two).astype(np.int32), out=guesses[0])
+    np.multiply(two, (two.view(np.uint32) < FIRST_TAG).astype(np.int32), out=guesses[1])
+    return guesses
+
+
+def _as_bits(marks: np.ndarray) -> np.ndarray:
+    """A mark for each of the two guesses as a number from 0 to 3."""
+    bits = marks.view(np.int8)
+    return bits[0] + bits[1] + bits[1]
+
+
+def _transposed(table: np.ndarray) -> Iterator[np.ndarray]:
+    """The columns of ``table`` as contiguous rows, so few at a time that they are turned within the cache."""
+    for start in range(0, table.shape[1], COLUMNS_AT_ONCE):
+        yield table[:, start : start + COLUMNS_AT_ONCE].copy().T.copy()
+
+
+def _last_time(contexts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each step, the value at the latest earlier step with the same context, or 0."""
+    keys = contexts * MAX_BLOCK_IDS | STEPS[: len(contexts)]
+    keys.sort()
+    steps, found = (keys & (MAX_BLOCK_IDS - 1)).astype(np.intp), np.zeros(len(keys), np.int32)
+    found[steps[1:]] = values.take(steps[:-1], mode="wrap") * ((keys[1:] ^ keys[:-1]) < MAX_BLOCK_IDS)
+    return found
+
+
+def _look_ahead(symbols: np.ndarray, alphabet_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``_Tables`` would give at every step of one block, whose symbols are numbered from 1.
+
+    That is the symbol's interval in order 0, and two bits each for the guesses that exist, are lower and are right.
+    """
+    history = np.concatenate([np.ones(2, np.int32), symbols[:-1]])
+    slots, tags = _context(history[:-1], history[1:])
+    guesses = _guesses(_last_time(history[1:], symbols), _last_time(slots, symbols | tags) ^ tags)
+    outcomes = _as_bits(guesses >= ONE) + 4 * _as_bits(guesses < symbols) + 16 * _as_bits(guesses == symbols)
+
+    recounts = LATEST_RECOUNT[: len(symbols)]
+    cells = recounts * alphabet_size + (symbols - 1)
+    added = np.bincount(cells, minlength=(recounts[-1] + 1) * alphabet_size).reshape(-1, alphabet_size)
+    counts = np.ones(added.shape, np.int64)
+    for row in range(1, len(counts)):
+        np.add(counts[row - 1], added[row - 1], out=counts[row])
+    return _interval(counts.cumsum(axis=1) - counts, counts).take(cells, mode="wrap"), outcomes
+
+
+def _unpacked(intervals: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Step by step: the intervals, the combinations of guesses, and four rows of marks for lower and right ones."""
+    marks = outcomes[:, None] & np.array([[4], [8], [16], [32]], np.int8)
+    return zip(intervals, outcomes & 3, marks > 0)
+
+
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Encode blocks of 1 to ``MAX_BLOCK_IDS`` ids each. A block's bytes do not depend on the others."""
     if not all(0 < len(block) <= MAX_BLOCK_IDS and 0 <= block.min() and block.max() <= MAX_ID for block in blocks):
@@ -129,14 +239,15 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
 def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
     lengths = np.array([len(block) for block in blocks])
     steps, lanes = int(lengths.max()), len(blocks)
-    alphabets = [ids[np.diff(ids, prepend=-1) > 0].astype(np.int64) for ids in map(np.sort, blocks)]
+    alphabets = [_alphabet(block) for block in blocks]
     model = _Mixer([len(alphabet) for alphabet in alphabets])
-    symbols = np.repeat(model.bounds[:-1, None], steps, axis=1)
+    # Past its end a lane codes symbols with a count of 1 and no guesses, into words that are left out.
+    intervals, outcomes = np.ones((lanes, steps), np.int32), np.zeros((lanes, steps), np.int8)
     numbers = np.empty(max(alphabet[-1] for alphabet in alphabets) + 1, np.int32)
     for lane, (block, alphabet) in enumerate(zip(blocks, alphabets)):
-        numbers[alphabet] = np.arange(model.bounds[lane], model.bounds[lane + 1])
-        symbols[lane, : len(block)] = numbers.take(block)
-    symbols = np.ascontiguousarray(symbols.T)
+        numbers[alphabet] = STEPS[: len(alphabet)] + 1
+        intervals[lane, : len(block)], outcomes[lane, : len(block)] = _look_ahead(numbers.take(block), len(alphabet))
+    by_step = chain.from_iterable(map(_unpacked, _transposed(intervals), _transposed(outcomes)))
 
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, FULL_RANGE)
     words = np.zeros(lanes * (steps + 2), "<u4")
@@ -148,19 +259,19 @@ def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
         words[place], cursor[chosen], low[chosen] = value >> WORD, place + 1, value << WORD
         span[chosen] <<= WORD
 
-    for step in range(steps):
+    for step, (interval, combination, is_marked) in enumerate(by_step):
         if step in RECOUNT_STEPS:
-            model.recount(symbols[:step])
-        unit = span // model.predict()
-        start, width = model.observe(symbols[step])
+            model.recount(step)
+        unit, marks = span // model.weigh(combination).astype(np.uint64), is_marked.astype(np.int32)
+        start, width = model.observe(interval, marks[:2], marks[2:])
         start *= unit
         low += start
         np.multiply(unit, width, out=span)
-        carries = cursor[np.flatnonzero(low < start)] - 1
+        carries = cursor[(low < start).nonzero()[0]] - 1
         while len(carries):
             words[carries] = raised = words[carries] + 1
             carries = carries[raised == 0] - 1
-        shift_out(np.flatnonzero(span < WORD_RANGE))
+        shift_out((span < WORD_RANGE).nonzero()[0])
         if step in last_steps:
             finished = np.flatnonzero(lengths == step + 1)
             shift_out(finished)
@@ -172,37 +283,48 @@ def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
 def _decode(
     lengths: Sequence[int], checksums: Sequence[int], alphabets: Sequence[np.ndarray], codes: Sequence[np.ndarray]
 ) -> list[np.ndarray]:
-    model = _Mixer([len(alphabet) for alphabet in alphabets])
+    sizes = [len(alphabet) for alphabet in alphabets]
+    model, tables = _Mixer(sizes), _Tables(sizes)
     words = np.concatenate(codes)
     cursor = np.cumsum([2, *map(len, codes[:-1])])
     rest, span = words[cursor - 2].astype(np.uint64) << WORD | words[cursor - 1], np.full(len(codes), FULL_RANGE)
-    symbols = np.empty((max(lengths), len(codes)), np.int32)
+    symbols, twice = np.empty((max(lengths), len(codes)), np.int32), np.empty((2, len(codes)), np.int32)
     for step in range(len(symbols)):
         if step in RECOUNT_STEPS:
-            model.recount(symbols[:step])
-            occurrences = np.repeat(np.arange(len(model.counts), dtype=np.int32), model.counts)
-        total = model.predict()
-        unit = span // total
+            model.recount(step)
+            tables.recount(symbols[:step])
+        guesses = tables.guess()
+        total = model.weigh(_as_bits(guesses >= ONE))
+        unit = span // total.astype(np.uint64)
         # Only a lane that is damaged or past its end can point beyond the total.
-        point = np.minimum(rest // unit, total - 1).astype(np.int32)
-        symbols[step] = occurrences.take(model.locate(point))
-        start, width = model.observe(symbols[step])
-        rest -= start * unit
-        span = width * unit
-        narrow = np.flatnonzero(span < WORD_RANGE)
+        point = np.minimum((rest // unit).astype(np.uint32), (total - ONE).view(np.uint32)).view(np.int32)
+        symbols[step] = symbol = tables.locate(point, guesses, model.mass)
+        twice[:] = symbol
+        lower, right = (guesses < twice).astype(np.int32), (guesses == twice).astype(np.int32)
+        start, span = model.observe(tables.observe(symbol), lower, right)
+        start *= unit
+        rest -= start
+        span *= unit
+        narrow = (span < WORD_RANGE).nonzero()[0]
         place = cursor[narrow]
         rest[narrow], cursor[narrow] = rest[narrow] << WORD | words.take(place, mode="clip"), place + 1
         span[narrow] <<= WORD
 
     ids = np.concatenate([np.zeros(1, "<u4"), *alphabets])
-    blocks = [ids.take(lane[:length]) for lane, length in zip(np.ascontiguousarray(symbols.T), lengths)]
+    blocks = [ids.take(lane[:length]) for lane, length in zip(chain.from_iterable(_transposed(symbols)), lengths)]
     if any(zlib.crc32(block) != checksum for block, checksum in zip(blocks, checksums)):
         raise CorruptBlockError("A block of token ids does not match its checksum")
     return blocks
 
 
+def _alphabet(block: np.ndarray) -> np.ndarray:
+    # More processors sort 32-bit integers with vector instructions than narrower ones.
+    ids = np.sort(block.astype(np.int32))
+    return np.concatenate([ids[:1], ids[1:][ids[1:] != ids[:-1]]], dtype=np.int64)
+
+
 def _frame(ids: np.ndarray, alphabet: np.ndarray, code: np.ndarray) -> bytes:
-    overflows, remainders = np.divmod(np.diff(alphabet, prepend=0), 255)
+    overflows, remainders = np.divmod(alphabet - np.concatenate([[0], alphabet[:-1]]), 255)
     ends = np.cumsum(overflows + 1)
     gaps = np.full(ends[-1], 255, np.uint8)
     gaps[ends - 1] = remainders

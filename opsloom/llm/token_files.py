@@ -22,36 +22,76 @@ from opsloom.operators.offsets import with_offsets
 SEGMENTS = "segment bigint, doc_ids array<bigint>, doc_lengths array<bigint>, blocks array<binary>"
 BLOCK_IDS = 4_096
 SEGMENT_IDS = 2**18
+# Of pre-tokens and their ids. The index over them adds 12 bytes for each.
 MEMO_BYTES = 2**25
+HASH_FACTORS = np.random.default_rng(0).integers(2**64, size=256, dtype=np.uint64)
 
 
 class _MemoEncoder:
-    """Encodes texts, and asks the tokenizer only about pre-tokens that it does not remember."""
+    """Encodes texts, and asks the tokenizer only about pre-tokens that it does not remember.
+
+    The memo is searched by its sorted hashes, so a lookup does not read all of it. A pre-token's ids are kept as
+    bytes, which Arrow gathers much faster than lists.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._encoder = vocabulary.load()
-        self._pretokens = pa.array([], pa.large_string())
-        self._ids = self._encoder.encode(self._pretokens)
+        self._id_type = np.min_scalar_type(self._encoder.largest_id())
+        # The empty string stands behind all hashes, so that every search ends at some row.
+        self._pretokens, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         lists = self._encoder.cut(texts)
         coded = lists.flatten().dictionary_encode()
-        found = self._ids_of(coded.dictionary).take(coded.indices)
-        return found.flatten().to_numpy(), np.diff(found.offsets.take(lists.offsets))
+        offsets, content = _bytes_of(self._ids_of(coded.dictionary).take(coded.indices))
+        ids = content.view(self._id_type)
+        return ids, np.diff(offsets[lists.offsets.to_numpy()]) // ids.itemsize
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        # The memo is looked up among the distinct pre-tokens, not the reverse, so that only those need a hash table.
-        matches = pc.index_in(self._pretokens, distinct)
-        known = matches.drop_null().to_numpy()
-        new = np.setdiff1d(np.arange(len(distinct)), known, assume_unique=True)
-        new_ids = self._encoder.encode(distinct.take(new))
-        ids = pa.concat_arrays([self._ids.filter(matches.is_valid()), new_ids])
+        hashes = _hashes(distinct)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows = self._rows[places]
+        is_known = np.asarray(pc.equal(self._pretokens.take(rows), distinct.take(order)))
+        known, new = order[is_known], order[~is_known]
+        new_pretokens = distinct.take(new)
+        new_ids = _as_bytes(self._encoder.encode(new_pretokens), self._id_type)
+        ids = pa.concat_arrays([self._ids.take(rows[is_known]), new_ids])
         # A full memo takes no more: the frequent pre-tokens were met early.
-        if self._pretokens.nbytes + self._ids.nbytes + new_ids.nbytes <= MEMO_BYTES:
-            self._pretokens = pa.concat_arrays([self._pretokens, distinct.take(new)])
+        if len(new) and self._pretokens.nbytes + self._ids.nbytes + new_ids.nbytes <= MEMO_BYTES:
+            self._hashes = np.insert(self._hashes, places[~is_known], hashes[new])
+            self._rows = np.insert(self._rows, places[~is_known], len(self._ids) + np.arange(len(new)))
+            self._pretokens = pa.concat_arrays([self._pretokens, new_pretokens])
             self._ids = pa.concat_arrays([self._ids, new_ids])
-        return ids.take(np.argsort(np.concatenate([known, new])))
+        positions = np.empty_like(order)
+        positions[np.concatenate([known, new])] = np.arange(len(order))
+        return ids.take(positions)
+
+
+def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and bytes of large strings or binaries that are not a slice of others."""
+    if not len(values):
+        return np.zeros(1, np.int64), np.zeros(0, np.uint8)
+    _, offsets, content = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return offsets, np.frombuffer(content, np.uint8, offsets[-1])
+
+
+def _as_bytes(lists: pa.LargeListArray, id_type: np.dtype) -> pa.LargeBinaryArray:
+    ids = lists.values.to_numpy().astype(id_type)
+    buffers = [None, pa.py_buffer(lists.offsets.to_numpy() * ids.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers)
+
+
+def _hashes(pretokens: pa.LargeStringArray) -> np.ndarray:
+    """The sum of each pre-token's bytes, each times a factor for its position."""
+    offsets, content = _bytes_of(pretokens)
+    positions = np.arange(len(content), dtype=np.uint8) - offsets[:-1].astype(np.uint8).repeat(np.diff(offsets))
+    terms = HASH_FACTORS[positions]
+    terms *= content
+    return np.add.reduceat(terms, offsets[:-1])
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS) -> DataFrame:
@@ -71,15 +111,15 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, block_id
         if "encoder" not in per_worker.value:
             per_worker.value["encoder"] = _MemoEncoder(vocabulary)
         ids, lengths = per_worker.value["encoder"].encode(batch["text"])
-        ids = ids.astype(np.min_scalar_type(ids.max(initial=end_id)))
-        # Arrow's pool would hold on to all that it needed for this, which NumPy cannot use.
-        pa.default_memory_pool().release_unused()
+        ids = ids.astype(np.min_scalar_type(max(end_id, int(ids.max(initial=0)))), copy=False)
         return lengths + 1, np.insert(ids, np.cumsum(lengths), end_id)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             lengths, ids = map(np.concatenate, zip(*map(tokenize, in_slices(batch))))
+            # Arrow's pool would hold on to all that it needed for a slice, which NumPy cannot use.
+            pa.default_memory_pool().release_unused()
             segments = _segments(number, batch["doc_id"], lengths, ids, block_ids)
             number += len(segments)
             yield segments

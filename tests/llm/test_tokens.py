@@ -1,7 +1,9 @@
 """Pre-tokens, token counts, the range coder and token files, against the tokenizer libraries on whole texts."""
 
+import tracemalloc
 import zlib
 from itertools import accumulate, product
+from string import punctuation
 from unittest.mock import patch
 
 import numpy as np
@@ -10,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from opsloom.llm import queries, range_coder, token_files
 from opsloom.llm.pretokens import Vocabulary, tokenizer_path
@@ -54,6 +56,63 @@ def test_many_words_reach_the_tokenizer_as_few_texts_and_keep_their_own_ids():
     assert sum(len(call.args[0]) for call in asked.call_args_list) < len(words) / 10
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_symbols_after_letters_encode_like_the_whole_text(name):
+    encoder, encode_whole = Vocabulary.read(tokenizer_path(name)).load(), whole_text_encoder(name)
+    rests = ["", "s", "'s", "1", ").", " a", "\n", "\N{COMBINING LONG SOLIDUS OVERLAY}", "<|endoftext|>"]
+    texts = list(map("".join, product(["word", "a Z", "café", "4", "a<|endoftext|>"], punctuation, rests)))
+    lists = encoder.cut(pa.array(texts))
+    assert [encoder.encode(parts.values).flatten().to_pylist() for parts in lists] == list(map(encode_whole, texts))
+
+
+def test_a_word_is_the_same_pretoken_whatever_symbol_follows():
+    encoder = Vocabulary.read(tokenizer_path(TOKENIZERS[0])).load()
+    pretokens = encoder.cut(pa.array([' call() call** call" call_id'])).to_pylist()
+    assert pretokens == [[" call", "()", " call", "**", " call", '"', " call_id"]]
+
+
+@pytest.mark.parametrize("lower_case", [True, False])
+def test_ascii_words_skip_the_normalizer_only_if_it_just_lowers_their_case(tmp_path, lower_case):
+    tokenizer = Tokenizer.from_file(tokenizer_path(TOKENIZERS[0]))
+    if not lower_case:
+        tokenizer.normalizer = normalizers.NFC()
+    tokenizer.save(path := str(tmp_path / "words.json"))
+    encoder, words = Vocabulary.read(path).load(), list(map("".join, product(" \n", *["aeIQs"] * 3, ["", "ing"])))
+    with patch.object(encoder, "encode_texts", wraps=encoder.encode_texts) as asked:
+        assert encoder.encode(pa.array(words)).to_pylist() == [tokenizer.encode(word).ids for word in words]
+    assert asked.called != lower_case
+
+
+def test_a_symbol_stays_with_its_word_if_the_tokenizer_may_join_them(tmp_path):
+    tokenizer = Tokenizer(models.BPE({"c": 0, "#": 1, "cc": 2, "cc#": 3}, [("c", "c"), ("cc", "#")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(path := str(tmp_path / "names.json"))
+    encoder = Vocabulary.read(path).load()
+    assert encoder.encode(encoder.cut(pa.array(["cc#"])).flatten()).to_pylist() == [[3]]
+
+
+@pytest.mark.parametrize(("room", "colliding"), list(product([0, 300, token_files.MEMO_BYTES], [False, True])))
+def test_remembered_ids_are_exact_when_the_memo_is_full_or_hashes_collide(monkeypatch, room, colliding):
+    monkeypatch.setattr(token_files, "MEMO_BYTES", room)
+    if colliding:
+        monkeypatch.setattr(token_files, "HASH_FACTORS", np.zeros_like(token_files.HASH_FACTORS))
+    memo = token_files._MemoEncoder(Vocabulary.read(tokenizer_path(TOKENIZERS[0])))
+    encode = whole_text_encoder(TOKENIZERS[0])
+    for texts in [[None, ""], [" "], ["stop, pots and tops"], ["tops and pots, stop", "\0 \0\0"], ODD_TEXTS] * 2:
+        ids, lengths = memo.encode(pa.array(texts, pa.string()))
+        assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == list(map(encode, texts))
+
+
+def test_remembered_pretokens_do_not_reach_the_tokenizer_again():
+    memo = token_files._MemoEncoder(Vocabulary.read(tokenizer_path(TOKENIZERS[0])))
+    words = list(map("".join, product(" ", *["aeqñß"] * 4)))
+    for some in (words[::2], words[1::2]):
+        memo.encode(pa.array(some))
+    with patch.object(memo._encoder, "encode_texts") as asked:
+        memo.encode(pa.array(["".join(words[::-1])]))
+    asked.assert_not_called()
+
+
 def test_a_tokenizer_that_merges_across_spaces_is_refused(tmp_path):
     Tokenizer(models.BPE({"a": 0, " ": 1, "a ": 2}, [("a", " ")])).save(path := str(tmp_path / "phrases.json"))
     with pytest.raises(ValueError, match="across white space"):
@@ -92,6 +151,23 @@ def test_blocks_round_trip_and_are_independent_of_each_other():
         assert range_coder.decode_blocks([coded[place]])[0].tolist() == blocks[place].tolist()
 
 
+def test_the_bytes_of_blocks_are_fixed_so_that_stored_files_stay_readable():
+    squares = np.arange(range_coder.MAX_BLOCK_IDS) ** 2
+    blocks = [50_000 // (1 + squares % 9_973), squares[:4_096] // 7 % 1_021, squares[:700] % 5, squares[:1]]
+    assert list(map(zlib.crc32, range_coder.encode_blocks(blocks))) == [1465734891, 839995511, 3342054509, 1289172299]
+
+
+def test_encoding_many_blocks_keeps_no_context_table_for_each():
+    blocks = list(np.random.default_rng(0).integers(50_000, size=(1_000, 64)))
+    tracemalloc.start()
+    try:
+        range_coder.encode_blocks(blocks)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(blocks) * range_coder.ORDER_2_SLOTS * np.int32().itemsize / 2
+
+
 def test_each_order_earns_its_place():
     random = np.random.default_rng(0)
     skewed, cycle = random.choice(16, 4_096, p=[0.85] + [0.01] * 15), np.tile(random.permutation(16), 256)
